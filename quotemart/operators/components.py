@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import lookup
+from quotemart.operators.joins import star_join
 from quotemart.scratch import materialize
 
 
@@ -21,9 +21,9 @@ def _choose_leaders(edges: DataFrame, seed: int) -> DataFrame:
     return candidates.groupBy("node").agg(F.expr(f"{first}.node AS component"))
 
 
-def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    found = lookup(rows, labels.select("node", "component").toDF(column, "_label"), [column])
-    return found.withColumn(column, F.coalesce("_label", column)).select(*rows.columns)
+def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
+    found = star_join(rows, {(column,): labels.toDF(column, f"new_{column}") for column in columns})
+    return found.withColumns({c: F.coalesce(f"new_{c}", c) for c in columns}).select(*rows.columns)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -37,9 +37,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     edges = _simple_edges(edges)
     while not edges.isEmpty():
         steps.append(materialize(_choose_leaders(edges, seed=len(steps))))
-        edges = _simple_edges(_relabel(_relabel(edges, "a", steps[-1]), "b", steps[-1]))
+        edges = _simple_edges(_relabel(edges, steps[-1], "a", "b"))
 
     labels = steps.pop() if steps else edges.toDF("node", "component")
     for leaders in reversed(steps):
-        labels = materialize(_relabel(leaders, "component", labels))
+        labels = materialize(_relabel(leaders, labels, "component"))
     return labels

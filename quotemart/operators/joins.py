@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 100_000
@@ -18,34 +18,45 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def lookup(
+def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
+    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count().where(f"count > {rows_per_salt}")
+    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
+    return hottest.selectExpr("_hot_key", f"ceil(count / {rows_per_salt}) AS _n_salts")
+
+
+def _salted(side: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:
+    marked = side.join(F.broadcast(hot), F.xxhash64(*keys) == F.col("_hot_key"), "left")
+    return marked.withColumn("_salt", salt).drop(*hot.columns)
+
+
+def star_join(
     rows: DataFrame,
-    table: DataFrame,
-    keys: Sequence[str],
+    tables: Mapping[tuple[str, ...], DataFrame],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
-    """Join `rows` to a table that has one row per key.
+    """Join `rows` to several tables, each of which has one row per value of its key columns.
 
     A small table is broadcast. Otherwise the rows of each frequent key, the null key included, are
     spread over as many salts as their count calls for, and only those keys' table rows are copied.
     The salt is a hash of the row, so a retried task sends every row where it sent it before.
     """
-    if fits_broadcast(table):
-        return rows.join(F.broadcast(table), list(keys), how)
-
-    key_hash = F.xxhash64(*keys)
-    counts = rows.groupBy(key_hash.alias("_hot_key")).count().where(F.col("count") > rows_per_salt)
-    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
-    hot = F.broadcast(hottest.select("_hot_key", F.ceil(F.col("count") / rows_per_salt).alias("_n_salts")))
-    is_hot = key_hash == F.col("_hot_key")
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    row_salt = F.pmod(F.xxhash64(*rows.columns), n_salts)
-    every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
-    spread = rows.join(hot, is_hot, "left").select(*rows.columns, row_salt.alias("_salt"))
-    copied = table.join(hot, is_hot, "left").select(*table.columns, every_salt.alias("_salt"))
-    return spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    row_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_n_salts")), F.lit(0))
+    every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
+    joined = rows
+    for keys, table in tables.items():
+        if fits_broadcast(table):
+            joined = joined.join(F.broadcast(table), list(keys), how)
+        else:
+            hot = _hot_keys(rows, keys, rows_per_salt)
+            spread, copied = _salted(joined, keys, hot, row_salt), _salted(table, keys, hot, every_salt)
+            joined = spread.join(copied, [*keys, "_salt"], how).drop("_salt")
+    return joined
+
+
+def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """A `star_join` with a single table."""
+    return star_join(rows, {tuple(keys): table}, how)
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.codes import category_label, market_label
 from quotemart.functions.dates import date_parts, each_day
 from quotemart.functions.predicates import all_present
-from quotemart.operators.joins import lookup
+from quotemart.operators.joins import star_join
 from quotemart.operators.picking import first_per_key
 from quotemart.schema import (
     BATCH_ORDER,
@@ -109,10 +109,8 @@ def fact_rows(stage: DataFrame) -> DataFrame:
 
 def known_fact_rows(stage: DataFrame, companies: DataFrame, classes: DataFrame) -> DataFrame:
     """The fact for supplied dimensions: only the quotes whose ticker and class they hold."""
-    of_companies = lookup(fact_rows(stage), companies.select(TICKER), [TICKER], "left_semi")
-    return lookup(of_companies, classes.select(SHARE_CLASS), [SHARE_CLASS], "left_semi").selectExpr(
-        *FACT.columns
-    )
+    known = {COMPANIES.key: companies.select(TICKER), CLASSES.key: classes.select(SHARE_CLASS)}
+    return FACT.conform(star_join(fact_rows(stage), known, "left_semi"))
 
 
 def dimension_rows(stage: DataFrame, calendar: Calendar) -> dict[Table, DataFrame]:

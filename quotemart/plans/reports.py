@@ -83,17 +83,21 @@ def busiest_days(fact: DataFrame, k: int = 10) -> DataFrame:
     return daily_quotes(fact).orderBy(F.desc("total_negociacoes"), F.asc_nulls_last(DATE)).limit(k)
 
 
+# Each report as a function of the fact and the company dimension.
+REPORTS = {
+    "top_volume_by_year": top_volume_by_year,
+    "top_companies_by_sessions": top_companies_by_sessions,
+    "quotes_per_company": quotes_per_company,
+    "highest_price_class": lambda fact, _: highest_price_class(fact),
+    "busiest_days": lambda fact, _: busiest_days(fact),
+}
+
+
 def stored_reports(warehouse: Warehouse) -> dict[str, DataFrame]:
     """The five reports by name, all answered from the same version of the stored star."""
     snapshot = warehouse.begin()
     fact, companies = snapshot.read(FACT), snapshot.read(COMPANIES)
-    return {
-        "top_volume_by_year": top_volume_by_year(fact, companies),
-        "top_companies_by_sessions": top_companies_by_sessions(fact, companies),
-        "quotes_per_company": quotes_per_company(fact, companies),
-        "highest_price_class": highest_price_class(fact),
-        "busiest_days": busiest_days(fact),
-    }
+    return {name: report(fact, companies) for name, report in REPORTS.items()}
 
 
 def all_reports(warehouse: Warehouse) -> DataFrame:

@@ -42,10 +42,14 @@ PRICE_RULES = {
 }
 
 
+def staged_and_waiting(stage: DataFrame, batches: DataFrame) -> DataFrame:
+    """The quotes that stage would hold with the batches appended, repeats and all."""
+    return stage.selectExpr(*QUOTE_FIELDS).union(batches.selectExpr(*QUOTE_FIELDS))
+
+
 def quote_key_violations(stage: DataFrame, batches: DataFrame) -> DataFrame:
     """The quote keys that would be null or repeated once the batches are staged."""
-    keys = stage.select(*QUOTE_KEY).union(batches.select(*QUOTE_KEY))
-    return key_violations(keys, QUOTE_KEY, nullable=[TERM])
+    return key_violations(staged_and_waiting(stage, batches), QUOTE_KEY, nullable=[TERM])
 
 
 def foreign_key_violations(
@@ -59,7 +63,7 @@ def foreign_key_violations(
         CATEGORY: category_dimension(stage),
         MARKET: market_dimension(stage),
     }
-    return orphan_values(stage.select(*known).union(batches.select(*known)), known)
+    return orphan_values(staged_and_waiting(stage, batches), known)
 
 
 def _conflicts(stage: DataFrame, dimension: Table) -> DataFrame:

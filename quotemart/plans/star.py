@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.predicates import any_longer_than, first_that_holds
 from quotemart.layout import TEXT_FIELDS
 from quotemart.operators.constraints import key_violations, orphan_values
-from quotemart.operators.joins import lookup
+from quotemart.operators.joins import star_join
 from quotemart.operators.numbering import number_rows
 from quotemart.plans.dimensions import Calendar, dimension_rows, fact_rows, has_dimension_keys, known_fact_rows
 from quotemart.plans.staging import last_id
@@ -134,9 +134,10 @@ def load_fact(warehouse: Warehouse, companies: DataFrame, classes: DataFrame) ->
     return n_staged - n_loaded
 
 
-def with_attributes(tables: Mapping[Table, DataFrame]) -> DataFrame:
-    """The fact with the attributes of its five dimensions."""
-    rows = tables[FACT]
-    for column, dimension in FOREIGN_KEYS.items():
-        rows = lookup(rows, tables[dimension].withColumnRenamed(dimension.key[0], column), [column])
-    return rows
+def with_attributes(facts: DataFrame, tables: Mapping[Table, DataFrame]) -> DataFrame:
+    """Fact rows with the attributes of the five dimensions in `tables`."""
+    dimensions = {
+        (column,): tables[dimension].withColumnRenamed(dimension.key[0], column)
+        for column, dimension in FOREIGN_KEYS.items()
+    }
+    return star_join(facts, dimensions)

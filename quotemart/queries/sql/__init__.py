@@ -21,6 +21,7 @@ def _values(rows: Iterable[tuple]) -> str:
 
 _LISTS = {
     "quote_fields": ", ".join(QUOTE_FIELDS),
+    "text_fields": ", ".join(TEXT_FIELDS),
     "quote_key": ", ".join(QUOTE_KEY),
     "longest_text": f"greatest({', '.join(f'length({field})' for field in TEXT_FIELDS)})",
     "quote_layout": _values((f.name, f.start, f.width, f.kind.name, f.required) for f in QUOTE_LAYOUT),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import lookup
+from quotemart.operators.joins import lookup, star_join
 from quotemart.plans import dimensions, incremental, star, versions
 from quotemart.plans.dimensions import Calendar
 from quotemart.plans.staging import import_stage
@@ -70,8 +70,9 @@ def star_rebuild(spark: SparkSession, data_dir: str, last_day: date = inputs.END
     """Each fact row of a rebuilt star with its dimension attributes, and whether it was `published`."""
     build = star.rebuild_star(inputs.staged_warehouse(spark, data_dir), Calendar(last_day))
     attributes = ("desc_cod_bdi", "desc_tipo_mercado", COMPANY, DISTRIBUTION, ISIN, "year", "quarter")
+    keys = build.tables[FACT].select(ID, *DIMENSION_KEYS, DATE)
     published = F.lit(build.published).alias("published")
-    return star.with_attributes(build.tables).select(ID, *DIMENSION_KEYS, DATE, *attributes, published)
+    return star.with_attributes(keys, build.tables).select(*keys.columns, *attributes, published)
 
 
 def star_rebuild_with_quarantine(
@@ -103,8 +104,8 @@ def star_incremental_update(
 
     own = (ID, DATE, TICKER, SHARE_CLASS, VOLUME)
     companies = _flag_new_keys(warehouse.read(COMPANIES), start.read(COMPANIES), COMPANIES, "new_ticker")
-    described = lookup(lookup(added.select(*own), companies, [TICKER]), warehouse.read(CLASSES), [SHARE_CLASS])
-    return described.select(*own, COMPANY, ISIN, "new_ticker")
+    attributes = {COMPANIES.key: companies, CLASSES.key: warehouse.read(CLASSES)}
+    return star_join(added.select(*own), attributes).select(*own, COMPANY, ISIN, "new_ticker")
 
 
 def fact_load_stored_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -29,7 +29,7 @@ def _cleaned(text: str) -> str:
 
 
 def _converted(field: Field, text: str) -> str:
-    digits = f"CAST({text} AS bigint)"
+    digits = f"try_cast({text} AS bigint)"
     return {
         Kind.TEXT: text,
         Kind.NUMBER: digits,
@@ -47,7 +47,13 @@ def _set_fields(rows: DataFrame, layout: Layout, value: Callable[[Field], str])
 
 def cut_fields(records: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
     """Replace `line` with one column of raw text per field."""
-    return _set_fields(records, layout, _cut)
+
+    # Finding a code point means walking the line from its start. An ASCII line can be cut by byte.
+    def cut(field: Field) -> str:
+        return f"IF(_is_ascii, string(substring(_bytes, {field.start}, {field.width})), {_cut(field)})"
+
+    encoded = records.selectExpr("*", "length(line) = octet_length(line) AS _is_ascii", "binary(line) AS _bytes")
+    return _set_fields(encoded, layout, cut).drop("_is_ascii", "_bytes")
 
 
 def clean_fields(fields: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
@@ -56,13 +62,14 @@ def clean_fields(fields: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
 
 
 def convert_fields(fields: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
-    """Give the cleaned fields of good records their types. No value passes through a float."""
+    """Give the fields of good records their types. Numbers may be padded; none passes through a float."""
     return _set_fields(fields, layout, lambda field: _converted(field, field.name))
 
 
 def parse_records(records: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
     """Replace `line` with typed fields. The records must be good; see `is_good_record`."""
-    return convert_fields(clean_fields(cut_fields(records, layout), layout), layout)
+    text_fields = [field for field in layout if field.kind is Kind.TEXT]
+    return convert_fields(clean_fields(cut_fields(records, layout), text_fields), layout)
 
 
 def raw_field_sql(name: str, layout: Layout = QUOTE_LAYOUT) -> str:

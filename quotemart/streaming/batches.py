@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
-from quotemart.operators.joins import lookup, without_keys_of
+from quotemart.operators.joins import star_join, without_keys_of
 from quotemart.operators.picking import first_per_key
 from quotemart.plans.dimensions import Calendar, has_dimension_keys
 from quotemart.schema import (
@@ -74,16 +74,18 @@ def deduplicate_quotes(warehouse: Warehouse, batches: DataFrame, every: str | No
 
 def judge_keys(quotes: DataFrame, companies: DataFrame, classes: DataFrame, calendar: Calendar) -> DataFrame:
     """Add each quote's `outcome` against the dimensions, and its ticker's `registered_name`."""
-    tickers = companies.selectExpr(TICKER, f"{COMPANY} AS registered_name", "true AS known_ticker")
-    matched = lookup(quotes, tickers, [TICKER])
-    matched = lookup(matched, classes.selectExpr(SHARE_CLASS, "true AS known_class"), [SHARE_CLASS])
+    dimensions = {
+        COMPANIES.key: companies.selectExpr(TICKER, f"{COMPANY} AS registered_name", "true AS known_ticker"),
+        CLASSES.key: classes.selectExpr(SHARE_CLASS, "true AS known_class"),
+    }
     faults = {
         "null_key": ~has_dimension_keys(),
         "outside_calendar": calendar.excludes(),
         "unknown_ticker": F.isnull("known_ticker"),
         "unknown_class": F.isnull("known_class"),
     }
-    return matched.select(*quotes.columns, "registered_name", first_that_holds(faults, "accepted").alias("outcome"))
+    outcome = first_that_holds(faults, "accepted").alias("outcome")
+    return star_join(quotes, dimensions).select(*quotes.columns, "registered_name", outcome)
 
 
 def validate_keys(
