@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.analytics.bars import daily_bars, ticker_history
+from quotemart.operators.joins import broadcast_daily
 from quotemart.schema import AVERAGE, CLOSE, DATE, DISTRIBUTION, OPEN, QUOTE_FACTOR, TICKER
 
 # Until a ticker shows otherwise, it is taken to move 2% a day, as if seen on ten days.
@@ -57,7 +58,7 @@ def _net_of_market(moves: DataFrame) -> DataFrame:
     daily_move = F.when(F.count(plain) >= _MARKET_QUORUM, F.avg(plain)).otherwise(0.0)
     market = moves.groupBy(DATE).agg(F.sum(daily_move).over(Window.orderBy(DATE)).alias("market"))
     market_move = F.col("market") - F.lag("market").over(ticker_history())
-    return moves.join(F.broadcast(market), DATE).withColumn("move", F.col("move") - market_move)
+    return moves.join(broadcast_daily(market), DATE).withColumn("move", F.col("move") - market_move)
 
 
 def _with_variance(moves: DataFrame) -> DataFrame:

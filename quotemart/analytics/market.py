@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemart.analytics.bars import close_ratio, daily_bars, log_returns, number_sessions
 from quotemart.functions.numbers import exact_total
+from quotemart.operators.joins import broadcast_daily
 from quotemart.operators.order_statistics import daily_median
 from quotemart.operators.svd import leading_singular_vectors
 from quotemart.schema import DATE, TICKER, VOLUME, Table
@@ -56,7 +57,7 @@ def market_betas(stage: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     market = daily_median(returns, DATE, "log_return", "market")
     beta = F.when(_varies("market"), F.try_divide(F.covar_pop("log_return", "market"), F.var_pop("market")))
     return (
-        returns.join(F.broadcast(market), DATE)
+        returns.join(broadcast_daily(market), DATE)
         .groupBy(TICKER)
         .agg(
             F.count("*").alias("n_returns"),
@@ -80,7 +81,7 @@ def leader_correlations(stage: DataFrame, n_leaders: int = 20, min_days: int = M
     leading = log_returns(bars.join(F.broadcast(leaders), TICKER)).toDF("leader", DATE, "leader_return")
     return (
         log_returns(bars)
-        .join(F.broadcast(leading), DATE)
+        .join(broadcast_daily(leading), DATE)
         .where(f"{TICKER} <> leader")
         .groupBy(TICKER, "leader")
         .agg(F.count("*").alias("n_days"), _correlation("log_return", "leader_return").alias("correlation"))
@@ -105,7 +106,7 @@ def fit_factor_model(warehouse: Warehouse, stage: DataFrame, n_factors: int = 5)
     spark = warehouse.spark
     scores = materialize(standardised_returns(stage))
     n_sessions, total = scores.agg(F.count_distinct(DATE), F.expr("sum(z * z)")).first()
-    sessions = F.broadcast(number_sessions(scores))
+    sessions = broadcast_daily(number_sessions(scores))
     matrix = (
         scores.join(sessions, DATE)
         .groupBy(TICKER)
@@ -122,7 +123,7 @@ def fit_factor_model(warehouse: Warehouse, stage: DataFrame, n_factors: int = 5)
     }
     factors = spark.createDataFrame(pa.table(found))
     series = factors.selectExpr("factor", "posexplode(series) AS (session, value)").join(sessions, "session")
-    projections = scores.join(F.broadcast(series), DATE).groupBy(TICKER, "factor")
+    projections = scores.join(broadcast_daily(series), DATE).groupBy(TICKER, "factor")
     with warehouse.transaction() as transaction:
         run_together(
             spark,

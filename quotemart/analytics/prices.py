@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quotemart.analytics.bars import cash_quotes, close_ratio, daily_bars, number_sessions, ticker_history
 from quotemart.functions.numbers import cents, exact_ratio_order, exact_total
 from quotemart.functions.predicates import all_present
+from quotemart.operators.joins import broadcast_daily
 from quotemart.operators.picking import last_per_key, top_ranked
 from quotemart.operators.windows import exponential_average, trailing_range
 from quotemart.schema import (
@@ -116,7 +117,7 @@ def max_drawdown(stage: DataFrame) -> DataFrame:
 
 def filled_closes(stage: DataFrame) -> DataFrame:
     """A close for every session of each ticker's life, carrying the last one over idle sessions."""
-    sessions = F.broadcast(number_sessions(cash_quotes(stage)))
+    sessions = broadcast_daily(number_sessions(cash_quotes(stage)))
     n_idle = F.coalesce(F.lead("session").over(ticker_history()) - F.col("session") - 1, F.lit(0))
     return (
         daily_bars(stage)
@@ -144,7 +145,7 @@ def ticker_liquidity(stage: DataFrame) -> DataFrame:
             F.median(VOLUME).alias("median_volume"),
             F.median(spread).alias("median_spread"),
         )
-        .join(F.broadcast(sessions), "year")
+        .join(broadcast_daily(sessions), "year")
         .selectExpr(
             TICKER, "year", "n_sessions", "n_sessions / all_sessions AS presence", "median_volume", "median_spread"
         )

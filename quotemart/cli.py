@@ -15,6 +15,7 @@ from quotemart.plans.manifests import BACKFILL_YEARS
 from quotemart.schema import CALENDAR_START, STAGE, STAR
 from quotemart.session import build_session
 from quotemart.sources.landing import Landing, open_landing
+from quotemart.sources.merge import compact
 from quotemart.sources.warehouse import Warehouse
 from quotemart.streaming.archives import ingest_archives
 
@@ -74,6 +75,18 @@ def _deduplicate(warehouse: Warehouse, args: argparse.Namespace) -> None:
     versions.deduplicate_stage(warehouse)
 
 
+def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Merge the small files that daily loads have left in one year of stage."""
+    with warehouse.transaction() as transaction:
+        compact(transaction, STAGE, [args.year])
+
+
+def _list_unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """List the folders that recent versions do not need. Nothing is removed."""
+    for folder in warehouse.unused_folders(args.keep_versions):
+        print(folder)
+
+
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Answer one of the standard reports from the star."""
     _deliver(reports.stored_reports(warehouse)[args.name], args)
@@ -113,6 +126,8 @@ def _parser() -> argparse.ArgumentParser:
     command("update-star", _update_star, loading, dated).add_argument("after", type=date.fromisoformat)
     command("ingest", _ingest, loading).add_argument("--every", help='keep running, e.g. "5 minutes"')
     command("deduplicate", _deduplicate)
+    command("compact", _compact).add_argument("year", type=int)
+    command("list-unused", _list_unused).add_argument("--keep-versions", type=int, default=10)
     command("report", _report, answering).add_argument("name", choices=reports.REPORTS)
     command("sql", _sql, answering).add_argument("statement")
     return parser

@@ -18,7 +18,7 @@ ship_with_tasks(__name__)
 
 # Volatility over the option's life, between bounds that no price in whole cents can pass.
 _BRACKET = (1e-15, 50.0)
-_TOLERANCE = 1e-13
+_TOLERANCE = 1e-12
 _MAX_STEPS = 100
 
 

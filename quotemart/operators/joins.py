@@ -18,6 +18,11 @@ def fits_broadcast(table: DataFrame) -> bool:
     return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
+def broadcast_daily(table: DataFrame) -> DataFrame:
+    """Broadcast a table with a fixed number of rows per day, which more quotes do not make larger."""
+    return F.broadcast(table)
+
+
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
     counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count().where(f"count > {rows_per_salt}")
     hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)

@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.operators.joins import broadcast_daily
+
 
 def _band(value: str, per_unit: int) -> Column:
     """A band number that never falls as the value rises."""
@@ -28,7 +30,7 @@ def daily_median(rows: DataFrame, day: str, value: str, name: str, bands_per_uni
     """The exact median of the non-null values of each non-null day.
 
     A first pass finds the one or two bands that hold a day's middle values, and a second orders the
-    distinct values of those bands. Two rows per calendar day are all that is broadcast.
+    distinct values of those bands.
     """
     banded = rows.select(day, value).dropna().withColumn("_band", _band(value, bands_per_unit))
     holds_middle = F.expr("2 * _before <= _all AND _all <= 2 * (_before + count)")
@@ -41,7 +43,7 @@ def daily_median(rows: DataFrame, day: str, value: str, name: str, bands_per_uni
         .drop("count")
     )
     middle_values = (
-        banded.join(F.broadcast(middle_bands), [day, "_band"])
+        banded.join(broadcast_daily(middle_bands), [day, "_band"])
         .groupBy(day, "_band", "_before", "_all", value)
         .count()
         .withColumn("_before", F.col("_before") + _sum_before("count", [day, "_band"], value))

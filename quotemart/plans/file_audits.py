@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date, archive_year
 from quotemart.layout import QUOTE_FIELDS, RECORD_LENGTH
-from quotemart.operators.joins import with_keys_of
+from quotemart.operators.joins import broadcast_daily, with_keys_of
 from quotemart.schema import DATE
 from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives, archive_statuses
 from quotemart.sources.fixed_width import is_blank_line
@@ -33,7 +33,7 @@ def archive_integrity(yearly: Landing, daily: Landing) -> DataFrame:
 def reconcile(landing: Landing, stage: DataFrame) -> DataFrame:
     """Compare the sound daily archives with stage, copy for copy, on each date that they hold."""
     inspected = InspectedArchives(landing.archives().where(archive_date().isNotNull()), landing.encoding)
-    staged = with_keys_of(stage, F.broadcast(inspected.parcels().select(DATE).distinct()), [DATE])
+    staged = with_keys_of(stage, broadcast_daily(inspected.parcels().select(DATE).distinct()), [DATE])
     both = (
         inspected.quotes()
         .selectExpr(*QUOTE_FIELDS, "true AS archived")

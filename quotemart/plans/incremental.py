@@ -1,4 +1,4 @@
-"""Extending the stored star with new days, at a cost that follows the new rows and not the history."""
+"""Extending the stored star with new days, without rewriting what it already holds."""
 
 from __future__ import annotations
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.archive_names import archive_date
 from quotemart.plans.dimensions import Calendar, describe_days, dimension_rows, fact_rows, has_dimension_keys
 from quotemart.plans.intake import append_each_once, inspect_request, report_request
-from quotemart.plans.staging import last_id
+from quotemart.plans.staging import highest_id, last_id
 from quotemart.plans.star import QUARANTINE
 from quotemart.schema import CALENDAR, CALENDAR_START, DATE, FACT, ID, STAGE
 from quotemart.scratch import scratch_scope
@@ -45,24 +45,35 @@ def extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calen
         log.warning("%d quotes lack a dimension key; see the table %s", n_kept_out, QUARANTINE.name)
 
 
+def _last_id_in_star(transaction: Transaction) -> int:
+    seen = transaction.read(FACT).select(ID).union(transaction.read(QUARANTINE).select(ID))
+    in_star, in_stage = run_together(transaction.spark, partial(highest_id, seen), partial(last_id, transaction))
+    if in_star > max(in_stage, 0):
+        raise RuntimeError("The star holds quotes that stage does not; rebuild it before extending it")
+    return min(in_star, in_stage)
+
+
 @scratch_scope()
 def update_star(
     warehouse: Warehouse, landing: Landing, after: date, calendar_start: date = CALENDAR_START
 ) -> DataFrame:
     """Load the daily archives dated later than `after` into stage and star, and return the new facts.
 
-    The star must be up to date with stage. Both change in one commit, and no archive loads twice.
+    The star also gains whatever else was appended to stage since it was built. Both change in one
+    commit, and no archive loads twice.
     """
     dated = landing.archives().select("archive_name", archive_date().alias("day"))
     days = dict(dated.where(F.col("day") > after).distinct().collect())
-    inspected = inspect_request(landing, days)
     with warehouse.transaction() as transaction:
-        is_new = F.col(ID) > last_id(transaction)
+        inspected, last_in_star = run_together(
+            warehouse.spark, lambda: inspect_request(landing, days), lambda: _last_id_in_star(transaction)
+        )
         run_together(
             warehouse.spark,
             lambda: append_each_once(transaction, inspected),
             lambda: report_request(transaction, landing, days, inspected),
         )
+        is_new = F.col(ID) > last_in_star
         calendar = Calendar(max(days.values(), default=after), calendar_start)
         extend_star(transaction, transaction.read(STAGE).where(is_new), calendar)
         return transaction.read(FACT).where(is_new)

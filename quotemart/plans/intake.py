@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date
-from quotemart.operators.joins import without_keys_of
+from quotemart.operators.joins import broadcast_daily, without_keys_of
 from quotemart.plans.staging import append_quotes
 from quotemart.schema import DATE, QUOTE_COLUMNS, Table
 from quotemart.scratch import materialize
@@ -61,7 +61,7 @@ def append_each_once(
     loaded = transaction.read(LOADED_ARCHIVES)
     parcels = without_keys_of(inspected.parcels(), loaded, ARCHIVE_KEY).withColumn("day", archive_date())
     if except_dates is not None:
-        parcels = without_keys_of(parcels, F.broadcast(except_dates), [DATE])
+        parcels = without_keys_of(parcels, broadcast_daily(except_dates), [DATE])
     run_together(
         transaction.spark,
         lambda: append_quotes(transaction, inspected.numbered_quotes(parcels, ["day"])),

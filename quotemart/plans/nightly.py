@@ -8,7 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.operators.joins import with_keys_of, without_keys_of
+from quotemart.operators.joins import broadcast_daily, with_keys_of, without_keys_of
 from quotemart.plans.dimensions import Calendar, has_dimension_keys
 from quotemart.plans.intake import inspect_request, report_request
 from quotemart.plans.manifests import daily_manifest
@@ -66,7 +66,7 @@ def refresh(
     with warehouse.transaction() as transaction:
         parcels = inspected.parcels()
         if on_repeat == "skip":
-            parcels = without_keys_of(parcels, F.broadcast(staged_dates(transaction)), [DATE])
+            parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction)), [DATE])
         run_together(
             warehouse.spark,
             lambda: append_quotes(transaction, inspected.numbered_quotes(parcels)),
@@ -93,15 +93,16 @@ def play_runs(
     while True:
         with scratch_scope(), warehouse.transaction() as transaction:
             pending = without_keys_of(runs, transaction.read(RUN_LOG), RUN_LOG.key)
-            manifest = daily_manifest(pending.orderBy(*_RUN_ORDER).limit(runs_per_commit))
-            requested = [run.archive_name for run in manifest.collect()]
-            if requested:
-                loads = _load_runs(transaction, landing, manifest, set(requested), on_repeat)
-                entries = materialize(_check_runs(transaction, loads, calendar_start))
-                transaction.append(RUN_LOG, entries)
+            due = daily_manifest(pending.orderBy(*_RUN_ORDER).limit(runs_per_commit)).toArrow()
+            if due.num_rows:
+                manifest, names = warehouse.spark.createDataFrame(due), set(due["archive_name"].to_pylist())
+                loads = _load_runs(transaction, landing, manifest, names, on_repeat)
                 if publish:
-                    _publish_latest(transaction, entries, calendar_start)
-        if len(requested) < runs_per_commit:
+                    _log_runs(transaction, _check_runs(transaction, loads, calendar_start))
+                    _publish_latest(transaction, manifest, calendar_start)
+                else:
+                    _log_runs(transaction, loads.withColumn("published", F.lit(False)))
+        if due.num_rows < runs_per_commit:
             return
 
 
@@ -121,7 +122,7 @@ def _load_runs(
         # A date that stage lacks is loaded by the first run that is offered it, and by no later one.
         first_offers = offered.groupBy(DATE).agg(F.min(F.struct(*_RUN_ORDER)).alias("run"))
         new_dates = without_keys_of(first_offers.select(DATE, "run.run_id"), staged_dates(transaction), [DATE])
-        taken = with_keys_of(offered, F.broadcast(materialize(new_dates)), [DATE, "run_id"])
+        taken = with_keys_of(offered, broadcast_daily(materialize(new_dates)), [DATE, "run_id"])
     run_together(
         transaction.spark,
         lambda: append_quotes(transaction, inspected.numbered_quotes(taken, _RUN_ORDER)),
@@ -149,7 +150,7 @@ def _count_runs(
 
 
 def _check_runs(transaction: Transaction, loads: DataFrame, calendar_start: date) -> DataFrame:
-    """Check the keys of stage as each run left it, adding `published` and `fact_rows`.
+    """Check the keys of stage as each run left it, adding `published`.
 
     Stage is reduced to the first id of each date, with and without full keys. Those few rows are
     lined up by id with the runs, and each run looks back over what had arrived by its last id.
@@ -165,19 +166,25 @@ def _check_runs(transaction: Transaction, loads: DataFrame, calendar_start: date
         | (F.min(DATE).over(arrived) < calendar_start)
         | (F.max(DATE).over(arrived) > F.col("run_date"))
     )
-    checked = (
+    return (
         loads.unionByName(arrivals, allowMissingColumns=True)
         .withColumn("published", ~refused.eqNullSafe(True))
         .where("run_id IS NOT NULL")
     )
+
+
+def _log_runs(transaction: Transaction, runs: DataFrame) -> None:
+    """Log the runs, each with the `fact_rows` of the star that stood after it."""
     published_rows = F.last(F.when(F.col("published"), F.col("stage_rows")), ignorenulls=True)
     logged_rows = transaction.read(RUN_LOG).agg(F.max_by("fact_rows", F.struct("last_id", *_RUN_ORDER)))
     fact_rows = F.coalesce(published_rows.over(Window.orderBy(*_RUN_ORDER)), logged_rows.scalar(), F.lit(0))
-    return RUN_LOG.conform(checked.withColumn("fact_rows", fact_rows))
+    transaction.append(RUN_LOG, runs.withColumn("fact_rows", fact_rows))
 
 
-def _publish_latest(transaction: Transaction, entries: DataFrame, calendar_start: date) -> None:
-    run = entries.where("published").orderBy(*_RUN_ORDER, ascending=False).first()
-    if run is not None:
+def _publish_latest(transaction: Transaction, runs: DataFrame, calendar_start: date) -> None:
+    """Write the star of the last of `runs` that passed its check, if any did."""
+    passed = with_keys_of(transaction.read(RUN_LOG), runs, RUN_LOG.key).where("published")
+    if run := passed.orderBy(*_RUN_ORDER, ascending=False).first():
         stage_then = transaction.read(STAGE).where(F.col(ID) <= run.last_id)
-        publish_star(transaction, stage_then, Calendar(run.run_date, calendar_start))
+        if not publish_star(transaction, stage_then, Calendar(run.run_date, calendar_start)).published:
+            raise RuntimeError(f"Run {run.run_id} cannot be published, because stage repeats an id")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
 from quotemart.operators.constraints import key_violations, orphan_values
+from quotemart.operators.joins import broadcast_daily
 from quotemart.operators.picking import top_ranked
 from quotemart.plans.dimensions import Calendar, category_dimension, dimension_variants, market_dimension
 from quotemart.schema import (
@@ -106,7 +107,7 @@ def session_loads(stage: DataFrame, expected: Calendar) -> DataFrame:
     later_dates = Window.orderBy(F.desc(DATE)).rowsBetween(Window.unboundedPreceding, -1)
     overtaken = dated.groupBy(DATE).agg(F.min(F.min(ID)).over(later_dates).alias("overtaken_at"))
     quotes = (
-        dated.join(F.broadcast(overtaken), DATE)
+        dated.join(broadcast_daily(overtaken), DATE)
         .groupBy(*QUOTE_FIELDS)
         .agg(F.count("*").alias("n_rows"), F.expr(f"count_if({ID} > overtaken_at) AS n_late"))
     )

@@ -7,23 +7,21 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.numbering import Numbered
 from quotemart.schema import DATE, ID, STAGE
-from quotemart.sources.warehouse import Transaction, Warehouse
+from quotemart.sources.warehouse import Transaction
 
 _LAST_ID = "stage.last_id"
 
 
-def adopt_stage(warehouse: Warehouse, path: str) -> None:
+def adopt_stage(transaction: Transaction, path: str) -> None:
     """Start stage from Parquet files of numbered quotes, which stay where they are."""
-    with warehouse.transaction() as transaction:
-        transaction.attach(STAGE, path)
-        transaction.marks.pop(_LAST_ID, None)
+    transaction.attach(STAGE, path)
+    transaction.marks.pop(_LAST_ID, None)
 
 
-def import_stage(warehouse: Warehouse, quotes: DataFrame) -> None:
+def import_stage(transaction: Transaction, quotes: DataFrame) -> None:
     """Start stage from a copy of numbered quotes, stored by year."""
-    with warehouse.transaction() as transaction:
-        transaction.replace(STAGE, quotes)
-        transaction.marks.pop(_LAST_ID, None)
+    transaction.replace(STAGE, quotes)
+    transaction.marks.pop(_LAST_ID, None)
 
 
 def reset_stage(transaction: Transaction) -> None:

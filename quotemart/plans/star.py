@@ -64,22 +64,31 @@ def write_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -
     run_together(transaction.spark, *(partial(transaction.append, *entry) for entry in contents.items()))
 
 
-def find_violations(tables: Mapping[Table, DataFrame], stage: DataFrame) -> DataFrame:
-    """Check the six primary and five foreign keys, and that no row of `stage` lacks a dimension key."""
-    findings = [
-        key_violations(tables[table], table.key).selectExpr(
-            f"'{table.name}'", f"'{table.key[0]}'", f"string(`{table.key[0]}`)", "problem", "n_rows"
-        )
-        for table in STAR
-    ]
-    orphans = orphan_values(tables[FACT], {column: tables[table] for column, table in FOREIGN_KEYS.items()})
-    findings.append(orphans.selectExpr(f"'{FACT.name}'", "column_name", "value", "'orphan'", "n_rows"))
+def _labelled_keys(table: Table, rows: DataFrame, key_type: str) -> DataFrame:
+    (key,) = table.key
+    return rows.selectExpr(
+        f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"CAST(`{key}` AS {key_type}) AS value"
+    )
+
 
+def _null_keys(stage: DataFrame) -> DataFrame:
     null_columns = ", ".join(f"IF({key} IS NULL, '{key}', NULL)" for key in DIMENSION_KEYS)
     lacking = stage.where(~has_dimension_keys()).selectExpr(f"explode(array({null_columns})) AS column_name")
-    null_keys = lacking.dropna().groupBy("column_name").count()
-    findings.append(null_keys.selectExpr(f"'{STAGE.name}'", "column_name", "NULL", "'null_key'", "count"))
-    return reduce(DataFrame.union, findings).toDF(*STAR_VIOLATIONS.columns)
+    return lacking.dropna().groupBy("column_name").count()
+
+
+def find_violations(tables: Mapping[Table, DataFrame], stage: DataFrame) -> DataFrame:
+    """Check the six primary and five foreign keys, and that no row of `stage` lacks a dimension key."""
+    dimensions = FOREIGN_KEYS.values()
+    keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table], "string") for table in dimensions))
+    ids = _labelled_keys(FACT, tables[FACT], "bigint")
+    orphans = orphan_values(tables[FACT], {column: tables[table] for column, table in FOREIGN_KEYS.items()})
+    return (
+        key_violations(keys, keys.columns)
+        .union(STAR_VIOLATIONS.conform(key_violations(ids, ids.columns)))
+        .union(orphans.selectExpr(f"'{FACT.name}'", "column_name", "value", "'orphan'", "n_rows"))
+        .union(_null_keys(stage).selectExpr(f"'{STAGE.name}'", "column_name", "NULL", "'null_key'", "count"))
+    )
 
 
 def publish_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -> StarBuild:

@@ -68,7 +68,8 @@ def empty_warehouse(spark: SparkSession) -> Warehouse:
 def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose stage starts as the dataset's staged quotes."""
     warehouse = empty_warehouse(spark)
-    adopt_stage(warehouse, table_path(data_dir, dataset.STAGE_QUOTES))
+    with warehouse.transaction() as transaction:
+        adopt_stage(transaction, table_path(data_dir, dataset.STAGE_QUOTES))
     return warehouse
 
 

@@ -23,11 +23,11 @@ from quotemart.schema import (
     ID,
     ISIN,
     SHARE_CLASS,
-    STAGE,
     TICKER,
     VOLUME,
     Table,
 )
+from quotemart.session import run_together
 from quotemart.sources.merge import insert_new
 
 
@@ -96,10 +96,11 @@ def star_incremental_update(
     spark: SparkSession, data_dir: str, after: date = inputs.LAST_STAGED_DAY
 ) -> DataFrame:
     """The fact rows that the later daily archives add to a stored star, with their attributes."""
-    warehouse = inputs.empty_warehouse(spark)
-    import_stage(warehouse, inputs.stage(spark, data_dir))
+    warehouse, stage = inputs.empty_warehouse(spark), inputs.stage(spark, data_dir)
     with warehouse.transaction() as start:
-        star.write_star(start, start.read(STAGE), Calendar(after))
+        run_together(
+            spark, lambda: import_stage(start, stage), lambda: star.write_star(start, stage, Calendar(after))
+        )
     added = incremental.update_star(warehouse, inputs.daily_landing(spark, data_dir), after)
 
     own = (ID, DATE, TICKER, SHARE_CLASS, VOLUME)

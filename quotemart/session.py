@@ -20,6 +20,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Beyond 2,000 partitions Spark averages shuffle block sizes, which hides skew from adaptive execution.
     "spark.shuffle.accurateBlockSkewedFactor": "5",
+    # A load generates more classes than the default cache of 100 holds. With isolation, every
+    # session and stream would also compile its own copy of each.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Per-ticker streaming state outgrows the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from uuid import uuid4
 
 from py4j.java_gateway import JavaObject
@@ -15,6 +15,9 @@ from quotemart.schema import MAX_TEXT_LENGTH, Table
 
 URL_SETTING = "spark.quotemart.jdbc.url"
 
+_ROWS_PER_TRIP = 5_000
+_LOAD_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Database:
@@ -25,40 +28,72 @@ class Database:
     properties: Mapping[str, str] = field(default_factory=dict, repr=False)
     max_connections: int = 16
     text_type: str = f"varchar({MAX_TEXT_LENGTH})"
+    in_process: bool = False
 
     def create_if_absent(self, table: Table) -> None:
         """Create the table with its declared types. An existing table and its rows are left alone."""
-        types = {name: self.text_type if to == "string" else to for name, to in table.columns.items()}
         with self._connection() as connection:
             catalog = connection.getMetaData()
-            stored_name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
-            if not catalog.getTables(connection.getCatalog(), connection.getSchema(), stored_name, None).next():
-                quote = catalog.getIdentifierQuoteString()
-                columns = ", ".join(f"{quote}{name}{quote} {sql_type}" for name, sql_type in types.items())
-                connection.createStatement().execute(f"CREATE TABLE {table.name} ({columns})")
+            name = table.name.upper() if catalog.storesUpperCaseIdentifiers() else table.name
+            exists = catalog.getTables(connection.getCatalog(), connection.getSchema(), name, None).next()
+        if not exists:
+            types = (self.text_type if to == "string" else to for to in table.columns.values())
+            columns = map(" ".join, zip(self._quoted(table.columns), types))
+            self._execute(f"CREATE TABLE {table.name} ({', '.join(columns)})")
 
     def append(self, table: Table, rows: DataFrame) -> None:
-        """Append by column name from the executors.
+        """Append `rows` by column name, each exactly once.
 
-        Each task is one transaction, so the rows of a task that fails are rolled back before its retry.
+        An executor that is lost just after its commit gets its rows written a second time. So the
+        executors fill a loading table, which is copied over in one statement if its count is right.
+        A database in Spark's own process cannot outlive an executor, and is written directly.
         """
-        writer = table.conform(rows).write.options(numPartitions=self.max_connections, batchsize=5_000)
-        writer.jdbc(self.url, table.name, "append", dict(self.properties))
+        if self.in_process:
+            self._write(table, rows)
+            return
+        n_rows, columns = rows.count(), ", ".join(self._quoted(table.columns))
+        for _ in range(_LOAD_ATTEMPTS):
+            loading = replace(table, name=f"loading_{uuid4().hex}")
+            self.create_if_absent(loading)
+            try:
+                self._write(loading, rows)
+                if self._number(f"SELECT count(*) FROM {loading.name}") == n_rows:
+                    self._execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {loading.name}")
+                    return
+            finally:
+                self._execute(f"DROP TABLE {loading.name}")
+        raise RuntimeError(f"Tasks kept being repeated; nothing was appended to {table.name}")
 
     def read(self, table: Table, split_by: str) -> DataFrame:
         """Read the table over parallel connections, each taking a range of an integer column."""
+        (column,) = self._quoted([split_by])
+        reader = self.spark.read.options(
+            partitionColumn=split_by,
+            lowerBound=self._number(f"SELECT min({column}) FROM {table.name}"),
+            upperBound=self._number(f"SELECT max({column}) FROM {table.name}"),
+            numPartitions=self.max_connections,
+            fetchsize=_ROWS_PER_TRIP,
+        )
+        return table.conform(reader.jdbc(self.url, table.name, properties=dict(self.properties)))
+
+    def _write(self, table: Table, rows: DataFrame) -> None:
+        writer = table.conform(rows).write.options(numPartitions=self.max_connections, batchsize=_ROWS_PER_TRIP)
+        writer.jdbc(self.url, table.name, "append", dict(self.properties))
+
+    def _quoted(self, columns: Iterable[str]) -> list[str]:
         with self._connection() as connection:
             quote = connection.getMetaData().getIdentifierQuoteString()
-            column = f"{quote}{split_by}{quote}"
-            bounds = connection.createStatement().executeQuery(
-                f"SELECT min({column}), max({column}) FROM {table.name}"
-            )
-            bounds.next()
-            lowest, highest = bounds.getLong(1), bounds.getLong(2)
-        stored = self.spark.read.option("fetchsize", 5_000).jdbc(
-            self.url, table.name, split_by, lowest, highest, self.max_connections, None, dict(self.properties)
-        )
-        return table.conform(stored)
+        return [f"{quote}{column}{quote}" for column in columns]
+
+    def _execute(self, sql: str) -> None:
+        with self._connection() as connection:
+            connection.createStatement().execute(sql)
+
+    def _number(self, sql: str) -> int:
+        with self._connection() as connection:
+            result = connection.createStatement().executeQuery(sql)
+            result.next()
+            return result.getLong(1)
 
     @contextmanager
     def _connection(self) -> Iterator[JavaObject]:
@@ -81,13 +116,13 @@ def embedded_database(spark: SparkSession) -> Database:
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
     # Derby would otherwise write its log into the working directory.
-    spark._jvm.java.lang.System.setProperty(
-        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
-    )
+    system = spark._jvm.java.lang.System
+    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     # Spark can write null text to Derby only as a CLOB, and Derby counts a code point as up to two.
     text_type = f"clob({2 * MAX_TEXT_LENGTH})"
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"
-    return Database(spark, url, max_connections=4, text_type=text_type)
+    # Derby cannot compare a CLOB, so filters have to stay in Spark.
+    return Database(spark, url, {"pushDownPredicate": "false"}, 4, text_type, in_process=True)
 
 
 def configured_database(spark: SparkSession) -> Database:

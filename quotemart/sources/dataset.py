@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.schema import BATCH_COLUMNS, CLASSES, COMPANIES, STAGE, Table
+from quotemart.sources.files import escape_glob
 
 STREAM_OPTIONS = {
     # A stream that starts on a long backlog should commit as it goes.
@@ -40,8 +39,8 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def stream_parquet(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read the Parquet files at `path`, present and future, as a stream with the table's schema."""
     # A file stream takes a folder or a pattern but not a file. As a pattern, the path may be either.
-    literal = re.sub(r"([\\*?\[\]{}])", r"\\\1", path.rstrip("/"))
-    return spark.readStream.schema(table.ddl).options(**STREAM_OPTIONS).parquet(literal + "{}")
+    pattern = escape_glob(path.rstrip("/")) + "{}"
+    return spark.readStream.schema(table.ddl).options(**STREAM_OPTIONS).parquet(pattern)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:

@@ -1,12 +1,18 @@
-"""Small text files on any file system that the Spark session can reach."""
+"""Listings and small text files on any file system that the Spark session can reach."""
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def escape_glob(path: str) -> str:
+    """The pattern that matches just this path."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 class Folder:
     """A folder, opened through Hadoop so that it shares the session's schemes and credentials."""
 
@@ -22,10 +28,11 @@ class Folder:
     def contains(self, name: str) -> bool:
         return self.file_system.exists(self._new_path(self.path, name))
 
-    def partition_values(self, column: str) -> list[str]:
-        """The values for which a partitioned write made a `column=value` subfolder."""
-        names = (status.getPath().getName() for status in self.file_system.listStatus(self.path))
-        return [name.removeprefix(f"{column}=") for name in names if name.startswith(f"{column}=")]
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern, relative to it."""
+        root = self.qualified()
+        found = self.file_system.globStatus(self._new_path(f"{escape_glob(root)}/{pattern}")) or []
+        return [status.getPath().toString().removeprefix(f"{root}/") for status in found]
 
     def read_text(self, name: str) -> str:
         stream = self.file_system.open(self._new_path(self.path, name))

@@ -73,6 +73,16 @@ class Warehouse:
         for table in tables:
             snapshot.read(table).createOrReplaceTempView(table.name)
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The table folders that the latest `keep_versions` versions do not need, for their owner to remove.
+
+        A running job's folders look unused too, so ask only while none is writing.
+        """
+        kept = range(self.latest_version() + 1)[-keep_versions:]
+        used = {"/".join(folder.split("/")[:2]) for version in kept for folder in self.begin(version).folders()}
+        written = Folder(self.spark, self.root).matches("[!_]*/" + "[0-9a-f]" * 32)
+        return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
+
 
 class Transaction:
     """One version of the warehouse plus changes that only this object sees until `commit`.
@@ -95,6 +105,14 @@ class Transaction:
         """Whether the table was ever created, even if it is empty."""
         return table.name in self._folders
 
+    def folders(self) -> list[str]:
+        """The folders of all tables, relative to the root unless they were attached."""
+        return [folder for folders in self._folders.values() for folder in folders]
+
+    def years(self, table: Table) -> set[int]:
+        """The years for which the table has folders of their own."""
+        return set(self._folders.get(table.name, {}).values()) - {None}
+
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table's rows, optionally of some years only. A table never written is empty."""
         folders = self._folders.get(table.name, {})
@@ -163,5 +181,5 @@ class Transaction:
             return {folder: None} if seen.get["n_rows"] else {}, seen.get["n_rows"]
         dated = rows.withColumn(_YEAR, _year_of(table))
         dated.observe(seen, F.count("*").alias("n_rows")).write.partitionBy(_YEAR).parquet(path)
-        years = Folder(self.spark, path).partition_values(_YEAR)
-        return {f"{folder}/{_YEAR}={year}": int(year) for year in years}, seen.get["n_rows"]
+        years = Folder(self.spark, path).matches(f"{_YEAR}=*")
+        return {f"{folder}/{year}": int(year.split("=")[1]) for year in years}, seen.get["n_rows"]

@@ -13,8 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
 from quotemart.operators.joins import star_join, without_keys_of
-from quotemart.operators.picking import first_per_key
-from quotemart.plans.dimensions import Calendar, has_dimension_keys
+from quotemart.plans.dimensions import Calendar, first_in_batches, has_dimension_keys
 from quotemart.schema import (
     BATCH_COLUMNS,
     BATCH_ORDER,
@@ -29,6 +28,7 @@ from quotemart.schema import (
 )
 from quotemart.scratch import materialize
 from quotemart.session import run_together
+from quotemart.sources.merge import upsert
 from quotemart.sources.warehouse import Transaction, Warehouse
 from quotemart.streaming.sink import write_to_warehouse
 
@@ -51,16 +51,23 @@ def _not_yet_in(transaction: Transaction, table: Table, rows: DataFrame, near: s
 def complete_companies(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> StreamingQuery:
     """Add each unknown ticker to the company dimension under the name of its first batch row.
 
-    An earlier row that arrives late corrects the name. Rows stored by other means never change,
-    since their null place sorts before that of any batch row.
+    New tickers are appended. The dimension is rewritten only when an earlier row arrives late and
+    corrects a name. Rows that were stored by other means have no place in a batch and never change.
     """
 
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
-        candidates = transaction.read(SOURCED_COMPANIES).union(SOURCED_COMPANIES.conform(arrived))
-        transaction.replace(SOURCED_COMPANIES, first_per_key(candidates, [TICKER], BATCH_ORDER))
-
-    keyed = batches.where(F.col(TICKER).isNotNull()).select(*SOURCED_COMPANIES.columns)
-    return write_to_warehouse(keyed, warehouse, "company_dimension", merge, every)
+        place = F.struct(*BATCH_ORDER)
+        stored = transaction.read(SOURCED_COMPANIES).select(TICKER, place.alias("stored"))
+        is_earlier = F.col("stored.batch_id").isNotNull() & (place < F.col("stored"))
+        offered = first_in_batches(arrived, COMPANIES).join(stored, TICKER, "left")
+        changes = materialize(offered.where(F.isnull("stored") | is_earlier))
+        if changes.where(is_earlier).isEmpty():
+            transaction.append(SOURCED_COMPANIES, changes)
+        else:
+            upsert(transaction, SOURCED_COMPANIES, changes)
+
+    names = batches.select(*SOURCED_COMPANIES.columns)
+    return write_to_warehouse(names, warehouse, "company_dimension", merge, every)
 
 
 def deduplicate_quotes(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -1,7 +1,7 @@
 """Live summaries of staged quotes.
 
 A quote counts however late it comes, so there are no watermarks. State is kept per session or per
-ticker, never per quote, and each micro-batch writes only the summaries that it changed.
+ticker, never per quote, and the summaries that a micro-batch changes are merged into stored tables.
 """
 
 from __future__ import annotations
@@ -45,6 +45,7 @@ TRADING_SPELLS = Table(
     "trading_spells",
     {TICKER: "string", "first_date": "date", "last_date": "date", "n_quotes": "bigint", "total_volume": _TOTAL},
     key=(TICKER, "first_date"),
+    by_year_of="last_date",
 )
 
 
@@ -88,10 +89,10 @@ def track_volume_leaders(
     def rank_again(transaction: Transaction, changed: DataFrame) -> None:
         upsert(transaction, TICKER_YEARS, changed)
         stored = transaction.read(TICKER_YEARS)
-        names = first_per_key(stored.select(TICKER, "first_id", COMPANY), [TICKER], ["first_id"])
-        totals = stored.where(all_present("total_volume")).drop(COMPANY)
+        totals = stored.where(all_present("total_volume")).drop("first_id", COMPANY)
         leaders = top_ranked(totals, ["year"], [F.desc("total_volume")], k)
-        transaction.replace(VOLUME_LEADERS, leaders.join(names, TICKER))
+        named = leaders.join(stored.select(TICKER, "first_id", COMPANY), TICKER)
+        transaction.replace(VOLUME_LEADERS, first_per_key(named, VOLUME_LEADERS.key, ["first_id"]))
 
     return write_to_warehouse(ticker_years, warehouse, VOLUME_LEADERS.name, rank_again, every, "update")
 
@@ -120,14 +121,19 @@ def track_trading_spells(
 
     Spark's session windows need a watermark to emit, and would drop the late quote that unites two
     spells. So each arriving day is a one-day spell that is merged with its ticker's stored ones.
+    Spells that ended in years too early to be continued are neither read nor rewritten.
     """
 
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
-        days = arrived.groupBy(TICKER, F.col(DATE).alias("first_date")).agg(
-            F.max(DATE).alias("last_date"), F.count("*").alias("n_quotes"), exact_total(VOLUME).alias("total_volume")
-        )
-        stored = transaction.read(TRADING_SPELLS)
-        transaction.replace(TRADING_SPELLS, merge_spells(stored.unionByName(days), max_pause_days))
+        totals = (F.count("*").alias("n_quotes"), exact_total(VOLUME).alias("total_volume"))
+        ends = dict.fromkeys(["first_date", "last_date"], F.col(DATE))
+        days = TRADING_SPELLS.conform(arrived.groupBy(TICKER, DATE).agg(*totals).withColumns(ends))
+        years = None
+        if transaction.has(TRADING_SPELLS):
+            earliest = arrived.agg(F.year(F.date_sub(F.min(DATE), max_pause_days))).first()[0]
+            years = [year for year in transaction.years(TRADING_SPELLS) if earliest and year >= earliest]
+        spells = merge_spells(transaction.read(TRADING_SPELLS, years).union(days), max_pause_days)
+        transaction.replace(TRADING_SPELLS, spells, years)
 
     dated = quotes.where(all_present(TICKER, DATE)).select(TICKER, DATE, VOLUME)
     return write_to_warehouse(dated, warehouse, TRADING_SPELLS.name, merge, every)
