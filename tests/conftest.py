@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from quotemart.session import build_session
+from quotemart.sources.landing import LandingFolder
 from quotemart.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.build import write_dataset
@@ -69,3 +70,9 @@ def data_dir(request, datasets) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def landing(spark, tmp_path) -> LandingFolder:
+    (tmp_path / "landing").mkdir()
+    return LandingFolder(spark, str(tmp_path / "landing"))

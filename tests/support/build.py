@@ -13,6 +13,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 
 from quotemart.layout import QUOTE_LAYOUT, Kind
+from quotemart.plans.staging import import_stage
 from quotemart.schema import STAGE, Table
 from quotemart.sources import dataset
 
@@ -110,10 +111,10 @@ def archive(period: int | str, *records: dict | str, text: bytes | None = None,
     return landed(f"{stem}.ZIP", content, **where)
 
 
-def land(folder: Path, *archives: dict) -> str:
+def land(folder: Path | str, *archives: dict) -> str:
     """Put archives into a landing folder."""
     for row in archives:
-        feed = folder / f"feed_id={row['feed_id']}"
+        feed = Path(folder, f"feed_id={row['feed_id']}")
         feed.mkdir(parents=True, exist_ok=True)
         (feed / row["archive_name"]).write_bytes(row["content"])
     return str(folder)
@@ -128,6 +129,13 @@ def frame(spark, rows, table: Table = STAGE):
     return spark.createDataFrame(arrow_table(table, rows))
 
 
+def stage(warehouse, *quotes: dict) -> list[dict]:
+    """Start the warehouse's stage with these quotes, and return them with their ids."""
+    with warehouse.transaction() as transaction:
+        import_stage(transaction, frame(warehouse.spark, numbered(quotes)))
+    return numbered(quotes)
+
+
 def write_dataset(folder: Path, **rows) -> str:
     """Write all input tables, empty unless `rows` names them."""
     for table in INPUT_TABLES:
