@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.analytics.bars import daily_bars, ticker_history
 from quotemart.operators.joins import broadcast_daily
 from quotemart.schema import AVERAGE, CLOSE, DATE, DISTRIBUTION, OPEN, QUOTE_FACTOR, TICKER
 
+# New shares per old one. A split that fits none of these is taken at the size of its price move.
+CUSTOMARY_SPLITS = (2, 3, 4, 5, 8, 10, 20, 25, 50, 100, 1_000)
+
 # Until a ticker shows otherwise, it is taken to move 2% a day, as if seen on ten days.
 _USUAL_MOVE, _USUAL_MOVE_DAYS = 0.02, 10
 # A split must explain a move this many times better than chance does, as most events are payouts.
@@ -70,11 +73,15 @@ def _with_variance(moves: DataFrame) -> DataFrame:
     return moves.withColumn("variance", deviation**2 * F.col("gap_days"))
 
 
+def _nearest_split() -> Column:
+    """The log move of the customary split, or reverse split, that is closest to `move`."""
+    candidates = ", ".join(f"(abs(abs(move) - ln({ratio})), ln({ratio}))" for ratio in CUSTOMARY_SPLITS)
+    return F.expr(f"signum(move) * least({candidates}).col2")
+
+
 def _classify(moves: DataFrame) -> DataFrame:
     """Add each bar's `event` and the `event_factor` by which that multiplied the price."""
-    move, variance = F.col("move"), F.col("variance")
-    # The nearest of 2, 3, 4 and so on for one, in either direction.
-    split = F.signum(move) * F.log(F.greatest(F.rint(F.exp(F.abs(move))), F.lit(2.0)))
+    move, variance, split = F.col("move"), F.col("variance"), F.col("nearest_split")
     is_split = (move**2 - (move - split) ** 2) / (2 * variance) > math.log(_ODDS_AGAINST_SPLIT)
     kind = F.when(~is_split, "payout").when(move < 0, "split").otherwise("reverse_split")
     split_size = F.when((move - split) ** 2 < _SIGNIFICANCE**2 * variance, split).otherwise(move)
@@ -88,7 +95,11 @@ def _classify(moves: DataFrame) -> DataFrame:
     payout_size = F.when(stands_out, move).when(mean_stands_out, mean_fall).otherwise(0.0)
 
     size = F.when(~F.col("is_event"), 0.0).when(F.col("event") == "payout", payout_size).otherwise(split_size)
-    return moves.withColumn("event", F.when(F.col("is_event"), kind)).withColumn("event_factor", F.exp(size))
+    return (
+        moves.withColumn("nearest_split", F.when(F.col("is_event"), _nearest_split()))
+        .withColumn("event", F.when(F.col("is_event"), kind))
+        .withColumn("event_factor", F.exp(size))
+    )
 
 
 def adjusted_closes(stage: DataFrame) -> DataFrame:

@@ -9,23 +9,26 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemart.functions.predicates import all_present
+from quotemart.functions.predicates import all_present, first_that_holds
 from quotemart.operators.joins import lookup
-from quotemart.plans.stage_audits import PRICE_RULES
+from quotemart.plans.stage_audits import has_contradictory_prices
 from quotemart.schema import AVERAGE, CLOSE, DATE, HIGH, ID, LOW, MARKET, OPEN, TICKER, TRADES, VOLUME, Table
 from quotemart.scratch import materialize
 from quotemart.sources.warehouse import Warehouse
 
-# The signals, all logarithmic, each with the smallest scale that a security may have for it.
-SIGNALS = {"price_jump": 0.01, "price_range": 0.01, "volume": 0.25, "trades": 0.35}
-# The scores of faults that need no baseline, in the standard deviations that the signals use.
-CONTRADICTION_SCORE = 10.0
-INCOMPLETE_SCORE = 6.0
+SIGNALS = ("price_jump", "price_range", "volume", "trades")
+# Faults that need no baseline, with their scores in the standard deviations that the signals use.
+# A field of all nines is certainly wrong, so it ranks above the most that any signal can reach.
+FAULT_SCORES = {"all_nines": 200.0, "contradictory_prices": 8.0, "no_trading": 6.0, "incomplete": 5.0}
 
 _SECURITY = (TICKER, MARKET)
-_QUARTILES_APART = 1.349
+# With fewer sessions, a security's median could be the error itself. It is held to its market instead.
+_MIN_SESSIONS = 3
 # The market's scale weighs as much as this many sessions of the security's own.
 _MARKET_WEIGHT = 10
+# All signals are logarithms, so this is a change by two fifths.
+_SMALLEST_SCALE = 0.35
+_QUARTILES_APART = 1.349
 
 BASELINES = Table(
     "security_baselines",
@@ -44,8 +47,22 @@ def _log_price(column: str) -> Column:
     return F.expr(f"IF({column} > 0, log(double({column}) + 0.05D), NULL)")
 
 
+def _log_size(price_move: Column) -> Column:
+    # Sizes of moves have a long tail, which the logarithm evens out. Those well below 2% all look alike.
+    return F.log(price_move + 0.02)
+
+
+def _faults() -> list[Column]:
+    return [
+        F.expr(f"{HIGH} >= 99999999999.99 OR {VOLUME} >= 9999999999999999 AS all_nines"),
+        has_contradictory_prices().alias("contradictory_prices"),
+        F.expr(f"{VOLUME} < 0 OR {TRADES} <= 0 AS no_trading"),
+        (~all_present(*_SECURITY, DATE, CLOSE, VOLUME)).alias("incomplete"),
+    ]
+
+
 def quote_signals(stage: DataFrame) -> DataFrame:
-    """The signals of every quote.
+    """The signals and faults of every quote.
 
     `price_jump` is the close's distance from the nearer of the previous and the next session, per
     square root of the days between. A mistyped price is far from both, a split only from one.
@@ -57,11 +74,10 @@ def quote_signals(stage: DataFrame) -> DataFrame:
         DATE,
         _log_price(CLOSE).alias("close"),
         F.coalesce(_log_price(AVERAGE), _log_price(CLOSE)).alias("level"),
-        (F.greatest(*prices) - F.least(*prices)).alias("price_range"),
-        F.log1p(VOLUME).alias("volume"),
-        F.log1p(TRADES).alias("trades"),
-        F.expr(" OR ".join(f"({rule})" for rule in PRICE_RULES.values())).alias("is_contradictory"),
-        (~all_present(*_SECURITY, DATE, CLOSE, VOLUME)).alias("is_incomplete"),
+        _log_size(F.greatest(*prices) - F.least(*prices)).alias("price_range"),
+        F.expr(f"IF({TRADES} <= 0, NULL, log1p({VOLUME})) AS volume"),
+        F.log(TRADES).alias("trades"),
+        *_faults(),
     )
     history = Window.partitionBy(*_SECURITY).orderBy(DATE)
     session = F.struct("level", DATE)
@@ -78,7 +94,7 @@ def quote_signals(stage: DataFrame) -> DataFrame:
     )
     return (
         lookup(quotes, sessions, [*_SECURITY, DATE])
-        .withColumns({"price_jump": F.least(*jumps), "is_current": F.col(ID) == F.col("last_id")})
+        .withColumns({"price_jump": _log_size(F.least(*jumps)), "is_current": F.col(ID) == F.col("last_id")})
         .drop("close", "level", "last_id", "previous", "next")
     )
 
@@ -88,21 +104,30 @@ def learn_baselines(signals: DataFrame) -> DataFrame:
 
     A short history says little about scale, so it is drawn towards the mean scale of its market.
     """
-    quartiles = [F.percentile(signal, [0.25, 0.5, 0.75]).alias(signal) for signal in SIGNALS]
-    own = materialize(
-        signals.where("is_current").groupBy(*_SECURITY).agg(F.count("*").alias("n_sessions"), *quartiles)
-    )
-    weight = F.col("n_sessions") - 1
-    scales = {s: F.expr(f"coalesce({s}[2] - {s}[0], 0) / {_QUARTILES_APART}D") for s in SIGNALS}
-    markets = own.groupBy(MARKET).agg(
-        *(F.try_divide(F.sum(scale * weight), F.sum(weight)).alias(f"{s}_market") for s, scale in scales.items())
-    )
-    learned = {}
-    for signal, smallest in SIGNALS.items():
-        pooled = (scales[signal] * weight + F.col(f"{signal}_market") * _MARKET_WEIGHT) / (weight + _MARKET_WEIGHT)
-        learned[f"{signal}_usual"] = F.col(signal)[1]
-        learned[f"{signal}_scale"] = F.greatest(pooled, F.lit(smallest))
-    return BASELINES.conform(lookup(own, markets, [MARKET]).withColumns(learned))
+    is_known = f"n_sessions >= {_MIN_SESSIONS}"
+    own_share = f"n_sessions / (n_sessions + {_MARKET_WEIGHT})"
+    summaries = [F.count("*").alias("n_sessions")]
+    of_market, learned = [], []
+    for signal in SIGNALS:
+        quartiles = f"percentile({signal}, array(0.25, 0.5, 0.75))"
+        summaries += [
+            F.expr(f"{quartiles}[1] AS {signal}_median"),
+            F.expr(f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILES_APART} AS {signal}_spread"),
+        ]
+        of_market += [
+            F.expr(f"avg({signal}_median) AS {signal}_typical"),
+            F.expr(f"stddev_pop({signal}_median) AS {signal}_between"),
+            F.expr(f"sum({signal}_spread * n_sessions) / sum(n_sessions) AS {signal}_within"),
+        ]
+        own_scale = f"{signal}_within + ({signal}_spread - {signal}_within) * {own_share}"
+        scale = f"IF({is_known}, {own_scale}, hypot({signal}_within, {signal}_between))"
+        learned += [
+            f"IF({is_known}, {signal}_median, {signal}_typical) AS {signal}_usual",
+            f"greatest({scale}, {_SMALLEST_SCALE}) AS {signal}_scale",
+        ]
+    securities = materialize(signals.where("is_current").groupBy(*_SECURITY).agg(*summaries))
+    markets = securities.where(is_known).groupBy(MARKET).agg(*of_market)
+    return lookup(securities, markets, [MARKET]).selectExpr(*_SECURITY, "n_sessions", *learned)
 
 
 def score_signals(signals: DataFrame, baselines: DataFrame) -> DataFrame:
@@ -116,11 +141,10 @@ def score_signals(signals: DataFrame, baselines: DataFrame) -> DataFrame:
         "price_range": F.col("price_range_z"),
         "unusual_volume": F.abs("volume_z"),
         "unusual_trades": F.abs("trades_z"),
-        "contradictory_prices": F.when(F.col("is_contradictory"), CONTRADICTION_SCORE),
-        "incomplete": F.when(F.col("is_incomplete"), INCOMPLETE_SCORE),
+        **{fault: F.when(F.col(fault), score) for fault, score in FAULT_SCORES.items()},
     }
     score = F.col("anomaly_score")
-    reason = F.coalesce(*(F.when((value == score) & (score > 0), name) for name, value in findings.items()))
+    reason = first_that_holds({name: finding == score for name, finding in findings.items()}, "none")
     return (
         lookup(signals, baselines, _SECURITY)
         .withColumns(distances)

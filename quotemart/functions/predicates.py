@@ -15,7 +15,9 @@ def all_present(*columns: str) -> Column:
 
 def any_longer_than(limit: int, columns: Iterable[str]) -> Column:
     """True if a text column has more than `limit` code points, trailing spaces counted. Never null."""
-    return F.expr(" OR ".join(f"coalesce(length(`{column}`), 0) > {limit}" for column in columns))
+    # The number of bytes is known without reading the text, and nearly always settles it.
+    checks = (f"IF(octet_length(`{column}`) > {limit}, length(`{column}`) > {limit}, false)" for column in columns)
+    return F.expr(" OR ".join(checks))
 
 
 def first_that_holds(cases: Mapping[str, Column], otherwise: str) -> Column:

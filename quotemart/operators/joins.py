@@ -7,9 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 100_000
-# Bounds the broadcast list of hot keys. Any other key holds under 1 / MAX_HOT_KEYS of the rows.
-MAX_HOT_KEYS = 100_000
+ROWS_PER_SALT = 10_000
+# A key is hot if it fills the smaller number of salts. The larger exceeds any number of partitions.
+_MIN_SALTS, _MAX_SALTS = 5, 1_000_000
+# Bounds the broadcast list of hot keys. Any other key holds under a 100,000th of the rows.
+_MAX_HOT_KEYS = 100_000
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -24,9 +26,9 @@ def broadcast_daily(table: DataFrame) -> DataFrame:
 
 
 def _hot_keys(rows: DataFrame, keys: Sequence[str], rows_per_salt: int) -> DataFrame:
-    counts = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).count().where(f"count > {rows_per_salt}")
-    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MAX_HOT_KEYS)
-    return hottest.selectExpr("_hot_key", f"ceil(count / {rows_per_salt}) AS _n_salts")
+    n_salts = F.expr(f"least(ceil(count(*) / {rows_per_salt}), {_MAX_SALTS}) AS _n_salts")
+    hot = rows.groupBy(F.xxhash64(*keys).alias("_hot_key")).agg(n_salts).where(f"_n_salts >= {_MIN_SALTS}")
+    return hot.orderBy(F.desc("_n_salts"), "_hot_key").limit(_MAX_HOT_KEYS)
 
 
 def _salted(side: DataFrame, keys: Sequence[str], hot: DataFrame, salt: Column) -> DataFrame:

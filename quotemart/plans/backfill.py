@@ -23,7 +23,7 @@ def backfill(warehouse: Warehouse, landing: Landing, years: range = BACKFILL_YEA
     the new one is complete. The star is left alone.
     """
     names = [YEARLY_NAME % year for year in years]
-    inspected = inspect_request(landing, names)
+    inspected = inspect_request(landing, names, by_date=False)
     parcels = inspected.parcels().withColumn("year", archive_year())
     with warehouse.transaction() as transaction:
         reset_stage(transaction)

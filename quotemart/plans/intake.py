@@ -12,7 +12,7 @@ from quotemart.functions.archive_names import archive_date
 from quotemart.operators.joins import broadcast_daily, without_keys_of
 from quotemart.plans.staging import append_quotes
 from quotemart.schema import DATE, QUOTE_COLUMNS, Table
-from quotemart.scratch import materialize
+from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import run_together
 from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives, member_lines, unreadable_archives
 from quotemart.sources.fixed_width import is_good_record, parse_records
@@ -49,9 +49,9 @@ def report_request(
     report_problems(transaction, statuses)
 
 
-def inspect_request(landing: Landing, names: Collection[str]) -> InspectedArchives:
+def inspect_request(landing: Landing, names: Collection[str], by_date: bool = True) -> InspectedArchives:
     """Validate every feed's archives of the given names."""
-    return InspectedArchives(landing.archives(names), landing.encoding)
+    return InspectedArchives(landing.archives(names), landing.encoding, by_date)
 
 
 def append_each_once(
@@ -77,6 +77,7 @@ def unpack_members(warehouse: Warehouse, archives: DataFrame, encoding: str = "u
     return member_lines(without_keys_of(archives, unreadable, ARCHIVE_KEY), encoding)
 
 
+@scratch_scope()
 def parse_quote_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Parse unzipped files into `parsed_quotes`, setting each bad record aside in `bad_records`."""
     records, is_good = file_records(lines), is_good_record()

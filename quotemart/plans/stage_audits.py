@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.predicates import first_that_holds
@@ -119,9 +119,12 @@ def session_loads(stage: DataFrame, expected: Calendar) -> DataFrame:
     return sessions.join(weekdays, DATE, "full").fillna(0).withColumn("status", first_that_holds(cases, "loaded"))
 
 
+def has_contradictory_prices() -> Column:
+    return F.expr(" OR ".join(f"({condition})" for condition in PRICE_RULES.values()))
+
+
 def price_contradictions(stage: DataFrame) -> DataFrame:
     """One row per staged quote and price rule that it breaks."""
-    breaks_any = " OR ".join(f"({condition})" for condition in PRICE_RULES.values())
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in PRICE_RULES.items())
-    flagged = stage.where(breaks_any).selectExpr(ID, f"explode(array({broken})) AS rule", TICKER, DATE)
-    return flagged.where("rule IS NOT NULL")
+    flagged = stage.where(has_contradictory_prices())
+    return flagged.selectExpr(ID, f"explode(array_compact(array({broken}))) AS rule", TICKER, DATE)

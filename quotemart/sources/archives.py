@@ -12,7 +12,8 @@ Inflating twice is cheaper than keeping the text, which is about ten times the a
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,13 +28,20 @@ from quotemart.sources.unzip import BLOCK_BYTES, unpack_blocks
 ARCHIVE_KEY = ("feed_id", "archive_name")
 _BLOCK_KEY = (*ARCHIVE_KEY, "first_line")
 
+LARGE_ARCHIVE_BYTES = 1 << 20
+
+Unpack = Callable[[DataFrame], DataFrame]
+
 # A block's lines without the header and the trailer of its file.
 _RECORDS = """
     slice(lines, 1 + int(first_line = 0), greatest(size(lines) - int(first_line = 0) - int(is_last), 0))
 """
 
 
-def _count_records(blocks: DataFrame, *groups: Column | str) -> DataFrame:
+def _count_records(archives: DataFrame, unpack: Unpack, *groups: Column | str) -> DataFrame:
+    """Validate small archives where they are read, and share the blocks of large ones among tasks."""
+    is_large = F.length("content") > LARGE_ARCHIVE_BYTES
+    blocks = unpack(archives.where(~is_large)).union(unpack(archives.where(is_large)).repartition(*_BLOCK_KEY))
     records = blocks.selectExpr(*_BLOCK_KEY, "problem", f"explode_outer({_RECORDS}) AS line")
     return records.groupBy(*groups, "problem").agg(
         F.count("line").alias("n_records"),
@@ -49,7 +57,7 @@ def archive_statuses(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """Each archive's `status` and, if its member can be read, `n_records` and `n_bad_records`."""
     readable = F.max("problem").isNull()
     return (
-        _count_records(unpack_blocks(archives, encoding), *ARCHIVE_KEY)
+        _count_records(archives, partial(unpack_blocks, encoding=encoding), *ARCHIVE_KEY)
         .groupBy(*ARCHIVE_KEY)
         .agg(
             _status(F.max("problem"), F.sum("n_bad_records")).alias("status"),
@@ -77,14 +85,22 @@ def member_lines(archives: DataFrame, encoding: str = "utf-8", block_bytes: int
 
 
 class InspectedArchives:
-    """Archives whose records have been validated and counted."""
-
-    def __init__(self, archives: DataFrame, encoding: str = "utf-8", block_bytes: int = BLOCK_BYTES):
-        self._blocks = unpack_blocks(archives, encoding, block_bytes)
-        counts = _count_records(self._blocks, *_BLOCK_KEY, F.expr(raw_field_sql(DATE)).alias("date_text"))
+    """Archives whose records have been validated and counted.
+
+    A job that takes whole archives can turn `by_date` off, which keeps the census of yearly archives
+    small. Its parcels then have no date.
+    """
+
+    def __init__(
+        self, archives: DataFrame, encoding: str = "utf-8", by_date: bool = True, block_bytes: int = BLOCK_BYTES
+    ):
+        unpack = partial(unpack_blocks, encoding=encoding, block_bytes=block_bytes)
+        date_text = F.expr(raw_field_sql(DATE)) if by_date else F.lit("")
+        counts = _count_records(archives, unpack, *_BLOCK_KEY, date_text.alias("date_text"))
         archive = Window.partitionBy(*ARCHIVE_KEY)
-        status = _status(F.max("problem").over(archive), F.sum("n_bad_records").over(archive))
-        self._census = materialize(counts.select(*_BLOCK_KEY, "date_text", "n_records", status.alias("status")))
+        status = _status(F.max("problem").over(archive), F.sum("n_bad_records").over(archive)).alias("status")
+        self._census = materialize(counts.select(*_BLOCK_KEY, "date_text", "n_records", status))
+        self._blocks = unpack(archives)
 
     def statuses(self) -> DataFrame:
         """One row per archive with its `status`."""

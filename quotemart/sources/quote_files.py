@@ -8,14 +8,19 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemart.scratch import materialize
 from quotemart.sources.fixed_width import is_blank_line
 
 
 def _without(lines: DataFrame, *line_numbers: Column) -> DataFrame:
-    # Joining on file and line number, not on the file alone, keeps a huge file spread over many tasks.
+    """The non-blank lines except those that the aggregates `line_numbers` pick in each file.
+
+    The picked lines are written out, so that Spark knows whether it can broadcast them. If it cannot,
+    joining on the line number as well as the file keeps a huge file spread over many tasks.
+    """
     filled = lines.where(~is_blank_line())
-    outer = filled.groupBy("file_id").agg(F.explode(F.array(*line_numbers)).alias("line_no"))
-    return filled.join(outer, ["file_id", "line_no"], "left_anti")
+    picked = filled.groupBy("file_id").agg(F.explode(F.array(*line_numbers)).alias("line_no"))
+    return filled.join(materialize(picked), ["file_id", "line_no"], "left_anti")
 
 
 def drop_header(lines: DataFrame) -> DataFrame:

@@ -273,18 +273,22 @@ def test_every_bar_is_adjusted(spark, data_dir):
 
 
 def test_planted_errors_score_highest(spark, warehouse):
-    stage = numbered(row for n in range(8) for row in walk(f"T{n}", n, jumps={60: 0.5}, events=[60]))
-    # Made-up errors: a whole quote ten times too high, and three single fields.
-    stage[20] |= quote("T0", stage[20]["data_pregao"], "3000", volume_total_negociado=150_000, numero_negocios=150)
-    stage[150]["preco_maximo"] = Decimal("99999999999.99")
-    stage[290]["volume_total_negociado"] = 10**16 - 1
+    stage = [row for n in range(8) for row in walk(f"T{n}", n, jumps={60: 0.5}, events=[60])]
+    # Made-up errors: a whole quote ten times too high, four single fields, and a ticker's only quote.
+    stage[20] |= {name: 10 * value for name, value in stage[20].items() if isinstance(value, Decimal)}
+    stage[150]["preco_maximo"] *= 100
+    stage[290]["volume_total_negociado"] *= 1_000
     stage[400]["preco_ultimo_negocio"] = Decimal(0)
-    scores = anomalies.score_quotes(warehouse, frame(spark, stage))
+    stage[500]["volume_total_negociado"] = 10**16 - 1
+    stage.append(walk("ONCE3", 9)[0] | {"preco_maximo": Decimal(30_000)})
+    scores = anomalies.score_quotes(warehouse, frame(spark, numbered(stage)))
     assert tuples_of(scores.where("anomaly_score > 6"), "id_pregao", "reason") == [
         (21, "price_jump"),
         (151, "price_range"),
         (291, "unusual_volume"),
         (401, "contradictory_prices"),
+        (501, "all_nines"),
+        (961, "price_range"),
     ]
 
 
