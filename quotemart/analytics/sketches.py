@@ -51,7 +51,7 @@ def active_tickers(sketches: DataFrame) -> DataFrame:
 def volume_quantiles(stage: DataFrame, percents: tuple[int, ...] = (50, 90, 99)) -> DataFrame:
     """Quantiles of volume per quote, by year and market. Each is a volume that really occurs.
 
-    `percentile_approx` would not ensure that, as it rounds large bigints to doubles.
+    `percentile_approx` would not ensure that, as it passes large bigints through doubles.
     """
     sketched = (
         stage.where(all_present(DATE, MARKET, VOLUME))

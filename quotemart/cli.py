@@ -120,7 +120,7 @@ def _parser() -> argparse.ArgumentParser:
     years.add_argument("--last-year", type=int, default=BACKFILL_YEARS[-1])
     night = command("refresh", _refresh, loading, dated)
     night.add_argument("run_date", type=date.fromisoformat)
-    night.add_argument("--on-repeat", choices=["skip", "append"], default="skip")
+    night.add_argument("--on-repeat", type=nightly.OnRepeat, choices=nightly.OnRepeat, default="skip")
     command("reload-year", _reload_year, loading).add_argument("year", type=int)
     command("rebuild-star", _rebuild_star, dated).add_argument("last_day", type=date.fromisoformat)
     command("update-star", _update_star, loading, dated).add_argument("after", type=date.fromisoformat)

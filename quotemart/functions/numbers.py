@@ -45,7 +45,7 @@ def exact_ratio_order(numerator: str, denominator: str) -> Column:
 
     It is the whole part and the first two digits of the quotient in base 2^63 - 1. Different
     fractions lie at least one over the product of their denominators apart, so they differ in
-    those digits even where doubles would round them together.
+    those digits even where doubles cannot tell them apart.
     """
     base = f"{_LARGEST_BIGINT}BD"
     first = f"(CAST({numerator} % {denominator} AS decimal(19,0)) * {base})"

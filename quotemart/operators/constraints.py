@@ -22,23 +22,20 @@ def key_violations(rows: DataFrame, key: Sequence[str], nullable: Collection[str
     return counts.select(*key, problem.alias("problem"), "n_rows").where("problem IS NOT NULL")
 
 
-def _as_text(rows: DataFrame, column: str, label: str, *others: str) -> DataFrame:
-    return rows.selectExpr(f"'{label}' AS column_name", f"CAST(`{column}` AS string) AS value", *others)
-
-
 def orphan_values(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null foreign-key values that their dimension lacks: `column_name`, `value`, `n_rows`.
 
-    `known` maps each foreign-key column to its dimension, whose first column is the key. Rows are
-    counted per value first, so a frequent value meets its dimension only once.
+    `known` maps each foreign-key column to its dimension, whose first column is the key. One pass
+    counts the rows per value of every column, so a frequent value meets its dimension only once.
     """
-    used = [
-        _as_text(rows.groupBy(column).agg(F.count("*").alias("n_rows")), column, column, "n_rows")
-        for column in known
-    ]
-    keys = [_as_text(dimension, dimension.columns[0], column) for column, dimension in known.items()]
-    return (
-        reduce(DataFrame.union, used)
-        .where("value IS NOT NULL")
-        .join(reduce(DataFrame.union, keys), ["column_name", "value"], "left_anti")
+    counts = rows.groupingSets([[column] for column in known], *known).agg(F.count("*").alias("n_rows"))
+    used = counts.select(
+        F.coalesce(*(F.when(F.isnotnull(column), column) for column in known)).alias("column_name"),
+        F.coalesce(*(F.col(column).cast("string") for column in known)).alias("value"),
+        "n_rows",
+    )
+    keys = (
+        dimension.selectExpr(f"'{column}' AS column_name", f"string(`{dimension.columns[0]}`) AS value")
+        for column, dimension in known.items()
     )
+    return used.dropna().join(reduce(DataFrame.union, keys), ["column_name", "value"], "left_anti")

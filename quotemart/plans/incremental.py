@@ -6,13 +6,12 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date
 from quotemart.plans.dimensions import Calendar, describe_days, dimension_rows, fact_rows, has_dimension_keys
 from quotemart.plans.intake import append_each_once, inspect_request, report_request
-from quotemart.plans.staging import highest_id, last_id
 from quotemart.plans.star import QUARANTINE
 from quotemart.schema import CALENDAR, CALENDAR_START, DATE, FACT, ID, STAGE
 from quotemart.scratch import scratch_scope
@@ -25,7 +24,7 @@ log = logging.getLogger(__name__)
 
 
 def extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calendar) -> None:
-    """Add quotes that are newer than all of the star's, leaving its stored rows as they are.
+    """Add quotes that are newer than all of the star's, if there is one, leaving its rows as they are.
 
     The first loaded row of a key wins, so inserting only unknown keys gives what a rebuild would.
     The calendar also gains any stray trade date, so that no foreign key can break.
@@ -45,12 +44,14 @@ def extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calen
         log.warning("%d quotes lack a dimension key; see the table %s", n_kept_out, QUARANTINE.name)
 
 
-def _last_id_in_star(transaction: Transaction) -> int:
-    seen = transaction.read(FACT).select(ID).union(transaction.read(QUARANTINE).select(ID))
-    in_star, in_stage = run_together(transaction.spark, partial(highest_id, seen), partial(last_id, transaction))
-    if in_star > max(in_stage, 0):
-        raise RuntimeError("The star holds quotes that stage does not; rebuild it before extending it")
-    return min(in_star, in_stage)
+def _beyond_star(transaction: Transaction) -> Column:
+    """True for the staged rows that the star has yet to take in. Raises if it disagrees about the others."""
+    taken_in = transaction.read(FACT).select(ID).union(transaction.read(QUARANTINE).select(ID))
+    highest, n_rows = taken_in.agg(F.max(ID), F.count("*")).first()
+    is_new = F.col(ID) > highest if n_rows else F.lit(True)
+    if transaction.read(STAGE).where(~is_new).count() != n_rows:
+        raise RuntimeError("Stage and star differ by more than appended rows; rebuild the star first")
+    return is_new
 
 
 @scratch_scope()
@@ -65,15 +66,14 @@ def update_star(
     dated = landing.archives().select("archive_name", archive_date().alias("day"))
     days = dict(dated.where(F.col("day") > after).distinct().collect())
     with warehouse.transaction() as transaction:
-        inspected, last_in_star = run_together(
-            warehouse.spark, lambda: inspect_request(landing, days), lambda: _last_id_in_star(transaction)
+        inspected, is_new = run_together(
+            warehouse.spark, lambda: inspect_request(landing, days), lambda: _beyond_star(transaction)
         )
         run_together(
             warehouse.spark,
             lambda: append_each_once(transaction, inspected),
             lambda: report_request(transaction, landing, days, inspected),
         )
-        is_new = F.col(ID) > last_in_star
         calendar = Calendar(max(days.values(), default=after), calendar_start)
         extend_star(transaction, transaction.read(STAGE).where(is_new), calendar)
         return transaction.read(FACT).where(is_new)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from datetime import date
-from typing import Literal
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,10 +21,6 @@ from quotemart.sources.archives import InspectedArchives
 from quotemart.sources.landing import Landing
 from quotemart.sources.warehouse import Transaction, Warehouse
 
-# Saturday, Sunday and Monday all ask for Friday. 'skip' leaves out the trade dates that stage
-# already holds; 'append' stages them again.
-OnRepeat = Literal["skip", "append"]
-
 RUNS_PER_COMMIT = 366
 
 RUN_LOG = Table(
@@ -47,12 +43,19 @@ RUN_LOG = Table(
 _RUN_ORDER = ("run_date", "run_id")
 
 
+class OnRepeat(StrEnum):
+    """What a run does with trade dates that stage already holds, as when Monday asks for Friday again."""
+
+    SKIP = "skip"
+    APPEND = "append"
+
+
 @scratch_scope()
 def refresh(
     warehouse: Warehouse,
     landing: Landing,
     run_date: date,
-    on_repeat: OnRepeat = "skip",
+    on_repeat: OnRepeat = OnRepeat.SKIP,
     calendar_start: date = CALENDAR_START,
 ) -> StarBuild:
     """Run one night: stage every feed's archive of the weekday before `run_date`, then rebuild.
@@ -62,10 +65,12 @@ def refresh(
     """
     tonight = warehouse.spark.range(1, numPartitions=1).select(F.lit(run_date).alias("run_date"))
     names = [daily_manifest(tonight).first().archive_name]
-    inspected = inspect_request(landing, names)
     with warehouse.transaction() as transaction:
+        inspected, _ = run_together(
+            warehouse.spark, lambda: inspect_request(landing, names), lambda: last_id(transaction)
+        )
         parcels = inspected.parcels()
-        if on_repeat == "skip":
+        if OnRepeat(on_repeat) is OnRepeat.SKIP:
             parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction)), [DATE])
         run_together(
             warehouse.spark,
@@ -79,7 +84,7 @@ def play_runs(
     warehouse: Warehouse,
     landing: Landing,
     runs: DataFrame,
-    on_repeat: OnRepeat = "skip",
+    on_repeat: OnRepeat = OnRepeat.SKIP,
     calendar_start: date = CALENDAR_START,
     runs_per_commit: int = RUNS_PER_COMMIT,
     publish: bool = True,
@@ -118,7 +123,7 @@ def _load_runs(
     )
     offered = inspected.parcels().join(F.broadcast(manifest), "archive_name")
     taken = offered
-    if on_repeat == "skip":
+    if OnRepeat(on_repeat) is OnRepeat.SKIP:
         # A date that stage lacks is loaded by the first run that is offered it, and by no later one.
         first_offers = offered.groupBy(DATE).agg(F.min(F.struct(*_RUN_ORDER)).alias("run"))
         new_dates = without_keys_of(first_offers.select(DATE, "run.run_id"), staged_dates(transaction), [DATE])
@@ -137,16 +142,16 @@ def _load_runs(
 def _count_runs(
     manifest: DataFrame, inspected: InspectedArchives, offered: DataFrame, taken: DataFrame
 ) -> DataFrame:
-    sound = inspected.statuses().where("status = 'sound'")
-    return (
-        manifest.join(
-            sound.groupBy("archive_name").agg(F.count("*").alias("sound_archives")), "archive_name", "left"
-        )
-        .join(offered.groupBy("run_id").agg(F.sum("n_records").alias("rows_offered")), "run_id", "left")
-        .join(taken.groupBy("run_id").agg(F.sum("n_records").alias("rows_appended")), "run_id", "left")
-        .fillna(0, ["sound_archives", "rows_offered", "rows_appended"])
-        .withColumn("rows_skipped", F.expr("rows_offered - rows_appended"))
+    """Each run with its `sound_archives`, `rows_appended` and `rows_skipped`."""
+    run = (*_RUN_ORDER, "trade_date")
+    sound = inspected.statuses().where("status = 'sound'").join(F.broadcast(manifest), "archive_name")
+    tallies = (
+        manifest.selectExpr(*run, "0 AS sound_archives", "0 AS rows_appended", "0 AS rows_skipped")
+        .union(sound.selectExpr(*run, "1", "0", "0"))
+        .union(offered.selectExpr(*run, "0", "0", "n_records"))
+        .union(taken.selectExpr(*run, "0", "n_records", "-n_records"))
     )
+    return tallies.groupBy(*run).agg(*(F.sum(name).alias(name) for name in tallies.columns if name not in run))
 
 
 def _check_runs(transaction: Transaction, loads: DataFrame, calendar_start: date) -> DataFrame:

@@ -30,31 +30,22 @@ def reset_stage(transaction: Transaction) -> None:
     transaction.marks[_LAST_ID] = 0
 
 
-def highest_id(quotes: DataFrame) -> int:
-    """The highest id of `quotes`, 0 if there are none."""
-    return quotes.agg(F.max(ID)).first()[0] or 0
-
-
 def last_id(transaction: Transaction) -> int:
-    """The highest id that stage has used. The table is scanned for it only the first time."""
+    """The highest id that stage has used, 0 if none. The table is scanned for it only the first time."""
     if _LAST_ID not in transaction.marks:
-        transaction.marks[_LAST_ID] = highest_id(transaction.read(STAGE))
+        transaction.marks[_LAST_ID] = transaction.read(STAGE).agg(F.max(ID)).first()[0] or 0
     return transaction.marks[_LAST_ID]
 
 
-def continue_ids(transaction: Transaction, quotes: Numbered) -> DataFrame:
-    """Move quotes that are numbered from 1 onto the next free ids, and mark those as used."""
-    previous = last_id(transaction)
-    transaction.marks[_LAST_ID] = previous + quotes.count
-    return quotes.rows.withColumn(ID, F.col(ID) + previous)
-
-
 def append_quotes(transaction: Transaction, quotes: Numbered) -> None:
     """Append quotes that are numbered from 1, continuing the ids of stage."""
-    if quotes.count:
-        n_written = transaction.append(STAGE, continue_ids(transaction, quotes))
-        if n_written != quotes.count:
-            raise RuntimeError(f"The input changed during the load: {n_written} quotes, not {quotes.count}")
+    if not quotes.count:
+        return
+    previous = last_id(transaction)
+    n_written = transaction.append(STAGE, quotes.rows.withColumn(ID, F.col(ID) + previous))
+    if n_written != quotes.count:
+        raise RuntimeError(f"The input changed during the load: {n_written} quotes, not {quotes.count}")
+    transaction.marks[_LAST_ID] = previous + quotes.count
 
 
 def staged_dates(transaction: Transaction) -> DataFrame:

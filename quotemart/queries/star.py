@@ -99,7 +99,9 @@ def star_incremental_update(
     warehouse, stage = inputs.empty_warehouse(spark), inputs.stage(spark, data_dir)
     with warehouse.transaction() as start:
         run_together(
-            spark, lambda: import_stage(start, stage), lambda: star.write_star(start, stage, Calendar(after))
+            spark,
+            lambda: import_stage(start, stage),
+            lambda: incremental.extend_star(start, stage, Calendar(after)),
         )
     added = incremental.update_star(warehouse, inputs.daily_landing(spark, data_dir), after)
 

@@ -26,7 +26,6 @@ CLOSE = "preco_ultimo_negocio"
 BID = "preco_melhor_oferta_compra"
 ASK = "preco_melhor_oferta_venda"
 TRADES = "numero_negocios"
-UNITS = "quantidade_papeis_negociados"
 VOLUME = "volume_total_negociado"
 STRIKE = "preco_exercicio"
 EXPIRY = "data_vencimento"

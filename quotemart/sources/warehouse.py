@@ -125,27 +125,25 @@ class Transaction:
         """Let the table consist of existing Parquet files, which are neither copied nor changed."""
         self._folders[table.name] = {Folder(self.spark, path).qualified(): None}
 
-    def clear(self, table: Table) -> None:
-        """Create the table empty, or empty it."""
-        self._folders[table.name] = {}
+    def clear(self, table: Table, years: Collection[int] | None = None) -> None:
+        """Empty the table or the given years of it, creating it if need be."""
+        folders = {} if years is None else self._folders.get(table.name, {})
+        self._folders[table.name] = {folder: year for folder, year in folders.items() if year not in (None, *years)}
+        if mixed := [folder for folder, year in folders.items() if year is None]:
+            self.append(table, self._scan(table, mixed).where(~_year_of(table).isin(list(years))))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return their number."""
-        written, n_rows = self._write(table, rows)
-        self._folders[table.name] = self._folders.get(table.name, {}) | written
+        seen = Observation()
+        written = self._write(table, table.conform(rows).observe(seen, F.count("*").alias("n_rows")))
+        n_rows = seen.get["n_rows"]
+        self._folders[table.name] = self._folders.get(table.name, {}) | (written if n_rows else {})
         return n_rows
 
     def replace(self, table: Table, rows: DataFrame, years: Collection[int] | None = None) -> int:
-        """Put `rows` in place of the whole table, or of the given years. Returns the rows written."""
-        kept = {}
-        if years is not None:
-            folders = self._folders.get(table.name, {})
-            kept = {folder: year for folder, year in folders.items() if year not in (None, *years)}
-            mixed = self._scan(table, [folder for folder, year in folders.items() if year is None])
-            rows = table.conform(rows).unionByName(mixed.where(~_year_of(table).isin(list(years))))
-        written, n_rows = self._write(table, rows)
-        self._folders[table.name] = kept | written
-        return n_rows
+        """Put `rows`, which may derive from the table itself, in place of it or of the given years."""
+        self.clear(table, years)
+        return self.append(table, rows)
 
     def revert(self, tables: Iterable[Table]) -> None:
         """Give up the uncommitted changes to `tables`."""
@@ -171,15 +169,12 @@ class Transaction:
         paths = [folder if ":/" in folder else f"{self._warehouse.root}/{folder}" for folder in folders]
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
-    def _write(self, table: Table, rows: DataFrame) -> tuple[dict[str, int | None], int]:
+    def _write(self, table: Table, rows: DataFrame) -> dict[str, int | None]:
         folder = f"{table.name}/{uuid4().hex}"
         path = f"{self._warehouse.root}/{folder}"
-        seen = Observation()
-        rows = table.conform(rows)
         if table.by_year_of is None:
-            rows.observe(seen, F.count("*").alias("n_rows")).write.parquet(path)
-            return {folder: None} if seen.get["n_rows"] else {}, seen.get["n_rows"]
-        dated = rows.withColumn(_YEAR, _year_of(table))
-        dated.observe(seen, F.count("*").alias("n_rows")).write.partitionBy(_YEAR).parquet(path)
-        years = Folder(self.spark, path).matches(f"{_YEAR}=*")
-        return {f"{folder}/{year}": int(year.split("=")[1]) for year in years}, seen.get["n_rows"]
+            rows.write.parquet(path)
+            return {folder: None}
+        rows.withColumn(_YEAR, _year_of(table)).write.partitionBy(_YEAR).parquet(path)
+        partitions = Folder(self.spark, path).matches(f"{_YEAR}=*")
+        return {f"{folder}/{partition}": int(partition.split("=")[1]) for partition in partitions}

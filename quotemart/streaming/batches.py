@@ -6,13 +6,15 @@ arrivals against the stored tables instead of keeping a second copy of them as s
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
-from quotemart.operators.joins import star_join, without_keys_of
+from quotemart.operators.joins import star_join, with_keys_of, without_keys_of
 from quotemart.plans.dimensions import Calendar, first_in_batches, has_dimension_keys
 from quotemart.schema import (
     BATCH_COLUMNS,
@@ -39,13 +41,22 @@ ACCEPTED_QUOTES = Table("accepted_quotes", {**BATCH_COLUMNS, "registered_name":
 REFUSED_QUOTES = Table("refused_quotes", {**BATCH_COLUMNS, "outcome": "string"}, key=BATCH_ORDER)
 
 
-def _not_yet_in(transaction: Transaction, table: Table, rows: DataFrame, near: str) -> DataFrame:
-    """The rows whose key the table lacks, reading only its part in their range of the column `near`."""
-    if not transaction.has(table):
-        return rows
-    lowest, highest = rows.agg(F.min(near), F.max(near)).first()
-    nearby = transaction.read(table).where(F.col(near).between(lowest, highest) | F.col(near).isNull())
-    return without_keys_of(rows, nearby, table.key)
+def _unseen(transaction: Transaction, arrived: DataFrame, tables: Sequence[Table], narrow_by: str) -> DataFrame:
+    """The distinct arrived rows whose key is in none of `tables`.
+
+    Only stored rows that share a value of the key column `narrow_by` with an arrived one are
+    shuffled, and files outside the range of those values are not even read.
+    """
+    unseen = arrived.distinct()
+    if not any(map(transaction.has, tables)):
+        return unseen
+    values = materialize(arrived.select(narrow_by).distinct())
+    lowest, highest = values.agg(F.min(narrow_by), F.max(narrow_by)).first()
+    in_range = F.col(narrow_by).between(lowest, highest) | F.isnull(narrow_by)
+    for table in tables:
+        candidates = with_keys_of(transaction.read(table).where(in_range), values, [narrow_by])
+        unseen = without_keys_of(unseen, candidates, table.key)
+    return unseen
 
 
 def complete_companies(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -74,7 +85,7 @@ def deduplicate_quotes(warehouse: Warehouse, batches: DataFrame, every: str | No
     """Append each distinct quote to `distinct_quotes` once, however far apart its copies arrive."""
 
     def append_unseen(transaction: Transaction, arrived: DataFrame) -> None:
-        transaction.append(DISTINCT_QUOTES, _not_yet_in(transaction, DISTINCT_QUOTES, arrived.distinct(), DATE))
+        transaction.append(DISTINCT_QUOTES, _unseen(transaction, arrived, [DISTINCT_QUOTES], DATE))
 
     return write_to_warehouse(batches.select(*QUOTE_FIELDS), warehouse, "distinct_quotes", append_unseen, every)
 
@@ -101,9 +112,7 @@ def validate_keys(
     """Route each batch row once, to `accepted_quotes` or `refused_quotes`, by the stored dimensions."""
 
     def route(transaction: Transaction, arrived: DataFrame) -> None:
-        unseen = arrived.distinct()
-        for table in (ACCEPTED_QUOTES, REFUSED_QUOTES):
-            unseen = _not_yet_in(transaction, table, unseen, "batch_id")
+        unseen = _unseen(transaction, arrived, [ACCEPTED_QUOTES, REFUSED_QUOTES], "batch_id")
         judged = materialize(judge_keys(unseen, transaction.read(COMPANIES), transaction.read(CLASSES), calendar))
         run_together(
             arrived.sparkSession,

@@ -15,7 +15,7 @@ from quotemart.analytics import adjustments, anomalies, clusters, derivatives, f
 from quotemart.queries import analytics, inputs
 from quotemart.queries.sql import statement
 from tests.support.build import frame, numbered, quote, table_rows
-from tests.support.compare import assert_same_rows, rows_of, sql_rows, tuples_of
+from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
 
 
 def rows_with(data_dir, *columns):
@@ -39,10 +39,8 @@ def test_active_tickers(spark, data_dir):
     for row in rows_with(data_dir, "cod_negociacao", "data_pregao"):
         for period in ("all", f"{row['data_pregao']:%Y}", f"{row['data_pregao']:%Y-%m}"):
             periods[period].append(row["cod_negociacao"])
-    expected = {p: (len(t), pytest.approx(len(set(t)), rel=0.03, abs=2)) for p, t in periods.items()}
-    assert {p: rest for p, *rest in tuples_of(analytics.approx_active_tickers(spark, data_dir))} == {
-        period: list(values) for period, values in expected.items()
-    }
+    expected = [(p, len(t), pytest.approx(len(set(t)), rel=0.03, abs=2)) for p, t in sorted(periods.items())]
+    assert sorted(tuples_of(analytics.approx_active_tickers(spark, data_dir))) == expected
 
 
 def test_volume_quantiles(spark, data_dir):
@@ -146,8 +144,9 @@ def test_implied_volatility_up_to_one_cent_from_its_limits(spark):
 
 def test_factor_model(spark, warehouse, data_dir):
     returns = defaultdict(dict)
-    for row in sql_rows(data_dir, f"FROM ({statement('bar_returns')}) WHERE log_return IS NOT NULL"):
-        returns[row["cod_negociacao"]][row["data_pregao"]] = row["log_return"]
+    for row in sql_rows(data_dir, statement("bar_returns")):
+        if row["log_return"] is not None:
+            returns[row["cod_negociacao"]][row["data_pregao"]] = row["log_return"]
     kept = pd.DataFrame({t: r for t, r in returns.items() if len(r) >= 20 and len(set(r.values())) > 1})
     matrix = ((kept - kept.mean()) / kept.std(ddof=0)).fillna(0)
     values = np.linalg.svd(matrix.to_numpy(), compute_uv=False)
@@ -167,12 +166,8 @@ def test_factor_model(spark, warehouse, data_dir):
 
 
 def test_cluster_features(spark, data_dir):
-    features = f"""
-        SELECT cod_negociacao, avg(ln(volume_total_negociado)) AS log_volume,
-               avg(ln(numero_negocios)) AS log_trades, avg(ln(close_price)) AS log_price
-        FROM ({statement("daily_bars")}) WHERE volume_total_negociado > 0 AND numero_negocios > 0 GROUP BY ALL
-    """
-    assert_same_rows(analytics.liquidity_clusters(spark, data_dir).drop("cluster"), sql_rows(data_dir, features))
+    features = analytics.liquidity_clusters(spark, data_dir).drop("cluster")
+    assert_matches_sql(features, data_dir, statement("liquidity_features"))
 
 
 def test_clusters_are_settled_and_tighter_than_volume_quartiles(spark, warehouse, datasets):
@@ -192,14 +187,8 @@ def test_clusters_are_settled_and_tighter_than_volume_quartiles(spark, warehouse
 
 
 def test_forecast_rows(spark, data_dir):
-    targets = f"""
-        SELECT cod_negociacao, data_pregao, ln(volume_total_negociado) AS actual, lag(actual) OVER w AS baseline
-        FROM ({statement("daily_bars")}) WHERE volume_total_negociado > 0
-        WINDOW w AS (PARTITION BY cod_negociacao ORDER BY data_pregao)
-        QUALIFY row_number() OVER w > 5 AND year(data_pregao) >= 2023
-    """
     result = analytics.volume_forecast(spark, data_dir)
-    assert_same_rows(result.drop("predicted"), sql_rows(data_dir, targets))
+    assert_matches_sql(result.drop("predicted"), data_dir, statement("forecast_targets"))
     assert all(math.isfinite(row["predicted"]) for row in rows_of(result))
 
 

@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from quotemart.layout import QUOTE_LAYOUT, RECORD_LENGTH, Field, Kind
 from quotemart.sources.archives import InspectedArchives, archive_statuses, member_lines
@@ -81,6 +82,19 @@ def test_results_do_not_depend_on_where_blocks_end(spark, block_bytes):
     assert tuples_of(lines, "line_no", "is_last", "line") == expected
 
 
+def test_a_large_archive_is_shared_among_tasks_and_still_loads_whole_or_not_at_all(spark, as_if_large):
+    line = record(quote())
+    records = [f"{line[:12]}{number:<12}{line[24:]}" for number in range(1, 40_001)]
+    texts = [quote_file(*records, "a bad record"), quote_file(*records)]
+    contents = [zipped({"COTAHIST_A2023.TXT": text}, zipfile.ZIP_STORED) for text in texts]
+    files = [landed("COTAHIST_A2023.ZIP", content, feed) for feed, content in enumerate(contents)]
+    inspected = InspectedArchives(frame(spark, files, ARCHIVES))
+    loaded = inspected.numbered_quotes(inspected.parcels()).rows.withColumn("task", F.spark_partition_id())
+    ids, tickers, tasks = zip(*tuples_of(loaded, "id_pregao", "cod_negociacao", "task"))
+    assert list(ids) == list(map(int, tickers)) == list(range(1, 40_001))
+    assert len(set(tasks)) > 2
+
+
 @pytest.mark.parametrize("compression", [zipfile.ZIP_DEFLATED, zipfile.ZIP_BZIP2, zipfile.ZIP_LZMA])
 def test_no_damage_to_an_archive_fails_the_job(spark, compression):
     whole = zipped({"COTAHIST_A2023.TXT": quote_file(quote())}, compression)

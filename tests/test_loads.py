@@ -90,7 +90,7 @@ def test_a_refresh_stopped_before_its_star_finishes_without_appending_twice(ware
     assert nightly.refresh(warehouse, landing, day(MONDAY)).published
     assert_same_rows(warehouse.read(FACT), numbered([quote(on=FRIDAY)]))
 
-    nightly.refresh(warehouse, landing, day("2023-12-03"), on_repeat="append")
+    nightly.refresh(warehouse, landing, day("2023-12-03"), nightly.OnRepeat.APPEND)
     assert_same_rows(warehouse.read(FACT), numbered([quote(on=FRIDAY)] * 2))
 
 

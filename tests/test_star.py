@@ -6,6 +6,7 @@ from quotemart.plans import star
 from quotemart.plans.batches import BATCHES, append_batches
 from quotemart.plans.dimensions import Calendar, dimension_rows, fact_rows
 from quotemart.plans.incremental import update_star
+from quotemart.plans.versions import deduplicate_stage
 from quotemart.schema import CLASSES, COMPANIES, FACT, FOREIGN_KEYS, STAGE, STAR
 from tests.support.build import archive, day, frame, land, numbered, quote, stage
 from tests.support.compare import assert_same_rows, rows_of, tuples_of
@@ -80,6 +81,14 @@ def test_an_extended_star_equals_a_rebuilt_one(spark, warehouse, landing):
     assert_same_rows(warehouse.read(star.QUARANTINE), [keyless | {"id_pregao": 4, "outcome": "null_key"}])
 
 
+def test_a_star_is_not_extended_after_stage_has_lost_rows(warehouse, landing):
+    stage(warehouse, quote(), quote())
+    star.rebuild_star(warehouse, CALENDAR)
+    deduplicate_stage(warehouse)
+    with pytest.raises(RuntimeError, match="rebuild"):
+        update_star(warehouse, landing, CALENDAR.last_day)
+
+
 def test_loading_the_fact_counts_the_rows_without_a_dimension(spark, warehouse):
     staged = stage(warehouse, quote(), quote("OTHER3"), quote(especificacao_papel="PN"), quote(cod_bdi=None))
     assert star.load_fact(warehouse, frame(spark, [quote()], COMPANIES), frame(spark, [quote()], CLASSES)) == 3

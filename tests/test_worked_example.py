@@ -1,7 +1,5 @@
 """Twelve quotes with hand-worked answers, taken from ZIP files to reports through the command line."""
 
-from decimal import Decimal
-
 import pytest
 
 from quotemart import cli
