@@ -134,6 +134,10 @@ def _parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    return args.run(Warehouse(spark or build_session(), args.warehouse), args) or 0
+    warehouse = Warehouse(spark or build_session(), args.warehouse)
+    if "landing" not in args and not warehouse.latest_version():
+        parser.error(f"nothing has been loaded into {args.warehouse}")
+    return args.run(warehouse, args) or 0

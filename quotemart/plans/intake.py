@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -28,7 +28,7 @@ _PLACE = {"file_id": "bigint", "line_no": "bigint"}
 
 # Every problem ever met with an archive, once: 'absent', or why it was unsound.
 ARCHIVE_PROBLEMS = Table("archive_problems", {**_ARCHIVE, "status": "string"}, key=(*_ARCHIVE, "status"))
-# The archives that `append_each_once` has dealt with.
+# The daily archives that have added records to stage.
 LOADED_ARCHIVES = Table("loaded_archives", _ARCHIVE, key=ARCHIVE_KEY)
 PARSED_QUOTES = Table("parsed_quotes", {**_PLACE, **QUOTE_COLUMNS}, key=tuple(_PLACE))
 BAD_RECORDS = Table("bad_records", {**_PLACE, "line": "string"}, key=tuple(_PLACE))
@@ -54,19 +54,25 @@ def inspect_request(landing: Landing, names: Collection[str], by_date: bool = Tr
     return InspectedArchives(landing.archives(names), landing.encoding, by_date)
 
 
+def append_daily(
+    transaction: Transaction, inspected: InspectedArchives, parcels: DataFrame, order: Sequence[str] = ()
+) -> None:
+    """Append parcels of daily archives to stage, and note those archives as loaded."""
+    run_together(
+        transaction.spark,
+        lambda: append_quotes(transaction, inspected.numbered_quotes(parcels, order)),
+        lambda: insert_new(transaction, LOADED_ARCHIVES, parcels.select(*ARCHIVE_KEY).distinct()),
+    )
+
+
 def append_each_once(
     transaction: Transaction, inspected: InspectedArchives, except_dates: DataFrame | None = None
 ) -> None:
-    """Append the sound daily archives that no earlier call has loaded, by archive date and feed."""
-    loaded = transaction.read(LOADED_ARCHIVES)
-    parcels = without_keys_of(inspected.parcels(), loaded, ARCHIVE_KEY).withColumn("day", archive_date())
+    """Append the sound daily archives that no job has loaded yet, by archive date and feed."""
+    parcels = without_keys_of(inspected.parcels(), transaction.read(LOADED_ARCHIVES), ARCHIVE_KEY)
     if except_dates is not None:
         parcels = without_keys_of(parcels, broadcast_daily(except_dates), [DATE])
-    run_together(
-        transaction.spark,
-        lambda: append_quotes(transaction, inspected.numbered_quotes(parcels, ["day"])),
-        lambda: insert_new(transaction, LOADED_ARCHIVES, inspected.statuses().where("status = 'sound'")),
-    )
+    append_daily(transaction, inspected, parcels.withColumn("day", archive_date()), ["day"])
 
 
 def unpack_members(warehouse: Warehouse, archives: DataFrame, encoding: str = "utf-8") -> DataFrame:

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from quotemart.operators.joins import broadcast_daily, with_keys_of, without_keys_of
 from quotemart.plans.dimensions import Calendar, has_dimension_keys
-from quotemart.plans.intake import inspect_request, report_request
+from quotemart.plans.intake import append_daily, inspect_request, report_request
 from quotemart.plans.manifests import daily_manifest
-from quotemart.plans.staging import append_quotes, last_id, staged_dates
+from quotemart.plans.staging import last_id, staged_dates
 from quotemart.plans.star import StarBuild, publish_star, rebuild_star
 from quotemart.schema import CALENDAR_START, DATE, ID, STAGE, Table
 from quotemart.scratch import materialize, scratch_scope
@@ -74,7 +74,7 @@ def refresh(
             parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction)), [DATE])
         run_together(
             warehouse.spark,
-            lambda: append_quotes(transaction, inspected.numbered_quotes(parcels)),
+            lambda: append_daily(transaction, inspected, parcels),
             lambda: report_request(transaction, landing, names, inspected),
         )
     return rebuild_star(warehouse, Calendar(run_date, calendar_start))
@@ -130,7 +130,7 @@ def _load_runs(
         taken = with_keys_of(offered, broadcast_daily(materialize(new_dates)), [DATE, "run_id"])
     run_together(
         transaction.spark,
-        lambda: append_quotes(transaction, inspected.numbered_quotes(taken, _RUN_ORDER)),
+        lambda: append_daily(transaction, inspected, taken, _RUN_ORDER),
         lambda: report_request(transaction, landing, names, inspected),
     )
     appended_so_far = F.sum("rows_appended").over(Window.orderBy(*_RUN_ORDER))

@@ -10,15 +10,7 @@ from quotemart.sources.landing import LandingFolder
 from quotemart.sources.warehouse import Warehouse
 from tests.support.awkward import awkward_tables
 from tests.support.build import write_dataset
-from tests.support.compare import settings
-
-# Without broadcasts every join takes the path that it takes on large data, and without merged
-# partitions so does the numbering. The time zone is one that skipped a whole day.
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.session.timeZone": "Pacific/Apia",
-}
+from tests.support.compare import AS_IF_LARGE, settings
 
 
 @pytest.fixture(scope="session")
@@ -30,6 +22,7 @@ def spark(tmp_path_factory):
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.showConsoleProgress": "false",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "4g",
             # Tiny inputs never repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -6,6 +6,7 @@ import pytest
 
 from quotemart.plans.dimensions import Calendar
 from quotemart.plans.intake import ARCHIVE_PROBLEMS
+from quotemart.plans.nightly import refresh
 from quotemart.queries import inputs
 from quotemart.queries.sql import statement
 from quotemart.schema import COMPANIES, STAGE
@@ -90,3 +91,11 @@ def test_archives_are_ingested_once_across_stops_however_late(warehouse, landing
         ingest_archives(warehouse, landing).awaitTermination()
         assert_same_rows(warehouse.read(STAGE), old + numbered([early, early, late], 1))
     assert tuples_of(warehouse.read(ARCHIVE_PROBLEMS)) == [(1, "COTAHIST_D05122023.ZIP", "bad_record")]
+
+
+def test_the_stream_leaves_out_what_a_nightly_run_has_loaded(warehouse, landing):
+    ingest_archives(warehouse, landing).awaitTermination()
+    land(landing.location, archive("2023-12-01", quote()))
+    refresh(warehouse, landing, day("2023-12-02"))
+    ingest_archives(warehouse, landing).awaitTermination()
+    assert_same_rows(warehouse.read(STAGE), numbered([quote()]))

@@ -96,3 +96,8 @@ def test_sql_and_reports_on_the_command_line(example, tmp_path, capsys):
 
 def test_a_refused_star_has_its_own_exit_status(example):
     assert cli.main(["rebuild-star", "2022-12-31", "--warehouse", example.root], example.spark) == cli.REFUSED
+
+
+def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
+    with pytest.raises(SystemExit):
+        cli.main(["report", "busiest_days", "--warehouse", str(tmp_path)], spark)
