@@ -31,7 +31,15 @@ def _landing(warehouse: Warehouse, args: argparse.Namespace) -> Landing:
     return open_landing(warehouse.spark, args.landing, args.encoding)
 
 
-def _deliver(result: DataFrame, args: argparse.Namespace) -> None:
+def output_options() -> argparse.ArgumentParser:
+    options = argparse.ArgumentParser(add_help=False)
+    options.add_argument("--output", help="write the whole result to this new Parquet folder")
+    options.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
+    return options
+
+
+def deliver(result: DataFrame, args: argparse.Namespace) -> None:
+    """Write or print a result, as the `output_options` say."""
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -89,22 +97,20 @@ def _list_unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Answer one of the standard reports from the star."""
-    _deliver(reports.stored_reports(warehouse)[args.name], args)
+    deliver(reports.stored_reports(warehouse)[args.name], args)
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
     """Run Spark SQL on stage, the star and the load logs."""
     warehouse.create_views(_SQL_TABLES)
-    _deliver(warehouse.spark.sql(args.statement), args)
+    deliver(warehouse.spark.sql(args.statement), args)
 
 
 def _parser() -> argparse.ArgumentParser:
-    loading, dated, answering = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    loading, dated = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
     loading.add_argument("landing", help="a folder of archives, or a .parquet table of them")
     loading.add_argument("--encoding", default="utf-8")
     dated.add_argument("--calendar-start", type=date.fromisoformat, default=CALENDAR_START)
-    answering.add_argument("--output", help="write the whole result to this new Parquet folder")
-    answering.add_argument("--rows", type=int, default=50, help="how many rows to print otherwise")
 
     parser = argparse.ArgumentParser(prog="quotemart")
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -128,8 +134,8 @@ def _parser() -> argparse.ArgumentParser:
     command("deduplicate", _deduplicate)
     command("compact", _compact).add_argument("year", type=int)
     command("list-unused", _list_unused).add_argument("--keep-versions", type=int, default=10)
-    command("report", _report, answering).add_argument("name", choices=reports.REPORTS)
-    command("sql", _sql, answering).add_argument("statement")
+    command("report", _report, output_options()).add_argument("name", choices=reports.REPORTS)
+    command("sql", _sql, output_options()).add_argument("statement")
     return parser
 
 

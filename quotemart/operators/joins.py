@@ -8,8 +8,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 ROWS_PER_SALT = 10_000
-# A key is hot if it fills the smaller number of salts. The larger exceeds any number of partitions.
-_MIN_SALTS, _MAX_SALTS = 5, 1_000_000
+# A key counts as hot once its rows call for this many salts.
+_MIN_SALTS = 5
+# More salts than a job has partitions would spread a key no further.
+_MAX_SALTS = 1_000_000
 # Bounds the broadcast list of hot keys. Any other key holds under a 100,000th of the rows.
 _MAX_HOT_KEYS = 100_000
 
@@ -21,7 +23,10 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 
 def broadcast_daily(table: DataFrame) -> DataFrame:
-    """Broadcast a table with a fixed number of rows per day, which more quotes do not make larger."""
+    """Broadcast a table with a fixed number of rows per day.
+
+    The calendar bounds it, at 36,525 days a century, however many quotes each day has.
+    """
     return F.broadcast(table)
 
 
@@ -46,7 +51,8 @@ def star_join(
 
     A small table is broadcast. Otherwise the rows of each frequent key, the null key included, are
     spread over as many salts as their count calls for, and only those keys' table rows are copied.
-    The salt is a hash of the row, so a retried task sends every row where it sent it before.
+    The salt is a hash of the row, so a retried task sends every row where it sent it before. Exact
+    copies share a salt, so rows should carry an id or have been made distinct.
     """
     row_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_n_salts")), F.lit(0))
     every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")

@@ -37,7 +37,7 @@ log = logging.getLogger(__name__)
 # What the latest attempt to publish found wrong. Empty if it succeeded.
 STAR_VIOLATIONS = Table(
     "star_violations",
-    {**dict.fromkeys(["table_name", "column_name", "value", "problem"], "string"), "n_rows": "bigint"},
+    {"table_name": "string", "column_name": "string", "value": "string", "problem": "string", "n_rows": "bigint"},
 )
 # The rows that were kept out of the stored star, whole, with the reason.
 QUARANTINE = Table("star_quarantine", {**STAGE.columns, "outcome": "string"}, key=(ID,))

@@ -82,18 +82,32 @@ def is_blank_line() -> Column:
     return ~F.col("line").rlike(f"[^{_PADDING}]")
 
 
+def _filled_with_digits(fields: Layout) -> str:
+    """SQL that is true if the fields hold a digit in every position, tested on the uncut line."""
+    pattern, position = "(?s)^", 1
+    for field in fields:
+        pattern += f".{{{field.start - position}}}[0-9]{{{field.width}}}"
+        position = field.start + field.width
+    return f"line RLIKE '{pattern}'"
+
+
+def _padded_digits(fields: Layout) -> str:
+    """SQL that is true if each field holds padded digits, or only padding where that is allowed.
+
+    The fields are strung together for one pattern. A separator inside a field makes one too many.
+    """
+    texts = ", ".join(f"{_cut(field)}, ';'" for field in fields)
+    pattern = "".join(f"[{_PADDING}]*+[0-9]{'+' if field.required else '*'}[{_PADDING}]*;" for field in fields)
+    return rf"concat({texts}) RLIKE r'\A{pattern}\z'"
+
+
 def is_good_record(layout: Layout = QUOTE_LAYOUT) -> Column:
     """True if no required field is blank and every other field is blank or fits its kind.
 
-    Nearly all records have every numeric field filled with digits, which one pattern confirms on the
-    line as it is. Only the rest are cut up, to allow for padding and blanks.
+    Nearly all records have their numeric fields filled with digits. Only the rest are cut up.
     """
     numeric = [field for field in layout if field.kind is not Kind.TEXT]
-    ends = [1, *(field.start + field.width for field in numeric)]
-    filled = "".join(f".{{{field.start - end}}}[0-9]{{{field.width}}}" for field, end in zip(numeric, ends))
-    padded = ";".join(f"[{_PADDING}]*+[0-9]{'+' if f.required else '*'}[{_PADDING}]*" for f in numeric)
-    joined = f"concat_ws(';', {', '.join(map(_cut, numeric))}, '')"
-    checks = [f"(line RLIKE '(?s)^{filled}' OR {joined} RLIKE r'\\A{padded};\\z')"]
+    checks = [f"({_filled_with_digits(numeric)} OR {_padded_digits(numeric)})"]
     for field in layout:
         is_blank = f"btrim({_cut(field)}, '{_PADDING}') = ''"
         if field.kind is Kind.DATE:

@@ -126,7 +126,7 @@ def track_trading_spells(
 
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
         totals = (F.count("*").alias("n_quotes"), exact_total(VOLUME).alias("total_volume"))
-        ends = dict.fromkeys(["first_date", "last_date"], F.col(DATE))
+        ends = {"first_date": F.col(DATE), "last_date": F.col(DATE)}
         days = TRADING_SPELLS.conform(arrived.groupBy(TICKER, DATE).agg(*totals).withColumns(ends))
         years = None
         if transaction.has(TRADING_SPELLS):

@@ -4,6 +4,7 @@ import pytest
 
 from quotemart import cli
 from quotemart.plans.reports import stored_reports
+from quotemart.queries.__main__ import main as run_query
 from quotemart.schema import CALENDAR, CATEGORIES, CLASSES, COMPANIES, FACT, MARKETS, STAGE
 from quotemart.sources.warehouse import Warehouse
 from tests.support.build import archive, day, land, quote, record
@@ -101,3 +102,8 @@ def test_a_refused_star_has_its_own_exit_status(example):
 def test_a_mistyped_warehouse_is_an_error_and_not_an_empty_report(spark, tmp_path):
     with pytest.raises(SystemExit):
         cli.main(["report", "busiest_days", "--warehouse", str(tmp_path)], spark)
+
+
+def test_a_dataset_query_on_the_command_line(spark, data_root, capsys):
+    run_query(["dim_tipo_mercado", str(data_root / "sf0.001")], spark)
+    assert "VISTA" in capsys.readouterr().out
