@@ -15,6 +15,7 @@ from quotemart.functions.numbers import exact_sum, exact_total, ratio
 from quotemart.operators.order_statistics import standings
 from quotemart.operators.picking import top_ranked
 from quotemart.schema import CATEGORY, COMPANY, DATE, MARKET, TICKER, TRADES, VOLUME
+from quotemart.scratch import materialize
 
 # The days of a year as bits take six bigints.
 _DAY_MASKS = [f"days_{word}" for word in range(6)]
@@ -72,7 +73,7 @@ def monthly_company_leaders(fact: DataFrame, companies: DataFrame, k: int = 10)
     """Each month's `k` most traded companies, with their rank among all companies a month before."""
     per_ticker = _dated(fact).groupBy(TICKER, "month_start").agg(exact_total(VOLUME).alias("total_volume"))
     named = per_ticker.join(companies.where(F.col(COMPANY).isNotNull()), TICKER)
-    totals = named.groupBy("month_start", COMPANY).agg(*_summed("total_volume"))
+    totals = materialize(named.groupBy("month_start", COMPANY).agg(*_summed("total_volume")))
     leaders = top_ranked(totals, ["month_start"], [F.desc("total_volume")], k)
 
     earlier = totals.toDF("previous_month", COMPANY, "previous_volume")

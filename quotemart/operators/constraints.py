@@ -22,6 +22,21 @@ def key_violations(rows: DataFrame, key: Sequence[str], nullable: Collection[str
     return counts.select(*key, problem.alias("problem"), "n_rows").where("problem IS NOT NULL")
 
 
+def id_violations(rows: DataFrame, column: str) -> DataFrame:
+    """Null or repeated values of a serial id: `value`, `problem` and `n_rows`.
+
+    Neighbouring ids are stored together, so 64 of them are folded into the bits of one number before
+    the shuffle. A repeat is therefore located to a short span, written as 'first..last'.
+    """
+    spans = rows.groupBy(F.shiftright(column, 6)).agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({column} & 63)))) AS n_ids"),
+        F.expr(f"concat(min({column}), '..', max({column})) AS value"),
+    )
+    problem = "IF(n_ids IS NULL, 'null_key', 'repeated') AS problem"
+    return spans.where("NOT n_ids <=> n_rows").selectExpr("value", problem, "n_rows")
+
+
 def orphan_values(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
     """The non-null foreign-key values that their dimension lacks: `column_name`, `value`, `n_rows`.
 

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date, archive_year
 from quotemart.layout import QUOTE_FIELDS, RECORD_LENGTH
-from quotemart.operators.joins import broadcast_daily, with_keys_of
 from quotemart.schema import DATE
 from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives, archive_statuses
 from quotemart.sources.fixed_width import is_blank_line
@@ -33,7 +32,9 @@ def archive_integrity(yearly: Landing, daily: Landing) -> DataFrame:
 def reconcile(landing: Landing, stage: DataFrame) -> DataFrame:
     """Compare the sound daily archives with stage, copy for copy, on each date that they hold."""
     inspected = InspectedArchives(landing.archives().where(archive_date().isNotNull()), landing.encoding)
-    staged = with_keys_of(stage, broadcast_daily(inspected.parcels().select(DATE).distinct()), [DATE])
+    # As literals the dates reach the scan, which then skips the history. The calendar bounds their number.
+    dates = {day for (day,) in inspected.parcels().select(DATE).distinct().collect()}
+    staged = stage.where(F.col(DATE).isin(list(dates - {None})) | (F.isnull(DATE) & F.lit(None in dates)))
     both = (
         inspected.quotes()
         .selectExpr(*QUOTE_FIELDS, "true AS archived")
@@ -59,26 +60,29 @@ def file_framing(lines: DataFrame) -> DataFrame:
     `lost_quotes` counts those.
     """
     place = F.when(~is_blank_line(), F.col("line_no"))
-    line_type = F.substring("line", 1, 2)
+    starts_with = F.col("line").startswith
     frames = lines.groupBy("file_id").agg(
         F.count("*").alias("n_lines"),
         F.count(place).alias("n_filled"),
-        F.min_by(line_type, place).alias("first_type"),
-        F.max_by(line_type, place).alias("last_type"),
+        F.min_by(starts_with(_HEADER), place).alias("has_header"),
+        F.max_by(starts_with(_TRAILER), place).alias("has_trailer"),
+        F.min_by(starts_with(_QUOTE), place).alias("loses_first"),
+        F.max_by(starts_with(_QUOTE), place).alias("loses_last"),
     )
     texts = file_records(lines).groupBy("file_id", "line").count()
     records = texts.groupBy("file_id").agg(
         F.sum(F.when(F.length("line") != RECORD_LENGTH, F.col("count"))).alias("n_wrong_length"),
         F.sum(F.col("count") - 1).alias("n_repeated"),
     )
-    return frames.join(records, "file_id", "left").selectExpr(
+    files = frames.join(records, "file_id", "left").fillna(0).fillna(False)
+    return files.selectExpr(
         "file_id",
         "n_lines",
         "n_lines - n_filled AS n_blank",
         "greatest(n_filled - 2, 0) AS n_records",
-        f"first_type <=> '{_HEADER}' AS has_header",
-        f"last_type <=> '{_TRAILER}' AS has_trailer",
-        f"bigint(first_type <=> '{_QUOTE}') + bigint(last_type <=> '{_QUOTE}' AND n_filled > 1) AS lost_quotes",
-        "coalesce(n_wrong_length, 0) AS n_wrong_length",
-        "coalesce(n_repeated, 0) AS n_repeated",
+        "has_header",
+        "has_trailer",
+        "bigint(loses_first) + bigint(loses_last AND n_filled > 1) AS lost_quotes",
+        "n_wrong_length",
+        "n_repeated",
     )

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.predicates import any_longer_than, first_that_holds
 from quotemart.layout import TEXT_FIELDS
-from quotemart.operators.constraints import key_violations, orphan_values
+from quotemart.operators.constraints import id_violations, key_violations, orphan_values
 from quotemart.operators.joins import star_join
 from quotemart.operators.numbering import number_rows
 from quotemart.plans.dimensions import Calendar, dimension_rows, fact_rows, has_dimension_keys, known_fact_rows
@@ -64,11 +64,9 @@ def write_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -
     run_together(transaction.spark, *(partial(transaction.append, *entry) for entry in contents.items()))
 
 
-def _labelled_keys(table: Table, rows: DataFrame, key_type: str) -> DataFrame:
+def _labelled_keys(table: Table, rows: DataFrame) -> DataFrame:
     (key,) = table.key
-    return rows.selectExpr(
-        f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"CAST(`{key}` AS {key_type}) AS value"
-    )
+    return rows.selectExpr(f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"string(`{key}`) AS value")
 
 
 def _null_keys(stage: DataFrame) -> DataFrame:
@@ -79,13 +77,11 @@ def _null_keys(stage: DataFrame) -> DataFrame:
 
 def find_violations(tables: Mapping[Table, DataFrame], stage: DataFrame) -> DataFrame:
     """Check the six primary and five foreign keys, and that no row of `stage` lacks a dimension key."""
-    dimensions = FOREIGN_KEYS.values()
-    keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table], "string") for table in dimensions))
-    ids = _labelled_keys(FACT, tables[FACT], "bigint")
+    keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table]) for table in FOREIGN_KEYS.values()))
     orphans = orphan_values(tables[FACT], {column: tables[table] for column, table in FOREIGN_KEYS.items()})
     return (
         key_violations(keys, keys.columns)
-        .union(STAR_VIOLATIONS.conform(key_violations(ids, ids.columns)))
+        .union(id_violations(tables[FACT], ID).selectExpr(f"'{FACT.name}'", f"'{ID}'", "*"))
         .union(orphans.selectExpr(f"'{FACT.name}'", "column_name", "value", "'orphan'", "n_rows"))
         .union(_null_keys(stage).selectExpr(f"'{STAGE.name}'", "column_name", "NULL", "'null_key'", "count"))
     )

@@ -17,6 +17,12 @@ URL_SETTING = "spark.quotemart.jdbc.url"
 
 _ROWS_PER_TRIP = 5_000
 _LOAD_ATTEMPTS = 3
+_DERBY_SETTINGS = {
+    # Derby would otherwise write its log into the working directory.
+    "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
+    # A task with many rows may come to lock the whole table. The others should wait for it, not fail.
+    "derby.locks.waitTimeout": "-1",
+}
 
 
 @dataclass(frozen=True)
@@ -115,9 +121,8 @@ def embedded_database(spark: SparkSession) -> Database:
     """
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Executors cannot reach an embedded database; set {URL_SETTING}")
-    # Derby would otherwise write its log into the working directory.
-    system = spark._jvm.java.lang.System
-    system.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    for name, value in _DERBY_SETTINGS.items():
+        spark._jvm.java.lang.System.setProperty(name, value)
     # Spark can write null text to Derby only as a CLOB, and Derby counts a code point as up to two.
     text_type = f"clob({2 * MAX_TEXT_LENGTH})"
     url = f"jdbc:derby:memory:{uuid4().hex};create=true"

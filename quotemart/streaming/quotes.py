@@ -97,6 +97,18 @@ def track_volume_leaders(
     return write_to_warehouse(ticker_years, warehouse, VOLUME_LEADERS.name, rank_again, every, "update")
 
 
+def short_spells(quotes: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
+    """One spell per ticker and slot of days, the slots being too short to hold a break."""
+    slot = F.floor(F.unix_date(DATE) / (max_pause_days + 1))
+    spells = quotes.groupBy(TICKER, slot).agg(
+        F.min(DATE).alias("first_date"),
+        F.max(DATE).alias("last_date"),
+        F.count("*").alias("n_quotes"),
+        exact_total(VOLUME).alias("total_volume"),
+    )
+    return TRADING_SPELLS.conform(spells)
+
+
 def merge_spells(spells: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
     """Unite each ticker's spells that overlap or lie at most `max_pause_days` apart."""
     by_start = Window.partitionBy(TICKER).orderBy("first_date", "last_date")
@@ -120,20 +132,17 @@ def track_trading_spells(
     """Keep each ticker's unbroken spells of trading in `trading_spells`.
 
     Spark's session windows need a watermark to emit, and would drop the late quote that unites two
-    spells. So each arriving day is a one-day spell that is merged with its ticker's stored ones.
+    spells. So arriving quotes form short spells that are merged with their ticker's stored ones.
     Spells that ended in years too early to be continued are neither read nor rewritten.
     """
 
     def merge(transaction: Transaction, arrived: DataFrame) -> None:
-        totals = (F.count("*").alias("n_quotes"), exact_total(VOLUME).alias("total_volume"))
-        ends = {"first_date": F.col(DATE), "last_date": F.col(DATE)}
-        days = TRADING_SPELLS.conform(arrived.groupBy(TICKER, DATE).agg(*totals).withColumns(ends))
         years = None
         if transaction.has(TRADING_SPELLS):
             earliest = arrived.agg(F.year(F.date_sub(F.min(DATE), max_pause_days))).first()[0]
             years = [year for year in transaction.years(TRADING_SPELLS) if earliest and year >= earliest]
-        spells = merge_spells(transaction.read(TRADING_SPELLS, years).union(days), max_pause_days)
-        transaction.replace(TRADING_SPELLS, spells, years)
+        pieces = transaction.read(TRADING_SPELLS, years).union(short_spells(arrived, max_pause_days))
+        transaction.replace(TRADING_SPELLS, merge_spells(pieces, max_pause_days), years)
 
     dated = quotes.where(all_present(TICKER, DATE)).select(TICKER, DATE, VOLUME)
     return write_to_warehouse(dated, warehouse, TRADING_SPELLS.name, merge, every)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.numbers import exact_ratio_order, exact_sum
 from quotemart.operators.components import connected_components
+from quotemart.operators.constraints import id_violations
 from quotemart.operators.joins import star_join
 from quotemart.operators.kmeans import fit_centres
 from quotemart.operators.numbering import number_rows, number_spans
@@ -59,6 +60,17 @@ def test_spans_start_where_the_previous_ones_end(spark, as_if_large):
     assert [*firsts, count + 1] == list(accumulate(sizes, initial=1))
 
 
+def test_one_repeated_or_null_id_is_found_among_many(spark):
+    ids = spark.range(-200, 200)
+    assert id_violations(ids, "id").isEmpty()
+    flawed = ids.union(spark.createDataFrame([(-1,), (127,), (None,)], "id long"))
+    assert tuples_of(id_violations(flawed, "id"), "value", "problem", "n_rows") == [
+        (None, "null_key", 1),
+        ("-64..-1", "repeated", 65),
+        ("64..127", "repeated", 65),
+    ]
+
+
 def test_components_of_a_long_chain_a_hub_and_a_ring(spark):
     groups = [range(1_000), range(2_000, 2_500), range(3_000, 3_003)]
     edges = [(n, n + 1) for n in groups[0][:-1]] + [(n, 2_000) for n in groups[1]] * 2
