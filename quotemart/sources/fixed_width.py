@@ -68,8 +68,11 @@ def convert_fields(fields: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFram
 
 def parse_records(records: DataFrame, layout: Layout = QUOTE_LAYOUT) -> DataFrame:
     """Replace `line` with typed fields. The records must be good; see `is_good_record`."""
+    # The one-row generator makes Spark start a new method. Fused into one, validating, cutting and
+    # converting pass the 8,000 bytes beyond which the JVM only interprets, at half the speed.
+    fields = cut_fields(records, layout).selectExpr("inline(array(struct(*)))")
     text_fields = [field for field in layout if field.kind is Kind.TEXT]
-    return convert_fields(clean_fields(cut_fields(records, layout), text_fields), layout)
+    return convert_fields(clean_fields(fields, text_fields), layout)
 
 
 def raw_field_sql(name: str, layout: Layout = QUOTE_LAYOUT) -> str:

@@ -6,7 +6,9 @@ from contextlib import redirect_stdout
 
 import pytest
 
-from quotemart.queries import analytics, audits, reports, star
+from quotemart.queries import analytics, audits, inputs, reports, star
+from quotemart.sources.fixed_width import is_good_record, parse_records
+from quotemart.sources.quote_files import file_records
 
 # Their only Python is the unzipping or the option solver; all other queries stay in the JVM.
 WITH_PYTHON = [audits.archive_integrity_audit, analytics.option_implied_volatility]
@@ -42,14 +44,15 @@ FULLY_PARTITIONED = [
 ]
 
 
+def explained(rows, mode: str) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        rows.explain(mode)
+    return text.getvalue()
+
+
 @pytest.fixture
 def plan_of(spark, datasets, as_if_large):
-    def explain(query) -> str:
-        with redirect_stdout(io.StringIO()) as text:
-            query(spark, datasets["sample"]).explain("formatted")
-        return text.getvalue()
-
-    return explain
+    return lambda query: explained(query(spark, datasets["sample"]), "formatted")
 
 
 @pytest.mark.parametrize("query", WITH_PYTHON + BY_CALENDAR + FULLY_PARTITIONED)
@@ -88,3 +91,9 @@ def test_price_series_scan_five_columns_once_and_share_one_shuffle_by_ticker(pla
     assert columns.count(":") == 5
     assert "EqualTo(tipo_mercado,10)" in plan
     assert len(re.findall(r"\d\) Exchange", plan)) == 2
+
+
+def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, datasets):
+    parsed = parse_records(file_records(inputs.lines(spark, datasets["sample"])).where(is_good_record()))
+    parsed.toArrow()
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(parsed, "codegen")))) < 8_000
