@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.joins import star_join
-from quotemart.scratch import materialize
+from quotemart.scratch import frees_scratch, materialize
 
 
 def _simple_edges(edges: DataFrame) -> DataFrame:
@@ -26,6 +26,7 @@ def _relabel(rows: DataFrame, labels: DataFrame, *columns: str) -> DataFrame:
     return found.withColumns({c: F.coalesce(f"new_{c}", c) for c in columns}).select(*rows.columns)
 
 
+@frees_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of the undirected edges (`a`, `b`) with one member of their `component`.
 

@@ -46,15 +46,17 @@ def star_join(
     tables: Mapping[tuple[str, ...], DataFrame],
     how: str = "left",
     rows_per_salt: int = ROWS_PER_SALT,
+    salt_by: Sequence[str] = (),
 ) -> DataFrame:
     """Join `rows` to several tables, each of which has one row per value of its key columns.
 
     A small table is broadcast. Otherwise the rows of each frequent key, the null key included, are
     spread over as many salts as their count calls for, and only those keys' table rows are copied.
-    The salt is a hash of the row, so a retried task sends every row where it sent it before. Exact
-    copies share a salt, so rows should carry an id or have been made distinct.
+    The salt is a hash of the columns `salt_by`, or of the whole row, so a retried task sends every
+    row where it sent it before. Exact copies share a salt, so rows should carry an id or have been
+    made distinct.
     """
-    row_salt = F.coalesce(F.pmod(F.xxhash64(*rows.columns), F.col("_n_salts")), F.lit(0))
+    row_salt = F.coalesce(F.pmod(F.xxhash64(*(salt_by or rows.columns)), F.col("_n_salts")), F.lit(0))
     every_salt = F.expr("explode(sequence(0, coalesce(_n_salts, 1) - 1))")
     joined = rows
     for keys, table in tables.items():
@@ -67,9 +69,11 @@ def star_join(
     return joined
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", salt_by: Sequence[str] = ()
+) -> DataFrame:
     """A `star_join` with a single table."""
-    return star_join(rows, {tuple(keys): table}, how)
+    return star_join(rows, {tuple(keys): table}, how, salt_by=salt_by)
 
 
 def _match_keys(rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str) -> DataFrame:

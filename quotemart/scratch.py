@@ -5,16 +5,19 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.sources.files import Folder
 
+# Without this setting, shuffle files stay until their plan happens to be garbage-collected.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _written_in_scope: ContextVar[list[Folder] | None] = ContextVar("written_in_scope", default=None)
 
 
@@ -54,7 +57,7 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
+def scratch_scope() -> Iterator[list[Folder]]:
     """Remove the tables that `materialize` wrote inside this block when the block ends.
 
     Also usable as a decorator, on jobs whose results lie in the warehouse by the time they return.
@@ -62,8 +65,35 @@ def scratch_scope() -> Iterator[None]:
     written: list[Folder] = []
     token = _written_in_scope.set(written)
     try:
-        yield
+        yield written
     finally:
         _written_in_scope.reset(token)
         for folder in written:
             folder.file_system.delete(folder.path, True)
+
+
+@contextmanager
+def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
+
+
+def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job give back its disk: shuffle files after each step, and in the end the tables its result doesn't read."""
+
+    @wraps(job)
+    def run(*args, **kwargs) -> DataFrame:
+        with scratch_scope() as written, _shuffle_cleanup(SparkSession.active()):
+            result = job(*args, **kwargs)
+            read = {file.split("/")[-2] for file in result.inputFiles()}
+            needed = [folder for folder in written if folder.path.getName() in read]
+            written[:] = [folder for folder in written if folder not in needed]
+        if (outer := _written_in_scope.get()) is not None:
+            outer.extend(needed)
+        return result
+
+    return run
