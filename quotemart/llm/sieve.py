@@ -1,0 +1,29 @@
+"""A bitmap of fixed size that keeps most of the corpus out of a join with a few of its rows.
+
+The bitmap never rejects a wanted row. As it fills up it lets more of the others through, which
+costs shuffle bytes in the join that follows but never changes that join's result.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# The broadcast bitmap has at most this many rows, of 64 bits each.
+SIEVE_WORDS = 2**19
+
+
+def _sift(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
+    word, bit = f"pmod(shiftright({key}, 6), {SIEVE_WORDS})", f"shiftleft(1L, int({key} & 63))"
+    bitmap = wanted.groupBy(F.expr(f"{word} AS _word")).agg(F.expr(f"bit_or({bit}) AS _bits"))
+    return rows.join(F.broadcast(bitmap), F.expr(f"{word} = _word AND (_bits & {bit}) <> 0"), how)
+
+
+def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose 64-bit hash `key` occurs in `wanted`, and a few more."""
+    return _sift(rows, wanted, key, "left_semi")
+
+
+def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows that `possibly_among` leaves out."""
+    return _sift(rows, wanted, key, "left_anti")
