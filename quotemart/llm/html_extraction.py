@@ -51,6 +51,8 @@ _FURNITURE_WORDS = frozenset(
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|no|with|tag|category)[-_]\S+")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _HIDDEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+# Python refuses to convert thousands of digits. No character has such a number anyway.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{100,};?")
 _PUNCTUATION = re.compile(r"[.,;:!?、。，；：！？،؟।]")
 
 # The share of a score that is left after one step along the tree of paths, by the element that the
@@ -66,22 +68,26 @@ class _TagPath:
     is_unseen: bool = False
     n_blocks: int = 0
     length: int = 0
-    link_length: int = 0
+    n_link_blocks: int = 0
     punctuation: int = 0
     score: float = 0.0
 
 
 class _BlockReader(HTMLParser):
-    """Collects a page's `blocks` of text with their paths, and its `paths`, parents first."""
+    """Collects a page's `paths`, parents first, and its `blocks`: path, text, and whether that is mostly links.
+
+    Blocks of links are counted apart and add nothing to their path's length or punctuation.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.paths: dict[tuple, _TagPath] = {(): _TagPath(None, "body")}
-        self.blocks: list[tuple[_TagPath, str]] = []
+        self.blocks: list[tuple[_TagPath, str, bool]] = []
         self._path = self.paths[()]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
+        self._link_length = 0
 
     def handle_starttag(self, tag, attrs):
         if tag in _PATH_TAGS:
@@ -103,7 +109,7 @@ class _BlockReader(HTMLParser):
     def handle_data(self, data):
         if not self._path.is_unseen:
             self._pieces.append(data)
-            self._path.link_length += len(" ".join(data.split())) if self._in_link else 0
+            self._link_length += len(" ".join(data.split())) if self._in_link else 0
 
     def parse_marked_section(self, i, report=True):
         """Read `<![` as browsers do, as the start of a comment. The base class raises on most of them."""
@@ -113,11 +119,16 @@ class _BlockReader(HTMLParser):
         if self._path.is_unseen:
             return
         if text := " ".join("".join(self._pieces).split()):
-            self.blocks.append((self._path, text))
-            self._path.n_blocks += 1
-            self._path.length += len(text)
-            self._path.punctuation += len(_PUNCTUATION.findall(text))
+            is_links = 2 * self._link_length > len(text) and self._path.tag not in _HEADINGS
+            self.blocks.append((self._path, text, is_links))
+            if is_links:
+                self._path.n_link_blocks += 1
+            else:
+                self._path.n_blocks += 1
+                self._path.length += len(text)
+                self._path.punctuation += len(_PUNCTUATION.findall(text))
         self._pieces.clear()
+        self._link_length = 0
 
     def _enter(self, tag: str, attrs: dict[str, str | None]) -> None:
         if tag not in _NOT_TEXT:
@@ -145,7 +156,7 @@ def _settle_furniture(paths: list[_TagPath]) -> None:
     held = {path: path.length for path in paths}
     headlined = {path for path in paths if path.tag in ("h1", "main")}
     for path in reversed(paths[1:]):
-        held[path.parent] += 0 if path.tag == "h1" else held[path] - path.link_length
+        held[path.parent] += 0 if path.tag == "h1" else held[path]
         if path in headlined:
             headlined.add(path.parent)
     for path in paths[1:]:
@@ -153,15 +164,11 @@ def _settle_furniture(paths: list[_TagPath]) -> None:
         path.is_furniture = path.parent.is_furniture or (path.is_furniture and not is_wrapper)
 
 
-def _may_be_content(path: _TagPath) -> bool:
-    return not path.is_furniture and (2 * path.link_length <= path.length or path.tag in _HEADINGS)
-
-
 def _fused_score(path: _TagPath) -> float:
     """The geometric mean of the path's length and punctuation, both in total and as ratios per block."""
-    if not path.n_blocks or not _may_be_content(path):
+    if not path.n_blocks or path.is_furniture:
         return 0.0
-    length, punctuation = max(path.length - path.link_length, 1), path.punctuation + 1
+    length, punctuation = path.length, path.punctuation + 1
     text_ratio, punctuation_ratio = length / path.n_blocks, punctuation / path.n_blocks
     return (length * text_ratio * punctuation * punctuation_ratio) ** 0.25
 
@@ -181,9 +188,12 @@ def _smooth(paths: list[_TagPath]) -> None:
 
 
 def main_text(html: str, threshold: float) -> str:
-    """The blocks of the paths that reach `threshold` times the page's best score, one to a line."""
+    """The blocks of the paths that reach `threshold` times the page's best score, one to a line.
+
+    A block of links stays only among prose, not on a path that is mostly such blocks.
+    """
     reader = _BlockReader()
-    reader.feed(html)
+    reader.feed(_ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
     reader.close()
     reader.end_block()
     paths = list(reader.paths.values())
@@ -192,7 +202,11 @@ def main_text(html: str, threshold: float) -> str:
         path.score = _fused_score(path)
     _smooth(paths)
     cut = threshold * max(path.score for path in paths)
-    return "\n".join(text for path, text in reader.blocks if path.score >= cut and _may_be_content(path))
+    return "\n".join(
+        text
+        for path, text, is_links in reader.blocks
+        if path.score >= cut and not path.is_furniture and not (is_links and path.n_link_blocks > path.n_blocks)
+    )
 
 
 def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
