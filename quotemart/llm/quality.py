@@ -25,7 +25,7 @@ from quotemart.session import ship_with_tasks
 ship_with_tasks(__name__)
 
 BLOCK_BYTES = 1024
-COMPRESSION_LEVEL = 6
+COMPRESSION_LEVEL = 3
 BAD, GOOD = 0, 1
 
 
@@ -96,12 +96,13 @@ def fit_quality_model(
     labels: DataFrame,
     max_rows_per_class: int = 5_000,
     max_blocks_per_class: int = 8_192,
-    dictionary_bytes: int = 2**17,
+    dictionary_bytes: int = 2**14,
 ) -> QualityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `quality`) marks as 1 (good) or 0 (bad).
 
     At most `max_rows_per_class` ids of each class are used, chosen by hash. A third of their texts
-    calibrate the score. The others supply up to `max_blocks_per_class` blocks for each dictionary.
+    calibrate the score. The others supply up to `max_blocks_per_class` blocks for each dictionary,
+    which is kept small so that it holds a class's style rather than its passages.
 
     Labels without an id, a document or a value of 0 or 1 are ignored, and an id labelled both ways is
     bad. Repeated rows count once. Without calibration texts of both classes, as on empty tables, the
