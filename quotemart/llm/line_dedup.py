@@ -54,7 +54,7 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 def _frequency_levels(lines: DataFrame, n_cells: int) -> Column:
-    """An array with the logarithm of how often the words that hash to each cell occur in the corpus.
+    """One byte per cell: the logarithm of how often the words that hash to it occur in the corpus.
 
     Its size is fixed, so every task can order its tokens without a join. Words that share a cell
     seem commoner than they are. That may add candidates, but any fixed order finds every match.
@@ -65,7 +65,7 @@ def _frequency_levels(lines: DataFrame, n_cells: int) -> Column:
     table = bytearray(n_cells + 8)
     for index, packed in levels.groupBy(F.expr("cell div 8")).agg(eight_cells).collect():
         table[8 * index : 8 * index + 8] = packed.to_bytes(8, "little")
-    return F.from_json(F.lit(str(list(table))), "array<tinyint>")
+    return F.lit(bytes(table))
 
 
 def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
@@ -73,7 +73,7 @@ def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
     levels = _frequency_levels(lines, n_cells)
 
     def token(word_hash: Column) -> Column:
-        level = levels[F.pmod(word_hash, F.lit(n_cells))].cast("long")
+        level = F.ascii(F.substr(levels, F.pmod(word_hash, F.lit(n_cells)) + 1, F.lit(1))).cast("long")
         return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
 
     min_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
