@@ -5,7 +5,7 @@ Spark has neither the normal distribution function nor a root finder, so this ru
 
 from __future__ import annotations
 
-import math
+from itertools import count
 
 import numpy as np
 import pandas as pd
@@ -19,11 +19,25 @@ ship_with_tasks(__name__)
 # Volatility over the option's life, between bounds that no price in whole cents can pass.
 _BRACKET = (1e-15, 50.0)
 _TOLERANCE = 1e-12
-_MAX_STEPS = 100
+# Rounding can keep Newton's method from settling. After this many steps, bisection finishes the job.
+_NEWTON_STEPS = 20
 
+# With this step, the quadrature's relative error is below 1e-17.
+_NODE_STEP = 0.5
+_NODES = _NODE_STEP * (np.arange(13) + 0.5)
 
-def _normal_cdf(x: np.ndarray) -> np.ndarray:
-    return np.fromiter(map(math.erfc, (-x / math.sqrt(2)).tolist()), float, len(x)) / 2
+
+def normal_cdf(x: np.ndarray) -> np.ndarray:
+    """The standard normal distribution function, to double precision even far out in the lower tail.
+
+    It is the midpoint rule on an integral for erfc, plus the term of its pole (Hunter and Regan, 1972).
+    """
+    z = np.abs(x) / np.sqrt(2)
+    squared = z * z
+    total = sum(np.exp(-node * node) / (node * node + squared) for node in _NODES)
+    pole = np.exp(-2 * np.pi * z / _NODE_STEP) * (z < np.pi / _NODE_STEP)
+    tail = _NODE_STEP / np.pi * z * np.exp(-squared) * total + pole / (1 + pole)
+    return np.where(x < 0, tail, 1 - tail)
 
 
 def _solve(share: pd.Series, distance: pd.Series) -> pd.Series:
@@ -38,18 +52,18 @@ def _solve(share: pd.Series, distance: pd.Series) -> pd.Series:
     target, x = share.to_numpy()[unsolved], distance.to_numpy()[unsolved]
     low, high = (np.full(len(unsolved), bound) for bound in _BRACKET)
     guess = np.sqrt(2 * np.pi) * target + x / np.sqrt(1 - 2 * np.log(target))
-    for _ in range(_MAX_STEPS):
+    for step in count():
         d1 = guess / 2 - x / guess
-        price = _normal_cdf(d1) - np.exp(x) * _normal_cdf(d1 - guess)
+        price = normal_cdf(d1) - np.exp(x) * normal_cdf(d1 - guess)
         low, high = np.where(price < target, guess, low), np.where(price < target, high, guess)
         with np.errstate(all="ignore"):
             newton = guess + np.log(target / price) * price * np.sqrt(2 * np.pi) * np.exp(d1**2 / 2)
-        result[unsolved] = better = np.where((low <= newton) & (newton <= high), newton, np.sqrt(low * high))
+        usable = (low <= newton) & (newton <= high) & (step < _NEWTON_STEPS)
+        result[unsolved] = better = np.where(usable, newton, np.sqrt(low * high))
         moving = np.abs(better - guess) > _TOLERANCE * guess
         unsolved, target, x, low, high, guess = (a[moving] for a in (unsolved, target, x, low, high, better))
         if not len(unsolved):
-            break
-    return pd.Series(result)
+            return pd.Series(result)
 
 
 def implied_volatility(time_value: Column, spot: Column, strike: Column, years: Column) -> Column:

@@ -36,12 +36,12 @@ def fit_centres(
     start: Column,
     k: int,
     tolerance: float = 0.01,
-    max_steps: int = 100,
+    max_steps: int = 1_000,
 ) -> Centres:
     """Improve the groups that `start` assigns until at most `tolerance` of the points still move.
 
     An empty cluster restarts at the point farthest from every centre, so there are `k` centres
-    unless there are fewer distinct points.
+    unless there are fewer distinct points. Raises if `max_steps` do not settle the groups.
     """
     centres: Centres = []
     previous, current = F.lit(-1), start
@@ -54,9 +54,9 @@ def fit_centres(
         )
         settled = sum(row.moved for row in clusters) <= tolerance * sum(row.size for row in clusters)
         if settled and len(clusters) == len(centres):
-            break
+            return centres
         centres = [tuple(row[-len(features) :]) for row in clusters]
         while len(centres) < k and (point := _farthest_point(points, features, centres)):
             centres.append(point)
         previous, current = current, nearest_centre(features, centres).cluster
-    return centres
+    raise ArithmeticError(f"The clusters did not settle in {max_steps} steps")

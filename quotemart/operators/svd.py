@@ -1,4 +1,9 @@
-"""The leading singular values of a matrix with any number of rows and a bounded number of columns."""
+"""The leading singular values of a sparse matrix A with any number of rows and a bounded number of columns.
+
+They come from the eigenvalues of AᵀA, by a locally optimal block iteration (Knyazev, 2001). Each
+step is one pass in which the executors multiply a block of vectors by AᵀA. That matrix is never
+formed, and only the product, of columns times block width numbers, is collected.
+"""
 
 from __future__ import annotations
 
@@ -9,85 +14,90 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
-# The Gram matrix of this many columns takes 200 MB.
-MAX_GRAM_COLUMNS = 5_000
-_DENSE_ROWS = 1_024
-_GRAM_DDL = "position int, entries array<double>"
+# Vectors beyond the wanted ones speed up convergence where singular values lie close together.
+_SPARE_VECTORS = 59
+_TOLERANCE = 1e-9
+_MAX_PASSES = 1_000
+_DENSE_ROWS = 256
+_PRODUCT_DDL = "position int, entries array<double>"
 
 
-def _gram_rows(positions: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
+def _as_rows(positions: np.ndarray, matrix: np.ndarray) -> pa.RecordBatch:
     ends = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     entries = pa.ListArray.from_arrays(ends, matrix.ravel())
     return pa.record_batch([pa.array(positions, pa.int32()), entries], ["position", "entries"])
 
 
-def _multiply(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
-    gram = np.zeros((n_columns, n_columns))
+def _multiply(batches: Iterator[pa.RecordBatch], block: np.ndarray) -> Iterator[pa.RecordBatch]:
+    product = np.zeros(block.shape)
     for batch in batches:
         for start in range(0, batch.num_rows, _DENSE_ROWS):
             positions, entries = batch.slice(start, _DENSE_ROWS).columns
-            dense = np.zeros((len(positions), n_columns))
+            dense = np.zeros((len(positions), len(block)))
             row_numbers = np.repeat(np.arange(len(positions)), positions.value_lengths().to_numpy())
             dense[row_numbers, positions.flatten().to_numpy()] = entries.flatten().to_numpy()
-            gram += dense.T @ dense
-    used = np.flatnonzero(gram.diagonal())
-    yield _gram_rows(used, gram[used])
+            product += dense.T @ (dense @ block)
+    used = np.flatnonzero(product.any(axis=1))
+    yield _as_rows(used, product[used])
 
 
-def _add_up(batches: Iterator[pa.RecordBatch], n_columns: int) -> Iterator[pa.RecordBatch]:
+def _add_up(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[pa.RecordBatch]:
     totals: dict[int, np.ndarray] = {}
     for batch in batches:
-        parts = batch["entries"].flatten().to_numpy().reshape(-1, n_columns)
+        parts = batch["entries"].flatten().to_numpy().reshape(-1, width)
         for position, part in zip(batch["position"].to_pylist(), parts):
             totals[position] = totals.get(position, 0) + part
     if totals:
-        yield _gram_rows(np.array(list(totals)), np.stack(list(totals.values())))
+        yield _as_rows(np.array(list(totals)), np.stack(list(totals.values())))
 
 
-def _by_gram_matrix(rows: DataFrame, n_columns: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    # Every task emits a whole partial matrix, so there should be no more tasks than cores.
+def _gram_times(rows: DataFrame, block: np.ndarray) -> np.ndarray:
     summed = (
-        rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism)
-        .mapInArrow(partial(_multiply, n_columns=n_columns), _GRAM_DDL)
+        rows.mapInArrow(partial(_multiply, block=block), _PRODUCT_DDL)
         .repartition("position")
-        .mapInArrow(partial(_add_up, n_columns=n_columns), _GRAM_DDL)
+        .mapInArrow(partial(_add_up, width=block.shape[1]), _PRODUCT_DDL)
         .toArrow()
     )
-    gram = np.zeros((n_columns, n_columns))
+    product = np.zeros(block.shape)
     entries = summed["entries"].combine_chunks().flatten().to_numpy()
-    gram[summed["position"].to_numpy()] = entries.reshape(-1, n_columns)
-    eigenvalues, vectors = np.linalg.eigh(gram)
-    return np.sqrt(eigenvalues[::-1][:k].clip(min=0)), vectors[:, ::-1][:, :k]
-
-
-def _by_iteration(rows: DataFrame, n_columns: int, k: int) -> tuple[np.ndarray, np.ndarray]:
-    from pyspark.mllib.linalg import Vectors
-    from pyspark.mllib.linalg.distributed import RowMatrix
-
-    vectors = rows.rdd.map(lambda row: Vectors.sparse(n_columns, dict(zip(*row))))
-    found = RowMatrix(vectors, numCols=n_columns).computeSVD(min(k, n_columns))
-    return found.s.toArray(), found.V.toArray()
-
-
-def leading_singular_vectors(
-    rows: DataFrame, n_columns: int, k: int, max_gram_columns: int = MAX_GRAM_COLUMNS
-) -> tuple[np.ndarray, np.ndarray]:
+    product[summed["position"].to_numpy()] = entries.reshape(-1, block.shape[1])
+    return product
+
+
+def _leading_eigenpairs(rows: DataFrame, n_columns: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    width = min(k + _SPARE_VECTORS, n_columns)
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(n_columns, width))).Q
+    image = _gram_times(rows, basis)
+    for _ in range(_MAX_PASSES):
+        values, rotation = np.linalg.eigh(basis.T @ image)
+        values, best = values[::-1][:width], rotation[:, ::-1][:, :width]
+        residuals = image @ best - basis @ best * values
+        if np.linalg.norm(residuals[:, :k], axis=0).max() <= _TOLERANCE * values[0]:
+            return values[:k], basis @ best[:, :k]
+        # The next basis spans the best vectors, which come first, the previous best and the residuals.
+        kept = np.linalg.qr(np.hstack([best, np.eye(len(best), width)])).Q
+        basis, image = basis @ kept, image @ kept
+        fresh = np.linalg.qr(np.hstack([basis, residuals])).Q[:, basis.shape[1] :]
+        basis, image = np.hstack([basis, fresh]), np.hstack([image, _gram_times(rows, fresh)])
+    raise ArithmeticError(f"The singular vectors did not converge in {_MAX_PASSES} passes")
+
+
+@scratch_scope()
+def leading_singular_vectors(rows: DataFrame, n_columns: int, k: int) -> tuple[np.ndarray, np.ndarray]:
     """The `k` largest singular values, fewer if the rank is lower, and their right vectors as columns.
 
-    Each row is sparse: arrays of its column `positions` and of the `entries` there. The executors
-    add up the Gram matrix in one pass, and only that is collected. If it would be too large,
-    MLlib's iterative solver is used, which needs many passes but never forms it.
+    Each row is sparse: arrays of its column `positions` and of the `entries` there.
     """
     if n_columns == 0:
         return np.zeros(0), np.zeros((0, 0))
-    solve = _by_gram_matrix if n_columns <= max_gram_columns else _by_iteration
-    values, vectors = solve(rows.select("positions", "entries"), n_columns, k)
-    above_noise = values**2 > values[0] ** 2 * max(n_columns, 100) * np.finfo(float).eps
-    values, vectors = values[above_noise], vectors[:, above_noise]
+    squares, vectors = _leading_eigenpairs(materialize(rows.select("positions", "entries")), n_columns, k)
+    above_noise = squares > squares[0] * max(n_columns, 100) * np.finfo(float).eps
+    values, vectors = np.sqrt(squares[above_noise]), vectors[:, above_noise]
     # A vector's sign is arbitrary. Making its largest entry positive gives every run the same one.
     largest = vectors[np.abs(vectors).argmax(axis=0), np.arange(len(values))]
     return values, vectors * np.sign(largest)
