@@ -2,7 +2,7 @@
 
 A quote's distribution number rises with each such event, but says neither which it was nor how
 large. Both are inferred from the price move across the event, net of the market's, and weighed
-against how much the ticker moves in as many ordinary days. Without a rise in the number nothing is
+against how much such a ticker moves over as long a pause. Without a rise in the number nothing is
 adjusted, so crashes and mistyped prices are never taken for splits.
 """
 
@@ -16,22 +16,24 @@ from pyspark.sql import functions as F
 from quotemart.analytics.bars import daily_bars, ticker_history
 from quotemart.operators.joins import broadcast_daily
 from quotemart.schema import AVERAGE, CLOSE, DATE, DISTRIBUTION, OPEN, QUOTE_FACTOR, TICKER
+from quotemart.scratch import materialize
 
 # New shares per old one. A split that fits none of these is taken at the size of its price move.
 CUSTOMARY_SPLITS = (2, 3, 4, 5, 8, 10, 20, 25, 50, 100, 1_000)
 
 # Until a ticker shows otherwise, it is taken to move 2% a day, as if seen on ten days.
 _USUAL_MOVE, _USUAL_MOVE_DAYS = 0.02, 10
-# A split must explain a move this many times better than chance does, as most events are payouts.
+# Most events are payouts, so a split must explain a move across one event this many times better than chance.
 _ODDS_AGAINST_SPLIT = 100
 # A fall counts as paid out if it is this many standard deviations deep.
 _SIGNIFICANCE = 3
-# The market's move is the mean of the modest moves since the last few days, of enough tickers.
-_MARKET_QUORUM, _MARKET_MAX_GAP_DAYS, _MARKET_MAX_MOVE = 5, 4, 0.3
+# The market's move is the mean of the modest moves since the last few days, drawn towards zero
+# when few tickers trade: with this many, it counts by half.
+_MARKET_HALF_WEIGHT, _MARKET_MAX_GAP_DAYS, _MARKET_MAX_MOVE = 3, 4, 0.3
 
 
 def _price_moves(stage: DataFrame) -> DataFrame:
-    """Each bar's log `move` per unit since the previous bar, and whether an event lies between them."""
+    """Each bar's log `move` per unit since the previous bar, and the `n_events` that lie between them."""
     history = ticker_history()
     so_far, before = (history.rowsBetween(Window.unboundedPreceding, end) for end in (0, -1))
     whole_life = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -50,27 +52,44 @@ def _price_moves(stage: DataFrame) -> DataFrame:
             (F.last("units").over(whole_life) / F.col("units")).alias("to_present_units"),
             (F.col("level") - F.lag("level").over(history)).alias("move"),
             F.datediff(DATE, F.lag(DATE).over(history)).alias("gap_days"),
-            (F.col(DISTRIBUTION) > F.last(DISTRIBUTION, True).over(before)).eqNullSafe(True).alias("is_event"),
+            (F.col(DISTRIBUTION).cast("double") - F.last(DISTRIBUTION, True).over(before)).alias("n_events"),
         )
+        .withColumn("is_event", F.expr("n_events > 0 IS TRUE"))
     )
 
 
 def _net_of_market(moves: DataFrame) -> DataFrame:
     is_plain = f"NOT is_event AND gap_days <= {_MARKET_MAX_GAP_DAYS} AND abs(move) < {_MARKET_MAX_MOVE}"
     plain = F.expr(f"IF({is_plain}, move, NULL)")
-    daily_move = F.when(F.count(plain) >= _MARKET_QUORUM, F.avg(plain)).otherwise(0.0)
+    weight = F.count(plain) ** 2 / (F.count(plain) ** 2 + _MARKET_HALF_WEIGHT**2)
+    daily_move = F.coalesce(F.avg(plain) * weight, F.lit(0.0))
     market = moves.groupBy(DATE).agg(F.sum(daily_move).over(Window.orderBy(DATE)).alias("market"))
     market_move = F.col("market") - F.lag("market").over(ticker_history())
     return moves.join(broadcast_daily(market), DATE).withColumn("move", F.col("move") - market_move)
 
 
 def _with_variance(moves: DataFrame) -> DataFrame:
-    """Add the `variance` that each move would have without an event."""
+    """Add the `variance` that each move would have without an event.
+
+    It is the ticker's daily variance times the days of drift in its pause. Those are measured on all
+    event-free pauses of a similar length, with the plain number of days counting as one more of them.
+    """
     own = Window.partitionBy(TICKER)
     ordinary = F.expr("IF(is_event, NULL, abs(move) / sqrt(gap_days))") * math.sqrt(math.pi / 2)
     seen = F.coalesce(F.sum(ordinary).over(own), F.lit(0.0)) + _USUAL_MOVE * _USUAL_MOVE_DAYS
     deviation = seen / (F.count(ordinary).over(own) + _USUAL_MOVE_DAYS)
-    return moves.withColumn("variance", deviation**2 * F.col("gap_days"))
+    scaled = materialize(moves.withColumns({"deviation": deviation, "gap_class": F.floor(F.log2("gap_days"))}))
+
+    drift = F.expr("IF(is_event, NULL, abs(move) / deviation)") * math.sqrt(math.pi / 2)
+    classes = scaled.groupBy("gap_class").agg(F.sum(drift).alias("drift"), F.count(drift).alias("n_pauses"))
+    # The longest pauses nearly always hold an event, so a class without evidence borrows the next shorter one's.
+    shorter = Window.orderBy("gap_class").rangeBetween(-1, 0)
+    evidence = F.last(F.when(F.col("n_pauses") > 0, F.struct("drift", "n_pauses")), True).over(shorter)
+    measured = classes.select("gap_class", evidence.alias("seen"))
+    spread = F.expr("(coalesce(seen.drift, 0) + sqrt(gap_days)) / (coalesce(seen.n_pauses, 0) + 1)")
+    # There is one class per doubling of the pause, so the calendar bounds them.
+    joined = scaled.join(broadcast_daily(measured), "gap_class", "left")
+    return joined.withColumn("variance", (F.col("deviation") * spread) ** 2)
 
 
 def _nearest_split() -> Column:
@@ -82,7 +101,8 @@ def _nearest_split() -> Column:
 def _classify(moves: DataFrame) -> DataFrame:
     """Add each bar's `event` and the `event_factor` by which that multiplied the price."""
     move, variance, split = F.col("move"), F.col("variance"), F.col("nearest_split")
-    is_split = (move**2 - (move - split) ** 2) / (2 * variance) > math.log(_ODDS_AGAINST_SPLIT)
+    odds = F.greatest(F.try_divide(F.lit(_ODDS_AGAINST_SPLIT), "n_events"), F.lit(1))
+    is_split = (move**2 - (move - split) ** 2) / (2 * variance) > F.log(odds)
     kind = F.when(~is_split, "payout").when(move < 0, "split").otherwise("reverse_split")
     split_size = F.when((move - split) ** 2 < _SIGNIFICANCE**2 * variance, split).otherwise(move)
 

@@ -13,7 +13,7 @@ from quotemart.functions.predicates import all_present, first_that_holds
 from quotemart.operators.joins import lookup
 from quotemart.plans.stage_audits import has_contradictory_prices
 from quotemart.schema import AVERAGE, CLOSE, DATE, HIGH, ID, LOW, MARKET, OPEN, TICKER, TRADES, VOLUME, Table
-from quotemart.scratch import materialize
+from quotemart.scratch import frees_scratch, materialize
 from quotemart.sources.warehouse import Warehouse
 
 SIGNALS = ("price_jump", "price_range", "volume", "trades")
@@ -22,8 +22,6 @@ SIGNALS = ("price_jump", "price_range", "volume", "trades")
 FAULT_SCORES = {"all_nines": 200.0, "contradictory_prices": 8.0, "no_trading": 6.0, "incomplete": 5.0}
 
 _SECURITY = (TICKER, MARKET)
-# With fewer sessions, a security's median could be the error itself. It is held to its market instead.
-_MIN_SESSIONS = 3
 # The market's scale weighs as much as this many sessions of the security's own.
 _MARKET_WEIGHT = 10
 # All signals are logarithms, so this is a change by two fifths.
@@ -99,12 +97,18 @@ def quote_signals(stage: DataFrame) -> DataFrame:
     )
 
 
+def _weighted_mean(value: str, weight: str) -> str:
+    return f"try_divide(sum({value} * {weight}), sum({weight}) FILTER (WHERE {value} IS NOT NULL))"
+
+
 def learn_baselines(signals: DataFrame) -> DataFrame:
     """Each security's usual value and scale per signal, from one quote per session.
 
-    A short history says little about scale, so it is drawn towards the mean scale of its market.
+    The median of very few sessions could be the error itself, so it is blended with the market's by a
+    trust that is 0 for one session and 0.8 for three. A short history also says little about scale,
+    which is drawn towards the mean scale of the market.
     """
-    is_known = f"n_sessions >= {_MIN_SESSIONS}"
+    trust = "(1 - 1 / (1 + pow(n_sessions - 1, 2)))"
     own_share = f"n_sessions / (n_sessions + {_MARKET_WEIGHT})"
     summaries = [F.count("*").alias("n_sessions")]
     of_market, learned = [], []
@@ -114,19 +118,20 @@ def learn_baselines(signals: DataFrame) -> DataFrame:
             F.expr(f"{quartiles}[1] AS {signal}_median"),
             F.expr(f"({quartiles}[2] - {quartiles}[0]) / {_QUARTILES_APART} AS {signal}_spread"),
         ]
+        typical, mean_square = (_weighted_mean(f"pow({signal}_median, {power})", trust) for power in (1, 2))
         of_market += [
-            F.expr(f"avg({signal}_median) AS {signal}_typical"),
-            F.expr(f"stddev_pop({signal}_median) AS {signal}_between"),
-            F.expr(f"sum({signal}_spread * n_sessions) / sum(n_sessions) AS {signal}_within"),
+            F.expr(f"{typical} AS {signal}_typical"),
+            F.expr(f"sqrt(greatest({mean_square} - pow({typical}, 2), 0)) AS {signal}_between"),
+            F.expr(f"{_weighted_mean(f'{signal}_spread', f'{trust} * n_sessions')} AS {signal}_within"),
         ]
         own_scale = f"{signal}_within + ({signal}_spread - {signal}_within) * {own_share}"
-        scale = f"IF({is_known}, {own_scale}, hypot({signal}_within, {signal}_between))"
+        scale = f"{trust} * ({own_scale}) + (1 - {trust}) * hypot({signal}_within, {signal}_between)"
         learned += [
-            f"IF({is_known}, {signal}_median, {signal}_typical) AS {signal}_usual",
+            f"{signal}_typical + {trust} * coalesce({signal}_median - {signal}_typical, 0) AS {signal}_usual",
             f"greatest({scale}, {_SMALLEST_SCALE}) AS {signal}_scale",
         ]
     securities = materialize(signals.where("is_current").groupBy(*_SECURITY).agg(*summaries))
-    markets = securities.where(is_known).groupBy(MARKET).agg(*of_market)
+    markets = securities.groupBy(MARKET).agg(*of_market)
     return lookup(securities, markets, [MARKET]).selectExpr(*_SECURITY, "n_sessions", *learned)
 
 
@@ -153,6 +158,7 @@ def score_signals(signals: DataFrame, baselines: DataFrame) -> DataFrame:
     )
 
 
+@frees_scratch
 def score_quotes(warehouse: Warehouse, stage: DataFrame) -> DataFrame:
     """Learn and store the securities' baselines, and score every staged quote against them."""
     signals = materialize(quote_signals(stage))

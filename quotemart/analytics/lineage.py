@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from quotemart.operators.components import connected_components
 from quotemart.operators.joins import lookup
 from quotemart.schema import ISIN, TICKER
-from quotemart.scratch import materialize
+from quotemart.scratch import frees_scratch, materialize
 
 
+@frees_scratch
 def ticker_families(stage: DataFrame) -> DataFrame:
     """Each ticker's `family`, named after its smallest ticker, with its numbers of tickers and ISINs.
 

@@ -12,9 +12,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemart.analytics import adjustments, anomalies, clusters, derivatives, forecast, market, sketches
+from quotemart.functions.black_scholes import normal_cdf
 from quotemart.queries import analytics, inputs
 from quotemart.queries.sql import statement
-from tests.support.build import frame, numbered, quote, table_rows
+from tests.support.build import frame, numbered, quote, table_rows, write_dataset
 from tests.support.compare import assert_matches_sql, assert_same_rows, rows_of, sql_rows, tuples_of
 
 
@@ -142,6 +143,22 @@ def test_implied_volatility_up_to_one_cent_from_its_limits(spark):
     assert_same_rows(result.select("id_pregao", "implied_volatility"), expected)
 
 
+def test_the_normal_distribution_is_exact_far_into_its_tail():
+    points = np.concatenate([np.linspace(-37, 9, 20_001), [0, -1e-300, 1e-9]])
+    assert normal_cdf(points) == pytest.approx([math.erfc(-x / math.sqrt(2)) / 2 for x in points], rel=2e-13, abs=0)
+
+
+def test_factors_of_a_hand_worked_market(spark, tmp_path):
+    def zigzag(ticker, prices):
+        return [quote(ticker, date(2023, 1, 1) + timedelta(n), prices[n % len(prices)]) for n in range(25)]
+
+    # The 24 returns standardise to 1 and -1. Those of A and B are opposite, and C's are orthogonal to them.
+    stage = zigzag("A", "12") + zigzag("B", "31") + zigzag("C", "1242")
+    factors = analytics.return_factor_model(spark, write_dataset(tmp_path, stage_quotes=numbered(stage)))
+    expected = [(1, math.sqrt(48), 2 / 3), (2, math.sqrt(24), 1 / 3)]
+    assert np.array(tuples_of(factors, *factors.columns)) == pytest.approx(np.array(expected))
+
+
 def test_factor_model(spark, warehouse, data_dir):
     returns = defaultdict(dict)
     for row in sql_rows(data_dir, statement("bar_returns")):
@@ -249,6 +266,19 @@ def test_adjustment_undoes_events_and_nothing_else(spark):
     assert list(result.adjusted_close) == pytest.approx(result.close_price.astype(float) * result.adjustment_factor)
 
 
+def test_splits_are_found_across_long_pauses(spark):
+    def paused(rows, n_days):
+        return rows[:30] + [row | {"data_pregao": row["data_pregao"] + timedelta(n_days)} for row in rows[30:]]
+
+    pauses = [150, 400, 800]
+    stage = [row for n in range(18) for row in paused(walk(f"T{n}", n, jumps={30: 0.85 + n / 60}), pauses[n % 3])]
+    for n_days in pauses:
+        stage += paused(walk(f"SPLIT{n_days}", n_days, jumps={30: 0.53}, events=[30, 30]), n_days)
+        stage += paused(walk(f"PAYER{n_days}", n_days + 1, jumps={30: 0.85}, events=[30, 30]), n_days)
+    events = adjustments.adjusted_closes(frame(spark, numbered(stage))).where("event IS NOT NULL")
+    assert tuples_of(events, "event", "event_factor") == [("payout", 1)] * 3 + [("split", pytest.approx(0.5))] * 3
+
+
 def test_a_market_crash_is_not_taken_for_a_payout(spark):
     stage = [row for n in range(12) for row in walk(f"T{n}", n, jumps={50: 0.85}, events=[50] * (n == 0))]
     adjusted = adjustments.adjusted_closes(frame(spark, numbered(stage)))
