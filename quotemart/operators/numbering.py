@@ -35,14 +35,22 @@ def _range_starts(ranges: DataFrame, size: Column) -> tuple[Column, int]:
     return table[F.col("_range")], starts[-1]
 
 
+def tell_copies_apart(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Add a number that differs even between exact copies, by which they can be spread over tasks.
+
+    Rows that tie in `order` must be copies. They are sorted first, so a retried task gives the same numbers.
+    """
+    return rows.sortWithinPartitions(*order).withColumn(name, F.monotonically_increasing_id())
+
+
 def number_rows(rows: DataFrame, order: Sequence[str], name: str) -> Numbered:
     """Number the rows from 1 in `order`.
 
-    Rows that tie get neighbouring numbers. The input partition is the last part of the range key,
-    so that even a huge group of copies is spread over many ranges.
+    Rows that tie must be copies, and get neighbouring numbers. Even a huge group of them is spread
+    over many ranges.
     """
     ranges = materialize(
-        rows.withColumn("_origin", F.spark_partition_id())
+        tell_copies_apart(rows, order, "_origin")
         .repartitionByRange(*order, "_origin")
         .sortWithinPartitions(*order)
         .drop("_origin")

@@ -26,30 +26,26 @@ def _sum_before(column: Column | str, groups: Sequence[str], order: Column | str
     return F.coalesce(F.sum(column).over(earlier), F.lit(0))
 
 
-def daily_median(rows: DataFrame, day: str, value: str, name: str, bands_per_unit: int = 2_000) -> DataFrame:
+def _holding_middle(counts: DataFrame, day: str, order: str) -> DataFrame:
+    """Of a day's counted groups, which start after `_start` values, the one or two with its middle values."""
+    before = F.min("_start").over(Window.partitionBy(day)) + _sum_before("count", [day], order)
+    return counts.withColumn("_start", before).where("2 * _start <= _all AND _all <= 2 * (_start + count)")
+
+
+def daily_median(rows: DataFrame, day: str, value: str, name: str) -> DataFrame:
     """The exact median of the non-null values of each non-null day.
 
-    A first pass finds the one or two bands that hold a day's middle values, and a second orders the
-    distinct values of those bands.
+    A first pass finds the bands that hold a day's middle values, a second narrows them 4,096-fold,
+    and a third orders the distinct values that are left, which agree to about seven digits.
     """
-    banded = rows.select(day, value).dropna().withColumn("_band", _band(value, bands_per_unit))
-    holds_middle = F.expr("2 * _before <= _all AND _all <= 2 * (_before + count)")
-    middle_bands = (
-        banded.groupBy(day, "_band")
-        .count()
-        .withColumn("_before", _sum_before("count", [day], "_band"))
-        .withColumn("_all", F.sum("count").over(Window.partitionBy(day)))
-        .where(holds_middle)
-        .drop("count")
-    )
-    middle_values = (
-        banded.join(broadcast_daily(middle_bands), [day, "_band"])
-        .groupBy(day, "_band", "_before", "_all", value)
-        .count()
-        .withColumn("_before", F.col("_before") + _sum_before("count", [day, "_band"], value))
-        .where(holds_middle)
-    )
-    return middle_values.groupBy(day).agg(((F.min(value) + F.max(value)) / 2).alias(name))
+    coarse, fine = _band(value, 2**11), _band(value, 2**23)
+    values = rows.select(day, value).dropna().withColumns({"_coarse": coarse, "_fine": fine})
+    whole_day = {"_start": F.lit(0), "_all": F.sum("count").over(Window.partitionBy(day))}
+    middle = _holding_middle(values.groupBy(day, "_coarse").count().withColumns(whole_day), day, "_coarse")
+    for band, narrower in (("_coarse", "_fine"), ("_fine", value)):
+        inside = values.join(broadcast_daily(middle.drop("count")), [day, band])
+        middle = _holding_middle(inside.groupBy(day, "_start", "_all", narrower).count(), day, narrower)
+    return middle.groupBy(day).agg(((F.min(value) + F.max(value)) / 2).alias(name))
 
 
 def standings(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:

@@ -45,8 +45,9 @@ def test_a_hot_key_is_spread_over_all_tasks(spark, as_if_large, hot_key):
     assert largest_share(tuples_of(joined.select(F.spark_partition_id()))) < 0.35
 
 
-def test_numbering_is_gapless_when_most_rows_are_copies(spark, as_if_large):
-    rows = spark.range(4_000, numPartitions=16).selectExpr("IF(id % 4 = 0, hash(id), 0) AS key")
+@pytest.mark.parametrize("n_partitions", [1, 16])
+def test_numbering_is_gapless_when_most_rows_are_copies(spark, as_if_large, n_partitions):
+    rows = spark.range(4_000, numPartitions=n_partitions).selectExpr("IF(id % 4 = 0, hash(id), 0) AS key")
     numbered, count = number_rows(rows, ["key"], "number")
     keys = [key for (key,) in tuples_of(rows, "key")]
     assert count == 4_000 and tuples_of(numbered, "number", "key") == list(enumerate(keys, 1))
@@ -124,14 +125,18 @@ def test_kmeans_refills_empty_clusters(spark):
     assert sorted(fit_centres(points.where("x < 2"), ["x"], F.lit(0), 4)) == [(0.0,), (1.0,)]
 
 
-@pytest.mark.parametrize("max_gram_columns", [1_000, 1])
-@pytest.mark.parametrize("rank", [2, 12])
-def test_both_ways_to_singular_values(spark, rank, max_gram_columns):
+def test_kmeans_never_returns_unsettled_centres(spark):
+    with pytest.raises(ArithmeticError):
+        fit_centres(spark.range(100).selectExpr("double(id) AS x"), ["x"], F.expr("int(x > 97)"), 2, max_steps=2)
+
+
+@pytest.mark.parametrize(("rank", "n_columns"), [(2, 12), (12, 12), (100, 5_100)])
+def test_singular_values_equal_those_of_numpy(spark, rank, n_columns):
     random = np.random.default_rng(5)
-    matrix = random.normal(size=(40, rank)) @ random.normal(size=(rank, 12))
-    rows = [(list(range(11, -1, -1)), row[::-1].tolist()) for row in matrix]
+    matrix = random.normal(size=(120, rank)) @ random.normal(size=(rank, n_columns))
+    rows = [(list(range(n_columns))[::-1], row[::-1].tolist()) for row in matrix]
     sparse = spark.createDataFrame(rows, "positions array<int>, entries array<double>")
-    values, vectors = leading_singular_vectors(sparse, 12, 5, max_gram_columns)
+    values, vectors = leading_singular_vectors(sparse, n_columns, 5)
     assert values == pytest.approx(np.linalg.svd(matrix, compute_uv=False)[: min(rank, 5)])
     assert np.linalg.norm(matrix @ vectors, axis=0) == pytest.approx(values)
 
