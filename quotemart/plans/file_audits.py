@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date, archive_year
 from quotemart.layout import QUOTE_FIELDS, RECORD_LENGTH
+from quotemart.operators.joins import broadcast_daily, with_keys_of
 from quotemart.schema import DATE
+from quotemart.scratch import frees_scratch, materialize
 from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives, archive_statuses
 from quotemart.sources.fixed_width import is_blank_line
 from quotemart.sources.landing import Landing
@@ -29,12 +31,11 @@ def archive_integrity(yearly: Landing, daily: Landing) -> DataFrame:
     return _audit_landing("yearly", yearly, archive_year()).union(_audit_landing("daily", daily, archive_date()))
 
 
+@frees_scratch
 def reconcile(landing: Landing, stage: DataFrame) -> DataFrame:
     """Compare the sound daily archives with stage, copy for copy, on each date that they hold."""
     inspected = InspectedArchives(landing.archives().where(archive_date().isNotNull()), landing.encoding)
-    # As literals the dates reach the scan, which then skips the history. The calendar bounds their number.
-    dates = {day for (day,) in inspected.parcels().select(DATE).distinct().collect()}
-    staged = stage.where(F.col(DATE).isin(list(dates - {None})) | (F.isnull(DATE) & F.lit(None in dates)))
+    staged = with_keys_of(stage, broadcast_daily(inspected.parcels().select(DATE).distinct()), [DATE])
     both = (
         inspected.quotes()
         .selectExpr(*QUOTE_FIELDS, "true AS archived")
@@ -48,7 +49,7 @@ def reconcile(landing: Landing, stage: DataFrame) -> DataFrame:
         F.sum("in_stage").alias("stage_rows"),
         F.sum(F.least("in_archives", "in_stage")).alias("matched_rows"),
     )
-    return totals.selectExpr(
+    return materialize(totals).selectExpr(
         "*", "archive_rows - matched_rows AS only_in_archives", "stage_rows - matched_rows AS only_in_stage"
     )
 

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.functions.archive_names import daily_name, member_name, yearly_name
+from quotemart.functions.archive_names import archive_date, daily_name, member_name, yearly_name
 from quotemart.functions.dates import previous_weekday
 from quotemart.functions.predicates import first_that_holds
-from quotemart.sources.archives import ARCHIVE_KEY
+from quotemart.sources.archives import ARCHIVE_KEY, archive_statuses
 from quotemart.sources.landing import Landing
 
 BACKFILL_YEARS = range(2018, 2024)
@@ -36,22 +36,66 @@ def daily_manifest(runs: DataFrame) -> DataFrame:
 def yearly_archive_status(landing: Landing, years: range = BACKFILL_YEARS) -> DataFrame:
     """The yearly manifest, with whether each archive is `available` and its size in `n_bytes`."""
     wanted = yearly_manifest(landing.feeds(), years)
-    sizes = landing.archives().select(*ARCHIVE_KEY, F.length("content").cast("bigint").alias("n_bytes"))
+    sizes = landing.listing().groupBy(*ARCHIVE_KEY).agg(F.max("n_bytes").alias("n_bytes"))
     available = F.col("n_bytes").isNotNull().alias("available")
     return wanted.join(sizes, list(ARCHIVE_KEY), "left").select(*wanted.columns, available, "n_bytes")
 
 
+def _first_arrivals(landing: Landing) -> DataFrame:
+    return landing.listing().groupBy(*ARCHIVE_KEY).agg(F.min("landed_at").alias("landed_at"))
+
+
+def _at_hour_utc(day: Column, hour: int) -> Column:
+    return F.timestamp_seconds((F.unix_date(day).cast("bigint") * 24 + hour) * 3600)
+
+
 def daily_archive_status(landing: Landing, runs: DataFrame, due_hour_utc: int = NIGHTLY_HOUR_UTC) -> DataFrame:
     """For each run and feed, whether the archive asked for was 'on_time', 'late' or is 'missing'."""
     # Each feed is asked for the same names, at most one per weekday of the calendar.
     manifest = daily_manifest(runs)
     names = manifest.agg(F.collect_set("archive_name")).scalar()
     asked = landing.feeds().withColumn("names", names).selectExpr("feed_id", "explode(names) AS archive_name")
-    arrivals = asked.join(landing.archives().drop("content"), list(ARCHIVE_KEY), "left")
+    arrivals = asked.join(_first_arrivals(landing), list(ARCHIVE_KEY), "left")
 
-    due = F.timestamp_seconds((F.unix_date("run_date").cast("bigint") * 24 + due_hour_utc) * 3600)
-    landed_at = F.col("landed_at")
+    landed_at, due = F.col("landed_at"), _at_hour_utc(F.col("run_date"), due_hour_utc)
     status = first_that_holds({"missing": landed_at.isNull(), "late": landed_at > due}, "on_time")
     return arrivals.join(manifest, "archive_name").select(
         "run_id", "feed_id", "run_date", "trade_date", "archive_name", "member_name", status.alias("status")
     )
+
+
+def delivery_scorecard(landing: Landing, due_hour_utc: int = NIGHTLY_HOUR_UTC) -> DataFrame:
+    """Per feed and month, how many daily archives were due, missing, late, unsound and good.
+
+    Every feed owes an archive for each date that any feed has named one after, by `due_hour_utc` of
+    the next day. An archive may be both late and unsound, and is good if it is neither.
+    """
+    dated = _first_arrivals(landing).withColumn("day", archive_date()).dropna(subset="day")
+    dated = dated.withColumn("month_start", F.trunc("day", "month"))
+    # The calendar bounds the list of months.
+    months = dated.groupBy("month_start").agg(F.count_distinct("day").alias("n_due"))
+    owed = landing.feeds().withColumn("months", months.agg(F.collect_list(F.struct(*months.columns))).scalar())
+
+    statuses = archive_statuses(landing.archives().where(archive_date().isNotNull()), landing.encoding)
+    late, unsound = F.col("landed_at") > _at_hour_utc(F.col("day"), 24 + due_hour_utc), F.col("status") != "sound"
+    delivered = (
+        dated.join(statuses, list(ARCHIVE_KEY))
+        .groupBy("feed_id", "month_start")
+        .agg(
+            F.count("*").alias("n_present"),
+            F.count_if(late).alias("n_late"),
+            F.count_if(unsound).alias("n_unsound"),
+            F.count_if(~late & ~unsound).alias("n_good"),
+        )
+    )
+    scores = owed.select("feed_id", F.inline("months")).join(delivered, ["feed_id", "month_start"], "left").fillna(0)
+    return scores.selectExpr(
+        "feed_id",
+        "month_start",
+        "n_due",
+        "n_due - n_present AS n_missing",
+        "n_late",
+        "n_unsound",
+        "n_good",
+        "n_good / n_due AS good_share",
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 import atexit
 import shutil
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache, wraps
@@ -42,15 +42,15 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/{purpose}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
-    """Compute `rows` once and continue from the written table, in `spark` if that is given.
+def materialize(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
+    """Compute `rows` once and continue from the written table.
 
     Unlike a cache, the table outlives lost executors. Unlike a checkpoint, it can be read column
     by column and tells the optimizer its true size.
     """
-    spark = spark or rows.sparkSession
+    spark = rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**(parquet_options or {})).parquet(path)
     if (written := _written_in_scope.get()) is not None:
         written.append(Folder(spark, path))
     return spark.read.schema(rows.schema).parquet(path)
@@ -83,7 +83,7 @@ def _shuffle_cleanup(spark: SparkSession) -> Iterator[None]:
 
 
 def frees_scratch(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make a job give back its disk: shuffle files after each step, and in the end the tables its result doesn't read."""
+    """Make a job free its shuffle files after each step, and in the end the tables that its result doesn't read."""
 
     @wraps(job)
     def run(*args, **kwargs) -> DataFrame:

@@ -1,36 +1,42 @@
 """From landed archives to typed, numbered quotes.
 
 An archive loads whole or not at all, and ids must follow file order without gaps. Both need to
-know about every record before the first can be written, so archives are read twice:
+know about every record before the first can be written, so a load has three steps:
 
-1. A census validates the records and counts them per block of lines and trade date.
-2. The job picks what to load from that small table, each block learns its first id from a running
-   total, and the blocks are spread over the cluster to be parsed.
+1. Each archive is inflated once, into a scratch table of blocks of lines.
+2. A census validates the records and counts them per block and trade date.
+3. The job picks what to load from that small table, each block learns its first id from a running
+   total, and the picked blocks are parsed.
 
-Inflating twice is cheaper than keeping the text, which is about ten times the archives' size.
+Spark splits the scratch table like any Parquet file, so after the first step a large archive is
+shared among tasks without a shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.functions.dates import parse_compact_date
+from quotemart.layout import RECORD_LENGTH
 from quotemart.operators.numbering import Numbered, number_spans
 from quotemart.schema import DATE, ID
-from quotemart.scratch import materialize
+from quotemart.scratch import frees_scratch, materialize
 from quotemart.sources.fixed_width import is_good_record, parse_records, raw_field_sql
 from quotemart.sources.unzip import BLOCK_BYTES, unpack_blocks
 
 ARCHIVE_KEY = ("feed_id", "archive_name")
 _BLOCK_KEY = (*ARCHIVE_KEY, "first_line")
 
-LARGE_ARCHIVE_BYTES = 1 << 20
-
-Unpack = Callable[[DataFrame], DataFrame]
+# A row may hold a megabyte, and a file can only be split between row groups.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": str(4 << 20),
+    "parquet.page.size.row.check.min": "4",
+    "parquet.page.size.row.check.max": "4",
+    "parquet.enable.dictionary": "false",
+}
 
 # A block's lines without the header and the trailer of its file.
 _RECORDS = """
@@ -38,29 +44,34 @@ _RECORDS = """
 """
 
 
-def _count_records(archives: DataFrame, unpack: Unpack, *groups: Column | str) -> DataFrame:
-    """Validate small archives where they are read, and share the blocks of large ones among tasks."""
-    is_large = F.length("content") > LARGE_ARCHIVE_BYTES
-    blocks = unpack(archives.where(~is_large)).union(unpack(archives.where(is_large)).repartition(*_BLOCK_KEY))
-    records = blocks.selectExpr(*_BLOCK_KEY, "problem", f"explode_outer({_RECORDS}) AS line")
+def _inflate(archives: DataFrame, encoding: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    blocks = unpack_blocks(archives, encoding, block_bytes, needed_chars=RECORD_LENGTH)
+    return materialize(blocks.selectExpr(*_BLOCK_KEY, "problem", f"{_RECORDS} AS records"), _SMALL_ROW_GROUPS)
+
+
+def _count_records(blocks: DataFrame, *groups: Column | str) -> DataFrame:
+    records = blocks.selectExpr(*_BLOCK_KEY, "problem", "posexplode_outer(records) AS (position, line)")
     return records.groupBy(*groups, "problem").agg(
         F.count("line").alias("n_records"),
         F.count_if(F.col("line").isNotNull() & ~is_good_record()).alias("n_bad_records"),
+        F.expr("count_if(first_line = 0 AND coalesce(position, 0) = 0) AS n_files"),
     )
 
 
-def _status(problem: Column, n_bad_records: Column) -> Column:
-    return F.coalesce(problem, F.when(n_bad_records > 0, "bad_record"), F.lit("sound"))
+def _status(n_files: Column, problem: Column, n_bad_records: Column) -> Column:
+    repeated, bad = F.when(n_files > 1, "repeated_name"), F.when(n_bad_records > 0, "bad_record")
+    return F.coalesce(repeated, problem, bad, F.lit("sound")).alias("status")
 
 
+@frees_scratch
 def archive_statuses(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """Each archive's `status` and, if its member can be read, `n_records` and `n_bad_records`."""
     readable = F.max("problem").isNull()
-    return (
-        _count_records(archives, partial(unpack_blocks, encoding=encoding), *ARCHIVE_KEY)
+    return materialize(
+        _count_records(_inflate(archives, encoding), *ARCHIVE_KEY)
         .groupBy(*ARCHIVE_KEY)
         .agg(
-            _status(F.max("problem"), F.sum("n_bad_records")).alias("status"),
+            _status(F.sum("n_files"), F.max("problem"), F.sum("n_bad_records")),
             F.when(readable, F.sum("n_records")).alias("n_records"),
             F.when(readable, F.sum("n_bad_records")).alias("n_bad_records"),
         )
@@ -69,7 +80,7 @@ def archive_statuses(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
 
 def unreadable_archives(archives: DataFrame, encoding: str = "utf-8") -> DataFrame:
     """The archives whose member cannot be read, with the reason as `status`."""
-    blocks = unpack_blocks(archives, encoding)
+    blocks = unpack_blocks(archives, encoding, needed_chars=0)
     return blocks.where("problem IS NOT NULL").selectExpr(*ARCHIVE_KEY, "problem AS status")
 
 
@@ -94,13 +105,12 @@ class InspectedArchives:
     def __init__(
         self, archives: DataFrame, encoding: str = "utf-8", by_date: bool = True, block_bytes: int = BLOCK_BYTES
     ):
-        unpack = partial(unpack_blocks, encoding=encoding, block_bytes=block_bytes)
+        self._blocks = _inflate(archives, encoding, block_bytes)
         date_text = F.expr(raw_field_sql(DATE)) if by_date else F.lit("")
-        counts = _count_records(archives, unpack, *_BLOCK_KEY, date_text.alias("date_text"))
-        archive = Window.partitionBy(*ARCHIVE_KEY)
-        status = _status(F.max("problem").over(archive), F.sum("n_bad_records").over(archive)).alias("status")
+        counts = _count_records(self._blocks, *_BLOCK_KEY, date_text.alias("date_text"))
+        totals = (F.sum("n_files"), F.max("problem"), F.sum("n_bad_records"))
+        status = _status(*(total.over(Window.partitionBy(*ARCHIVE_KEY)) for total in totals))
         self._census = materialize(counts.select(*_BLOCK_KEY, "date_text", "n_records", status))
-        self._blocks = unpack(archives)
 
     def statuses(self) -> DataFrame:
         """One row per archive with its `status`."""
@@ -138,6 +148,4 @@ class InspectedArchives:
         return Numbered(parse_records(records.selectExpr(f"first_id + position AS {ID}", "line")), count)
 
     def _blocks_of(self, wanted: DataFrame) -> DataFrame:
-        # The shuffle shares a large archive among tasks, and serves the join if that is no broadcast.
-        blocks = self._blocks.selectExpr(*_BLOCK_KEY, f"{_RECORDS} AS records").repartition(*_BLOCK_KEY)
-        return blocks.join(wanted, list(_BLOCK_KEY))
+        return self._blocks.join(wanted, list(_BLOCK_KEY))

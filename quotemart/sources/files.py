@@ -13,6 +13,12 @@ def escape_glob(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def modified_millis(spark: SparkSession, uri: str) -> int:
+    """When the file at an encoded URI was last written."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri))
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(path).getModificationTime()
+
+
 class Folder:
     """A folder, opened through Hadoop so that it shares the session's schemes and credentials."""
 
@@ -42,7 +48,10 @@ class Folder:
             stream.close()
 
     def create_text(self, name: str, text: str) -> None:
-        """Create a file that appears whole or not at all. Raises if the name is taken."""
+        """Create a file that appears whole or not at all. Raises if the name is taken.
+
+        Two calls in the same instant are told apart only where renaming refuses to overwrite, as on HDFS.
+        """
         draft = self._new_path(self.path, f".{uuid4().hex}.draft")
         stream = self.file_system.create(draft, False)
         try:

@@ -5,13 +5,17 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 from collections.abc import Collection
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.sources.dataset import ARCHIVES, STREAM_OPTIONS, stream_parquet
+from quotemart.sources.files import modified_millis
 
 _BINARY_FILE_DDL = "path string, modificationTime timestamp, length bigint, content binary"
+_EMPTY_FILE = pa.schema({"path": pa.string(), "millis": pa.int64()})
 
 
 @dataclass(frozen=True)
@@ -30,9 +34,13 @@ class Landing(ABC):
     def stream(self) -> DataFrame:
         """The files as they land."""
 
+    def listing(self) -> DataFrame:
+        """All landed files with their `n_bytes` in place of their content."""
+        return self.archives().withColumn("n_bytes", F.length("content").cast("bigint")).drop("content")
+
     def feeds(self) -> DataFrame:
         """The feeds that have delivered any file."""
-        return self.archives().select("feed_id").distinct()
+        return self.listing().select("feed_id").distinct()
 
 
 class LandingTable(Landing):
@@ -47,31 +55,54 @@ class LandingTable(Landing):
 
 
 class LandingFolder(Landing):
-    """Archives as files in `<location>/feed_id=<n>/`. Files outside such a folder belong to feed 0.
+    """Archives as files anywhere below `<location>/feed_id=<n>/`. Files outside such a folder belong to feed 0.
 
-    Spark does not list empty files, so they count as absent.
+    A file that is too large for Spark to hold in a row (2 GB) has null content.
     """
 
     def archives(self, names: Collection[str] | None = None) -> DataFrame:
+        files = self._scan(names)
+        unread = files.where(~self._fits()).drop("content")
+        empty = self._empty_files(files).withColumn("content", F.lit(b""))
+        landed = files.where(self._fits()).union(empty).unionByName(unread, allowMissingColumns=True)
+        return self._as_archives(landed, "content")
+
+    def listing(self) -> DataFrame:
+        files = self._scan()
+        return self._as_archives(files.drop("content").union(self._empty_files(files)), F.expr("length AS n_bytes"))
+
+    def stream(self) -> DataFrame:
+        """The files as they land, but for empty and oversize ones. A path is delivered once, even if overwritten."""
+        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
+        files = reader.options(recursiveFileLookup="true", **STREAM_OPTIONS).load(self.location)
+        return self._as_archives(files.where(self._fits()), "content")
+
+    def _scan(self, names: Collection[str] | None = None) -> DataFrame:
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
         if names is not None:
             # A filter on the path column would be applied only after every file had been read.
             reader = reader.option("pathGlobFilter", "{" + ",".join(names) + "}")
-        return self._as_archives(reader.load(self.location))
+        return reader.load(self.location)
 
-    def stream(self) -> DataFrame:
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE_DDL)
-        options = {"recursiveFileLookup": "true", **STREAM_OPTIONS}
-        return self._as_archives(reader.options(**options).load(self.location))
+    def _fits(self) -> Column:
+        return F.col("length") <= int(self.spark.conf.get("spark.sql.sources.binaryFile.maxLength"))
+
+    def _empty_files(self, files: DataFrame) -> DataFrame:
+        """The files that Spark lists but does not scan. It holds the listing in this process anyway."""
+        scanned = {urlsplit(uri).path for uri in files.select("_metadata.file_path").toArrow()[0].to_pylist()}
+        empty = [uri for uri in files.inputFiles() if urlsplit(uri).path not in scanned]
+        times = [modified_millis(self.spark, uri) for uri in empty]
+        found = self.spark.createDataFrame(pa.table([empty, times], schema=_EMPTY_FILE))
+        return found.selectExpr("path", "timestamp_millis(millis) AS modificationTime", "0L AS length")
 
     @staticmethod
-    def _as_archives(files: DataFrame) -> DataFrame:
-        feed = F.regexp_extract("path", "/feed_id=([0-9]+)/[^/]+$", 1).try_cast("bigint")
+    def _as_archives(files: DataFrame, payload: Column | str) -> DataFrame:
+        feed = F.regexp_extract("path", "^.*/feed_id=([0-9]+)/", 1).try_cast("bigint")
         return files.select(
             F.coalesce(feed, F.lit(0)).alias("feed_id"),
             F.substring_index("path", "/", -1).alias("archive_name"),
             F.col("modificationTime").alias("landed_at"),
-            "content",
+            payload,
         )
 
 

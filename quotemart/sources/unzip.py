@@ -57,31 +57,51 @@ class _Unreadable(Exception):
     """Carries the reason why an archive's member cannot be read."""
 
 
-def _read_pieces(content: bytes, member: str, block_bytes: int) -> Iterator[bytes]:
-    """The member in pieces that end at a line end. The checksum is verified with the last one."""
+def _read_pieces(content: bytes | None, member: str, block_bytes: int) -> Iterator[bytes]:
+    """The member in pieces of `block_bytes`. The checksum is verified with the last one."""
+    if content is None:
+        raise _Unreadable("too_large")
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             if member not in archive.namelist():
                 raise _Unreadable("no_member")
             with archive.open(member) as stream:
                 while piece := stream.read(block_bytes):
-                    yield piece + stream.readline()
+                    yield piece
     except _DAMAGE as error:
         raise _Unreadable("corrupt") from error
 
 
-def _split_lines(pieces: Iterator[bytes], encoding: str) -> Iterator[list[str]]:
-    """The non-blank lines of each piece that has any."""
-    for piece in pieces:
-        try:
-            text = piece.decode(encoding)
-        except UnicodeDecodeError as error:
-            # Damage also garbles text. Only the checksum at the end tells the two apart.
-            for _ in pieces:
-                pass
-            raise _Unreadable("not_utf8") from error
-        if lines := [line for line in text.replace("\r\n", "\n").split("\n") if line.lstrip(" \t")]:
-            yield lines
+def _decode(pieces: Iterator[bytes], encoding: str) -> Iterator[str]:
+    try:
+        yield from codecs.iterdecode(pieces, encoding)
+    except UnicodeDecodeError as error:
+        # Damage also garbles text. Only the checksum at the end tells the two apart.
+        for _ in pieces:
+            pass
+        raise _Unreadable("not_utf8") from error
+
+
+def _shorten(line: str, n_chars: int) -> str:
+    """The first `n_chars`, a sign of any text after them, and the last character, which may begin a CRLF."""
+    rest = line[n_chars:]
+    return line[:n_chars] + rest[:-1].lstrip(" \t")[:1] + rest[-1:]
+
+
+def _split_lines(texts: Iterator[str], needed_chars: int | None) -> Iterator[list[str]]:
+    """The non-blank lines that end in each text, if there are any."""
+    unfinished = [""]
+    for text in texts:
+        unfinished.append(text)
+        if "\n" in text:
+            *ended, rest = "".join(unfinished).replace("\r\n", "\n").split("\n")
+            unfinished = [rest]
+            if lines := [line for line in ended if line.lstrip(" \t")]:
+                yield lines
+        elif needed_chars is not None:
+            unfinished = [_shorten("".join(unfinished), needed_chars)]
+    if (last := "".join(unfinished)).lstrip(" \t"):
+        yield [last]
 
 
 def _number_blocks(blocks: Iterator[list[str]]) -> Iterator[tuple[int, bool, list[str], str | None]]:
@@ -100,11 +120,13 @@ def _as_batch(rows: list[tuple]) -> pa.RecordBatch:
     return pa.record_batch(list(map(list, zip(*rows))), schema=pa.schema(_BLOCK_TYPES))
 
 
-def _unpack(batches: Iterator[pa.RecordBatch], encoding: str, block_bytes: int) -> Iterator[pa.RecordBatch]:
+def _unpack(
+    batches: Iterator[pa.RecordBatch], encoding: str, block_bytes: int, needed_chars: int | None
+) -> Iterator[pa.RecordBatch]:
     rows, n_lines = [], 0
     for batch in batches:
         for feed_id, archive_name, member, content in zip(*batch.to_pydict().values()):
-            blocks = _split_lines(_read_pieces(content, member, block_bytes), encoding)
+            blocks = _split_lines(_decode(_read_pieces(content, member, block_bytes), encoding), needed_chars)
             for first_line, is_last, lines, problem in _number_blocks(blocks):
                 rows.append((feed_id, archive_name, first_line, is_last, lines, problem))
                 n_lines += 1 + len(lines)
@@ -115,14 +137,16 @@ def _unpack(batches: Iterator[pa.RecordBatch], encoding: str, block_bytes: int)
         yield _as_batch(rows)
 
 
-def unpack_blocks(archives: DataFrame, encoding: str = "utf-8", block_bytes: int = BLOCK_BYTES) -> DataFrame:
+def unpack_blocks(
+    archives: DataFrame, encoding: str = "utf-8", block_bytes: int = BLOCK_BYTES, needed_chars: int | None = None
+) -> DataFrame:
     """Turn each archive's member into blocks of non-blank `lines`, at least one block per archive.
 
     `first_line` is the number of non-blank lines before the block, and `is_last` marks the final
     block. A damaged archive never fails the job: its final block names the `problem` ('corrupt',
-    'no_member' or 'not_utf8'), and its earlier blocks must then be disregarded. `encoding` may be
-    any that extends ASCII.
+    'no_member', 'not_utf8', or 'too_large' for null content), and its earlier blocks must then be
+    disregarded. With `needed_chars`, an endless line keeps just that start and whether it is blank.
     """
-    unpack = partial(_unpack, encoding=codecs.lookup(encoding).name, block_bytes=block_bytes)
+    unpack = partial(_unpack, encoding=codecs.lookup(encoding).name, block_bytes=block_bytes, needed_chars=needed_chars)
     members = archives.select("feed_id", "archive_name", member_name().alias("member"), "content")
     return members.mapInArrow(unpack, _BLOCK_DDL)

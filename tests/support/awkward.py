@@ -13,10 +13,13 @@ from tests.support.build import HEADER, TRAILER, archive, day, landed, quote, qu
 # The last two sort differently by code point and by UTF-16 unit.
 TICKERS = ["AAAA3", "aaaa3", "AAAA3 ", "BBBB4", "CCCC11", "ZZ1", "", None, "Ａ", "\U0001d518"]
 NAMES = ["ALFA", "alfa", "BETA", "AÇÚCAR", "D'OURO", "NA", "", None, "Ａ", "\U0001d518"]
+# The third does not exist in the hybrid calendar that Java's own dates use.
+MISTYPED_DATES = [*map(day, ["0001-01-01", "0223-12-29", "1582-10-10", "9999-12-31"])]
 DATES = [
     None,
     *map(day, ["2011-12-30", "2017-12-29", "2018-01-01", "2019-12-31", "2020-02-29", "2020-12-31"]),
     *map(day, ["2021-01-01", "2021-01-08", "2021-01-16", "2021-02-01", "2022-06-04", "2023-12-28"]),
+    *MISTYPED_DATES,
 ]
 PRICES = [None, *map(Decimal, ["-1", "0", "0.01", "1", "1", "1.10", "2", "2.20", "1000", "99999999999.99"])]
 COUNTS = [None, -5, 0, 0, 1, 20, 20, 80, 10**16 - 1, 2**63 - 1]
@@ -165,6 +168,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
             archive("2023-12-28", quote(on="2023-12-28")),
             archive("2024-01-02", quote(on="2023-12-29"), quote("JAN3", "2024-01-02")),
             archive("2024-01-04", quote(None, "2024-01-04"), quote("FAR3", "2032-01-05")),
+            archive("2024-01-05", *(quote("TYPO3", on) for on in MISTYPED_DATES)),
             landed("COTAHIST_D31112023.ZIP", zipped({"COTAHIST_D31112023.TXT": quote_file(quote())})),
         ],
         "stored_companies": [

@@ -59,13 +59,14 @@ def test_a_plain_folder_is_one_feed_and_may_use_another_encoding(spark, warehous
     assert problems(warehouse) == [(0, "COTAHIST_A2022.ZIP", "absent")]
 
 
-def test_an_archive_that_changes_during_its_load_fails_the_load(warehouse, landing):
+def test_an_archive_is_read_once_so_a_change_during_its_load_does_no_harm(warehouse, landing):
     file = archive(2023, quote())
     land(landing.location, file)
     inspected = intake.inspect_request(landing, [file["archive_name"]])
     land(landing.location, file | {"content": bytes(len(file["content"]))})
-    with pytest.raises(RuntimeError, match="changed"):
-        append_quotes(warehouse.begin(), inspected.numbered_quotes(inspected.parcels()))
+    transaction = warehouse.begin()
+    append_quotes(transaction, inspected.numbered_quotes(inspected.parcels()))
+    assert_same_rows(transaction.read(STAGE), numbered([quote()]))
 
 
 def test_a_year_is_replaced_once_and_only_by_sound_records(warehouse, landing):
