@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import YEARLY_NAME, archive_year
-from quotemart.plans.intake import LOADED_ARCHIVES, inspect_request, report_request
+from quotemart.plans.intake import inspect_request, report_request
 from quotemart.plans.manifests import BACKFILL_YEARS
-from quotemart.plans.staging import append_quotes, last_id, reset_stage
+from quotemart.plans.staging import append_quotes, replace_year, reset_stage
 from quotemart.schema import DATE, STAGE
 from quotemart.scratch import scratch_scope
 from quotemart.session import run_together
@@ -27,7 +27,6 @@ def backfill(warehouse: Warehouse, landing: Landing, years: range = BACKFILL_YEA
     parcels = inspected.parcels().withColumn("year", archive_year())
     with warehouse.transaction() as transaction:
         reset_stage(transaction)
-        transaction.clear(LOADED_ARCHIVES)
         run_together(
             warehouse.spark,
             lambda: append_quotes(transaction, inspected.numbered_quotes(parcels, ["year"])),
@@ -44,13 +43,10 @@ def reload_year(warehouse: Warehouse, landing: Landing, year: int) -> None:
     names = [YEARLY_NAME % year]
     inspected = inspect_request(landing, names)
     with warehouse.transaction() as transaction:
-        quotes, *_ = run_together(
+        quotes, _ = run_together(
             warehouse.spark,
             lambda: inspected.numbered_quotes(inspected.parcels().where(F.year(DATE) == year)),
-            # Settled before the year goes, so that its ids are never given out again.
-            lambda: last_id(transaction),
             lambda: report_request(transaction, landing, names, inspected),
         )
         if quotes.count:
-            transaction.clear(STAGE, [year])
-            append_quotes(transaction, quotes)
+            replace_year(transaction, year, quotes)

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 from datetime import date
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.functions.codes import category_label, market_label
 from quotemart.functions.dates import date_parts, each_day
-from quotemart.functions.predicates import all_present
+from quotemart.functions.predicates import all_present, first_that_holds
 from quotemart.operators.joins import star_join
 from quotemart.operators.picking import first_per_key
 from quotemart.schema import (
@@ -31,6 +32,7 @@ from quotemart.schema import (
     TICKER,
     Table,
 )
+from quotemart.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -76,20 +78,19 @@ def dimension_variants(stage: DataFrame, dimension: Table) -> DataFrame:
     return keyed.groupBy(*dimension.columns).agg(F.count("*").alias("n_rows"), F.min(ID).alias("first_id"))
 
 
-def _first_loaded(stage: DataFrame, dimension: Table) -> DataFrame:
+def _first_variant(variants: DataFrame, dimension: Table) -> DataFrame:
     # Picking text needs a sort. Hashing down to the few variants of each key first keeps it small.
-    variants = dimension_variants(stage, dimension).drop("n_rows")
-    return first_per_key(variants, dimension.key, ["first_id"]).drop("first_id")
+    return first_per_key(variants.drop("n_rows"), dimension.key, ["first_id"]).drop("first_id")
 
 
 def company_dimension(stage: DataFrame) -> DataFrame:
     """Each ticker with the company name that it was first loaded under."""
-    return _first_loaded(stage, COMPANIES)
+    return _first_variant(dimension_variants(stage, COMPANIES), COMPANIES)
 
 
 def class_dimension(stage: DataFrame) -> DataFrame:
     """Each share class with the distribution number and ISIN of its first loaded row."""
-    return _first_loaded(stage, CLASSES)
+    return _first_variant(dimension_variants(stage, CLASSES), CLASSES)
 
 
 def first_in_batches(batches: DataFrame, dimension: Table) -> DataFrame:
@@ -113,12 +114,36 @@ def known_fact_rows(stage: DataFrame, companies: DataFrame, classes: DataFrame)
     return FACT.conform(star_join(fact_rows(stage), known, "left_semi"))
 
 
-def dimension_rows(stage: DataFrame, calendar: Calendar) -> dict[Table, DataFrame]:
-    """All five dimensions."""
-    return {
-        COMPANIES: company_dimension(stage),
-        CLASSES: class_dimension(stage),
-        CATEGORIES: category_dimension(stage),
-        MARKETS: market_dimension(stage),
-        CALENDAR: calendar.days(stage.sparkSession),
+class KeyProfile:
+    """The values of every dimension's columns and of the trade date, counted in one pass over stage."""
+
+    _COLUMNS = {
+        COMPANIES: list(COMPANIES.columns),
+        CLASSES: list(CLASSES.columns),
+        CATEGORIES: [CATEGORY],
+        MARKETS: [MARKET],
+        CALENDAR: [DATE],
     }
+
+    def __init__(self, stage: DataFrame):
+        sets = list(self._COLUMNS.values())
+        grouped = {table.name: F.grouping(columns[0]) == 0 for table, columns in self._COLUMNS.items()}
+        counts = stage.groupingSets(sets, *chain(*sets)).agg(
+            first_that_holds(grouped, "").alias("table_name"), F.count("*").alias("n_rows"), F.min(ID).alias("first_id")
+        )
+        self._counts = materialize(counts)
+
+    def variants(self, dimension: Table) -> DataFrame:
+        """What stage offers for one dimension, null keys included, with `n_rows` and `first_id`."""
+        own = self._counts.where(F.col("table_name") == dimension.name)
+        return own.select(*self._COLUMNS[dimension], "n_rows", "first_id")
+
+    def dimensions(self, calendar: Calendar) -> dict[Table, DataFrame]:
+        """All five dimensions."""
+        keyed = {table: self.variants(table).dropna(subset=list(table.key)) for table in (COMPANIES, CLASSES)}
+        return {
+            **{table: _first_variant(variants, table) for table, variants in keyed.items()},
+            CATEGORIES: category_dimension(self.variants(CATEGORIES)),
+            MARKETS: market_dimension(self.variants(MARKETS)),
+            CALENDAR: calendar.days(self._counts.sparkSession),
+        }

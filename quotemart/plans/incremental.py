@@ -6,16 +6,19 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date
-from quotemart.plans.dimensions import Calendar, describe_days, dimension_rows, fact_rows, has_dimension_keys
-from quotemart.plans.intake import append_each_once, inspect_request, report_request
-from quotemart.plans.star import QUARANTINE
-from quotemart.schema import CALENDAR, CALENDAR_START, DATE, FACT, ID, STAGE
+from quotemart.operators.joins import without_keys_of
+from quotemart.plans.dimensions import Calendar, KeyProfile, describe_days, fact_rows, has_dimension_keys
+from quotemart.plans.intake import append_by_archive_date, report_request
+from quotemart.plans.staging import LOADED_ARCHIVES, appended_since, mark_taken_in
+from quotemart.plans.star import QUARANTINE, STAR_READER, reset_star
+from quotemart.schema import CALENDAR, CALENDAR_START, DATE, FACT, STAGE
 from quotemart.scratch import scratch_scope
 from quotemart.session import run_together
+from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives
 from quotemart.sources.landing import Landing
 from quotemart.sources.merge import insert_new
 from quotemart.sources.warehouse import Transaction, Warehouse
@@ -23,14 +26,15 @@ from quotemart.sources.warehouse import Transaction, Warehouse
 log = logging.getLogger(__name__)
 
 
-def extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calendar) -> None:
-    """Add quotes that are newer than all of the star's, if there is one, leaving its rows as they are.
+@scratch_scope()
+def _extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calendar) -> None:
+    """Add quotes that are newer than all of the star's, leaving its rows as they are.
 
     The first loaded row of a key wins, so inserting only unknown keys gives what a rebuild would.
     The calendar also gains any stray trade date, so that no foreign key can break.
     """
     facts = fact_rows(new_quotes)
-    dimensions = dimension_rows(new_quotes, calendar)
+    dimensions = KeyProfile(new_quotes).dimensions(calendar)
     stray_days = facts.where(calendar.excludes()).select(DATE).distinct()
     dimensions[CALENDAR] = dimensions[CALENDAR].union(describe_days(stray_days))
     keyless = new_quotes.where(~has_dimension_keys()).withColumn("outcome", F.lit("null_key"))
@@ -44,14 +48,24 @@ def extend_star(transaction: Transaction, new_quotes: DataFrame, calendar: Calen
         log.warning("%d quotes lack a dimension key; see the table %s", n_kept_out, QUARANTINE.name)
 
 
-def _beyond_star(transaction: Transaction) -> Column:
-    """True for the staged rows that the star has yet to take in. Raises if it disagrees about the others."""
-    taken_in = transaction.read(FACT).select(ID).union(transaction.read(QUARANTINE).select(ID))
-    highest, n_rows = taken_in.agg(F.max(ID), F.count("*")).first()
-    is_new = F.col(ID) > highest if n_rows else F.lit(True)
-    if transaction.read(STAGE).where(~is_new).count() != n_rows:
-        raise RuntimeError("Stage and star differ by more than appended rows; rebuild the star first")
-    return is_new
+def _catch_up(transaction: Transaction, calendar: Calendar) -> DataFrame:
+    new_quotes = appended_since(transaction, STAR_READER)
+    if new_quotes is None:
+        reset_star(transaction)
+        new_quotes = transaction.read(STAGE)
+    _extend_star(transaction, new_quotes, calendar)
+    mark_taken_in(transaction, STAR_READER)
+    return transaction.read_written_after(FACT, transaction.version)
+
+
+def catch_up_star(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
+    """Make the star reflect all of stage, and return the facts that it gains. No row can refuse this.
+
+    If stage has only grown since the star was built, just the new rows are read. Otherwise the star
+    is filled anew. Rows without a dimension key go to the quarantine.
+    """
+    with warehouse.transaction() as transaction:
+        return _catch_up(transaction, calendar)
 
 
 @scratch_scope()
@@ -61,19 +75,19 @@ def update_star(
     """Load the daily archives dated later than `after` into stage and star, and return the new facts.
 
     The star also gains whatever else was appended to stage since it was built. Both change in one
-    commit, and no archive loads twice.
+    commit. An archive that any job has loaded is not opened again, and no old fact is read. Raises
+    if stage has changed by more than appends, rather than start a rebuild unasked.
     """
-    dated = landing.archives().select("archive_name", archive_date().alias("day"))
+    dated = landing.listing().select("archive_name", archive_date().alias("day"))
     days = dict(dated.where(F.col("day") > after).distinct().collect())
     with warehouse.transaction() as transaction:
-        inspected, is_new = run_together(
-            warehouse.spark, lambda: inspect_request(landing, days), lambda: _beyond_star(transaction)
-        )
+        if transaction.has(FACT) and appended_since(transaction, STAR_READER) is None:
+            raise RuntimeError("Stage and star differ by more than appended rows; rebuild the star first")
+        loaded = transaction.read(LOADED_ARCHIVES)
+        inspected = InspectedArchives(without_keys_of(landing.archives(days), loaded, ARCHIVE_KEY), landing.encoding)
         run_together(
             warehouse.spark,
-            lambda: append_each_once(transaction, inspected),
-            lambda: report_request(transaction, landing, days, inspected),
+            lambda: append_by_archive_date(transaction, inspected, inspected.parcels()),
+            lambda: report_request(transaction, landing, days, inspected, loaded),
         )
-        calendar = Calendar(max(days.values(), default=after), calendar_start)
-        extend_star(transaction, transaction.read(STAGE).where(is_new), calendar)
-        return transaction.read(FACT).where(is_new)
+        return _catch_up(transaction, Calendar(max(days.values(), default=after), calendar_start))

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.archive_names import archive_date
-from quotemart.operators.joins import broadcast_daily, without_keys_of
-from quotemart.plans.staging import append_quotes
+from quotemart.operators.joins import without_keys_of
+from quotemart.plans.staging import LOADED_ARCHIVES, append_quotes
 from quotemart.schema import DATE, QUOTE_COLUMNS, Table
 from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import run_together
@@ -28,8 +28,6 @@ _PLACE = {"file_id": "bigint", "line_no": "bigint"}
 
 # Every problem ever met with an archive, once: 'absent', or why it was unsound.
 ARCHIVE_PROBLEMS = Table("archive_problems", {**_ARCHIVE, "status": "string"}, key=(*_ARCHIVE, "status"))
-# The daily archives that have added records to stage.
-LOADED_ARCHIVES = Table("loaded_archives", _ARCHIVE, key=ARCHIVE_KEY)
 PARSED_QUOTES = Table("parsed_quotes", {**_PLACE, **QUOTE_COLUMNS}, key=tuple(_PLACE))
 BAD_RECORDS = Table("bad_records", {**_PLACE, "line": "string"}, key=tuple(_PLACE))
 
@@ -41,10 +39,16 @@ def report_problems(transaction: Transaction, statuses: DataFrame) -> None:
 
 
 def report_request(
-    transaction: Transaction, landing: Landing, names: Collection[str], inspected: InspectedArchives
+    transaction: Transaction,
+    landing: Landing,
+    names: Collection[str],
+    inspected: InspectedArchives,
+    loaded: DataFrame | None = None,
 ) -> None:
-    """Record, for every feed, which of the archives `names` are absent or unsound."""
+    """Record, for every feed, which of the archives `names` are absent or unsound, unless they are `loaded`."""
     asked = landing.feeds().withColumn("archive_name", F.explode(F.lit(list(names)).cast("array<string>")))
+    if loaded is not None:
+        asked = without_keys_of(asked, loaded, ARCHIVE_KEY)
     statuses = asked.join(inspected.statuses(), list(ARCHIVE_KEY), "left").fillna({"status": "absent"})
     report_problems(transaction, statuses)
 
@@ -57,21 +61,16 @@ def inspect_request(landing: Landing, names: Collection[str], by_date: bool = Tr
 def append_daily(
     transaction: Transaction, inspected: InspectedArchives, parcels: DataFrame, order: Sequence[str] = ()
 ) -> None:
-    """Append parcels of daily archives to stage, and note those archives as loaded."""
+    """Append parcels of daily archives to stage, and note them as loaded."""
+    loaded = parcels.selectExpr(*ARCHIVE_KEY, DATE, "false AS replaced").distinct()
     run_together(
         transaction.spark,
         lambda: append_quotes(transaction, inspected.numbered_quotes(parcels, order)),
-        lambda: insert_new(transaction, LOADED_ARCHIVES, parcels.select(*ARCHIVE_KEY).distinct()),
+        lambda: insert_new(transaction, LOADED_ARCHIVES, loaded),
     )
 
 
-def append_each_once(
-    transaction: Transaction, inspected: InspectedArchives, except_dates: DataFrame | None = None
-) -> None:
-    """Append the sound daily archives that no job has loaded yet, by archive date and feed."""
-    parcels = without_keys_of(inspected.parcels(), transaction.read(LOADED_ARCHIVES), ARCHIVE_KEY)
-    if except_dates is not None:
-        parcels = without_keys_of(parcels, broadcast_daily(except_dates), [DATE])
+def append_by_archive_date(transaction: Transaction, inspected: InspectedArchives, parcels: DataFrame) -> None:
     append_daily(transaction, inspected, parcels.withColumn("day", archive_date()), ["day"])
 
 

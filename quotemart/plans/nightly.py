@@ -12,8 +12,8 @@ from quotemart.operators.joins import broadcast_daily, with_keys_of, without_key
 from quotemart.plans.dimensions import Calendar, has_dimension_keys
 from quotemart.plans.intake import append_daily, inspect_request, report_request
 from quotemart.plans.manifests import daily_manifest
-from quotemart.plans.staging import last_id, staged_dates
-from quotemart.plans.star import StarBuild, publish_star, rebuild_star
+from quotemart.plans.staging import last_id, mark_taken_in, staged_dates
+from quotemart.plans.star import STAR_READER, StarBuild, publish_star, rebuild_star
 from quotemart.schema import CALENDAR_START, DATE, ID, STAGE, Table
 from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import run_together
@@ -71,7 +71,7 @@ def refresh(
         )
         parcels = inspected.parcels()
         if OnRepeat(on_repeat) is OnRepeat.SKIP:
-            parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction)), [DATE])
+            parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction, parcels)), [DATE])
         run_together(
             warehouse.spark,
             lambda: append_daily(transaction, inspected, parcels),
@@ -126,7 +126,8 @@ def _load_runs(
     if OnRepeat(on_repeat) is OnRepeat.SKIP:
         # A date that stage lacks is loaded by the first run that is offered it, and by no later one.
         first_offers = offered.groupBy(DATE).agg(F.min(F.struct(*_RUN_ORDER)).alias("run"))
-        new_dates = without_keys_of(first_offers.select(DATE, "run.run_id"), staged_dates(transaction), [DATE])
+        known_dates = staged_dates(transaction, inspected.parcels())
+        new_dates = without_keys_of(first_offers.select(DATE, "run.run_id"), known_dates, [DATE])
         taken = with_keys_of(offered, broadcast_daily(materialize(new_dates)), [DATE, "run_id"])
     run_together(
         transaction.spark,
@@ -193,3 +194,4 @@ def _publish_latest(transaction: Transaction, runs: DataFrame, calendar_start: d
         stage_then = transaction.read(STAGE).where(F.col(ID) <= run.last_id)
         if not publish_star(transaction, stage_then, Calendar(run.run_date, calendar_start)).published:
             raise RuntimeError(f"Run {run.run_id} cannot be published, because stage repeats an id")
+        mark_taken_in(transaction, STAR_READER, run.last_id)

@@ -1,4 +1,9 @@
-"""The staging table: every quote as it was loaded, under an id that gives the load order."""
+"""The staging table: every quote as it was loaded, under an id that gives the load order.
+
+Stage mostly grows by appends. Any other change starts a new generation. Whatever is derived from
+stage, such as the star, commits the generation and last id that it has taken in, and so can tell
+exactly whether it only lacks new rows or must start again.
+"""
 
 from __future__ import annotations
 
@@ -6,26 +11,56 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.operators.numbering import Numbered
-from quotemart.schema import DATE, ID, STAGE
-from quotemart.sources.warehouse import Transaction
+from quotemart.schema import DATE, ID, STAGE, Table
+from quotemart.sources.warehouse import Transaction, years_in
+
+# The trade dates that each daily archive has added to stage, and whether a reload has `replaced` them since.
+LOADED_ARCHIVES = Table(
+    "loaded_archives",
+    {"feed_id": "bigint", "archive_name": "string", DATE: "date", "replaced": "boolean"},
+    key=("feed_id", "archive_name", DATE, "replaced"),
+)
+# The dates that the archive stream turns away, because stage got them otherwise. Looking at stage
+# itself would turn away a feed's late archive just because another feed's had arrived.
+PRELOADED_DATES = Table("preloaded_dates", {DATE: "date"}, key=(DATE,))
 
 _LAST_ID = "stage.last_id"
+_GENERATION = "stage.generation"
+_REFILLS = "stage.refills"
+
+
+def _count(transaction: Transaction, *marks: str) -> None:
+    for mark in marks:
+        transaction.marks[mark] = transaction.marks.get(mark, 0) + 1
+
+
+def _start_afresh(transaction: Transaction) -> None:
+    _count(transaction, _GENERATION, _REFILLS)
+    transaction.marks.pop(_LAST_ID, None)
+    transaction.drop(LOADED_ARCHIVES)
+    transaction.drop(PRELOADED_DATES)
+
+
+def refills(transaction: Transaction) -> int:
+    """How often stage, or a year of it, has been filled anew, losing what daily archives had added."""
+    return transaction.marks.get(_REFILLS, 0)
 
 
 def adopt_stage(transaction: Transaction, path: str) -> None:
-    """Start stage from Parquet files of numbered quotes, which stay where they are."""
+    """Start stage from trusted Parquet files of numbered quotes, which stay where they are."""
+    _start_afresh(transaction)
     transaction.attach(STAGE, path)
-    transaction.marks.pop(_LAST_ID, None)
 
 
 def import_stage(transaction: Transaction, quotes: DataFrame) -> None:
-    """Start stage from a copy of numbered quotes, stored by year."""
+    """Start stage from a copy of trusted, numbered quotes, stored by year."""
+    _start_afresh(transaction)
     transaction.replace(STAGE, quotes)
-    transaction.marks.pop(_LAST_ID, None)
 
 
 def reset_stage(transaction: Transaction) -> None:
     """Replace stage with an empty table. Ids start again at 1."""
+    _start_afresh(transaction)
     transaction.clear(STAGE)
     transaction.marks[_LAST_ID] = 0
 
@@ -48,6 +83,52 @@ def append_quotes(transaction: Transaction, quotes: Numbered) -> None:
     transaction.marks[_LAST_ID] = previous + quotes.count
 
 
-def staged_dates(transaction: Transaction) -> DataFrame:
-    """The distinct trade dates of stage, null among them."""
-    return transaction.read(STAGE).select(DATE).distinct()
+def thin_stage(transaction: Transaction, kept: DataFrame, table: Table = STAGE) -> None:
+    """Replace stage with some of its own rows. The ids of the others are never given out again."""
+    last_id(transaction)
+    _count(transaction, _GENERATION)
+    transaction.replace(table, kept)
+
+
+def replace_year(transaction: Transaction, year: int, quotes: Numbered) -> None:
+    """Put quotes that are numbered from 1 in place of a year of stage, under ids never used before."""
+    last_id(transaction)
+    _count(transaction, _GENERATION, _REFILLS)
+    transaction.clear(STAGE, [year])
+    append_quotes(transaction, quotes)
+
+    in_year = F.year(DATE).eqNullSafe(year)
+    if transaction.has(LOADED_ARCHIVES):
+        loaded = transaction.read(LOADED_ARCHIVES)
+        transaction.replace(LOADED_ARCHIVES, loaded.withColumn("replaced", F.col("replaced") | in_year).distinct())
+    if transaction.has(PRELOADED_DATES):
+        reloaded = transaction.read(STAGE, [year]).select(DATE).distinct()
+        transaction.replace(PRELOADED_DATES, transaction.read(PRELOADED_DATES).where(~in_year).union(reloaded))
+
+
+def staged_dates(transaction: Transaction, years_of: DataFrame | None = None) -> DataFrame:
+    """The distinct trade dates of stage, null among them. With `years_of`, only the years of those rows are read."""
+    return transaction.read(STAGE, None if years_of is None else years_in(years_of, STAGE)).select(DATE).distinct()
+
+
+def mark_taken_in(transaction: Transaction, reader: str, through_id: int | None = None) -> None:
+    """Note that `reader` now reflects stage through an id of this transaction, by default the last."""
+    transaction.marks |= {
+        f"{reader}.generation": transaction.marks.get(_GENERATION, 0),
+        f"{reader}.last_id": last_id(transaction) if through_id is None else through_id,
+        f"{reader}.version": transaction.version,
+    }
+
+
+def forget_taken_in(transaction: Transaction, reader: str) -> None:
+    """Note that `reader` no longer reflects any state of stage."""
+    transaction.marks.pop(f"{reader}.generation", None)
+
+
+def appended_since(transaction: Transaction, reader: str) -> DataFrame | None:
+    """The staged rows that `reader` lacks, from the recent folders only. None if it must start again."""
+    marks = transaction.marks
+    if marks.get(f"{reader}.generation") != marks.get(_GENERATION, 0):
+        return None
+    recent = transaction.read_written_after(STAGE, marks[f"{reader}.version"])
+    return recent.where(F.col(ID) > marks[f"{reader}.last_id"])

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -14,11 +14,12 @@ from quotemart.functions.predicates import any_longer_than, first_that_holds
 from quotemart.layout import TEXT_FIELDS
 from quotemart.operators.constraints import id_violations, key_violations, orphan_values
 from quotemart.operators.joins import star_join
-from quotemart.operators.numbering import number_rows
-from quotemart.plans.dimensions import Calendar, dimension_rows, fact_rows, has_dimension_keys, known_fact_rows
-from quotemart.plans.staging import last_id
+from quotemart.plans.batches import staged_then_waiting
+from quotemart.plans.dimensions import Calendar, KeyProfile, fact_rows, has_dimension_keys, known_fact_rows
+from quotemart.plans.staging import forget_taken_in, last_id, mark_taken_in
 from quotemart.schema import (
-    BATCH_ORDER,
+    CALENDAR,
+    DATE,
     DIMENSION_KEYS,
     FACT,
     FOREIGN_KEYS,
@@ -34,10 +35,14 @@ from quotemart.sources.warehouse import Transaction, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The name under which the star notes how much of stage it holds.
+STAR_READER = "star"
+
 # What the latest attempt to publish found wrong. Empty if it succeeded.
 STAR_VIOLATIONS = Table(
     "star_violations",
-    {"table_name": "string", "column_name": "string", "value": "string", "problem": "string", "n_rows": "bigint"},
+    dict.fromkeys(("table_name", "column_name", "problem", "value"), "string")
+    | dict.fromkeys(("n_rows", "first_id"), "bigint"),
 )
 # The rows that were kept out of the stored star, whole, with the reason.
 QUARANTINE = Table("star_quarantine", {**STAGE.columns, "outcome": "string"}, key=(ID,))
@@ -57,11 +62,17 @@ def reset_star(transaction: Transaction) -> None:
         transaction.clear(table)
 
 
-def write_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -> None:
-    """Recreate the six tables from `stage`, side by side, without checking them."""
+def write_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -> KeyProfile:
+    """Recreate the six tables without checking them. `stage` is read once for the fact and once for the rest."""
+
+    def write_dimensions() -> KeyProfile:
+        profile = KeyProfile(stage)
+        writes = (partial(transaction.append, *entry) for entry in profile.dimensions(calendar).items())
+        run_together(transaction.spark, *writes)
+        return profile
+
     reset_star(transaction)
-    contents = {FACT: fact_rows(stage), **dimension_rows(stage, calendar)}
-    run_together(transaction.spark, *(partial(transaction.append, *entry) for entry in contents.items()))
+    return run_together(transaction.spark, write_dimensions, partial(transaction.append, FACT, fact_rows(stage)))[0]
 
 
 def _labelled_keys(table: Table, rows: DataFrame) -> DataFrame:
@@ -69,29 +80,41 @@ def _labelled_keys(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"string(`{key}`) AS value")
 
 
-def _null_keys(stage: DataFrame) -> DataFrame:
-    null_columns = ", ".join(f"IF({key} IS NULL, '{key}', NULL)" for key in DIMENSION_KEYS)
-    lacking = stage.where(~has_dimension_keys()).selectExpr(f"explode(array({null_columns})) AS column_name")
-    return lacking.dropna().groupBy("column_name").count()
+def _stage_findings(profile: KeyProfile, calendar: Calendar) -> Iterator[DataFrame]:
+    """The null dimension keys and stray dates of stage, with the rows behind them."""
+    for key in DIMENSION_KEYS:
+        dimension = FOREIGN_KEYS[key]
+        place = f"'{dimension.name}' AS table_name", f"'{key}' AS column_name", "'null_key' AS problem"
+        keyless = profile.variants(dimension).where(F.isnull(key))
+        yield keyless.selectExpr(*place, "string(NULL) AS value", "n_rows", "first_id")
+    place = f"'{FACT.name}' AS table_name", f"'{DATE}' AS column_name", "'outside_calendar' AS problem"
+    stray_days = profile.variants(CALENDAR).where(calendar.excludes())
+    yield stray_days.selectExpr(*place, f"string({DATE}) AS value", "n_rows", "first_id")
 
 
-def find_violations(tables: Mapping[Table, DataFrame], stage: DataFrame) -> DataFrame:
-    """Check the six primary and five foreign keys, and that no row of `stage` lacks a dimension key."""
+def find_violations(tables: Mapping[Table, DataFrame], profile: KeyProfile, calendar: Calendar) -> DataFrame:
+    """Check the six primary and five foreign keys, and that all of stage has its keys and lies in the calendar."""
     keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table]) for table in FOREIGN_KEYS.values()))
-    orphans = orphan_values(tables[FACT], {column: tables[table] for column, table in FOREIGN_KEYS.items()})
-    return (
-        key_violations(keys, keys.columns)
-        .union(id_violations(tables[FACT], ID).selectExpr(f"'{FACT.name}'", f"'{ID}'", "*"))
-        .union(orphans.selectExpr(f"'{FACT.name}'", "column_name", "value", "'orphan'", "n_rows"))
-        .union(_null_keys(stage).selectExpr(f"'{STAGE.name}'", "column_name", "NULL", "'null_key'", "count"))
-    )
+    # Dates outside the calendar are reported from stage, not again as orphans.
+    facts = tables[FACT].withColumn(DATE, F.when(~calendar.excludes(), F.col(DATE)))
+    orphans = orphan_values(facts, {column: tables[table] for column, table in FOREIGN_KEYS.items()})
+    findings = [
+        key_violations(keys, keys.columns),
+        id_violations(facts, ID).selectExpr("*", f"'{FACT.name}' AS table_name", f"'{ID}' AS column_name"),
+        orphans.selectExpr("*", f"'{FACT.name}' AS table_name", "'orphan' AS problem"),
+        reduce(DataFrame.union, _stage_findings(profile, calendar))
+        .groupBy("table_name", "column_name", "problem", "value")
+        .agg(F.sum("n_rows").alias("n_rows"), F.min("first_id").alias("first_id")),
+    ]
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
 
 
+@scratch_scope()
 def publish_star(transaction: Transaction, stage: DataFrame, calendar: Calendar) -> StarBuild:
     """Write a new star, check what was written, and keep it only if every check passes."""
-    write_star(transaction, stage, calendar)
+    profile = write_star(transaction, stage, calendar)
     tables = {table: transaction.read(table) for table in STAR}
-    n_violations = transaction.replace(STAR_VIOLATIONS, find_violations(tables, stage))
+    n_violations = transaction.replace(STAR_VIOLATIONS, find_violations(tables, profile, calendar))
     if n_violations:
         transaction.revert((*STAR, QUARANTINE))
         log.warning("The old star stays: %d violations are in the table %s", n_violations, STAR_VIOLATIONS.name)
@@ -101,14 +124,22 @@ def publish_star(transaction: Transaction, stage: DataFrame, calendar: Calendar)
 def rebuild_star(warehouse: Warehouse, calendar: Calendar) -> StarBuild:
     """Rebuild the star from the whole of stage. A violation leaves the old star in place."""
     with warehouse.transaction() as transaction:
-        return publish_star(transaction, transaction.read(STAGE), calendar)
+        build, _ = run_together(
+            warehouse.spark,
+            lambda: publish_star(transaction, transaction.read(STAGE), calendar),
+            lambda: last_id(transaction),
+        )
+        if build.published:
+            mark_taken_in(transaction, STAR_READER)
+        return build
 
 
 @scratch_scope()
 def rebuild_star_with_quarantine(warehouse: Warehouse, batches: DataFrame, calendar: Calendar) -> StarBuild:
     """Rebuild the star from stage and waiting batches, setting aside the rows that would refuse it.
 
-    The batch rows are numbered after stage, but stage itself is not changed.
+    The batch rows are numbered after stage, but stage itself is not changed. Such a star holds rows
+    that stage lacks, so it can be rebuilt but not extended.
     """
     reasons = {
         "null_key": ~has_dimension_keys(),
@@ -116,11 +147,10 @@ def rebuild_star_with_quarantine(warehouse: Warehouse, batches: DataFrame, calen
         "too_long": any_longer_than(MAX_TEXT_LENGTH, TEXT_FIELDS),
     }
     with warehouse.transaction() as transaction:
-        waiting = number_rows(batches, BATCH_ORDER, ID).rows.withColumn(ID, F.col(ID) + last_id(transaction))
-        rows = transaction.read(STAGE).unionByName(STAGE.conform(waiting))
-        judged = rows.withColumn("outcome", first_that_holds(reasons, "loaded"))
+        judged = staged_then_waiting(transaction, batches).withColumn("outcome", first_that_holds(reasons, "loaded"))
         build = publish_star(transaction, judged.where("outcome = 'loaded'"), calendar)
         if build.published:
+            forget_taken_in(transaction, STAR_READER)
             transaction.append(QUARANTINE, judged.where("outcome <> 'loaded'"))
         return build
 
@@ -128,6 +158,7 @@ def rebuild_star_with_quarantine(warehouse: Warehouse, batches: DataFrame, calen
 def load_fact(warehouse: Warehouse, companies: DataFrame, classes: DataFrame) -> int:
     """Refill the fact against supplied dimensions, and return how many staged rows were left out."""
     with warehouse.transaction() as transaction:
+        forget_taken_in(transaction, STAR_READER)
         stage = transaction.read(STAGE)
         n_staged, n_loaded = run_together(
             warehouse.spark,

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemart.functions.predicates import all_present
 from quotemart.layout import QUOTE_FIELDS
 from quotemart.operators.picking import last_per_key
+from quotemart.plans.staging import thin_stage
 from quotemart.schema import (
     BATCH_COLUMNS,
     BATCH_ORDER,
@@ -40,7 +41,7 @@ def first_copies(stage: DataFrame) -> DataFrame:
 def deduplicate_stage(warehouse: Warehouse) -> None:
     """Keep only the first of the staged rows that are equal in all 26 fields."""
     with warehouse.transaction() as transaction:
-        transaction.replace(DEDUPLICATED_STAGE, first_copies(transaction.read(STAGE)))
+        thin_stage(transaction, first_copies(transaction.read(STAGE)), DEDUPLICATED_STAGE)
 
 
 def start_current_quotes(warehouse: Warehouse) -> None:

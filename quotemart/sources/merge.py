@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
-
 from pyspark.sql import DataFrame
 
 from quotemart.operators.joins import without_keys_of
@@ -33,8 +31,3 @@ def upsert(transaction: Transaction, table: Table, rows: DataFrame) -> None:
     years = years_in(rows, table)
     untouched = without_keys_of(transaction.read(table, years), rows, table.key)
     transaction.replace(table, untouched.unionByName(rows), years)
-
-
-def compact(transaction: Transaction, table: Table, years: Collection[int] | None = None) -> None:
-    """Rewrite a table, or some years of it, from the many small files of its appends into few large ones."""
-    transaction.replace(table, transaction.read(table, years).repartitionByRange(*table.key), years)

@@ -3,7 +3,7 @@
 Overwriting plain Parquet deletes the old rows before the new ones exist, and cannot cover the six
 tables of a star together. So Spark writes every change to a new folder, and a numbered JSON file
 then names the folders that make up each table. A job that stops before writing that file has
-changed nothing. Nothing is ever deleted, so earlier versions stay readable.
+changed nothing. Earlier versions stay readable until their folders are removed.
 
 A warehouse takes one writer at a time and any number of readers.
 """
@@ -22,12 +22,13 @@ from pyspark.sql import functions as F
 from quotemart.schema import Table
 from quotemart.sources.files import Folder
 
-_YEAR = "trade_year"
+YEAR_COLUMN = "trade_year"
 # The partition of rows without a date. No date has this year.
 _NO_YEAR = -(2**31) + 1
 
 
-def _year_of(table: Table) -> Column:
+def year_of(table: Table) -> Column:
+    """The yearly partition of `table` that a row falls into."""
     return F.expr(f"coalesce(year({table.by_year_of}), {_NO_YEAR})")
 
 
@@ -35,7 +36,7 @@ def years_in(rows: DataFrame, table: Table) -> list[int] | None:
     """The yearly partitions of `table` that `rows` fall into, or None if it is not partitioned."""
     if table.by_year_of is None:
         return None
-    return [year for (year,) in rows.select(_year_of(table)).distinct().collect()]
+    return [year for (year,) in rows.select(year_of(table)).distinct().collect()]
 
 
 class Warehouse:
@@ -45,6 +46,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self.versions = Folder(spark, f"{self.root}/_versions")
+        self._own_folders: set[str] = set()
 
     def latest_version(self) -> int:
         """The number of commits so far. Versions have no gaps, so it is found without a listing."""
@@ -83,6 +85,21 @@ class Warehouse:
         written = Folder(self.spark, self.root).matches("[!_]*/" + "[0-9a-f]" * 32)
         return sorted(f"{self.root}/{folder}" for folder in written if folder not in used)
 
+    def new_folder(self, table: Table) -> str:
+        """A name below the root for one write to the table."""
+        folder = f"{table.name}/{uuid4().hex}"
+        self._own_folders.add(f"{self.root}/{folder}")
+        return folder
+
+    def free_own_folders(self) -> None:
+        """Remove the folders that this very object wrote and that the latest version does not need.
+
+        What earlier runs wrote is left to its owner. Call this only while no job is writing.
+        """
+        for location in self._own_folders.intersection(self.unused_folders()):
+            folder = Folder(self.spark, location)
+            folder.file_system.delete(folder.path, True)
+
 
 class Transaction:
     """One version of the warehouse plus changes that only this object sees until `commit`.
@@ -94,7 +111,7 @@ class Transaction:
     def __init__(self, warehouse: Warehouse, version: int):
         self.spark = warehouse.spark
         self._warehouse = warehouse
-        self._version = version
+        self.version = version
         saved = json.loads(warehouse.versions.read_text(f"{version}.json")) if version else {}
         # Per table, its folders and the one year that each holds (None if it may hold any).
         self._folders: dict[str, dict[str, int | None]] = saved.get("folders", {})
@@ -109,28 +126,36 @@ class Transaction:
         """The folders of all tables, relative to the root unless they were attached."""
         return [folder for folders in self._folders.values() for folder in folders]
 
-    def years(self, table: Table) -> set[int]:
-        """The years for which the table has folders of their own."""
-        return set(self._folders.get(table.name, {}).values()) - {None}
-
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table's rows, optionally of some years only. A table never written is empty."""
         folders = self._folders.get(table.name, {})
         if years is None:
             return self._scan(table, folders)
         relevant = [folder for folder, year in folders.items() if year is None or year in years]
-        return self._scan(table, relevant).where(_year_of(table).isin(list(years)))
+        return self._scan(table, relevant).where(year_of(table).isin(list(years)))
+
+    def read_written_after(self, table: Table, version: int) -> DataFrame:
+        """The rows in those of the table's folders that an earlier version did not have."""
+        earlier = self._warehouse.begin(version)._folders.get(table.name, {})
+        return self._scan(table, [folder for folder in self._folders.get(table.name, {}) if folder not in earlier])
+
+    def is_attached(self, table: Table) -> bool:
+        """Whether some of the table's rows lie outside the warehouse."""
+        return any(":/" in folder for folder in self._folders.get(table.name, {}))
 
     def attach(self, table: Table, path: str) -> None:
         """Let the table consist of existing Parquet files, which are neither copied nor changed."""
         self._folders[table.name] = {Folder(self.spark, path).qualified(): None}
 
+    def drop(self, table: Table) -> None:
+        self._folders.pop(table.name, None)
+
     def clear(self, table: Table, years: Collection[int] | None = None) -> None:
         """Empty the table or the given years of it, creating it if need be."""
         folders = {} if years is None else self._folders.get(table.name, {})
         self._folders[table.name] = {folder: year for folder, year in folders.items() if year not in (None, *years)}
         if mixed := [folder for folder, year in folders.items() if year is None]:
-            self.append(table, self._scan(table, mixed).where(~_year_of(table).isin(list(years))))
+            self.append(table, self._scan(table, mixed).where(~year_of(table).isin(list(years))))
 
     def append(self, table: Table, rows: DataFrame) -> int:
         """Add rows, matching columns by name, and return their number."""
@@ -149,15 +174,15 @@ class Transaction:
         """Give up the uncommitted changes to `tables`."""
         committed = json.loads(self._committed)["folders"]
         for table in tables:
-            self._folders.pop(table.name, None)
+            self.drop(table)
             if table.name in committed:
                 self._folders[table.name] = committed[table.name]
 
     def commit(self) -> None:
         """Publish the changes so far. Raises FileExistsError if another writer got there first."""
         if (description := self._describe()) != self._committed:
-            self._warehouse.versions.create_text(f"{self._version + 1}.json", description)
-            self._version += 1
+            self._warehouse.versions.create_text(f"{self.version + 1}.json", description)
+            self.version += 1
             self._committed = description
 
     def _describe(self) -> str:
@@ -170,11 +195,11 @@ class Transaction:
         return self.spark.read.schema(table.ddl).parquet(*paths)
 
     def _write(self, table: Table, rows: DataFrame) -> dict[str, int | None]:
-        folder = f"{table.name}/{uuid4().hex}"
+        folder = self._warehouse.new_folder(table)
         path = f"{self._warehouse.root}/{folder}"
         if table.by_year_of is None:
             rows.write.parquet(path)
             return {folder: None}
-        rows.withColumn(_YEAR, _year_of(table)).write.partitionBy(_YEAR).parquet(path)
-        partitions = Folder(self.spark, path).matches(f"{_YEAR}=*")
+        rows.withColumn(YEAR_COLUMN, year_of(table)).write.partitionBy(YEAR_COLUMN).parquet(path)
+        partitions = Folder(self.spark, path).matches(f"{YEAR_COLUMN}=*")
         return {f"{folder}/{partition}": int(partition.split("=")[1]) for partition in partitions}

@@ -6,37 +6,70 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.functions.archive_names import archive_date
-from quotemart.plans.intake import append_each_once, report_problems
-from quotemart.plans.staging import staged_dates
+from quotemart.operators.joins import broadcast_daily, with_keys_of, without_keys_of
+from quotemart.plans.intake import append_by_archive_date, report_problems
+from quotemart.plans.staging import LOADED_ARCHIVES, PRELOADED_DATES, refills, staged_dates
 from quotemart.schema import DATE, Table
+from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import run_together
-from quotemart.sources.archives import InspectedArchives
-from quotemart.sources.landing import Landing
+from quotemart.sources.archives import ARCHIVE_KEY, InspectedArchives
+from quotemart.sources.landing import Landing, LandingFolder
 from quotemart.sources.warehouse import Transaction, Warehouse
 from quotemart.streaming.sink import write_to_warehouse
 
-# The dates that stage held when the stream first started. Looking at stage itself would turn away
-# a feed's late archive just because another feed's had arrived.
-PRELOADED_DATES = Table("preloaded_dates", {DATE: "date"}, key=(DATE,))
+_DELIVERY = {"feed_id": "bigint", "archive_name": "string", "landed_at": "timestamp", "n_bytes": "bigint"}
+# The files of a landing folder that the stream has opened, as they were then.
+OPENED_FILES = Table("opened_files", _DELIVERY, key=tuple(_DELIVERY))
+
+
+def _stage_archives(landing: Landing, transaction: Transaction, archives: DataFrame) -> None:
+    inspected = InspectedArchives(archives, landing.encoding)
+    staged = transaction.read(LOADED_ARCHIVES).where("NOT replaced")
+    parcels = without_keys_of(inspected.parcels(), staged, [*ARCHIVE_KEY, DATE])
+    parcels = without_keys_of(parcels, broadcast_daily(transaction.read(PRELOADED_DATES)), [DATE])
+    run_together(
+        archives.sparkSession,
+        lambda: append_by_archive_date(transaction, inspected, parcels),
+        lambda: report_problems(transaction, inspected.statuses()),
+    )
+
+
+def _stage_unopened_files(landing: Landing, transaction: Transaction) -> None:
+    """Stage what is new by the folder's listing, which unlike a file stream shows empty and overwritten files."""
+    listed = landing.listing().where(archive_date().isNotNull())
+    unopened = materialize(without_keys_of(listed, transaction.read(OPENED_FILES), OPENED_FILES.key))
+    # The calendar bounds the number of names.
+    if names := [name for (name,) in unopened.select("archive_name").distinct().collect()]:
+        _stage_archives(landing, transaction, with_keys_of(landing.archives(names), unopened, ARCHIVE_KEY))
+        transaction.append(OPENED_FILES, unopened)
 
 
 def ingest_archives(warehouse: Warehouse, landing: Landing, every: str | None = None) -> StreamingQuery:
-    """Append each sound, properly named daily archive to stage once, however late it lands.
+    """Append the records of each sound, properly named daily archive to stage once, however late it lands.
 
-    Records of dates that were staged before the stream's first start are left out, and unsound
-    archives are reported.
+    Records of dates that were staged before the stream's first start are left out. Unsound archives
+    are reported, and load once a sound file replaces them. A backfill, import or reloaded year makes
+    the next start look at all archives again, and stops a stream that is running.
     """
-    with warehouse.transaction() as first_start:
-        if not first_start.has(PRELOADED_DATES):
-            first_start.append(PRELOADED_DATES, staged_dates(first_start))
-
-    def stage_archives(transaction: Transaction, archives: DataFrame) -> None:
-        inspected = InspectedArchives(archives, landing.encoding)
-        run_together(
-            archives.sparkSession,
-            lambda: append_each_once(transaction, inspected, transaction.read(PRELOADED_DATES)),
-            lambda: report_problems(transaction, inspected.statuses()),
-        )
+    is_folder = isinstance(landing, LandingFolder)
+    with scratch_scope(), warehouse.transaction() as start:
+        refill = refills(start)
+        if not start.has(PRELOADED_DATES):
+            start.append(PRELOADED_DATES, staged_dates(start))
+        if start.marks.get("archive_ingest.refill") != refill:
+            start.marks["archive_ingest.refill"] = refill
+            start.clear(OPENED_FILES)
+        elif is_folder:
+            # An overwritten file starts no micro-batch.
+            _stage_unopened_files(landing, start)
+
+    def stage_batch(transaction: Transaction, archives: DataFrame) -> None:
+        if refills(transaction) != refill:
+            raise RuntimeError("Stage was filled anew while the stream ran; start it again")
+        if is_folder:
+            _stage_unopened_files(landing, transaction)
+        else:
+            _stage_archives(landing, transaction, archives)
 
     daily = landing.stream().where(archive_date().isNotNull())
-    return write_to_warehouse(daily, warehouse, "archive_ingest", stage_archives, every)
+    return write_to_warehouse(daily, warehouse, f"archive_ingest_{refill}", stage_batch, every)

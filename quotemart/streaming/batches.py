@@ -6,15 +6,13 @@ arrivals against the stored tables instead of keeping a second copy of them as s
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
-from quotemart.operators.joins import star_join, with_keys_of, without_keys_of
+from quotemart.operators.joins import lookup, star_join, without_keys_of
 from quotemart.plans.dimensions import Calendar, first_in_batches, has_dimension_keys
 from quotemart.schema import (
     BATCH_COLUMNS,
@@ -31,7 +29,7 @@ from quotemart.schema import (
 from quotemart.scratch import materialize
 from quotemart.session import run_together
 from quotemart.sources.merge import upsert
-from quotemart.sources.warehouse import Transaction, Warehouse
+from quotemart.sources.warehouse import Transaction, Warehouse, years_in
 from quotemart.streaming.sink import write_to_warehouse
 
 # The company dimension with the batch row that each ticker came from, null if it was stored otherwise.
@@ -41,22 +39,15 @@ ACCEPTED_QUOTES = Table("accepted_quotes", {**BATCH_COLUMNS, "registered_name":
 REFUSED_QUOTES = Table("refused_quotes", {**BATCH_COLUMNS, "outcome": "string"}, key=BATCH_ORDER)
 
 
-def _unseen(transaction: Transaction, arrived: DataFrame, tables: Sequence[Table], narrow_by: str) -> DataFrame:
-    """The distinct arrived rows whose key is in none of `tables`.
+def _unseen(arrived: DataFrame, stored: DataFrame, narrow_by: str) -> DataFrame:
+    """The distinct arrived rows that match no row of `stored` in all its columns.
 
-    Only stored rows that share a value of the key column `narrow_by` with an arrived one are
-    shuffled, and files outside the range of those values are not even read.
+    Only stored rows that share their value of `narrow_by` with an arrived one take part in that join.
     """
-    unseen = arrived.distinct()
-    if not any(map(transaction.has, tables)):
-        return unseen
-    values = materialize(arrived.select(narrow_by).distinct())
-    lowest, highest = values.agg(F.min(narrow_by), F.max(narrow_by)).first()
-    in_range = F.col(narrow_by).between(lowest, highest) | F.isnull(narrow_by)
-    for table in tables:
-        candidates = with_keys_of(transaction.read(table).where(in_range), values, [narrow_by])
-        unseen = without_keys_of(unseen, candidates, table.key)
-    return unseen
+    narrowing = F.xxhash64(narrow_by).alias("_narrowing")
+    values = materialize(arrived.select(narrowing).distinct())
+    candidates = lookup(stored.select("*", narrowing), values, ["_narrowing"], "left_semi")
+    return without_keys_of(arrived.distinct(), candidates, stored.columns)
 
 
 def complete_companies(warehouse: Warehouse, batches: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -85,7 +76,8 @@ def deduplicate_quotes(warehouse: Warehouse, batches: DataFrame, every: str | No
     """Append each distinct quote to `distinct_quotes` once, however far apart its copies arrive."""
 
     def append_unseen(transaction: Transaction, arrived: DataFrame) -> None:
-        transaction.append(DISTINCT_QUOTES, _unseen(transaction, arrived, [DISTINCT_QUOTES], DATE))
+        stored = transaction.read(DISTINCT_QUOTES, years_in(arrived, DISTINCT_QUOTES))
+        transaction.append(DISTINCT_QUOTES, _unseen(arrived, stored, DATE))
 
     return write_to_warehouse(batches.select(*QUOTE_FIELDS), warehouse, "distinct_quotes", append_unseen, every)
 
@@ -112,7 +104,10 @@ def validate_keys(
     """Route each batch row once, to `accepted_quotes` or `refused_quotes`, by the stored dimensions."""
 
     def route(transaction: Transaction, arrived: DataFrame) -> None:
-        unseen = _unseen(transaction, arrived, [ACCEPTED_QUOTES, REFUSED_QUOTES], "batch_id")
+        accepted, refused = (transaction.read(table).select(*BATCH_ORDER) for table in (ACCEPTED_QUOTES, REFUSED_QUOTES))
+        # Files outside the range of the arrived batches are not even read.
+        in_range = F.col("batch_id").between(*arrived.agg(F.min("batch_id"), F.max("batch_id")).first())
+        unseen = _unseen(arrived, accepted.union(refused).where(in_range), "batch_id")
         judged = materialize(judge_keys(unseen, transaction.read(COMPANIES), transaction.read(CLASSES), calendar))
         run_together(
             arrived.sparkSession,

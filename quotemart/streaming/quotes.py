@@ -1,11 +1,16 @@
 """Live summaries of staged quotes.
 
-A quote counts however late it comes, so there are no watermarks. State is kept per session or per
-ticker, never per quote, and the summaries that a micro-batch changes are merged into stored tables.
+A quote counts however late it comes, so there are no watermarks, and the state lies in the
+warehouse's tables rather than in the stream. Each micro-batch is summarised on its own and appended,
+so what it writes follows what arrived. Reading a summary folds those parts together.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Collection
+from dataclasses import dataclass
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -15,14 +20,35 @@ from quotemart.functions.numbers import exact_sum, exact_total
 from quotemart.functions.predicates import all_present
 from quotemart.operators.picking import first_per_key, last_per_key, top_ranked
 from quotemart.plans.dimensions import has_dimension_keys
-from quotemart.schema import CLOSE, COMPANY, DATE, HIGH, ID, MARKET, TICKER, VOLUME, Table, stage_columns
-from quotemart.sources.merge import upsert
-from quotemart.sources.warehouse import Transaction, Warehouse
-from quotemart.streaming.sink import ApplyBatch, write_to_warehouse
+from quotemart.plans.staging import appended_since, mark_taken_in
+from quotemart.schema import (
+    CLOSE,
+    COMPANY,
+    DATE,
+    DIMENSION_KEYS,
+    HIGH,
+    ID,
+    MARKET,
+    STAGE,
+    TICKER,
+    TRADES,
+    VOLUME,
+    Table,
+    stage_columns,
+)
+from quotemart.scratch import materialize, scratch_scope
+from quotemart.session import run_together
+from quotemart.sources.dataset import STREAM_OPTIONS
+from quotemart.sources.files import escape_glob
+from quotemart.sources.warehouse import Transaction, Warehouse, year_of, years_in
+from quotemart.streaming.sink import start_stream, write_to_warehouse
 
 MAX_PAUSE_DAYS = 7
+# Beyond this many parts, listing a summary's folders would cost more than folding them.
+MAX_PARTS = 256
 
 _TOTAL = "decimal(38,0)"
+_FOLLOWER = "live_results"
 
 DAILY_TOTALS = Table(
     "daily_totals",
@@ -33,8 +59,9 @@ DAILY_TOTALS = Table(
 QUOTE_BOARD = Table("quote_board", stage_columns(TICKER, DATE, ID, MARKET, COMPANY, CLOSE, VOLUME), (TICKER,))
 TICKER_YEARS = Table(
     "ticker_years",
-    {TICKER: "string", "year": "int", "total_volume": _TOTAL, "first_id": "bigint", COMPANY: "string"},
-    key=(TICKER, "year"),
+    {TICKER: "string", "year_start": "date", "total_volume": _TOTAL, "first_id": "bigint", COMPANY: "string"},
+    key=(TICKER, "year_start"),
+    by_year_of="year_start",
 )
 VOLUME_LEADERS = Table(
     "volume_leaders",
@@ -49,52 +76,71 @@ TRADING_SPELLS = Table(
 )
 
 
-def _upsert_into(table: Table) -> ApplyBatch:
-    return lambda transaction, changed: upsert(transaction, table, changed)
+@dataclass(frozen=True)
+class Summary:
+    """A stored result, kept as parts: `summarise` turns quotes into one, and `fold` unites any number."""
 
+    table: Table
+    summarise: Callable[[DataFrame], DataFrame]
+    fold: Callable[[DataFrame], DataFrame]
 
-def track_daily_totals(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep quotes, trades, volume and the highest price per session and market in `daily_totals`."""
+    def read(self, snapshot: Transaction, years: Collection[int] | None = None) -> DataFrame:
+        parts = snapshot.read(self.table, years)
+        return self.table.conform(self.fold(parts)) if self._tally(snapshot)[0] > 1 else parts
+
+    def add(self, transaction: Transaction, quotes: DataFrame) -> None:
+        """Append the quotes' part. The table is folded whenever it has doubled, a constant cost per added row."""
+        n_parts, n_rows, n_folded = self._tally(transaction)
+        n_rows += transaction.append(self.table, self.summarise(quotes))
+        self._note(transaction, n_parts + 1, n_rows, n_folded or n_rows)
+        if 0 < 2 * n_folded < n_rows or n_parts >= MAX_PARTS:
+            n_rows = transaction.replace(self.table, self.read(transaction))
+            self._note(transaction, 1, n_rows, n_rows)
+
+    def clear(self, transaction: Transaction) -> None:
+        transaction.clear(self.table)
+        self._note(transaction, 0, 0, 0)
+
+    def _marks(self) -> list[str]:
+        return [f"{self.table.name}.{count}" for count in ("parts", "rows", "rows_when_folded")]
+
+    def _tally(self, transaction: Transaction) -> list[int]:
+        return [transaction.marks.get(mark, 0) for mark in self._marks()]
+
+    def _note(self, transaction: Transaction, *counts: int) -> None:
+        transaction.marks.update(zip(self._marks(), counts))
+
+
+def _total_by_session(quotes: DataFrame) -> DataFrame:
     dated = quotes.where(all_present(DATE))
-    totals = dated.groupBy(DATE, MARKET).agg(*trading_totals(), F.max(HIGH).alias("highest_price"))
-    return write_to_warehouse(totals, warehouse, DAILY_TOTALS.name, _upsert_into(DAILY_TOTALS), every, "update")
+    return dated.groupBy(DATE, MARKET).agg(*trading_totals(), F.max(HIGH).alias("highest_price"))
 
 
-def track_latest_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Keep each ticker's priced quote of the latest date, in its last version, in `quote_board`."""
-    priced = quotes.where(all_present(TICKER, DATE)).where(f"{CLOSE} > 0").select(*QUOTE_BOARD.columns)
-    latest = last_per_key(priced, [TICKER], [DATE, ID])
-    return write_to_warehouse(latest, warehouse, QUOTE_BOARD.name, _upsert_into(QUOTE_BOARD), every, "update")
+def _fold_totals(parts: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("n_quotes", "total_trades", "total_volume"))
+    return parts.groupBy(DATE, MARKET).agg(*sums, F.max("highest_price").alias("highest_price"))
 
 
-def track_volume_leaders(
-    warehouse: Warehouse, quotes: DataFrame, k: int = 10, every: str | None = None
-) -> StreamingQuery:
-    """Keep each year's `k` most traded tickers, ties included, in `volume_leaders`.
+def _latest_priced(quotes: DataFrame) -> DataFrame:
+    priced = quotes.where(all_present(TICKER, DATE)).where(f"{CLOSE} > 0").select(*QUOTE_BOARD.columns)
+    return last_per_key(priced, [TICKER], [DATE, ID])
 
-    Only fact rows with a date add volume, but any row may be the first to name its ticker.
-    """
+
+def _total_by_ticker_year(quotes: DataFrame) -> DataFrame:
+    """Only fact rows with a date add volume, but any row may be the first to name its ticker."""
     counted = F.when(has_dimension_keys() & all_present(DATE), F.coalesce(VOLUME, F.lit(0)))
-    ticker_years = (
-        quotes.where(all_present(TICKER))
-        .withColumn("counted", counted)
-        .groupBy(TICKER, F.year(DATE).alias("year"))
-        .agg(
-            exact_sum("counted").alias("total_volume"),
-            F.min(ID).alias("first_id"),
-            F.min_by(COMPANY, ID).alias(COMPANY),
-        )
+    named = quotes.where(all_present(TICKER)).withColumn("counted", counted)
+    return named.groupBy(TICKER, F.trunc(DATE, "year").alias("year_start")).agg(
+        exact_sum("counted").alias("total_volume"), F.min(ID).alias("first_id"), F.min_by(COMPANY, ID).alias(COMPANY)
     )
 
-    def rank_again(transaction: Transaction, changed: DataFrame) -> None:
-        upsert(transaction, TICKER_YEARS, changed)
-        stored = transaction.read(TICKER_YEARS)
-        totals = stored.where(all_present("total_volume")).drop("first_id", COMPANY)
-        leaders = top_ranked(totals, ["year"], [F.desc("total_volume")], k)
-        named = leaders.join(stored.select(TICKER, "first_id", COMPANY), TICKER)
-        transaction.replace(VOLUME_LEADERS, first_per_key(named, VOLUME_LEADERS.key, ["first_id"]))
 
-    return write_to_warehouse(ticker_years, warehouse, VOLUME_LEADERS.name, rank_again, every, "update")
+def _fold_ticker_years(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*TICKER_YEARS.key).agg(
+        F.sum("total_volume").alias("total_volume"),
+        F.min("first_id").alias("first_id"),
+        F.min_by(COMPANY, "first_id").alias(COMPANY),
+    )
 
 
 def short_spells(quotes: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
@@ -126,23 +172,83 @@ def merge_spells(spells: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> Dat
     )
 
 
-def track_trading_spells(
-    warehouse: Warehouse, quotes: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS, every: str | None = None
+TOTALS = Summary(DAILY_TOTALS, _total_by_session, _fold_totals)
+BOARD = Summary(QUOTE_BOARD, _latest_priced, _latest_priced)
+YEAR_VOLUMES = Summary(TICKER_YEARS, _total_by_ticker_year, _fold_ticker_years)
+SPELLS = Summary(TRADING_SPELLS, short_spells, merge_spells)
+
+
+def _rank_again(transaction: Transaction, quotes: DataFrame, k: int = 10) -> None:
+    """Rank just the years that the quotes touch. Any leader's first name may change, so all are looked up."""
+    YEAR_VOLUMES.add(transaction, quotes)
+    years = years_in(quotes, STAGE)
+    totals = YEAR_VOLUMES.read(transaction, years).select(year_of(TICKER_YEARS).alias("year"), TICKER, "total_volume")
+    standing = transaction.read(VOLUME_LEADERS).where(~F.col("year").isin(years)).drop(COMPANY)
+    leaders = top_ranked(totals.dropna(), ["year"], [F.desc("total_volume")], k).unionByName(standing)
+    named = materialize(leaders).join(transaction.read(TICKER_YEARS).select(TICKER, "first_id", COMPANY), TICKER)
+    transaction.replace(VOLUME_LEADERS, first_per_key(named, VOLUME_LEADERS.key, ["first_id"]))
+
+
+def track_daily_totals(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep quotes, trades, volume and the highest price per session and market in `TOTALS`."""
+    needed = quotes.select(DATE, MARKET, TRADES, VOLUME, HIGH)
+    return write_to_warehouse(needed, warehouse, DAILY_TOTALS.name, TOTALS.add, every)
+
+
+def track_latest_quotes(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each ticker's priced quote of the latest date, in its last version, in `BOARD`."""
+    return write_to_warehouse(quotes.select(*QUOTE_BOARD.columns), warehouse, QUOTE_BOARD.name, BOARD.add, every)
+
+
+def track_volume_leaders(
+    warehouse: Warehouse, quotes: DataFrame, k: int = 10, every: str | None = None
 ) -> StreamingQuery:
-    """Keep each ticker's unbroken spells of trading in `trading_spells`.
+    """Keep each year's `k` most traded tickers, ties included, in the table `volume_leaders`."""
+    needed = quotes.select(ID, DATE, COMPANY, VOLUME, *DIMENSION_KEYS)
+    return write_to_warehouse(needed, warehouse, VOLUME_LEADERS.name, partial(_rank_again, k=k), every)
 
-    Spark's session windows need a watermark to emit, and would drop the late quote that unites two
-    spells. So arriving quotes form short spells that are merged with their ticker's stored ones.
-    Spells that ended in years too early to be continued are neither read nor rewritten.
+
+def track_trading_spells(warehouse: Warehouse, quotes: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Keep each ticker's unbroken spells of trading in `SPELLS`.
+
+    Spark's session windows need a watermark to emit, and would drop the late quote that unites two spells.
+    """
+    return write_to_warehouse(quotes.select(TICKER, DATE, VOLUME), warehouse, TRADING_SPELLS.name, SPELLS.add, every)
+
+
+def catch_up_results(transaction: Transaction) -> None:
+    """Add the newly staged rows to all four results, or start them again if stage has changed otherwise."""
+    arrived = appended_since(transaction, _FOLLOWER)
+    if arrived is None:
+        for summary in (TOTALS, BOARD, YEAR_VOLUMES, SPELLS):
+            summary.clear(transaction)
+        transaction.clear(VOLUME_LEADERS)
+        arrived = transaction.read(STAGE)
+    elif arrived.isEmpty():
+        return
+    updates = (TOTALS.add, BOARD.add, _rank_again, SPELLS.add)
+    run_together(transaction.spark, *(partial(update, transaction, arrived) for update in updates))
+    mark_taken_in(transaction, _FOLLOWER)
+
+
+def follow_stage(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Keep all four results in step with the warehouse's own stage.
+
+    The stream reads the warehouse's commits, since stage's folder also holds unfinished and rewritten
+    files. The last id taken in is committed with the results, so each staged row counts exactly once.
     """
 
-    def merge(transaction: Transaction, arrived: DataFrame) -> None:
-        years = None
-        if transaction.has(TRADING_SPELLS):
-            earliest = arrived.agg(F.year(F.date_sub(F.min(DATE), max_pause_days))).first()[0]
-            years = [year for year in transaction.years(TRADING_SPELLS) if earliest and year >= earliest]
-        pieces = transaction.read(TRADING_SPELLS, years).union(short_spells(arrived, max_pause_days))
-        transaction.replace(TRADING_SPELLS, merge_spells(pieces, max_pause_days), years)
+    def take_in(commits: DataFrame, number: int) -> None:
+        with scratch_scope(), warehouse.transaction() as transaction:
+            catch_up_results(transaction)
+
+    pattern = f"{escape_glob(warehouse.versions.qualified())}/*.json"
+    commits = warehouse.spark.readStream.options(**STREAM_OPTIONS).text(pattern)
+    return start_stream(commits, warehouse, _FOLLOWER, take_in, every)
+
 
-    dated = quotes.where(all_present(TICKER, DATE)).select(TICKER, DATE, VOLUME)
-    return write_to_warehouse(dated, warehouse, TRADING_SPELLS.name, merge, every)
+def live_results(warehouse: Warehouse) -> dict[Table, DataFrame]:
+    """Totals, board, leaders and spells, all as of one version."""
+    snapshot = warehouse.begin()
+    summaries = {summary.table: summary.read(snapshot) for summary in (TOTALS, BOARD, SPELLS)}
+    return summaries | {VOLUME_LEADERS: snapshot.read(VOLUME_LEADERS)}

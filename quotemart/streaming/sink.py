@@ -7,40 +7,39 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemart.scratch import materialize, scratch_scope
+from quotemart.scratch import scratch_scope
 from quotemart.sources.warehouse import Transaction, Warehouse
 
 ApplyBatch = Callable[[Transaction, DataFrame], None]
 
 
+def start_stream(
+    stream: DataFrame, warehouse: Warehouse, name: str, process: Callable[[DataFrame, int], None], every: str | None
+) -> StreamingQuery:
+    """Start a stream whose checkpoint lies in the warehouse, so that the two are kept, moved or dropped together.
+
+    With `every`, such as "5 minutes", the stream keeps running. Without, it ends when it has taken
+    in what is there, and a later start carries on from that point.
+    """
+    writer = stream.writeStream.foreachBatch(process)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+
+
 def write_to_warehouse(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply: ApplyBatch,
-    every: str | None = None,
-    output_mode: str = "append",
+    stream: DataFrame, warehouse: Warehouse, name: str, apply: ApplyBatch, every: str | None = None
 ) -> StreamingQuery:
     """Start a stream that hands each micro-batch to `apply` inside one transaction.
 
     Spark repeats a micro-batch that it did not see finish. The batch's number is therefore committed
-    with its changes, and a number already committed is passed over. The stream's checkpoint lies in
-    the warehouse too, so that the two are always kept, moved or dropped together.
-
-    With `every`, such as "5 minutes", the stream keeps running. Without, it ends when it has taken
-    in what is there, and a later start carries on from that point.
+    with its changes, and a number already committed is passed over.
     """
     mark = f"{name}.last_batch"
 
     def commit_batch(batch: DataFrame, number: int) -> None:
         with scratch_scope(), warehouse.transaction() as transaction:
-            if output_mode == "update":
-                # Reading the batch is what advances the stream's state, so it must happen exactly once.
-                batch = materialize(batch, warehouse.spark)
             if number > transaction.marks.get(mark, -1):
                 apply(transaction, batch)
                 transaction.marks[mark] = number
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit_batch)
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{name}").start()
+    return start_stream(stream, warehouse, name, commit_batch, every)

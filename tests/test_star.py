@@ -1,11 +1,15 @@
 """Checking, publishing and extending the star."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
 import pytest
 
 from quotemart.plans import star
 from quotemart.plans.batches import BATCHES, append_batches
-from quotemart.plans.dimensions import Calendar, dimension_rows, fact_rows
-from quotemart.plans.incremental import update_star
+from quotemart.plans.dimensions import Calendar, KeyProfile, fact_rows
+from quotemart.plans.incremental import catch_up_star, update_star
+from quotemart.plans.intake import ARCHIVE_PROBLEMS
 from quotemart.plans.versions import deduplicate_stage
 from quotemart.schema import CLASSES, COMPANIES, FACT, FOREIGN_KEYS, STAGE, STAR
 from tests.support.build import archive, day, frame, land, numbered, quote, stage
@@ -25,18 +29,18 @@ def test_a_violation_keeps_the_old_star_and_is_reported(warehouse):
     assert_same_rows(warehouse.read(FACT), old)
     assert_same_rows(warehouse.read(COMPANIES), old[:1])
     assert tuples_of(warehouse.read(star.STAR_VIOLATIONS), *star.STAR_VIOLATIONS.columns) == [
-        ("fato_pregao", "data_pregao", "2017-12-29", "orphan", 1),
-        ("stage", "cod_bdi", None, "null_key", 1),
-        ("stage", "cod_negociacao", None, "null_key", 2),
+        ("dim_cod_bdi", "cod_bdi", "null_key", None, 1, 2),
+        ("dim_empresas", "cod_negociacao", "null_key", None, 2, 2),
+        ("fato_pregao", "data_pregao", "outside_calendar", "2017-12-29", 1, 4),
     ]
 
 
 def test_all_six_primary_and_five_foreign_keys_are_checked(spark):
-    known = frame(spark, numbered([quote()]))
-    stranger = quote("X", "2023-12-02", cod_bdi=3, tipo_mercado=4, especificacao_papel="X")
-    tables = dimension_rows(known, Calendar(CALENDAR.last_day, CALENDAR.last_day))
+    known = KeyProfile(frame(spark, numbered([quote()])))
+    stranger = quote("X", "2023-11-30", cod_bdi=3, tipo_mercado=4, especificacao_papel="X")
+    tables = known.dimensions(Calendar(CALENDAR.last_day, CALENDAR.last_day))
     tables[FACT] = fact_rows(frame(spark, numbered([stranger])))
-    found = star.find_violations({table: rows.union(rows) for table, rows in tables.items()}, known)
+    found = star.find_violations({table: rows.union(rows) for table, rows in tables.items()}, known, CALENDAR)
     assert tuples_of(found, "table_name", "column_name", "problem", "n_rows") == sorted(
         [(table.name, *table.key, "repeated", 2) for table in STAR]
         + [(FACT.name, column, "orphan", 2) for column in FOREIGN_KEYS]
@@ -76,19 +80,48 @@ def test_an_extended_star_equals_a_rebuilt_one(spark, warehouse, landing):
     assert [update_star(warehouse, landing, CALENDAR.last_day).count() for _ in range(2)] == [3, 0]
 
     staged = warehouse.read(STAGE)
-    for table, rebuilt in {FACT: fact_rows(staged), **dimension_rows(staged, Calendar(day("2023-12-05")))}.items():
+    dimensions = KeyProfile(staged).dimensions(Calendar(day("2023-12-05")))
+    for table, rebuilt in {FACT: fact_rows(staged), **dimensions}.items():
         assert_same_rows(warehouse.read(table), rows_of(rebuilt))
     assert_same_rows(warehouse.read(star.QUARANTINE), [keyless | {"id_pregao": 4, "outcome": "null_key"}])
 
 
-def test_a_star_is_not_extended_after_stage_has_lost_rows(warehouse, landing):
-    stage(warehouse, quote(), quote())
+def batch_of(spark, *tickers):
+    return frame(spark, [quote(ticker, batch_id=1, row_no=n) for n, ticker in enumerate(tickers)], BATCHES)
+
+
+def test_a_star_is_not_extended_after_stage_has_lost_rows_even_if_the_counts_agree(spark, warehouse, landing):
+    stage(warehouse, quote("A"), quote("A"), quote("A"))
     star.rebuild_star(warehouse, CALENDAR)
     deduplicate_stage(warehouse)
+    append_batches(warehouse, batch_of(spark, "N1", "N2"))
+    with pytest.raises(RuntimeError, match="rebuild"):
+        update_star(warehouse, landing, CALENDAR.last_day)
+    catch_up_star(warehouse, CALENDAR)
+    assert tuples_of(warehouse.read(FACT), "id_pregao", "cod_negociacao") == [(1, "A"), (4, "N1"), (5, "N2")]
+
+
+def test_a_star_with_unstaged_rows_is_not_extended_even_if_the_counts_agree(spark, warehouse, landing):
+    stage(warehouse, quote("A"))
+    star.rebuild_star_with_quarantine(warehouse, batch_of(spark, "WAITING"), CALENDAR)
+    append_batches(warehouse, batch_of(spark, "STAGED"))
     with pytest.raises(RuntimeError, match="rebuild"):
         update_star(warehouse, landing, CALENDAR.last_day)
 
 
+def test_an_update_reads_no_old_fact_no_old_quote_and_no_loaded_archive(warehouse, landing):
+    stage(warehouse, quote("A"))
+    star.rebuild_star(warehouse, CALENDAR)
+    for uri in warehouse.read(STAGE).inputFiles() + warehouse.read(FACT).inputFiles():
+        Path(urlsplit(uri).path).write_bytes(b"deliberately unreadable")
+    first = archive("2023-12-04", quote("B", "2023-12-04"))
+    land(landing.location, first)
+    assert update_star(warehouse, landing, CALENDAR.last_day).count() == 1
+    land(landing.location, first | {"content": b"deliberately unreadable"}, archive("2023-12-05", quote("C")))
+    assert tuples_of(update_star(warehouse, landing, CALENDAR.last_day), "id_pregao") == [(3,)]
+    assert warehouse.read(ARCHIVE_PROBLEMS).isEmpty()
+
+
 def test_loading_the_fact_counts_the_rows_without_a_dimension(spark, warehouse):
     staged = stage(warehouse, quote(), quote("OTHER3"), quote(especificacao_papel="PN"), quote(cod_bdi=None))
     assert star.load_fact(warehouse, frame(spark, [quote()], COMPANIES), frame(spark, [quote()], CLASSES)) == 3

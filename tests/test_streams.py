@@ -7,6 +7,7 @@ import pytest
 from quotemart.plans.dimensions import Calendar
 from quotemart.plans.intake import ARCHIVE_PROBLEMS
 from quotemart.plans.nightly import refresh
+from quotemart.plans.versions import deduplicate_stage
 from quotemart.queries import inputs
 from quotemart.queries.sql import statement
 from quotemart.schema import COMPANIES, STAGE
@@ -22,6 +23,10 @@ def stored(table):
     return lambda warehouse: warehouse.read(table)
 
 
+def folded(summary):
+    return lambda warehouse: summary.read(warehouse.begin())
+
+
 def added_companies(warehouse):
     added = warehouse.read(batches.SOURCED_COMPANIES).where("batch_id IS NOT NULL")
     assert warehouse.read(COMPANIES).count() == warehouse.begin(1).read(COMPANIES).count() + added.count()
@@ -30,10 +35,10 @@ def added_companies(warehouse):
 
 # For each SQL statement: the input, the job and where its result is.
 STREAMS = {
-    "daily_totals": (STAGE_QUOTES, quotes.track_daily_totals, stored(quotes.DAILY_TOTALS)),
-    "latest_quotes": (STAGE_QUOTES, quotes.track_latest_quotes, stored(quotes.QUOTE_BOARD)),
+    "daily_totals": (STAGE_QUOTES, quotes.track_daily_totals, folded(quotes.TOTALS)),
+    "latest_quotes": (STAGE_QUOTES, quotes.track_latest_quotes, folded(quotes.BOARD)),
     "volume_leaders": (STAGE_QUOTES, quotes.track_volume_leaders, stored(quotes.VOLUME_LEADERS)),
-    "trading_spells": (STAGE_QUOTES, quotes.track_trading_spells, stored(quotes.TRADING_SPELLS)),
+    "trading_spells": (STAGE_QUOTES, quotes.track_trading_spells, folded(quotes.SPELLS)),
     "companies_new_in_batches": (QUOTE_BATCHES, batches.complete_companies, added_companies),
     "distinct_batch_quotes": (QUOTE_BATCHES, batches.deduplicate_quotes, stored(batches.DISTINCT_QUOTES)),
     "batch_row_outcomes": (
@@ -69,12 +74,12 @@ def test_a_late_quote_unites_spells_across_a_new_year_in_a_running_stream(spark,
     running = quotes.track_trading_spells(warehouse, stream_table(spark, tmp_path, STAGE_QUOTES), every="1 second")
     try:
         running.processAllAvailable()
-        assert warehouse.read(quotes.TRADING_SPELLS).count() == 3
+        assert quotes.SPELLS.read(warehouse.begin()).count() == 3
         deliver(tmp_path, STAGE_QUOTES, numbered([quote(on="2023-01-02")], 3))
         running.processAllAvailable()
     finally:
         running.stop()
-    assert tuples_of(warehouse.read(quotes.TRADING_SPELLS), "first_date", "last_date", "n_quotes") == [
+    assert tuples_of(quotes.SPELLS.read(warehouse.begin()), "first_date", "last_date", "n_quotes") == [
         (day("2019-05-05"), day("2019-05-05"), 1),
         (day("2022-12-26"), day("2023-01-09"), 3),
     ]
@@ -99,3 +104,26 @@ def test_the_stream_leaves_out_what_a_nightly_run_has_loaded(warehouse, landing)
     refresh(warehouse, landing, day("2023-12-02"))
     ingest_archives(warehouse, landing).awaitTermination()
     assert_same_rows(warehouse.read(STAGE), numbered([quote()]))
+
+
+def test_results_follow_stage_and_a_one_ticker_load_rewrites_no_summary(warehouse, landing):
+    def follow():
+        quotes.follow_stage(warehouse).awaitTermination()
+        return quotes.live_results(warehouse)
+
+    stage(warehouse, quote("A", "2023-11-29"), quote("B", "2023-11-30"), quote("B", "2023-11-30"))
+    before = follow()
+    land(landing.location, archive("2023-12-01", quote("A", volume_total_negociado=900)))
+    refresh(warehouse, landing, day("2023-12-02"))
+    with stopped_at_commit(after=True):
+        follow()
+    after = follow()
+    for table in (quotes.DAILY_TOTALS, quotes.QUOTE_BOARD, quotes.TRADING_SPELLS):
+        assert set(before[table].inputFiles()) < set(after[table].inputFiles())
+    assert tuples_of(after[quotes.DAILY_TOTALS], "total_volume") == [(100,), (200,), (900,)]
+    assert tuples_of(after[quotes.QUOTE_BOARD], "cod_negociacao", "id_pregao") == [("A", 4), ("B", 3)]
+    assert tuples_of(after[quotes.VOLUME_LEADERS], "ranking", "total_volume") == [(1, 1000), (2, 200)]
+    assert tuples_of(after[quotes.TRADING_SPELLS], "cod_negociacao", "n_quotes") == [("A", 2), ("B", 2)]
+
+    deduplicate_stage(warehouse)
+    assert tuples_of(follow()[quotes.TRADING_SPELLS], "cod_negociacao", "n_quotes") == [("A", 2), ("B", 1)]
