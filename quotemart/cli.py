@@ -9,20 +9,31 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemart.plans import backfill, incremental, intake, nightly, reports, star, versions
+from quotemart.plans import (
+    backfill,
+    compaction,
+    imports,
+    incremental,
+    intake,
+    nightly,
+    publishing,
+    reports,
+    star,
+    versions,
+)
 from quotemart.plans.dimensions import Calendar
 from quotemart.plans.manifests import BACKFILL_YEARS
 from quotemart.schema import CALENDAR_START, STAGE, STAR
 from quotemart.session import build_session
 from quotemart.sources.landing import Landing, open_landing
-from quotemart.sources.merge import compact
 from quotemart.sources.warehouse import Warehouse
 from quotemart.streaming.archives import ingest_archives
+from quotemart.streaming.quotes import follow_stage, live_results
 
-# The exit status when the checks refuse a new star.
+# The exit status when the checks refuse a new star or an import.
 REFUSED = 3
 
-_SQL_TABLES = (STAGE, *STAR, intake.ARCHIVE_PROBLEMS, star.STAR_VIOLATIONS, star.QUARANTINE, nightly.RUN_LOG)
+_LOGS = (intake.ARCHIVE_PROBLEMS, imports.OVERLONG_VALUES, star.STAR_VIOLATIONS, star.QUARANTINE, nightly.RUN_LOG)
 
 Command = Callable[[Warehouse, argparse.Namespace], int | None]
 
@@ -84,9 +95,28 @@ def _deduplicate(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _compact(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Merge the small files that daily loads have left in one year of stage."""
-    with warehouse.transaction() as transaction:
-        compact(transaction, STAGE, [args.year])
+    """Merge the small files that daily loads have left in stage, or in some years of it."""
+    compaction.compact_stage(warehouse, args.years or None)
+
+
+def _import_stage(warehouse: Warehouse, args: argparse.Namespace) -> int:
+    """Replace stage with a Parquet table of numbered quotes, unless it holds overlong text."""
+    return 0 if imports.take_over_stage(warehouse, warehouse.spark.read.parquet(args.table)) else REFUSED
+
+
+def _catch_up_star(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Bring the star in step with stage, setting aside rows without keys."""
+    incremental.catch_up_star(warehouse, Calendar(args.last_day, args.calendar_start))
+
+
+def _follow(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Carry newly staged quotes into the daily totals, quote board, volume leaders and trading spells."""
+    follow_stage(warehouse).awaitTermination()
+
+
+def _publish(warehouse: Warehouse, args: argparse.Namespace) -> None:
+    """Write the script by which plain Spark SQL sessions find the tables and reports."""
+    publishing.publish_names(warehouse)
 
 
 def _list_unused(warehouse: Warehouse, args: argparse.Namespace) -> None:
@@ -101,8 +131,10 @@ def _report(warehouse: Warehouse, args: argparse.Namespace) -> None:
 
 
 def _sql(warehouse: Warehouse, args: argparse.Namespace) -> None:
-    """Run Spark SQL on stage, the star and the load logs."""
-    warehouse.create_views(_SQL_TABLES)
+    """Run Spark SQL on stage, the star, the live results and the load logs."""
+    warehouse.create_views((STAGE, *STAR, *_LOGS))
+    for table, rows in live_results(warehouse).items():
+        rows.createOrReplaceTempView(table.name)
     deliver(warehouse.spark.sql(args.statement), args)
 
 
@@ -132,7 +164,11 @@ def _parser() -> argparse.ArgumentParser:
     command("update-star", _update_star, loading, dated).add_argument("after", type=date.fromisoformat)
     command("ingest", _ingest, loading).add_argument("--every", help='keep running, e.g. "5 minutes"')
     command("deduplicate", _deduplicate)
-    command("compact", _compact).add_argument("year", type=int)
+    command("compact", _compact).add_argument("years", type=int, nargs="*")
+    command("import-stage", _import_stage).add_argument("table", help="the Parquet files to take over")
+    command("catch-up-star", _catch_up_star, dated).add_argument("last_day", type=date.fromisoformat)
+    command("follow", _follow)
+    command("publish", _publish)
     command("list-unused", _list_unused).add_argument("--keep-versions", type=int, default=10)
     command("report", _report, output_options()).add_argument("name", choices=reports.REPORTS)
     command("sql", _sql, output_options()).add_argument("statement")
@@ -144,6 +180,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = parser.parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     warehouse = Warehouse(spark or build_session(), args.warehouse)
-    if "landing" not in args and not warehouse.latest_version():
+    if "landing" not in args and "table" not in args and not warehouse.latest_version():
         parser.error(f"nothing has been loaded into {args.warehouse}")
     return args.run(warehouse, args) or 0

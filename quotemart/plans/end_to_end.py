@@ -1,4 +1,4 @@
-"""The whole way from landed archives to reports."""
+"""The whole way from landed archives to reports and live results."""
 
 from __future__ import annotations
 
@@ -8,10 +8,11 @@ from pyspark.sql import DataFrame
 
 from quotemart.plans.backfill import backfill
 from quotemart.plans.manifests import BACKFILL_YEARS
-from quotemart.plans.nightly import refresh
+from quotemart.plans.nightly import play_runs, refresh
 from quotemart.plans.reports import all_reports
 from quotemart.sources.landing import Landing
 from quotemart.sources.warehouse import Warehouse
+from quotemart.streaming.quotes import follow_stage
 
 
 def build_and_report(
@@ -26,3 +27,14 @@ def build_and_report(
     build = refresh(warehouse, daily, run_date, calendar_start=date(years[0], 1, 1))
     reports = all_reports(warehouse)
     return reports if build.published else reports.limit(0)
+
+
+def load_and_follow(warehouse: Warehouse, landing: Landing, runs: DataFrame) -> None:
+    """Play the nightly runs that are still due, and carry their quotes into totals, board, leaders and spells.
+
+    The results first catch up with stage as it is, so afterwards only the runs' rows are read. Every
+    step commits its progress, so after a stop the same call carries on.
+    """
+    follow_stage(warehouse).awaitTermination()
+    play_runs(warehouse, landing, runs)
+    follow_stage(warehouse).awaitTermination()

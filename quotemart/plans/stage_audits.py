@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemart.functions.numbers import exact_total
 from quotemart.functions.predicates import first_that_holds
 from quotemart.layout import QUOTE_FIELDS
 from quotemart.operators.constraints import key_violations, orphan_values
@@ -29,6 +30,7 @@ from quotemart.schema import (
     SHARE_CLASS,
     TERM,
     TICKER,
+    VOLUME,
     Table,
 )
 
@@ -128,3 +130,15 @@ def price_contradictions(stage: DataFrame) -> DataFrame:
     broken = ", ".join(f"IF({condition}, '{rule}', NULL)" for rule, condition in PRICE_RULES.items())
     flagged = stage.where(has_contradictory_prices())
     return flagged.selectExpr(ID, f"explode(array_compact(array({broken}))) AS rule", TICKER, DATE)
+
+
+def stage_against_fact(stage: DataFrame, fact: DataFrame) -> DataFrame:
+    """The rows and volume that stage and fact each hold per date and ticker."""
+    staged = stage.selectExpr(DATE, TICKER, "true AS staged", f"{VOLUME} AS in_stage", "0L AS in_fact")
+    both = staged.union(fact.selectExpr(DATE, TICKER, "false", "0L", VOLUME))
+    return both.groupBy(DATE, TICKER).agg(
+        F.expr("count_if(staged) AS stage_rows"),
+        F.expr("count_if(NOT staged) AS fact_rows"),
+        exact_total("in_stage").alias("stage_volume"),
+        exact_total("in_fact").alias("fact_volume"),
+    )

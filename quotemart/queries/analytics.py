@@ -14,6 +14,7 @@ from quotemart.analytics import (
     forecast,
     lineage,
     market,
+    momentum,
     prices,
     sketches,
     volumes,
@@ -168,3 +169,8 @@ def volume_forecast(spark: SparkSession, data_dir: str, first_day: date = date(2
 def quote_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each quote is for its security, and why."""
     return anomalies.score_quotes(inputs.empty_warehouse(spark), inputs.stage(spark, data_dir))
+
+
+def momentum_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five monthly rebalanced portfolios of cash tickers, sorted by their past year's price change."""
+    return momentum.momentum_portfolios(inputs.stage(spark, data_dir))

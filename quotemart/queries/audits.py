@@ -83,3 +83,8 @@ def price_consistency_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def stage_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nulls, distinct values and range of every stage column."""
     return profile_columns(inputs.stage(spark, data_dir))
+
+
+def feed_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed and month, the share of the daily archives that came on time and sound."""
+    return manifests.delivery_scorecard(inputs.daily_landing(spark, data_dir))

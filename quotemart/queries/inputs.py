@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemart.plans.dimensions import company_dimension, fact_rows
-from quotemart.plans.staging import adopt_stage
+from quotemart.plans.staging import adopt_stage, import_stage
 from quotemart.schema import CLASSES, COMPANIES
 from quotemart.scratch import scratch_path
 from quotemart.sources import dataset
@@ -73,6 +73,14 @@ def staged_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def imported_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse whose stage starts as a copy of the dataset's staged quotes, stored by year."""
+    warehouse = empty_warehouse(spark)
+    with warehouse.transaction() as transaction:
+        import_stage(transaction, stage(spark, data_dir))
+    return warehouse
+
+
 def dimension_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose company and class dimensions start as the dataset's stored ones."""
     warehouse = empty_warehouse(spark)

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.operators.joins import lookup, star_join
-from quotemart.plans import dimensions, incremental, star, versions
+from quotemart.plans import batches, dimensions, incremental, publishing, star, versions
 from quotemart.plans.dimensions import Calendar
-from quotemart.plans.staging import import_stage
 from quotemart.queries import inputs
 from quotemart.schema import (
     CLASSES,
@@ -27,7 +26,6 @@ from quotemart.schema import (
     VOLUME,
     Table,
 )
-from quotemart.session import run_together
 from quotemart.sources.merge import insert_new
 
 
@@ -96,13 +94,9 @@ def star_incremental_update(
     spark: SparkSession, data_dir: str, after: date = inputs.LAST_STAGED_DAY
 ) -> DataFrame:
     """The fact rows that the later daily archives add to a stored star, with their attributes."""
-    warehouse, stage = inputs.empty_warehouse(spark), inputs.stage(spark, data_dir)
-    with warehouse.transaction() as start:
-        run_together(
-            spark,
-            lambda: import_stage(start, stage),
-            lambda: incremental.extend_star(start, stage, Calendar(after)),
-        )
+    warehouse = inputs.imported_warehouse(spark, data_dir)
+    incremental.catch_up_star(warehouse, Calendar(after))
+    start = warehouse.begin()
     added = incremental.update_star(warehouse, inputs.daily_landing(spark, data_dir), after)
 
     own = (ID, DATE, TICKER, SHARE_CLASS, VOLUME)
@@ -134,3 +128,23 @@ def classes_insert_new(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hand-kept class dimension after the batches' classes that it lacks are `inserted`."""
     offered = dimensions.first_in_batches(inputs.batches(spark, data_dir), CLASSES)
     return _merge_into_stored(spark, data_dir, CLASSES, offered)
+
+
+def star_violations(spark: SparkSession, data_dir: str, last_day: date = inputs.END_OF_STAGED_YEAR) -> DataFrame:
+    """The findings that refuse a star once the waiting batches are staged."""
+    warehouse = inputs.staged_warehouse(spark, data_dir)
+    batches.append_batches(warehouse, inputs.batches(spark, data_dir))
+    star.rebuild_star(warehouse, Calendar(last_day))
+    return warehouse.read(star.STAR_VIOLATIONS)
+
+
+def publish_named_tables(spark: SparkSession, data_dir: str, last_day: date = inputs.END_OF_STAGED_YEAR) -> DataFrame:
+    """What a new session finds under the published names after a rebuild, an append and another rebuild."""
+    warehouse = inputs.staged_warehouse(spark, data_dir)
+    publishing.publish_names(warehouse)
+    star.rebuild_star(warehouse, Calendar(last_day))
+    batches.append_batches(warehouse, inputs.batches(spark, data_dir))
+    star.rebuild_star(warehouse, Calendar(last_day))
+    reader = spark.newSession()
+    publishing.open_published(reader, warehouse.root)
+    return publishing.published_contents(reader)

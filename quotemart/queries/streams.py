@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from datetime import date
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemart.plans.dimensions import Calendar
+from quotemart.plans.end_to_end import load_and_follow
 from quotemart.plans.staging import last_id
 from quotemart.queries import inputs
-from quotemart.schema import ID, STAGE
+from quotemart.schema import CLOSE, COMPANY, DATE, ID, MARKET, STAGE, TICKER, VOLUME
 from quotemart.sources.dataset import QUOTE_BATCHES, STAGE_QUOTES, stream_table
 from quotemart.streaming import archives, batches, quotes
 
@@ -28,14 +30,14 @@ def stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals per session and market."""
     warehouse = inputs.empty_warehouse(spark)
     quotes.track_daily_totals(warehouse, stream_table(spark, data_dir, STAGE_QUOTES)).awaitTermination()
-    return warehouse.read(quotes.DAILY_TOTALS)
+    return quotes.TOTALS.read(warehouse.begin())
 
 
 def stream_latest_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """The board of each ticker's latest close."""
     warehouse = inputs.empty_warehouse(spark)
     quotes.track_latest_quotes(warehouse, stream_table(spark, data_dir, STAGE_QUOTES)).awaitTermination()
-    return warehouse.read(quotes.QUOTE_BOARD)
+    return quotes.BOARD.read(warehouse.begin())
 
 
 def stream_volume_leaders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +51,7 @@ def stream_trading_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ticker's unbroken spells of trading."""
     warehouse = inputs.empty_warehouse(spark)
     quotes.track_trading_spells(warehouse, stream_table(spark, data_dir, STAGE_QUOTES)).awaitTermination()
-    return warehouse.read(quotes.TRADING_SPELLS)
+    return quotes.SPELLS.read(warehouse.begin())
 
 
 def stream_company_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,3 +76,20 @@ def stream_key_validation(
     arriving = stream_table(spark, data_dir, QUOTE_BATCHES)
     batches.validate_keys(warehouse, arriving, Calendar(last_day)).awaitTermination()
     return batches.routed_quotes(warehouse)
+
+
+def arrival_to_live_results(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals, board, leaders and spells in one table, after following stage through all nightly runs."""
+    warehouse = inputs.staged_warehouse(spark, data_dir)
+    load_and_follow(warehouse, inputs.daily_landing(spark, data_dir), inputs.runs(spark, data_dir))
+    names = {
+        quotes.DAILY_TOTALS: "stream_daily_totals",
+        quotes.QUOTE_BOARD: "stream_latest_quote",
+        quotes.VOLUME_LEADERS: "stream_volume_leaders",
+        quotes.TRADING_SPELLS: "stream_trading_spells",
+    }
+    results = (rows.withColumn("result", F.lit(names[table])) for table, rows in quotes.live_results(warehouse).items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), results).select(
+        *("result", DATE, MARKET, TICKER, "year", "first_date", "last_date", COMPANY, "ranking"),
+        *("n_quotes", "total_trades", "total_volume", "highest_price", CLOSE, VOLUME),
+    )

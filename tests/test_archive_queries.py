@@ -1,7 +1,9 @@
 """The queries that open archives, which SQL cannot, against the same rules played out in plain Python."""
 
 from collections import Counter
-from datetime import date
+from datetime import UTC, date, datetime, time, timedelta
+
+import pytest
 
 from quotemart.layout import QUOTE_FIELDS
 from quotemart.plans.reports import REPORTS
@@ -171,3 +173,103 @@ def test_reconciliation(spark, data_dir):
         }
         expected.append({"data_pregao": day} | {name: quotes.total() for name, quotes in counts.items()})
     assert_same_rows(audits.archive_stage_reconciliation(spark, data_dir), expected)
+
+
+def test_delivery_scorecard(spark, data_dir):
+    files = table_rows(data_dir, "daily_archives")
+    delivered = {(row["feed_id"], day_named(row["archive_name"])): row for row in files}
+    scores = {}
+    for feed in {feed for feed, _ in delivered}:
+        for session in {on for _, on in delivered if on}:
+            score = scores.setdefault((feed, session.replace(day=1)), Counter(n_late=0, n_unsound=0, n_good=0))
+            row = delivered.get((feed, session))
+            score.update(n_due=1, n_missing=row is None)
+            if row:
+                late = row["landed_at"].replace(tzinfo=UTC) > datetime.combine(session + timedelta(1), time(22), UTC)
+                unsound = open_archive(row)[0] != "sound"
+                score.update(n_late=late, n_unsound=unsound, n_good=not late and not unsound)
+    expected = [
+        {"feed_id": feed, "month_start": month, **score, "good_share": score["n_good"] / score["n_due"]}
+        for (feed, month), score in scores.items()
+    ]
+    assert_same_rows(audits.feed_delivery_scorecard(spark, data_dir), expected)
+
+
+def grouped(rows, key):
+    groups = {}
+    for row in rows:
+        groups.setdefault(key(row), []).append(row)
+    return groups.items()
+
+
+def year_of(row):
+    return row["data_pregao"] and row["data_pregao"].year
+
+
+def volume_of(rows):
+    return sum(row["volume_total_negociado"] or 0 for row in rows)
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_a_sequence_of_jobs(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    stage = refreshed(backfilled(data_dir), data_dir, date(2024, 1, 1))
+    stage = [copies[0] for _, copies in grouped(stage, lambda row: tuple(map(row.get, QUOTE_FIELDS)))]
+    reloaded = sound_records(table_rows(data_dir, "yearly_archives"), year_named, lambda year: year == 2021)
+    stage = [row for row in stage if year_of(row) != 2021] + [row for row in reloaded if year_of(row) == 2021]
+    stage += of_new_dates(sound_records(table_rows(data_dir, "daily_archives"), day_named), stage)
+    result = loads.warehouse_job_sequence(spark, data_dir)
+    expected = [
+        (*key, len(rows), sum(map(has_keys, rows)), volume_of(rows), volume_of(filter(has_keys, rows)))
+        for key, rows in grouped(stage, lambda row: (row["data_pregao"], row["cod_negociacao"]))
+    ]
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_compacting_the_nightly_appends(spark, datasets, dataset):
+    data_dir = datasets[dataset]
+    stage = table_rows(data_dir, "stage_quotes")
+    files = [file for run in runs_in_order(data_dir) for file in files_for(data_dir, run["run_date"])]
+    result, expected = loads.stage_compaction(spark, data_dir), []
+    for year, rows in grouped(stage + numbered(sum(files, []), highest_id(stage)), year_of):
+        ids = [row["id_pregao"] for row in rows]
+        totals = {"n_rows": len(rows), "first_id": min(ids), "last_id": max(ids), "total_volume": volume_of(rows)}
+        expected.append({"year": year, "files_after": 1, **totals})
+    assert_same_rows(result.drop("files_before"), expected)
+    assert all(row["files_before"] > 4 for row in rows_of(result.where("year = 2023")))
+
+
+@pytest.mark.parametrize("dataset", ["awkward", "empty"])
+def test_from_arrival_to_live_results(spark, datasets, tmp_path, dataset):
+    data_dir = datasets[dataset]
+    stage = table_rows(data_dir, "stage_quotes")
+    for run in runs_in_order(data_dir):
+        stage = refreshed(stage, data_dir, run["run_date"])
+    staged_dir, result = write_dataset(tmp_path, stage_quotes=stage), streams.arrival_to_live_results(spark, data_dir)
+    sql_names = {
+        "stream_daily_totals": "daily_totals",
+        "stream_latest_quote": "latest_quotes",
+        "stream_volume_leaders": "volume_leaders",
+        "stream_trading_spells": "trading_spells",
+    }
+    expected = [
+        dict.fromkeys(result.columns) | row | {"result": name}
+        for name, sql_name in sql_names.items()
+        for row in sql_rows(staged_dir, statement(sql_name))
+    ]
+    assert_same_rows(result, expected)
+
+
+def test_published_names_show_the_extended_stage_and_the_first_star(spark, datasets):
+    data_dir = datasets["sample"]
+    first = table_rows(data_dir, "stage_quotes")
+    stage = first + sql_rows(data_dir, statement("stage_append_batches"))
+    assert can_publish(first, date(2023, 12, 31)) and not can_publish(stage, date(2023, 12, 31))
+    expected = [("dim_calendar", year, 365 + (year == 2020), None) for year in range(2018, 2024)]
+    for name, table in (("stage", stage), ("fato_pregao", first)):
+        expected += [(name, year, len(rows), volume_of(rows)) for year, rows in grouped(table, year_of)]
+    for name in ("dim_tipo_mercado", "dim_empresas", "dim_papeis", "dim_cod_bdi"):
+        expected.append((name, None, len(sql_rows(data_dir, statement(name))), None))
+    result = star.publish_named_tables(spark, data_dir)
+    assert_same_rows(result, [dict(zip(result.columns, row)) for row in expected])

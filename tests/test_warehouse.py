@@ -3,12 +3,14 @@ from types import SimpleNamespace
 
 import pytest
 
+from quotemart.plans.compaction import compact_stage
 from quotemart.schema import COMPANIES, STAGE
-from quotemart.scratch import materialize, scratch_path, scratch_scope
-from quotemart.sources.merge import compact, insert_new, upsert
+from quotemart.scratch import frees_scratch, materialize, scratch_path, scratch_scope
+from quotemart.sources.merge import insert_new, upsert
 from quotemart.sources.warehouse import Warehouse
 from tests.support.build import frame, numbered, quote, write_dataset
 from tests.support.compare import assert_same_rows, tuples_of
+from tests.support.stops import stopped_at_commit
 
 QUOTES = numbered([quote(on="2020-12-31"), quote(on="2021-01-01"), quote(on=None)])
 
@@ -86,17 +88,35 @@ def test_stored_rows_win_an_insert_and_lose_an_upsert(spark, warehouse):
     assert sorted(tuples_of(transaction.read(COMPANIES))) == [("A", "ALFA"), ("B", "BETA"), ("C", "GAMA")]
 
 
-def test_compaction_frees_folders_but_removes_none(spark, warehouse):
-    quotes = numbered([quote(), quote()])
+def test_compaction_rewrites_crowded_years_once_and_only_a_run_frees_its_own_folders(spark, warehouse):
+    quotes = numbered([quote(), quote(), quote(), quote(on="2022-01-03")])
     for row in quotes:
         with warehouse.transaction() as transaction:
             transaction.append(STAGE, frame(spark, [row]))
-    with warehouse.transaction() as transaction:
-        compact(transaction, STAGE, [2023])
+    with stopped_at_commit():
+        compact_stage(warehouse, rows_per_file=2)
+    for _ in range(2):
+        compact_stage(warehouse, rows_per_file=2)
+        assert warehouse.latest_version() == 5 and len(warehouse.read(STAGE).inputFiles()) == 3
+    assert len(warehouse.unused_folders(keep_versions=2)) == 1
+
+    Warehouse(spark, warehouse.root).free_own_folders()
+    assert [Path(folder).is_dir() for folder in warehouse.unused_folders()] == [True] * 4
+    warehouse.free_own_folders()
+    assert warehouse.unused_folders() == []
     assert_same_rows(warehouse.read(STAGE), quotes)
-    assert len(warehouse.read(STAGE).inputFiles()) == 1
-    assert warehouse.unused_folders(keep_versions=2) == []
-    assert [Path(folder).is_dir() for folder in warehouse.unused_folders()] == [True, True]
+
+
+def test_a_job_keeps_just_the_scratch_tables_that_its_result_reads(spark):
+    @frees_scratch
+    def job():
+        return materialize(materialize(spark.range(3))).where("id > 0")
+
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    with scratch_scope():
+        assert job().count() == 2 and len(set(shared.iterdir()) - before) == 1
+    assert set(shared.iterdir()) == before
 
 
 def test_a_scope_removes_only_its_own_scratch_tables(spark):
