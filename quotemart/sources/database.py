@@ -17,6 +17,8 @@ URL_SETTING = "spark.quotemart.jdbc.url"
 
 _ROWS_PER_TRIP = 5_000
 _LOAD_ATTEMPTS = 3
+# JDBC's date type would silently move these ten days, so they travel as text, through a loading table.
+_NOT_IN_JDBC_CALENDAR = "BETWEEN DATE '1582-10-05' AND DATE '1582-10-14'"
 _DERBY_SETTINGS = {
     # Derby would otherwise write its log into the working directory.
     "derby.stream.error.method": "java.io.OutputStream.nullOutputStream",
@@ -54,17 +56,23 @@ class Database:
         executors fill a loading table, which is copied over in one statement if its count is right.
         A database in Spark's own process cannot outlive an executor, and is written directly.
         """
+        dates = [name for name, sql_type in table.columns.items() if sql_type == "date"]
         if self.in_process:
-            self._write(table, rows)
+            needs_text = " OR ".join(["false", *(f"(`{name}` {_NOT_IN_JDBC_CALENDAR}) IS TRUE" for name in dates)])
+            self._write(table, rows.where(f"NOT ({needs_text})"))
+            rows = rows.where(needs_text)
+        if not (n_rows := rows.count()):
             return
-        n_rows, columns = rows.count(), ", ".join(self._quoted(table.columns))
+        quoted = dict(zip(table.columns, self._quoted(table.columns)))
+        columns = ", ".join(quoted.values())
+        values = ", ".join(f"date(CAST({q} AS char(10)))" if name in dates else q for name, q in quoted.items())
         for _ in range(_LOAD_ATTEMPTS):
-            loading = replace(table, name=f"loading_{uuid4().hex}")
+            loading = replace(table.with_columns(**dict.fromkeys(dates, "string")), name=f"loading_{uuid4().hex}")
             self.create_if_absent(loading)
             try:
                 self._write(loading, rows)
                 if self._number(f"SELECT count(*) FROM {loading.name}") == n_rows:
-                    self._execute(f"INSERT INTO {table.name} ({columns}) SELECT {columns} FROM {loading.name}")
+                    self._execute(f"INSERT INTO {table.name} ({columns}) SELECT {values} FROM {loading.name}")
                     return
             finally:
                 self._execute(f"DROP TABLE {loading.name}")
@@ -80,7 +88,12 @@ class Database:
             numPartitions=self.max_connections,
             fetchsize=_ROWS_PER_TRIP,
         )
-        return table.conform(reader.jdbc(self.url, table.name, properties=dict(self.properties)))
+        columns = (
+            f"CAST({name} AS char(10)) AS {name}" if sql_type == "date" else name
+            for name, sql_type in zip(self._quoted(table.columns), table.columns.values())
+        )
+        source = f"(SELECT {', '.join(columns)} FROM {table.name}) dates_as_text"
+        return table.conform(reader.jdbc(self.url, source, properties=dict(self.properties)))
 
     def _write(self, table: Table, rows: DataFrame) -> None:
         writer = table.conform(rows).write.options(numPartitions=self.max_connections, batchsize=_ROWS_PER_TRIP)

@@ -156,6 +156,12 @@ def test_a_database_append_keeps_earlier_rows_and_survives_a_repeated_task(spark
     assert stored.where("cod_negociacao = 'A'").isEmpty()
 
 
+def test_dates_around_the_calendar_reform_survive_a_database(spark, warehouse):
+    rows = [quote(on=f"1582-10-{n:02}", batch_id=1, row_no=n) for n in (4, 5, 14, 15)]
+    sent = frame(spark, rows, batches.BATCHES)
+    assert_same_rows(batches.export_batches(warehouse, embedded_database(spark), sent), rows)
+
+
 def test_a_stopped_deduplication_loses_nothing(warehouse):
     rows = stage(warehouse, quote(), quote(price="11"), quote())
     with stopped_at_commit():
