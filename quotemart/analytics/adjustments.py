@@ -23,13 +23,14 @@ CUSTOMARY_SPLITS = (2, 3, 4, 5, 8, 10, 20, 25, 50, 100, 1_000)
 
 # Until a ticker shows otherwise, it is taken to move 2% a day, as if seen on ten days.
 _USUAL_MOVE, _USUAL_MOVE_DAYS = 0.02, 10
-# Most events are payouts, so a split must explain a move across one event this many times better than chance.
-_ODDS_AGAINST_SPLIT = 100
+# Most events are payouts, so a split must explain a move across one event this many times better than
+# chance does. A reverse split must do better still, as one small enough to pass for drift is rare.
+_ODDS_AGAINST_SPLIT, _ODDS_AGAINST_REVERSE_SPLIT = 30, 100_000
 # A fall counts as paid out if it is this many standard deviations deep.
 _SIGNIFICANCE = 3
-# The market's move is the mean of the modest moves since the last few days, drawn towards zero
+# The market's move is the mean of the modest moves since the previous session, drawn towards zero
 # when few tickers trade: with this many, it counts by half.
-_MARKET_HALF_WEIGHT, _MARKET_MAX_GAP_DAYS, _MARKET_MAX_MOVE = 3, 4, 0.3
+_MARKET_HALF_WEIGHT, _MARKET_MAX_MOVE = 3, 0.3
 
 
 def _price_moves(stage: DataFrame) -> DataFrame:
@@ -59,11 +60,12 @@ def _price_moves(stage: DataFrame) -> DataFrame:
 
 
 def _net_of_market(moves: DataFrame) -> DataFrame:
-    is_plain = f"NOT is_event AND gap_days <= {_MARKET_MAX_GAP_DAYS} AND abs(move) < {_MARKET_MAX_MOVE}"
-    plain = F.expr(f"IF({is_plain}, move, NULL)")
+    plain = F.expr(f"IF(NOT is_event AND abs(move) < {_MARKET_MAX_MOVE}, move, NULL)")
     weight = F.count(plain) ** 2 / (F.count(plain) ** 2 + _MARKET_HALF_WEIGHT**2)
-    daily_move = F.coalesce(F.avg(plain) * weight, F.lit(0.0))
-    market = moves.groupBy(DATE).agg(F.sum(daily_move).over(Window.orderBy(DATE)).alias("market"))
+    by_pause = moves.groupBy(DATE, "gap_days").agg((F.avg(plain) * weight).alias("move"))
+    # A move over more than the day's shortest pause would count earlier sessions again.
+    daily_move = F.coalesce(F.min_by("move", "gap_days"), F.lit(0.0))
+    market = by_pause.groupBy(DATE).agg(F.sum(daily_move).over(Window.orderBy(DATE)).alias("market"))
     market_move = F.col("market") - F.lag("market").over(ticker_history())
     return moves.join(broadcast_daily(market), DATE).withColumn("move", F.col("move") - market_move)
 
@@ -101,7 +103,8 @@ def _nearest_split() -> Column:
 def _classify(moves: DataFrame) -> DataFrame:
     """Add each bar's `event` and the `event_factor` by which that multiplied the price."""
     move, variance, split = F.col("move"), F.col("variance"), F.col("nearest_split")
-    odds = F.greatest(F.try_divide(F.lit(_ODDS_AGAINST_SPLIT), "n_events"), F.lit(1))
+    odds_per_event = F.when(move < 0, _ODDS_AGAINST_SPLIT).otherwise(_ODDS_AGAINST_REVERSE_SPLIT)
+    odds = F.greatest(F.try_divide(odds_per_event, "n_events"), F.lit(1))
     is_split = (move**2 - (move - split) ** 2) / (2 * variance) > F.log(odds)
     kind = F.when(~is_split, "payout").when(move < 0, "split").otherwise("reverse_split")
     split_size = F.when((move - split) ** 2 < _SIGNIFICANCE**2 * variance, split).otherwise(move)
