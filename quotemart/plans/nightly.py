@@ -71,7 +71,8 @@ def refresh(
         )
         parcels = inspected.parcels()
         if OnRepeat(on_repeat) is OnRepeat.SKIP:
-            parcels = without_keys_of(parcels, broadcast_daily(staged_dates(transaction, parcels)), [DATE])
+            known_dates = materialize(staged_dates(transaction, parcels))
+            parcels = without_keys_of(parcels, broadcast_daily(known_dates), [DATE])
         run_together(
             warehouse.spark,
             lambda: append_daily(transaction, inspected, parcels),

@@ -146,7 +146,8 @@ def _fold_ticker_years(parts: DataFrame) -> DataFrame:
 def short_spells(quotes: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> DataFrame:
     """One spell per ticker and slot of days, the slots being too short to hold a break."""
     slot = F.floor(F.unix_date(DATE) / (max_pause_days + 1))
-    spells = quotes.groupBy(TICKER, slot).agg(
+    dated = quotes.where(all_present(TICKER, DATE))
+    spells = dated.groupBy(TICKER, slot).agg(
         F.min(DATE).alias("first_date"),
         F.max(DATE).alias("last_date"),
         F.count("*").alias("n_quotes"),
@@ -175,7 +176,7 @@ def merge_spells(spells: DataFrame, max_pause_days: int = MAX_PAUSE_DAYS) -> Dat
 TOTALS = Summary(DAILY_TOTALS, _total_by_session, _fold_totals)
 BOARD = Summary(QUOTE_BOARD, _latest_priced, _latest_priced)
 YEAR_VOLUMES = Summary(TICKER_YEARS, _total_by_ticker_year, _fold_ticker_years)
-SPELLS = Summary(TRADING_SPELLS, short_spells, merge_spells)
+SPELLS = Summary(TRADING_SPELLS, lambda quotes: merge_spells(short_spells(quotes)), merge_spells)
 
 
 def _rank_again(transaction: Transaction, quotes: DataFrame, k: int = 10) -> None:

@@ -1,17 +1,17 @@
 """The shape of the physical plans, which is what decides how the queries scale."""
 
-import io
 import re
-from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from quotemart.queries import analytics, audits, inputs, reports, star
+from quotemart.queries import analytics, audits, inputs, loads, reports, star
+from quotemart.sources.archives import InspectedArchives
 from quotemart.sources.fixed_width import is_good_record, parse_records
 from quotemart.sources.quote_files import file_records
 
-# Their only Python is the unzipping or the option solver; all other queries stay in the JVM.
-WITH_PYTHON = [audits.archive_integrity_audit, analytics.option_implied_volatility]
+# Apart from the unzipping, which runs in a step of its own, only the option solver leaves the JVM.
+WITH_PYTHON = [analytics.option_implied_volatility]
 # These order a table of one row per calendar day in a single task, and may broadcast such a table.
 BY_CALENDAR = [
     audits.session_load_audit,
@@ -27,6 +27,7 @@ FULLY_PARTITIONED = [
     star.dim_papeis,
     star.company_name_history,
     audits.yearly_archive_status,
+    audits.archive_integrity_audit,
     audits.bad_field_report,
     audits.file_framing_audit,
     audits.check_primary_key,
@@ -37,6 +38,7 @@ FULLY_PARTITIONED = [
     analytics.monthly_company_leaders,
     analytics.company_yearly_activity,
     analytics.volume_concentration,
+    analytics.momentum_backtest,
     analytics.market_beta,
     analytics.return_correlations,
     analytics.option_moneyness,
@@ -45,9 +47,7 @@ FULLY_PARTITIONED = [
 
 
 def explained(rows, mode: str) -> str:
-    with redirect_stdout(io.StringIO()) as text:
-        rows.explain(mode)
-    return text.getvalue()
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), mode)
 
 
 @pytest.fixture
@@ -97,3 +97,33 @@ def test_the_generated_parser_is_short_enough_for_the_jvm_to_compile(spark, data
     parsed = parse_records(file_records(inputs.lines(spark, datasets["sample"])).where(is_good_record()))
     parsed.toArrow()
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", explained(parsed, "codegen")))) < 8_000
+
+
+@pytest.fixture
+def written_plans(monkeypatch):
+    """The plan of every table that gets written, scratch tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, path):
+        plans.append(explained(writer._df, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record_and_write)
+    return plans
+
+
+def test_a_backfill_reads_and_inflates_the_archives_once(spark, datasets, written_plans):
+    loads.backfill_stage(spark, datasets["sample"])
+    plans = "".join(written_plans)
+    assert len(re.findall(r"ReadSchema: .*content:", plans)) == len(re.findall(r"\) MapInArrow", plans)) == 1
+
+
+def test_inflated_text_is_parsed_without_a_shuffle(spark, datasets):
+    inspected = InspectedArchives(inputs.yearly_landing(spark, datasets["sample"]).archives())
+    plan = explained(inspected.numbered_quotes(inspected.parcels()).rows, "formatted")
+    assert not re.search(r"\) Exchange\nInput .*\brecords#", plan)
+
+
+def test_a_refresh_scans_stage_for_the_offered_dates_the_fact_and_the_dimensions(spark, datasets, written_plans):
+    loads.daily_refresh(spark, datasets["sample"])
+    assert len(re.findall(r"Location: .*stage_quotes", "".join(written_plans))) == 3
