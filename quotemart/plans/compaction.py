@@ -39,14 +39,17 @@ def stage_layout(stage: DataFrame) -> DataFrame:
     )
 
 
-def compact_stage(warehouse: Warehouse, years: Collection[int] | None = None, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact_stage(
+    warehouse: Warehouse, years: Collection[int] | None = None, rows_per_file: int = ROWS_PER_FILE
+) -> None:
     """Rewrite the years, of all or of `years`, that have more files than their rows call for.
 
     No row changes, so the star and the live results carry on as they are. Files hold ranges of ids.
     """
     with warehouse.transaction() as transaction:
         layout = stage_layout(transaction.read(STAGE, years)).select(YEAR_COLUMN, "n_rows", "n_files").collect()
-        crowded = {year: enough for year, n_rows, n_files in layout if n_files > (enough := ceil(n_rows / rows_per_file))}
+        enough = {year: ceil(n_rows / rows_per_file) for year, n_rows, _ in layout}
+        crowded = [year for year, _, n_files in layout if n_files > enough[year]]
         if crowded:
-            merged = (transaction.read(STAGE, [year]).repartitionByRange(n, ID) for year, n in crowded.items())
+            merged = (transaction.read(STAGE, [year]).repartitionByRange(enough[year], ID) for year in crowded)
             transaction.replace(STAGE, reduce(DataFrame.union, merged), crowded)

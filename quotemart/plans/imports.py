@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.layout import TEXT_FIELDS
@@ -29,7 +29,7 @@ def take_over_stage(warehouse: Warehouse, quotes: DataFrame) -> bool:
     quotes = STAGE.conform(quotes)
     with warehouse.transaction() as transaction:
         if n_overlong := transaction.replace(OVERLONG_VALUES, overlong_values(quotes, ID)):
-            log.warning("Stage stays as it was: %d texts in the table %s are too long", n_overlong, OVERLONG_VALUES.name)
+            log.warning("Import refused: %d texts are too long; see the table %s", n_overlong, OVERLONG_VALUES.name)
         else:
             import_stage(transaction, quotes)
     return not n_overlong
@@ -38,7 +38,7 @@ def take_over_stage(warehouse: Warehouse, quotes: DataFrame) -> bool:
 def text_lengths(quotes: DataFrame) -> DataFrame:
     """Per text column its `max_length`, and the number and first id of the rows beyond the limit, in one pass."""
 
-    def describe(column: str):
+    def describe(column: str) -> Column:
         too_long = F.length(column) > MAX_TEXT_LENGTH
         return F.struct(
             F.lit(column).alias("column_name"),

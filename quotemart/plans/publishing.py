@@ -72,7 +72,7 @@ def publish_names(warehouse: Warehouse) -> None:
 
 
 def open_published(spark: SparkSession, root: str) -> None:
-    """Run a warehouse's script in a session, as `spark-sql -i` would. Running it again moves on to the latest commit."""
+    """Run a warehouse's script in a session, as `spark-sql -i` would. Run it again to see later commits."""
     for statement in filter(None, Folder(spark, root).read_text(SCRIPT).split(_END)):
         spark.sql(statement)
 

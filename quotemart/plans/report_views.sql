@@ -12,7 +12,8 @@ ORDER BY year NULLS LAST, cod_negociacao;
 
 CREATE OR REPLACE TEMPORARY VIEW top_companies_by_sessions AS
 WITH years AS (
-    SELECT nome_empresa, count(*) AS n_quotes, row_number() OVER (PARTITION BY nome_empresa ORDER BY count(*) DESC) AS place
+    SELECT nome_empresa, count(*) AS n_quotes,
+           row_number() OVER (PARTITION BY nome_empresa ORDER BY count(*) DESC) AS place
     FROM fato_pregao JOIN dim_empresas USING (cod_negociacao)
     GROUP BY nome_empresa, year(data_pregao)
 )

@@ -17,6 +17,9 @@ from quotemart.sources.landing import Landing, LandingFolder
 from quotemart.sources.warehouse import Transaction, Warehouse
 from quotemart.streaming.sink import write_to_warehouse
 
+# Which filling of stage the stream last started on.
+_REFILL = "archive_ingest.refill"
+
 _DELIVERY = {"feed_id": "bigint", "archive_name": "string", "landed_at": "timestamp", "n_bytes": "bigint"}
 # The files of a landing folder that the stream has opened, as they were then.
 OPENED_FILES = Table("opened_files", _DELIVERY, key=tuple(_DELIVERY))
@@ -54,10 +57,10 @@ def ingest_archives(warehouse: Warehouse, landing: Landing, every: str | None =
     is_folder = isinstance(landing, LandingFolder)
     with scratch_scope(), warehouse.transaction() as start:
         refill = refills(start)
-        if not start.has(PRELOADED_DATES):
-            start.append(PRELOADED_DATES, staged_dates(start))
-        if start.marks.get("archive_ingest.refill") != refill:
-            start.marks["archive_ingest.refill"] = refill
+        if _REFILL not in start.marks or not start.has(PRELOADED_DATES):
+            start.replace(PRELOADED_DATES, staged_dates(start))
+        if start.marks.get(_REFILL) != refill:
+            start.marks[_REFILL] = refill
             start.clear(OPENED_FILES)
         elif is_folder:
             # An overwritten file starts no micro-batch.

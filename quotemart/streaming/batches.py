@@ -104,7 +104,8 @@ def validate_keys(
     """Route each batch row once, to `accepted_quotes` or `refused_quotes`, by the stored dimensions."""
 
     def route(transaction: Transaction, arrived: DataFrame) -> None:
-        accepted, refused = (transaction.read(table).select(*BATCH_ORDER) for table in (ACCEPTED_QUOTES, REFUSED_QUOTES))
+        accepted = transaction.read(ACCEPTED_QUOTES).select(*BATCH_ORDER)
+        refused = transaction.read(REFUSED_QUOTES).select(*BATCH_ORDER)
         # Files outside the range of the arrived batches are not even read.
         in_range = F.col("batch_id").between(*arrived.agg(F.min("batch_id"), F.max("batch_id")).first())
         unseen = _unseen(arrived, accepted.union(refused).where(in_range), "batch_id")

@@ -29,7 +29,8 @@ def test_a_folder_with_empty_and_nested_files_loads_like_a_table(spark, tmp_path
         (nested / NAME).write_bytes(file["content"])
 
     for location in ("landed here", "landed.parquet"):
-        landing, warehouse = open_landing(spark, f"{tmp_path}/{location}"), Warehouse(spark, f"{tmp_path}/of {location}")
+        landing = open_landing(spark, f"{tmp_path}/{location}")
+        warehouse = Warehouse(spark, f"{tmp_path}/of {location}")
         sizes = tuples_of(yearly_archive_status(landing, YEARS), "feed_id", "available", "n_bytes")
         assert sizes == [(file["feed_id"], True, len(file["content"])) for file in files]
         backfill(warehouse, landing, YEARS)

@@ -3,8 +3,6 @@
 from dataclasses import replace
 from unittest.mock import patch
 
-import pytest
-
 from quotemart.plans import batches, intake, nightly, versions
 from quotemart.plans.backfill import backfill, reload_year
 from quotemart.plans.staging import append_quotes
