@@ -1,23 +1,27 @@
 """A quality classifier that asks which of two zstandard dictionaries compresses a text better.
 
-One dictionary is built from good text and one from bad. A text's margin is the bytes that the good
+One dictionary is built from good text and one from bad. A text's `margin` is the bytes that the good
 dictionary saves over the bad one, per byte of text. Texts are compressed in short blocks, since a
-long text would soon serve as its own dictionary. A logistic curve (Platt scaling), fitted on
-labelled texts that the dictionaries have not seen, turns the margin into a probability.
+long text would soon serve as its own dictionary.
+
+A logistic curve turns the margin into a probability. It also sees the text's compression `ratio`,
+because a text that only repeats itself needs neither dictionary, and has no margin for that reason.
+The curve must be fitted on texts that the dictionaries have not seen, so there is one pair of
+dictionaries for each fold left out, and new texts are measured by the mean of all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemart.llm.columns import or_empty
+from quotemart.llm.columns import or_empty, pack, unpack
 from quotemart.llm.tasks import map_bytes
 from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import ship_with_tasks
@@ -26,70 +30,101 @@ ship_with_tasks(__name__)
 
 BLOCK_BYTES = 1024
 COMPRESSION_LEVEL = 3
+N_FOLDS = 3
 BAD, GOOD = 0, 1
 
+# A few words say little, so each text is measured as if this many bytes of typical text came with it.
+_PRIOR_BYTES = 256
+# Keeps the curve's slopes finite when the classes do not overlap.
+_RIDGE = 0.05
+
+DictionaryPair = tuple[bytes, bytes]
+
 
 @dataclass(frozen=True)
 class QualityModel:
-    good_dictionary: bytes
-    bad_dictionary: bytes
-    slope: float
+    """The bad and good dictionary of each fold, and for margin and ratio their typical values and slopes."""
+
+    dictionaries: tuple[DictionaryPair, ...]
+    typical: tuple[float, float]
+    slopes: tuple[float, float]
     intercept: float
 
 
-def _margins(good: bytes, bad: bytes, texts: Iterable[bytes]) -> Iterator[float]:
-    with_good, with_bad = (
-        zstandard.ZstdCompressor(COMPRESSION_LEVEL, zstandard.ZstdCompressionDict(data), write_dict_id=False).compress
-        for data in (good, bad)
-    )
+def _compress(pairs: Sequence[DictionaryPair], texts: Iterable[bytes]) -> Iterator[tuple[float, float, int]]:
+    def compressor(dictionary: bytes) -> zstandard.ZstdCompressor:
+        loaded = zstandard.ZstdCompressionDict(dictionary)
+        return zstandard.ZstdCompressor(COMPRESSION_LEVEL, loaded, write_dict_id=False)
+
+    by_class = [[compressor(pair[label]).compress for pair in pairs] for label in (BAD, GOOD)]
     for text in texts:
-        blocks = (text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES))
-        yield sum(len(with_bad(block)) - len(with_good(block)) for block in blocks) / max(len(text), 1)
+        blocks = [text[start : start + BLOCK_BYTES] for start in range(0, len(text), BLOCK_BYTES)]
+        bad, good = (sum(len(squeeze(block)) for squeeze in own for block in blocks) / len(pairs) for own in by_class)
+        yield bad - good, good, len(text)
 
 
-def _margin(good: bytes, bad: bytes) -> Column:
-    return map_bytes(partial(_margins, good, bad), "text", "double")
+def _sizes(pairs: Sequence[DictionaryPair]) -> Column:
+    return map_bytes(partial(_compress, pairs), "text", "saved double, compressed double, n_bytes long")
 
 
-def _build_dictionary(texts: DataFrame, max_blocks: int, dictionary_bytes: int) -> bytes:
-    starts = f"sequence(1, length(text), {BLOCK_BYTES})"
-    blocks = texts.where("length(text) > 0").selectExpr(
-        f"explode(transform({starts}, start -> substring(text, start, {BLOCK_BYTES}))) AS block"
-    )
-    samples = [bytes(row.block) for row in blocks.distinct().orderBy(F.xxhash64("block")).limit(max_blocks).collect()]
+def _train(blocks: list[bytes], dictionary_bytes: int) -> bytes:
     try:
-        return zstandard.train_dictionary(dictionary_bytes, samples, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
+        return zstandard.train_dictionary(dictionary_bytes, blocks, k=200, d=6, level=COMPRESSION_LEVEL).as_bytes()
     except zstandard.ZstdError:
         # The trainer refuses a handful of blocks. They then fit into the dictionary as they are.
-        return b"".join(samples)
+        return b"".join(blocks)
 
 
-def _calibrate(margins: np.ndarray, labels: np.ndarray, class_sizes: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept of the logistic curve, with each class weighted as among all labelled rows."""
-    seen = np.bincount(labels, minlength=2)
-    if not seen.all():
-        return 0.0, float(np.log((class_sizes[GOOD] + 1) / (class_sizes[BAD] + 1)))
-    # Platt's softened targets keep the slope finite when the classes do not overlap.
-    targets = np.array([1 / (seen[BAD] + 2), (seen[GOOD] + 1) / (seen[GOOD] + 2)])[labels]
-    weights = (class_sizes / class_sizes.sum() / seen)[labels]
-    design = np.column_stack([margins, np.ones(len(margins))])
+def _fold_dictionaries(texts: DataFrame, max_blocks: int, dictionary_bytes: int) -> list[bytes]:
+    """For each fold, a dictionary of the other folds' blocks."""
+    starts = f"sequence(1, length(text), {BLOCK_BYTES})"
+    blocks = texts.where("length(text) > 0").selectExpr(
+        "fold", f"explode(transform({starts}, start -> substring(text, start, {BLOCK_BYTES}))) AS block"
+    )
+    sample = blocks.distinct().orderBy(F.xxhash64("block", "fold")).limit(max_blocks).collect()
+    others = ([bytes(row.block) for row in sample if row.fold != fold] for fold in range(N_FOLDS))
+    return [_train(own, dictionary_bytes) for own in others]
+
+
+def _fit_curve(features: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> tuple[tuple[float, ...], float]:
+    """The slopes and intercept of a weighted logistic regression, by Newton's method with halving steps."""
+    centre, scale = features.mean(axis=0), features.std(axis=0).clip(min=1e-6)
+    design = np.column_stack([(features - centre) / scale, np.ones(len(labels))])
 
     def loss(curve: np.ndarray) -> float:
         logits = design @ curve
-        return weights @ (np.logaddexp(0, logits) - targets * logits)
+        return weights @ (np.logaddexp(0, logits) - labels * logits) + _RIDGE * curve @ curve / 2
 
-    curve = np.zeros(2)
+    curve = np.zeros(design.shape[1])
     while True:
         fitted = np.exp(-np.logaddexp(0, -design @ curve))
-        curvature = design.T * (weights * fitted * (1 - fitted)) @ design
-        step = np.linalg.pinv(curvature) @ design.T @ (weights * (targets - fitted))
+        curvature = design.T * (weights * fitted * (1 - fitted)) @ design + _RIDGE * np.eye(len(curve))
+        step = np.linalg.solve(curvature, design.T @ (weights * (labels - fitted)) - _RIDGE * curve)
         while loss(curve + step) > loss(curve):
             step /= 2
-        if loss(curve) - loss(curve + step) < 1e-12:
-            return float(curve[0]), float(curve[1])
+        if loss(curve) - loss(curve + step) < 1e-9:
+            slopes = curve[:-1] / scale
+            return tuple(slopes.tolist()), float(curve[-1] - slopes @ centre)
         curve += step
 
 
+def _calibrate(sample: DataFrame, pairs: tuple[DictionaryPair, ...], class_sizes: np.ndarray) -> QualityModel:
+    """Fit the curve on out-of-fold measurements, with each class weighted as among all labelled rows."""
+    folds = (sample.where(sample.fold == fold).withColumn("sizes", _sizes([pair])) for fold, pair in enumerate(pairs))
+    per_id = reduce(DataFrame.union, folds).groupBy("doc_id", "quality").agg(F.max("sizes").alias("sizes"))
+    points = per_id.select("doc_id", "quality", "sizes.*").where("n_bytes > 0").toArrow().sort_by("doc_id")
+    labels, saved, compressed, n_bytes = (column.to_numpy() for column in points.columns[1:])
+    seen = np.bincount(labels, minlength=2)
+    if not seen.all():
+        prior = np.log((class_sizes[GOOD] + 1) / (class_sizes[BAD] + 1))
+        return QualityModel(pairs, (0.0, 0.0), (0.0, 0.0), float(prior))
+    sizes, lengths = np.column_stack([saved, compressed]), n_bytes[:, None]
+    typical = np.median((sizes / lengths)[labels == class_sizes.argmax()], axis=0)
+    features = (sizes + _PRIOR_BYTES * typical) / (lengths + _PRIOR_BYTES)
+    weights = (class_sizes / class_sizes.sum() * len(labels) / seen)[labels]
+    return QualityModel(pairs, tuple(typical.tolist()), *_fit_curve(features, labels, weights))
+
+
 @scratch_scope()
 def fit_quality_model(
     docs: DataFrame,
@@ -100,13 +135,13 @@ def fit_quality_model(
 ) -> QualityModel:
     """Learn from the `docs` (`doc_id`, `text`) that `labels` (`doc_id`, `quality`) marks as 1 (good) or 0 (bad).
 
-    At most `max_rows_per_class` ids of each class are used, chosen by hash. A third of their texts
-    calibrate the score. The others supply up to `max_blocks_per_class` blocks for each dictionary,
-    which is kept small so that it holds a class's style rather than its passages.
+    At most `max_rows_per_class` ids of each class are used, chosen by hash, and of their texts at
+    most `max_blocks_per_class` blocks build the dictionaries. Those are kept small, so that they hold
+    a class's style rather than its passages.
 
-    Labels without an id, a document or a value of 0 or 1 are ignored, and an id labelled both ways is
-    bad. Repeated rows count once. Without calibration texts of both classes, as on empty tables, the
-    model gives every text the smoothed share of good labels.
+    Labels without an id, a text or a value of 0 or 1 teach nothing, and an id labelled both ways is
+    bad. Repeated rows count once. Without texts of both classes, as on empty tables, the model gives
+    every text the smoothed share of good labels.
     """
     usable = labels.where(F.col("doc_id").isNotNull() & F.col("quality").isin(BAD, GOOD))
     marks = materialize(usable.groupBy("doc_id").agg(F.min("quality").cast("int").alias("quality")))
@@ -116,24 +151,27 @@ def fit_quality_model(
         for label in (BAD, GOOD)
     )
     texts = docs.select("doc_id", or_empty("text").cast("binary").alias("text"))
-    sample = materialize(texts.join(F.broadcast(bad_ids.union(good_ids)), "doc_id"))
-
-    # Splitting by content keeps the copies of a text on one side.
-    calibrates = F.pmod(F.xxhash64("text"), F.lit(3)) == 0
-    good, bad = (
-        _build_dictionary(sample.where(~calibrates & (sample.quality == label)), max_blocks_per_class, dictionary_bytes)
-        for label in (GOOD, BAD)
+    # Folding by content keeps the copies of a text together.
+    fold = F.pmod(F.xxhash64("text"), F.lit(N_FOLDS))
+    sample = materialize(texts.join(F.broadcast(bad_ids.union(good_ids)), "doc_id").withColumn("fold", fold))
+    bad, good = (
+        _fold_dictionaries(sample.where(sample.quality == label), max_blocks_per_class, dictionary_bytes)
+        for label in (BAD, GOOD)
     )
-    measured = sample.where(calibrates).select("doc_id", "quality", _margin(good, bad).alias("margin"))
-    points = measured.groupBy("doc_id", "quality").agg(F.min("margin").alias("margin")).toArrow().sort_by("doc_id")
-    return QualityModel(good, bad, *_calibrate(points["margin"].to_numpy(), points["quality"].to_numpy(), class_sizes))
+    return _calibrate(sample, tuple(zip(bad, good)), class_sizes)
 
 
 def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
-    """Add each `text`'s `margin` and its `score`, the probability that it is good, in one pass without a shuffle.
+    """Add each `text`'s `margin`, `ratio` and `score`, the probability that it is good, without a shuffle.
 
-    Only the text counts, all of it, so equal texts get equal scores. A null or empty text has margin 0.
+    Only the text counts, all of it, so equal texts get equal scores. A null or empty text scores 0.
     Every row is kept, repeated or with nulls, and the results replace columns of their names.
     """
-    measured = docs.withColumn("margin", _margin(model.good_dictionary, model.bad_dictionary))
-    return measured.withColumn("score", 1 / (1 + F.exp(-(F.col("margin") * model.slope + model.intercept))))
+    n_bytes = F.col("sizes.n_bytes")
+    margin, ratio = (
+        (F.col(f"sizes.{name}") + _PRIOR_BYTES * typical) / (n_bytes + _PRIOR_BYTES)
+        for name, typical in zip(("saved", "compressed"), model.typical)
+    )
+    logit = margin * model.slopes[0] + ratio * model.slopes[1] + model.intercept
+    results = {"margin": margin, "ratio": ratio, "score": F.when(n_bytes > 0, 1 / (1 + F.exp(-logit))).otherwise(0.0)}
+    return unpack(pack(docs, sizes=_sizes(model.dictionaries)).withColumns(results), *results)

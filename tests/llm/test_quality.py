@@ -51,14 +51,14 @@ def test_odd_rows_all_get_a_score_without_a_shuffle(spark, model):
     rows = [(None, None), (1, ""), (2, "ka ri"), (2, "ka ri"), (3, "ka ri", "lo", "other source")]
     scored = score_quality(with_clashing_columns(documents(spark, rows), "score", "margin"), model)
     found = [row.score for row in scored.collect()]
-    assert found[0] == found[1] and len(set(found[2:])) == 1 and all(0 <= score <= 1 for score in found)
+    assert found[:2] == [0, 0] and len(set(found[2:])) == 1 and all(0 <= score <= 1 for score in found)
     assert "Exchange" not in plan_of(scored)
 
 
 def test_without_both_classes_every_text_gets_the_share_of_good_labels(spark):
     docs = documents(spark, [(1, "ka"), (2, None), (3, "mo")])
     one_sided = fit_quality_model(docs, labels_of(spark, [(1, 1), (2, 1), (3, 1)]))
-    assert scores(spark, one_sided, ["ka", None]) == pytest.approx([0.8, 0.8])
+    assert scores(spark, one_sided, ["ka", "###"]) == pytest.approx([0.8, 0.8])
 
     unlearned = fit_quality_model(documents(spark, []), labels_of(spark, []))
     assert scores(spark, unlearned, ["ka"]) == pytest.approx([0.5])
