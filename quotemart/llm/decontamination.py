@@ -176,10 +176,11 @@ def _searched(docs: DataFrame, items: DataFrame, rule: LeakRule, shard_bytes: in
     n_bytes = items.agg(F.sum(F.octet_length("question") + F.octet_length("answer"))).first()[0] or 0
     n_shards = ceil(n_bytes / shard_bytes)
 
+    context = docs.sparkSession.sparkContext
     searched = pack(docs, leaks=F.array().cast(_LEAKS_DDL))
     for number in range(n_shards):
         in_shard = F.pmod(F.xxhash64("item_no"), F.lit(n_shards)) == number
-        shard = docs.sparkSession.sparkContext.broadcast(_collect_shard(items.where(in_shard), postings.where(in_shard)))
+        shard = context.broadcast(_collect_shard(items.where(in_shard), postings.where(in_shard)))
         # Each pass ends before the next begins, so a task holds one shard at a time.
         searched = materialize(searched) if number else searched
         found = map_bytes(partial(_leaks, shard, rule), "row.text", _LEAKS_DDL)

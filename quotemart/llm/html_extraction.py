@@ -29,7 +29,9 @@ _TEXT_BLOCKS = _HEADINGS | set("p pre blockquote ul ol li dl dt dd figure figcap
 _TABLE_PARTS = frozenset("table caption thead tbody tfoot tr td th".split())
 _CONTAINERS = frozenset("main article section div center details fieldset".split())
 _FURNITURE_TAGS = frozenset("nav menu header footer aside form dialog".split())
-_NOT_TEXT = frozenset("title script style noscript template svg iframe object video audio select textarea button".split())
+_NOT_TEXT = frozenset(
+    "title script style noscript template svg iframe object video audio select textarea button".split()
+)
 _PATH_TAGS = _TEXT_BLOCKS | _TABLE_PARTS | _CONTAINERS | _FURNITURE_TAGS | _NOT_TEXT
 # Elements whose end tag may be left out, by the start tag that then ends them.
 _IMPLIED_ENDS = {

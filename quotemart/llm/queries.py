@@ -49,8 +49,8 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How likely each document is to be of good quality, with a fifth of the labels held out."""
     docs, held_out = read_table(spark, data_dir, DOCUMENTS), _in_fold(5, 0)
     model = fit_quality_model(docs, read_table(spark, data_dir, LABELS).where(~held_out))
-    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int")
-    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    predicted = (F.col("score") >= MIN_GOOD_SCORE).cast("int").alias("predicted")
+    return score_quality(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,8 +12,9 @@ def groups(docs, **options):
 
 
 def test_only_runs_of_ascii_white_space_are_normalised(spark):
-    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "a b", " a b", "A b", "\n\na  b"]
-    found = by_id(find_exact_duplicates(documents(spark, enumerate(texts))).select("doc_id", "keep_id", "digest").collect())
+    texts = ["a b", "a \t\r\n\x0b\x0cb", "a\nb", "a\xa0b", " a b", "A b", "\n\na  b"]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(find_exact_duplicates(docs).select("doc_id", "keep_id", "digest").collect())
     assert [keep_id for _, keep_id, _ in found] == [0, 0, 0, 3, 4, 5, 4]
     assert found[1][2] == sha256(b"a b").digest()
 
@@ -35,7 +36,8 @@ def test_nulls_repeats_long_texts_and_clashing_columns(spark):
 
 @pytest.mark.parametrize("fan_in", [2, 3, 16])
 def test_a_hot_group_is_merged_through_every_level(spark, as_if_large, fan_in):
-    docs = spark.range(0, 300, 1, 11).selectExpr("299 - id AS doc_id", "if(id % 3 = 2, 'hot', string(id % 100)) AS text")
+    numbers = spark.range(300, numPartitions=11)
+    docs = numbers.selectExpr("299 - id AS doc_id", "if(id % 3 = 2, 'hot', string(id % 100)) AS text")
     members = {}
     for doc_id, text in docs.collect():
         members.setdefault(text, []).append(doc_id)

@@ -55,7 +55,7 @@ def test_a_one_word_article_beats_longer_furniture_and_an_empty_one_stays_empty(
     assert (extract(page % "<p>Er"), extract(page % "")) == ("Er", "")
 
 
-@given(st.lists(st.sampled_from([*"<>&#;![]-/='\" x9", "<p>", "</p>", "<li>", "</div>", "<![", "<!--", "<svg>", "<a "])))
+@given(st.lists(st.sampled_from([*"<>&#;![]-/='\" x9", *"<p> </p> <li> </div> <![ <!-- <svg> <a".split()])))
 def test_no_markup_breaks_the_reader(pieces):
     assert all(line == line.strip() != "" for line in extract("".join(pieces)).splitlines())
 

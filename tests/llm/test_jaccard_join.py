@@ -65,7 +65,7 @@ def odd_documents(spark):
 
 
 def test_nulls_repeats_ties_long_texts_and_clashing_columns(spark):
-    found = by_id(find_near_duplicates(odd_documents(spark)).select("doc_id", "component_id", "component_size").collect())
+    found = by_id(find_near_duplicates(odd_documents(spark)).drop("n_shingles").collect())
     assert found[:7] == [(1, 1, 1), (2, 2, 1), (3, 3, 1), (3, 3, 1), (4, 4, 2), (5, 4, 2), (6, 6, 2)]
     assert found[7:13] == [(7, 7, 2), (8, 7, 2), (9, 9, 1), (10, 10, 1), (10, 10, 2), (10, 10, 2)]
     assert found[13:] == [(11, 11, 2), (12, 11, 2), (13, 13, 1), (None, 6, 2), (None, None, 1)]

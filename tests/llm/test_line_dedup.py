@@ -32,7 +32,8 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, as_if_large, th
     random.shuffle(lines)
     texts = ["\n".join(lines[start : start + 9]) for start in range(0, len(lines), 9)]
     cleaned = remove_similar_lines(documents(spark, list(enumerate(texts))[::-1]), threshold, n_cells)
-    assert by_id(cleaned.select("doc_id", "text", "removed_lines").collect()) == cleaned_by_brute_force(texts, threshold)
+    found = by_id(cleaned.select("doc_id", "text", "removed_lines").collect())
+    assert found == cleaned_by_brute_force(texts, threshold)
 
 
 def test_nulls_repeats_ties_long_texts_and_clashing_columns(spark):

@@ -20,7 +20,7 @@ def corpus(spark, tmp_path_factory):
     langs, sources = ["ka", "lo"], ["big", "big", "small", None]
     rows = [(n, prose(random, 150 if n else 30_000, langs[n % 2]), langs[n % 2], sources[n % 4]) for n in range(59)]
     rows += [(59, prose(random, 100), None, None)]
-    rows += [(100, None, "ka", "big"), (101, "", "ka", "big"), (102, "1 2 3", "ka", "big"), (103, "αβγ δεζ " * 40)]
+    rows += [(100, None, "ka"), (101, "", "ka"), (102, "1 2 3", "ka"), (103, "αβγ δεζ " * 40)]
     rows += [rows[2], (None, *rows[4][1:]), (200, edited(random, rows[6][1], 1), "ka", "big")]
     rows += [(300, f"{prose(random, 100)} {item}", "ka", "big")]
     documents(spark, rows).write.parquet(table_path(folder, DOCUMENTS))
