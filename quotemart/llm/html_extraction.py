@@ -59,7 +59,11 @@ _PUNCTUATION = re.compile(r"[.,;:!?、。，；：！？،؟।]")
 
 # The share of a score that is left after one step along the tree of paths, by the element that the
 # step enters or leaves. The edge of an article, or of a page's top-level division, is a firm border.
-_TEXT_STEP, _CONTAINER_STEP, _BORDER_STEP = 0.9, 0.4, 0.05
+_TEXT_STEP, _CONTAINER_STEP, _BORDER_STEP = 0.995, 0.8, 0.05
+# Lying in an article element, and lying beside a headline, each multiply a path's score by this.
+_HINT_WEIGHT = 2.0
+
+THRESHOLD = 0.7
 
 
 @dataclass(eq=False, slots=True)
@@ -68,6 +72,8 @@ class _TagPath:
     tag: str
     is_furniture: bool = False
     is_unseen: bool = False
+    in_article: bool = False
+    has_headline: bool = False
     n_blocks: int = 0
     length: int = 0
     n_link_blocks: int = 0
@@ -142,6 +148,7 @@ class _BlockReader(HTMLParser):
         furniture = bool(words & _FURNITURE_WORDS) or (not in_article if is_header else tag in _FURNITURE_TAGS)
         unseen = tag in _NOT_TEXT or "hidden" in attrs or bool(_HIDDEN_STYLE.search(attrs.get("style") or ""))
         child = _TagPath(self._path, tag, furniture, unseen or self._path.is_unseen)
+        child.in_article = tag == "article" or self._path.in_article
         self._path = self.paths.setdefault((self._path, tag, words, unseen), child)
         self._open_tags[tag] += 1
 
@@ -166,19 +173,31 @@ def _settle_furniture(paths: list[_TagPath]) -> None:
         path.is_furniture = path.parent.is_furniture or (path.is_furniture and not is_wrapper)
 
 
+def _mark_headlined(paths: list[_TagPath]) -> None:
+    """Mark the paths in the nearest container around each headline."""
+    for path in paths:
+        if path.tag == "h1" and not path.is_furniture:
+            while path.parent and path.tag not in _CONTAINERS:
+                path = path.parent
+            path.has_headline = True
+    for path in paths[1:]:
+        path.has_headline |= path.parent.has_headline
+
+
 def _fused_score(path: _TagPath) -> float:
     """The geometric mean of the path's length and punctuation, both in total and as ratios per block."""
     if not path.n_blocks or path.is_furniture:
         return 0.0
     length, punctuation = path.length, path.punctuation + 1
     text_ratio, punctuation_ratio = length / path.n_blocks, punctuation / path.n_blocks
-    return (length * text_ratio * punctuation * punctuation_ratio) ** 0.25
+    weight = _HINT_WEIGHT ** (path.in_article + path.has_headline)
+    return weight * (length * text_ratio * punctuation * punctuation_ratio) ** 0.25
 
 
 def _step(path: _TagPath) -> float:
     if path.tag in ("article", "main") or (path.tag in _CONTAINERS and path.parent.parent is None):
         return _BORDER_STEP
-    return _CONTAINER_STEP if path.tag in _CONTAINERS else _TEXT_STEP
+    return _CONTAINER_STEP if path.tag in _CONTAINERS and not path.in_article else _TEXT_STEP
 
 
 def _smooth(paths: list[_TagPath]) -> None:
@@ -189,7 +208,7 @@ def _smooth(paths: list[_TagPath]) -> None:
         path.score = max(path.score, path.parent.score * _step(path))
 
 
-def main_text(html: str, threshold: float) -> str:
+def main_text(html: str, threshold: float = THRESHOLD) -> str:
     """The blocks of the paths that reach `threshold` times the page's best score, one to a line.
 
     A block of links stays only among prose, not on a path that is mostly such blocks.
@@ -200,6 +219,7 @@ def main_text(html: str, threshold: float) -> str:
     reader.end_block()
     paths = list(reader.paths.values())
     _settle_furniture(paths)
+    _mark_headlined(paths)
     for path in paths:
         path.score = _fused_score(path)
     _smooth(paths)
@@ -211,7 +231,7 @@ def main_text(html: str, threshold: float) -> str:
     )
 
 
-def extract_main_text(pages: DataFrame, threshold: float = 0.25) -> DataFrame:
+def extract_main_text(pages: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """Add the main `text` of each page's whole `html`, and its `n_chars`, in one pass without a shuffle.
 
     Character references are decoded, white space in a block becomes one space, and blocks, which a

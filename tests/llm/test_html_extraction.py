@@ -31,37 +31,37 @@ LAYOUTS = {
     "one wrapper": f"""
         <div class="w"><div class="a">Home News About</div><div class="c">{ARTICLE}</div>
         <div class="d"><p>Sign up today</p></div></div>""",
+    "unnamed comments and sidebar": f"""
+        <div class="w"><div class="c">{ARTICLE}</div><div class="s"><p>{CHATTER}</p></div>
+        <div class="r">{f"<div><b>Name</b><p>{CHATTER[:200]}</p></div>" * 6}</div></div>""",
+    "article in divisions": "<article><div class='x'><div>" + ARTICLE.replace("<h2>", "</div></div><div><div><h2>"),
     "wrapped in a form": f"<form><nav>{LINKS}</nav><div>{ARTICLE}<p hidden>{CHATTER}</p></div></form>",
     "headline apart": "<article><header>" + ARTICLE.replace("</h1>", "</h1></header><div class='body'>"),
 }
 
 
-def extract(html):
-    return main_text(html, threshold=0.25)
-
-
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_the_whole_article_and_nothing_else_is_kept(layout):
-    assert extract(LAYOUTS[layout]) == EXPECTED
+    assert main_text(LAYOUTS[layout]) == EXPECTED
 
 
 def test_references_white_space_and_inline_markup():
     html = "<article><p> A &amp;lt; <b>b</b>old,\n\t<a href=x>caf&eacute;</a><script>x</script> &#x1F600; <br>on."
-    assert extract(html + "<table><tr><td>1<td>2<tr><td>3</table>") == "A &lt; bold, café 😀\non.\n1\n2\n3"
+    assert main_text(html + "<table><tr><td>1<td>2<tr><td>3</table>") == "A &lt; bold, café 😀\non.\n1\n2\n3"
 
 
 def test_a_one_word_article_beats_longer_furniture_and_an_empty_one_stays_empty():
     page = f"<nav>{LINKS}</nav><div class=ad>{CHATTER}</div><article>%s</article><footer>{CHATTER}</footer>"
-    assert (extract(page % "<p>Er"), extract(page % "")) == ("Er", "")
+    assert (main_text(page % "<p>Er"), main_text(page % "")) == ("Er", "")
 
 
 @given(st.lists(st.sampled_from([*"<>&#;![]-/='\" x9", *"<p> </p> <li> </div> <![ <!-- <svg> <a".split()])))
 def test_no_markup_breaks_the_reader(pieces):
-    assert all(line == line.strip() != "" for line in extract("".join(pieces)).splitlines())
+    assert all(line == line.strip() != "" for line in main_text("".join(pieces)).splitlines())
 
 
 def test_an_endless_character_reference_is_replaced():
-    assert extract(f"<p>a &#{'9' * 5000}; b") == "a � b"
+    assert main_text(f"<p>a &#{'9' * 5000}; b") == "a � b"
 
 
 def test_odd_rows_are_all_kept_without_a_shuffle(spark):
