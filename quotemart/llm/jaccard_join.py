@@ -115,19 +115,20 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     )
 
 
-def _homes(sets: DataFrame, probes: DataFrame, tile_sets: int) -> DataFrame:
+def _in_blocks(members: DataFrame, key: str, tile_sets: int, name: str) -> DataFrame:
+    """Split the sets of each `key` into blocks that fit one side of a tile, and add the block's id as `name`."""
+    members = materialize(members)
+    load = F.sum(F.greatest("n_shingles", F.lit(_TILE_SET_SIZE))) / (tile_sets * _TILE_SET_SIZE)
+    crowded = members.groupBy(key).agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
+    block = F.xxhash64(key, F.pmod(F.xxhash64("set_id"), "n_blocks"))
+    return members.join(crowded, key, "left").select(*members.columns, block.alias(name))
+
+
+def _homes(probes: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
     """Each candidate's `anchor`, and its `home`: one of the blocks into which an anchor's sets are split."""
     leaders = probes.groupBy("signature").agg(F.max(F.struct("typical", "set_id")).alias("leader"))
-    anchored = materialize(
-        probes.join(leaders, "signature")
-        .groupBy("set_id")
-        .agg(F.max("leader").set_id.alias("anchor"))
-        .join(sets.select("set_id", "n_shingles"), "set_id")
-    )
-    load = F.sum(F.greatest("n_shingles", F.lit(_TILE_SET_SIZE))) / (tile_sets * _TILE_SET_SIZE)
-    blocks = anchored.groupBy("anchor").agg(F.ceil(load).alias("n_blocks"))
-    home = F.xxhash64("anchor", F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    return lookup(anchored, blocks, ["anchor"]).select("set_id", "anchor", home.alias("home"))
+    anchored = probes.join(leaders, "signature").groupBy("set_id").agg(F.max("leader").set_id.alias("anchor"))
+    return _in_blocks(anchored.join(sets.select("set_id", "n_shingles"), "set_id"), "anchor", tile_sets, "home")
 
 
 def _intersections(hosts: list[np.ndarray], guests: list[np.ndarray]) -> np.ndarray:
@@ -162,7 +163,7 @@ def _spanning_links(similarity: Similarity, tile: pa.Table) -> pa.Table:
 
 def _verify(hosts: DataFrame, guests: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
     """Compare each `tile`'s hosts with its guests exactly. Gives edges (`a`, `b`) to each group's lowest set."""
-    seats = hosts.withColumn("is_host", F.lit(True)).unionByName(guests.withColumn("is_host", F.lit(False)))
+    seats = hosts.selectExpr("tile", "set_id", "true AS is_host").union(guests.selectExpr("tile", "set_id", "false"))
     loaded = seats.join(sets.select("set_id", "shingles"), "set_id")
     return loaded.groupBy("tile").applyInArrow(lambda tile: _spanning_links(similarity, tile), "a long, b long")
 
@@ -180,11 +181,12 @@ def _anchor_links(homes: DataFrame, sets: DataFrame, similarity: Similarity) ->
     anchors = sets.selectExpr("set_id AS anchor", "shingles AS anchor_shingles")
     paired = lookup(homes, anchors, ["anchor"]).join(sets.select("set_id", "shingles"), "set_id")
     linked = F.arrow_udf(links_to_anchor, "boolean")("shingles", "anchor_shingles")
-    return paired.select("set_id", "home", F.when(linked, F.col("anchor")).otherwise(F.col("set_id")).alias("label"))
+    label = F.when(linked, F.col("anchor")).otherwise(F.col("set_id"))
+    return paired.select("set_id", "n_shingles", "home", label.alias("label"))
 
 
-def _remaining_links(labelled: DataFrame, probes: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges for the links that the labels do not yet imply.
+def _visits(labelled: DataFrame, probes: DataFrame) -> DataFrame:
+    """Which sets must be compared with which `home`s to find the links that the labels do not yet imply.
 
     Of two differently labelled sets with one signature, at least one lacks the label of that
     signature's most typical set. Each such stray visits every home in which the signature occurs.
@@ -195,25 +197,20 @@ def _remaining_links(labelled: DataFrame, probes: DataFrame, sets: DataFrame, si
         .agg(F.max(F.struct("typical", "label")).label.alias("main"), (F.min("label") < F.max("label")).alias("mixed"))
         .where("mixed")
     )
-    contested = materialize(placed.join(divided, "signature").selectExpr("signature", "set_id", "home", "label <> main AS strays"))
-    host_homes = contested.selectExpr("signature", "home AS host_home").distinct()
-    visits = materialize(
-        contested.where("strays")
-        .join(host_homes, "signature")
-        .select("set_id", "host_home", F.xxhash64("home", "host_home").alias("tile"))
-        .distinct()
-    )
-    hosts = visits.selectExpr("tile", "host_home AS home").distinct().join(labelled, "home")
-    return _verify(hosts.select("tile", "set_id"), visits.select("tile", "set_id"), sets, similarity)
+    contested = materialize(placed.drop("typical").join(divided, "signature"))
+    strays = contested.where("label <> main").select("signature", "set_id", "n_shingles")
+    return strays.join(contested.select("signature", "home").distinct(), "signature").drop("signature").distinct()
 
 
 @frees_scratch
 def _linked_texts(docs: DataFrame, screened: DataFrame, similarity: Similarity, tile_sets: int) -> DataFrame:
-    """For each `digest` of a text that links with another, the digest of one text of its `group`."""
+    """For each `digest` of a text that links with another, a name for its `group`."""
     sets = _shingle_sets(docs, screened, similarity)
     probes = materialize(_probes(sets, similarity))
-    labelled = materialize(_anchor_links(_homes(sets, probes, tile_sets), sets, similarity))
-    edges = labelled.selectExpr("set_id AS a", "label AS b").union(_remaining_links(labelled, probes, sets, similarity))
+    labelled = materialize(_anchor_links(_homes(probes, sets, tile_sets), sets, similarity))
+    guests = _in_blocks(_visits(labelled, probes), "home", tile_sets, "tile")
+    hosts = guests.select("tile", "home").distinct().join(labelled, "home")
+    edges = labelled.selectExpr("set_id AS a", "label AS b").union(_verify(hosts, guests, sets, similarity))
     members = connected_components(edges).join(sets.selectExpr("set_id AS node", "digest"), "node")
     return materialize(members.select("digest", F.col("component").cast("string").cast("binary").alias("group")))
 
