@@ -7,13 +7,14 @@
 4. Whatever a signature still holds apart is checked in tiles of bounded size.
 
 No step loses a link between two groups, and none writes out the pairs within a group. Shingles are
-compared by 64-bit hashes.
+compared by 64-bit hashes. Per-signature aggregates are written out before they are joined back,
+because only then can adaptive execution split a hot signature over many tasks.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -107,7 +108,7 @@ def _probes(sets: DataFrame, similarity: Similarity) -> DataFrame:
     shared = held.groupBy("signature").agg(F.count("*").alias("n_sets")).where("n_sets > 1")
     commonest_first = Window.partitionBy("set_id", "band").orderBy(F.desc("n_sets"), "signature")
     return (
-        held.join(shared, "signature")
+        held.join(materialize(shared), "signature")
         .withColumn("typical", F.sum(F.ceil(8 * F.log2("n_sets"))).over(Window.partitionBy("set_id")))
         .withColumn("place", F.row_number().over(commonest_first))
         .where("place >= n_shared")
@@ -121,12 +122,12 @@ def _in_blocks(members: DataFrame, key: str, tile_sets: int, name: str) -> DataF
     load = F.sum(F.greatest("n_shingles", F.lit(_TILE_SET_SIZE))) / (tile_sets * _TILE_SET_SIZE)
     crowded = members.groupBy(key).agg(F.ceil(load).alias("n_blocks")).where("n_blocks > 1")
     block = F.xxhash64(key, F.pmod(F.xxhash64("set_id"), "n_blocks"))
-    return members.join(crowded, key, "left").select(*members.columns, block.alias(name))
+    return lookup(members, materialize(crowded), [key]).select(*members.columns, block.alias(name))
 
 
 def _homes(probes: DataFrame, sets: DataFrame, tile_sets: int) -> DataFrame:
     """Each candidate's `anchor`, and its `home`: one of the blocks into which an anchor's sets are split."""
-    leaders = probes.groupBy("signature").agg(F.max(F.struct("typical", "set_id")).alias("leader"))
+    leaders = materialize(probes.groupBy("signature").agg(F.max(F.struct("typical", "set_id")).alias("leader")))
     anchored = probes.join(leaders, "signature").groupBy("set_id").agg(F.max("leader").set_id.alias("anchor"))
     return _in_blocks(anchored.join(sets.select("set_id", "n_shingles"), "set_id"), "anchor", tile_sets, "home")
 
@@ -197,7 +198,7 @@ def _visits(labelled: DataFrame, probes: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("typical", "label")).label.alias("main"), (F.min("label") < F.max("label")).alias("mixed"))
         .where("mixed")
     )
-    contested = materialize(placed.drop("typical").join(divided, "signature"))
+    contested = materialize(placed.drop("typical").join(materialize(divided), "signature"))
     strays = contested.where("label <> main").select("signature", "set_id", "n_shingles")
     return strays.join(contested.select("signature", "home").distinct(), "signature").drop("signature").distinct()
 
@@ -226,7 +227,9 @@ def _grouped_rows(docs: DataFrame, similarity: Similarity, tile_sets: int) -> Da
 
 
 @frees_scratch
-def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> DataFrame:
+def find_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
+) -> DataFrame:
     """For each row of `docs` (`doc_id`, `text`): `doc_id`, `n_shingles`, `component_id` and `component_size`.
 
     `component_id` is the smallest id that links reach from the row, its own included. Texts of any
@@ -243,7 +246,9 @@ def find_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
 
 
 @frees_scratch
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, similarity: Similarity = Similarity(), tile_sets: int = TILE_SETS
+) -> DataFrame:
     """One row, unchanged, of each group of `find_near_duplicates`: that with the smallest id.
 
     Ties between rows of one id are settled by their content, and of repeated rows one stays. Wordless
@@ -259,5 +264,5 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity(),
     )
     suspects = materialize(suspects.where("stays IS NOT FALSE"))
     firsts = suspects.where("stays").groupBy("digest").agg(F.min_by("row", id_order("content")).alias("row"))
-    alone = surely_not_among(packed, contested, "text_hash").select("row").union(suspects.where("stays IS NULL").select("row"))
-    return unpack(alone.union(firsts.select("row")))
+    kept = (surely_not_among(packed, contested, "text_hash"), suspects.where("stays IS NULL"), firsts)
+    return reduce(DataFrame.union, map(unpack, kept))
