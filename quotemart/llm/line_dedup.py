@@ -6,19 +6,20 @@ filtered by length, by the position of the shared token and by a bitmap of their
 are verified on the lines' real words.
 
 Copies of a line enter the join once. Lines with a frequent token in their prefix are first compared
-with a neighbour, and two lines that this removes are never paired, so a large family of variants
+with a few neighbours, and two lines that this removes are never paired, so a large family of variants
 costs work in proportion to its size.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.llm.columns import WORD, or_empty, pack, unpack
-from quotemart.llm.sieve import possibly_among
+from quotemart.llm.sieve import possibly_among, surely_not_among
 from quotemart.scratch import frees_scratch, materialize
 
 # Where a line stands: documents by id, null last, then by text; lines by position.
@@ -26,19 +27,22 @@ _PLACE = ["no_id", "doc_id", "text_hash", "line_no"]
 # 128 bits that identify a line's text.
 _LINE_KEY = ["line_id", "line_check"]
 
-# A token is a 64-bit number: the logarithm of its frequency, and below that 56 bits of its hash.
-_HASH_BITS = 56
-_BITMAP_WORDS = 4
-# Tokens that occur 2 to this power times or more may be shared by a large family of lines.
-_CROWDED_LEVEL = 7
-_CROWDED = f"token >= {_CROWDED_LEVEL << _HASH_BITS}"
-# Neighbours are sought within groups of about 2 to this power lines.
-_NEIGHBOURHOOD_LEVEL = 9
+# A token is its word's 32-bit hash, plus the logarithm of the word's frequency in the bits above that.
+_LEVEL = "shiftright(token + 2147483648L, 32)"
+# Words that occur 2 to the power 7 times or more may be shared by a large family of lines.
+_CROWDED = f"{_LEVEL} >= 7"
+# Neighbours are sought at these distances, within groups of about 2 to this power lines.
+_NEIGHBOUR_DISTANCES, _NEIGHBOURHOOD_LEVEL = (1, 2, 3, 4), 9
+# A line's words each flip one of 64 `bits`. That says little about longer lines than this, so those
+# have three more bitmaps, each of a quarter of the words.
+_SHORT_LINE = 96
+_QUARTERS = ["bits_1", "bits_2", "bits_3"]
 
 
-def _words(line: str) -> str:
-    """SQL for a line's lower-cased words, with an empty string wherever white space repeats."""
-    return rf"split(regexp_replace(lower({line}), '[\\x09-\\x0D]', ' '), ' ')"
+def _words() -> Column:
+    """A line's distinct, lower-cased words. Plain replacements are several times faster than a pattern."""
+    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower("line"))
+    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
 
 
 def _document_key() -> dict[str, Column]:
@@ -46,75 +50,88 @@ def _document_key() -> dict[str, Column]:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Every line that has a word, with its place and key."""
+    """Every line with its place and key."""
     keyed = docs.select("doc_id", "text").withColumns(_document_key())
     lines = keyed.select(*_document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    keys = {"line_id": F.xxhash64("line"), "line_check": F.xxhash64(F.lit(1), "line")}
-    return lines.where(F.col("line").rlike(WORD)).withColumns(keys)
+    return lines.withColumns({"line_id": F.xxhash64("line"), "line_check": F.xxhash64(F.lit(1), "line")})
 
 
-def _frequency_levels(lines: DataFrame, n_cells: int) -> Column:
-    """One byte per cell: the logarithm of how often the words that hash to it occur in the corpus.
+def _distinct(lines: DataFrame) -> DataFrame:
+    """Each different line with its first `place` and its `words`."""
+    firsts = lines.groupBy(*_LINE_KEY).agg(F.min(F.struct(*_PLACE)).alias("place"), F.any_value("line").alias("line"))
+    return firsts.select(*_LINE_KEY, "place", _words().alias("words"))
+
+
+def _frequency_levels(hashed: DataFrame, n_cells: int) -> Column:
+    """One byte per cell: the logarithm of how many distinct lines hold the words that hash to it.
 
     Its size is fixed, so every task can order its tokens without a join. Words that share a cell
     seem commoner than they are. That may add candidates, but any fixed order finds every match.
     """
-    cells = lines.selectExpr(f"explode({_words('line')}) AS word").selectExpr(f"pmod(xxhash64(word), {n_cells}) AS cell")
+    cells = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"pmod(hash, {n_cells}) AS cell")
     levels = cells.groupBy("cell").agg(F.expr("floor(log2(count(*))) AS level"))
-    eight_cells = F.expr("sum(shiftleft(level, int(cell % 8) * 8))")
+    eight_cells = F.expr("sum(shiftleft(level, cell % 8 * 8))")
     table = bytearray(n_cells + 8)
     for index, packed in levels.groupBy(F.expr("cell div 8")).agg(eight_cells).collect():
         table[8 * index : 8 * index + 8] = packed.to_bytes(8, "little")
     return F.lit(bytes(table))
 
 
+@frees_scratch
 def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
-    """Per distinct line: its first `place`, its `size`, its `prefix` of rarest tokens, and its bitmap."""
-    levels = _frequency_levels(lines, n_cells)
+    """Per distinct line with a word: its first `place`, its `size`, its `prefix` of rarest tokens, and its bitmaps."""
+    hashed = materialize(_distinct(lines).selectExpr(*_LINE_KEY, "place", "transform(words, w -> hash(w)) AS hashes"))
+    levels = _frequency_levels(hashed, n_cells)
 
     def token(word_hash: Column) -> Column:
         level = F.ascii(F.substr(levels, F.pmod(word_hash, F.lit(n_cells)) + 1, F.lit(1))).cast("long")
-        return F.shiftleft(level, _HASH_BITS).bitwiseOR(F.shiftrightunsigned(word_hash, 64 - _HASH_BITS))
+        # Spark sorts an array without boxing its elements only if they cannot be null.
+        return F.coalesce(F.shiftleft(level, 32) + word_hash, F.lit(0))
 
     min_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
-    bitmap = (
-        f"aggregate(tokens, 0L, (bits, t) -> if((t & {(_BITMAP_WORDS - 1) << 6}) = {n << 6},"
-        f" bits ^ shiftleft(1L, int(t & 63)), bits)) AS bits_{n}"
-        for n in range(_BITMAP_WORDS)
-    )
-    hashes = F.expr(f"array_distinct(transform(array_remove({_words('line')}, ''), word -> xxhash64(word)))")
-    firsts = lines.groupBy(*_LINE_KEY).agg(F.min(F.struct(F.struct(*_PLACE).alias("place"), "line")).alias("first"))
-    return (
-        firsts.select(*_LINE_KEY, "first.*")
-        .select(*_LINE_KEY, "place", F.sort_array(F.transform(hashes, token)).alias("tokens"))
-        .selectExpr("*", "size(tokens) AS size")
-        .selectExpr(*_LINE_KEY, "place", "size", f"slice(tokens, 1, int(size - {min_overlap} + 1)) AS prefix", *bitmap)
-    )
+    prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(f"int(size - {min_overlap} + 1)"))
+    flipped = "bits ^ shiftleft(1L, h)"
+    bitmaps = {"bits": f"aggregate(hashes, 0L, (bits, h) -> {flipped})"}
+    for number, name in enumerate(_QUARTERS, 1):
+        of_quarter = f"aggregate(hashes, 0L, (bits, h) -> if((h & 192) = {number * 64}, {flipped}, bits))"
+        bitmaps[name] = f"if(size > {_SHORT_LINE}, {of_quarter}, 0L)"
+    sized = hashed.withColumn("size", F.size("hashes")).where("size > 0")
+    sketched = sized.withColumns({"prefix": prefix} | {name: F.expr(sql) for name, sql in bitmaps.items()})
+    return materialize(sketched.drop("hashes"))
 
 
 def _may_match(threshold: Fraction) -> Column:
-    """The length, positional and bitmap filters, on prefix entries `a` and `b` with one token."""
-    top, bottom = f"{threshold.numerator}L", f"{threshold.denominator}L"
-    bits_apart = " + ".join(f"bit_count(a.bits_{n} ^ b.bits_{n})" for n in range(_BITMAP_WORDS))
+    """The length, positional and bitmap filters, on prefix entries `a` and `b` with one token.
+
+    Each word that only one line has flips one bit, so differing bits never overstate the difference.
+    """
+    top, bottom = threshold.numerator, threshold.denominator
+    quarters = [f"a.{name} ^ b.{name}" for name in _QUARTERS]
+    quarters.append(" ^ ".join(["a.bits ^ b.bits", *quarters]))
+    bits_apart = " + ".join(f"bit_count({quarter})" for quarter in quarters)
+    allowed = f"(a.size + b.size) * {bottom - top}L"
     return F.expr(f"""
-        least(a.size, b.size) * {bottom} >= greatest(a.size, b.size) * {top}
-        AND least(a.size - a.position, b.size - b.position) * ({bottom} + {top}) >= (a.size + b.size) * {top}
-        AND ({bits_apart}) * ({bottom} + {top}) <= (a.size + b.size) * ({bottom} - {top})
+        bit_count(a.bits ^ b.bits) * {bottom + top}L <= {allowed}
+        AND least(a.size, b.size) * {bottom}L >= greatest(a.size, b.size) * {top}L
+        AND least(a.size - a.position, b.size - b.position) * {bottom + top}L >= (a.size + b.size) * {top}L
+        AND (least(a.size, b.size) <= {_SHORT_LINE} OR ({bits_apart}) * {bottom + top}L <= {allowed})
     """)
 
 
 def _prefix_entries(sketches: DataFrame, *carried: str) -> DataFrame:
-    bitmap = (f"bits_{n}" for n in range(_BITMAP_WORDS))
-    return sketches.select("line_id", "size", *bitmap, *carried, F.posexplode("prefix").alias("position", "token"))
+    entry = F.posexplode("prefix").alias("position", "token")
+    return sketches.select("line_id", "size", "bits", *_QUARTERS, *carried, entry)
 
 
 def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line with the one before it among some that share a crowded prefix token, if they may match."""
-    entries = _prefix_entries(sketches, "place").where(_CROWDED)
-    n_salts = f"shiftleft(1L, int(greatest(shiftright(token, {_HASH_BITS}) - {_NEIGHBOURHOOD_LEVEL}, 0)))"
+    """Each line with a few earlier ones that have the same rarest crowded token, if they may match."""
+    marked = sketches.withColumn("n_rare", F.expr(f"size(filter(prefix, token -> NOT {_CROWDED}))"))
+    entries = _prefix_entries(marked, "place", "n_rare").where("position = n_rare")
+    n_salts = f"shiftleft(1L, int(greatest({_LEVEL} - {_NEIGHBOURHOOD_LEVEL}, 0)))"
     in_order = Window.partitionBy("token", F.expr(f"pmod(line_id, {n_salts})")).orderBy("place")
-    entry = F.struct(*entries.drop("token", "place").columns)
-    paired = entries.select(entry.alias("a"), F.lag(entry).over(in_order).alias("b"))
+    entry = F.struct("line_id", "size", "position", "bits", *_QUARTERS)
+    neighbours = F.array(*(F.lag("a", distance).over(in_order) for distance in _NEIGHBOUR_DISTANCES))
+    paired = entries.withColumn("a", entry).select("a", neighbours.alias("b")).select("a", F.explode("b").alias("b"))
     return paired.where(_may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
@@ -124,8 +141,11 @@ def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction) ->
     The longer line probes with its whole prefix, and the shorter is indexed under a shorter one.
     Under a crowded token, removed lines probe a lane of their own that lists only the open lines.
     """
-    marked = sketches.join(removed.withColumn("removed", F.lit(True)), _LINE_KEY, "left").fillna({"removed": False})
-    entries = _prefix_entries(marked, "removed")
+    suspects = possibly_among(sketches, removed, "line_id")
+    marked = suspects.join(removed.withColumn("removed", F.lit(True)), _LINE_KEY, "left").unionByName(
+        surely_not_among(sketches, removed, "line_id"), allowMissingColumns=True
+    )
+    entries = _prefix_entries(marked.fillna({"removed": False}), "removed")
     top, bottom = threshold.numerator, threshold.denominator
     probes = entries.withColumn("lane", F.expr(f"removed AND {_CROWDED}"))
     index = entries.where(f"(size - position) * {bottom + top}L >= size * {2 * top}L").withColumn(
@@ -135,7 +155,8 @@ def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction) ->
         a.token = b.token AND a.lane = b.lane AND NOT (a.removed AND b.removed)
         AND (a.size > b.size OR a.size = b.size AND a.line_id > b.line_id)
     """)
-    return probes.alias("a").join(index.alias("b"), meet & _may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
+    pairs = probes.alias("a").join(index.alias("b"), _may_match(threshold) & meet)
+    return pairs.selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
 @frees_scratch
@@ -143,26 +164,17 @@ def _later_matches(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> D
     """The key of the later line of each pair of line ids (`a`, `b`) whose words reach the threshold."""
     pairs = materialize(pairs.distinct())
     wanted = pairs.selectExpr("explode(array(a, b)) AS line_id")
-    sides = materialize(
-        possibly_among(lines, wanted, "line_id")
-        .groupBy(*_LINE_KEY)
-        .agg(F.min(F.struct(*_PLACE)).alias("place"), F.any_value("line").alias("line"))
-    )
-    words_x, words_y = (f"array_distinct(array_remove({_words(f'{side}.line')}, ''))" for side in "xy")
-    later = (f"if(x.place > y.place, x.{name}, y.{name}) AS {name}" for name in _LINE_KEY)
-    compared = (
-        pairs.join(sides.alias("x"), F.expr("a = x.line_id"))
-        .join(sides.alias("y"), F.expr("b = y.line_id"))
-        .selectExpr(*later, f"inline(array(struct({words_x} AS words_x, {words_y} AS words_y)))")
-    )
+    sides = materialize(_distinct(possibly_among(lines, wanted, "line_id")))
     top, bottom = threshold.numerator, threshold.denominator
-    similar = f"size(array_intersect(words_x, words_y)) * {bottom + top}L >= (size(words_x) + size(words_y)) * {top}L"
-    return materialize(compared.where(similar).select(*_LINE_KEY).distinct())
+    similar = f"size(array_intersect(x.words, y.words)) * {bottom + top}L >= (size(x.words) + size(y.words)) * {top}L"
+    later = (f"if(x.place > y.place, x.{name}, y.{name}) AS {name}" for name in _LINE_KEY)
+    compared = pairs.join(sides.alias("x"), F.expr("a = x.line_id")).join(sides.alias("y"), F.expr("b = y.line_id"))
+    return materialize(compared.where(similar).selectExpr(*later).distinct())
 
 
 def _rebuild(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
     key = _document_key()
-    kept = kept_places.groupBy(*key).agg(F.collect_list("line_no").alias("kept"))
+    kept = materialize(kept_places.groupBy(*key).agg(F.collect_list("line_no").alias("kept")))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
     worded = F.filter(numbers, lambda n: F.col("lines")[n].rlike(WORD))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda n: F.col("lines")[n])
@@ -183,7 +195,7 @@ def remove_similar_lines(docs: DataFrame, threshold: Fraction = Fraction(80, 100
     Lines end at line feeds and are numbered from 0. Two match if the Jaccard index of their sets of
     lower-cased words is `threshold` or more, whether or not the earlier one stays itself. Documents
     are ordered by `doc_id`, null last, and ties by a hash of the text. Word frequencies are counted
-    over all lines in `n_cells` counters.
+    over all distinct lines in `n_cells` counters.
 
     Lines without a word always stay, null and empty texts are unchanged, and long ones are compared
     whole. Rows of equal id and text are one document and all get its result. Other columns pass
@@ -192,7 +204,7 @@ def remove_similar_lines(docs: DataFrame, threshold: Fraction = Fraction(80, 100
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
     lines = _lines(docs)
-    sketches = materialize(_sketches(lines, threshold, n_cells))
+    sketches = _sketches(lines, threshold, n_cells)
     removed = _later_matches(_neighbour_pairs(sketches, threshold), lines, threshold)
     removed = removed.union(_later_matches(_open_pairs(sketches, removed, threshold), lines, threshold))
-    return _rebuild(docs, materialize(sketches.join(removed, _LINE_KEY, "left_anti").select("place.*")))
+    return _rebuild(docs, sketches.join(removed, _LINE_KEY, "left_anti").select("place.*"))
