@@ -35,7 +35,11 @@ def archive_integrity(yearly: Landing, daily: Landing) -> DataFrame:
 def reconcile(landing: Landing, stage: DataFrame) -> DataFrame:
     """Compare the sound daily archives with stage, copy for copy, on each date that they hold."""
     inspected = InspectedArchives(landing.archives().where(archive_date().isNotNull()), landing.encoding)
-    staged = with_keys_of(stage, broadcast_daily(inspected.parcels().select(DATE).distinct()), [DATE])
+    dates = inspected.parcels().select(DATE).distinct()
+    # A constant bound lets the scan skip the history. The first of a month exists in every calendar.
+    first_day = dates.agg(F.unix_date(F.trunc(F.min(DATE), "month"))).first()[0]
+    recent = stage.where((F.col(DATE) >= F.date_from_unix_date(F.lit(first_day))) | F.isnull(DATE))
+    staged = with_keys_of(recent, broadcast_daily(dates), [DATE])
     both = (
         inspected.quotes()
         .selectExpr(*QUOTE_FIELDS, "true AS archived")

@@ -11,7 +11,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quotemart.analytics import adjustments, anomalies, clusters, derivatives, forecast, market, sketches
+from quotemart.analytics import adjustments, anomalies, clusters, derivatives, forecast, market, momentum, sketches
 from quotemart.functions.black_scholes import normal_cdf
 from quotemart.queries import analytics, inputs
 from quotemart.queries.sql import statement
@@ -159,6 +159,17 @@ def test_factors_of_a_hand_worked_market(spark, tmp_path):
     assert np.array(tuples_of(factors, *factors.columns)) == pytest.approx(np.array(expected))
 
 
+def test_momentum_of_a_hand_worked_market(spark):
+    # Closes 13, 2 and 1 months before February 2023, and in that month. A and E tie, and C stops trading.
+    closes = {"E": (2, 4, 4, 2), "D": (5, 1, 9, 9), "C": (1, 1, 7), "B": (1, 3, 2, 6), "A": (1, 2, 1, 2)}
+    days = ("2022-01-31", "2022-12-01", "2023-01-15", "2023-02-28")
+    stage = [quote(ticker, on, close) for ticker, own in closes.items() for on, close in zip(days, own)]
+    portfolios = momentum.momentum_portfolios(frame(spark, numbered(stage)))
+    assert tuples_of(portfolios, *portfolios.columns) == [
+        (date(2023, 2, 1), quintile, 1, ratio, ratio) for quintile, ratio in enumerate([1, 1, 2, 0.5, 3], 1)
+    ]
+
+
 def test_factor_model(spark, warehouse, data_dir):
     returns = defaultdict(dict)
     for row in sql_rows(data_dir, statement("bar_returns")):
