@@ -31,11 +31,11 @@ _LINE_KEY = ["line_id", "line_check"]
 _LEVEL = "shiftright(token + 2147483648L, 32)"
 # Words that occur 2 to the power 7 times or more may be shared by a large family of lines.
 _CROWDED = f"{_LEVEL} >= 7"
-# Neighbours are sought at these distances, within groups of about 2 to this power lines.
-_NEIGHBOUR_DISTANCES, _NEIGHBOURHOOD_LEVEL = (1, 2, 3, 4), 9
+# Such a token's lines are dealt into neighbourhoods of about 32, or into 4,096 larger ones.
+_N_NEIGHBOURHOODS = f"shiftleft(1L, int(least({_LEVEL} - 5, 12)))"
 # A line's words each flip one of 64 `bits`. That says little about longer lines than this, so those
 # have three more bitmaps, each of a quarter of the words.
-_SHORT_LINE = 96
+_SHORT_LINE = 32
 _QUARTERS = ["bits_1", "bits_2", "bits_3"]
 
 
@@ -124,14 +124,12 @@ def _prefix_entries(sketches: DataFrame, *carried: str) -> DataFrame:
 
 
 def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each line with a few earlier ones that have the same rarest crowded token, if they may match."""
-    marked = sketches.withColumn("n_rare", F.expr(f"size(filter(prefix, token -> NOT {_CROWDED}))"))
-    entries = _prefix_entries(marked, "place", "n_rare").where("position = n_rare")
-    n_salts = f"shiftleft(1L, int(greatest({_LEVEL} - {_NEIGHBOURHOOD_LEVEL}, 0)))"
-    in_order = Window.partitionBy("token", F.expr(f"pmod(line_id, {n_salts})")).orderBy("place")
+    """For each crowded token in a line's prefix, the line with one earlier holder of it, if they may match."""
+    entries = _prefix_entries(sketches, "place").where(_CROWDED)
+    neighbourhood = F.expr(f"pmod(xxhash64(line_id, token), {_N_NEIGHBOURHOODS})")
+    in_order = Window.partitionBy("token", neighbourhood).orderBy("place")
     entry = F.struct("line_id", "size", "position", "bits", *_QUARTERS)
-    neighbours = F.array(*(F.lag("a", distance).over(in_order) for distance in _NEIGHBOUR_DISTANCES))
-    paired = entries.withColumn("a", entry).select("a", neighbours.alias("b")).select("a", F.explode("b").alias("b"))
+    paired = entries.select(entry.alias("a"), F.lag(entry).over(in_order).alias("b"))
     return paired.where(_may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
 
 

@@ -3,6 +3,7 @@ from random import Random
 
 import pytest
 
+from quotemart.llm import line_dedup
 from quotemart.llm.line_dedup import remove_similar_lines
 from tests.llm.corpus import by_id, documents, edited, plan_of, prose, with_clashing_columns
 
@@ -36,6 +37,19 @@ def test_removed_lines_equal_those_of_comparing_all_pairs(spark, as_if_large, th
     assert found == cleaned_by_brute_force(texts, threshold)
 
 
+def test_a_large_family_of_variants_is_not_expanded_into_its_pairs(spark, monkeypatch):
+    def count_and_verify(pairs, *others):
+        n_pairs.append(pairs.distinct().count())
+        return verify(pairs, *others)
+
+    n_pairs, verify = [], line_dedup._later_matches
+    monkeypatch.setattr(line_dedup, "_later_matches", count_and_verify)
+    original = prose(Random(1), 60)
+    variants = [(n, f"{original} common{n % 9} rare{n}") for n in range(2_000)]
+    assert remove_similar_lines(documents(spark, variants), n_cells=4096).where("text <> ''").count() == 1
+    assert sum(n_pairs) < 30 * len(variants)
+
+
 def test_nulls_repeats_ties_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"line {n}" for n in range(20_000))
     rows = [(None, "a b c d\nnew"), (1, None), (2, ""), (3, "a b c d e\n\nx\nX"), (3, "a b c d e\n\nx\nX")]
