@@ -133,7 +133,7 @@ def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return paired.where(_may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
-def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction) -> DataFrame:
+def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction, n_slices: int) -> DataFrame:
     """All pairs that pass the filters, except those of two `removed` lines.
 
     The longer line probes with its whole prefix, and the shorter is indexed under a shorter one.
@@ -153,8 +153,13 @@ def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction) ->
         a.token = b.token AND a.lane = b.lane AND NOT (a.removed AND b.removed)
         AND (a.size > b.size OR a.size = b.size AND a.line_id > b.line_id)
     """)
-    pairs = probes.alias("a").join(index.alias("b"), _may_match(threshold) & meet)
-    return pairs.selectExpr("a.line_id AS a", "b.line_id AS b")
+
+    def join_slice(number: int) -> DataFrame:
+        own = f"pmod(token, {n_slices}) = {number}"
+        pairs = probes.where(own).alias("a").join(index.where(own).alias("b"), _may_match(threshold) & meet)
+        return materialize(pairs.selectExpr("a.line_id AS a", "b.line_id AS b"))
+
+    return reduce(DataFrame.union, map(join_slice, range(n_slices)))
 
 
 @frees_scratch
@@ -187,13 +192,16 @@ def _rebuild(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
 
 
 @frees_scratch
-def remove_similar_lines(docs: DataFrame, threshold: Fraction = Fraction(80, 100), n_cells: int = 2**20) -> DataFrame:
+def remove_similar_lines(
+    docs: DataFrame, threshold: Fraction = Fraction(80, 100), n_cells: int = 2**20, n_slices: int = 2
+) -> DataFrame:
     """Remove from each `text` the lines that match an earlier line of the corpus, and list them in `removed_lines`.
 
     Lines end at line feeds and are numbered from 0. Two match if the Jaccard index of their sets of
     lower-cased words is `threshold` or more, whether or not the earlier one stays itself. Documents
     are ordered by `doc_id`, null last, and ties by a hash of the text. Word frequencies are counted
-    over all distinct lines in `n_cells` counters.
+    over all distinct lines in `n_cells` counters. The join takes the tokens in `n_slices` turns, so
+    that only that share of its shuffle lies on disk at once.
 
     Lines without a word always stay, null and empty texts are unchanged, and long ones are compared
     whole. Rows of equal id and text are one document and all get its result. Other columns pass
@@ -204,5 +212,5 @@ def remove_similar_lines(docs: DataFrame, threshold: Fraction = Fraction(80, 100
     lines = _lines(docs)
     sketches = _sketches(lines, threshold, n_cells)
     removed = _later_matches(_neighbour_pairs(sketches, threshold), lines, threshold)
-    removed = removed.union(_later_matches(_open_pairs(sketches, removed, threshold), lines, threshold))
+    removed = removed.union(_later_matches(_open_pairs(sketches, removed, threshold, n_slices), lines, threshold))
     return _rebuild(docs, sketches.join(removed, _LINE_KEY, "left_anti").select("place.*"))
