@@ -6,8 +6,8 @@ filtered by length, by the position of the shared token and by a bitmap of their
 are verified on the lines' real words.
 
 Copies of a line enter the join once. Lines with a frequent token in their prefix are first compared
-with a few neighbours, and two lines that this removes are never paired, so a large family of variants
-costs work in proportion to its size.
+with a few neighbours, and two lines that this removes are never paired. So of a large family of
+variants, only the few lines that are left meet all the others.
 """
 
 from __future__ import annotations
