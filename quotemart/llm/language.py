@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.llm.columns import pack, unpack
-from quotemart.llm.tasks import hash_ngrams, map_bytes
+from quotemart.llm.tasks import hash_ngrams, map_bytes, prefer_small_batches
 from quotemart.scratch import materialize, scratch_scope
 from quotemart.session import ship_with_tasks
 
@@ -96,6 +96,7 @@ def fit_language_model(docs: DataFrame, max_languages: int = 256) -> LanguageMod
     labelled = docs.select("lang", F.col("text").cast("binary").alias("text")).where("lang IS NOT NULL")
     if (n_labels := labelled.select("lang").distinct().count()) > max_languages:
         raise ValueError(f"There are {n_labels} language labels, but max_languages is {max_languages}")
+    prefer_small_batches(docs.sparkSession)
     partial_counts = labelled.dropna().mapInArrow(_count_cells, "lang string, cell long, n long")
     totals = partial_counts.groupBy("lang", "cell").agg(F.sum("n").alias("n"))
     per_language = materialize(totals.groupBy("lang").agg(F.collect_list(F.struct("cell", "n")).alias("counts")))

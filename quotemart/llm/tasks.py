@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,20 +17,35 @@ from quotemart.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RESULTS_PER_BATCH = 256
+
 # The increment and the two multipliers of the SplitMix64 generator.
 _GOLDEN, _MIX_1, _MIX_2 = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB], np.uint64)
 
 
-def map_bytes(function: Callable[[Iterable[bytes]], Iterable], values: Column | str, result_ddl: str) -> Column:
-    """Apply `function`, which yields one result per value, to Arrow batches of a text or binary column.
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Keep Arrow batches to 4 MB, unless the session sets a limit itself.
+
+    Each batch is held several times over, in the JVM and in Python, and Spark's default is 64 MB.
+    """
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "4m")
+
+
+def map_bytes(function: Callable[[Iterable[bytes]], Iterator], values: Column | str, result_ddl: str) -> Column:
+    """Apply `function`, which yields one result per value, to each task's part of a text or binary column.
 
     Texts arrive as UTF-8 bytes, so a broken encoding cannot fail the transfer. Null arrives as empty.
     """
+    prefer_small_batches(SparkSession.active())
     result_type = DataType.fromDDL(result_ddl)
     arrow_type = to_arrow_type(result_type)
 
-    def apply(batch: pa.Array) -> pa.Array:
-        return pa.array(list(function(value.as_py() or b"" for value in batch)), arrow_type)
+    def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        results = function(value.as_py() or b"" for batch in batches for value in batch)
+        while ready := list(islice(results, _RESULTS_PER_BATCH)):
+            yield pa.array(ready, arrow_type)
 
     column = F.col(values) if isinstance(values, str) else values
     return F.arrow_udf(apply, result_type)(column.cast("binary"))
