@@ -5,15 +5,16 @@ ordered rarest first, and two similar lines must then share one of their first f
 filtered by length, by the position of the shared token and by a bitmap of their tokens, and the rest
 are verified on the lines' real words.
 
-Copies of a line enter the join once. Lines with a frequent token in their prefix are first compared
-with a few neighbours, and two lines that this removes are never paired. So of a large family of
-variants, only the few lines that are left meet all the others.
+Copies of a line enter the join once. Lines that share a prefix token with many others of their size
+are first compared with a few neighbours, and two lines that this removes are never paired. So of a
+large family of variants, only the few lines that are left meet all the others.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -27,16 +28,22 @@ _PLACE = ["no_id", "doc_id", "text_hash", "line_no"]
 # 128 bits that identify a line's text.
 _LINE_KEY = ["line_id", "line_check"]
 
-# A token is its word's 32-bit hash, plus the logarithm of the word's frequency in the bits above that.
-_LEVEL = "shiftright(token + 2147483648L, 32)"
+# Tables of hashes have too many different values for a dictionary, so trying one only costs time.
+_NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+
+# A token is 31 bits of its word's hash, and from bit 32 on the logarithm of the word's frequency.
+_LEVEL = "shiftright(token, 32)"
 # Words that occur 2 to the power 7 times or more may be shared by a large family of lines.
 _CROWDED = f"{_LEVEL} >= 7"
+# Its sizes mostly lie in two size classes, a third of a doubling wide each, so one has this many lines.
+_FAMILY_LINES = 64
 # Such a token's lines are dealt into neighbourhoods of about 32, or into 4,096 larger ones.
 _N_NEIGHBOURHOODS = f"shiftleft(1L, int(least({_LEVEL} - 5, 12)))"
 # A line's words each flip one of 64 `bits`. That says little about longer lines than this, so those
 # have three more bitmaps, each of a quarter of the words.
 _SHORT_LINE = 32
 _QUARTERS = ["bits_1", "bits_2", "bits_3"]
+_QUARTER_BORDERS = [-(2**30), 0, 2**30]
 
 
 def _words() -> Column:
@@ -49,9 +56,8 @@ def _document_key() -> dict[str, Column]:
     return {"no_id": F.isnull("doc_id"), "doc_id": F.coalesce("doc_id", F.lit(0)), "text_hash": F.xxhash64("text")}
 
 
-def _lines(docs: DataFrame) -> DataFrame:
-    """Every line with its place and key."""
-    keyed = docs.select("doc_id", "text").withColumns(_document_key())
+def _lines(keyed: DataFrame) -> DataFrame:
+    """Every line of the keyed documents, with its place and key."""
     lines = keyed.select(*_document_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     return lines.withColumns({"line_id": F.xxhash64("line"), "line_check": F.xxhash64(F.lit(1), "line")})
 
@@ -62,42 +68,56 @@ def _distinct(lines: DataFrame) -> DataFrame:
     return firsts.select(*_LINE_KEY, "place", _words().alias("words"))
 
 
+def _cell(word_hash: Column, n_cells: int) -> Column:
+    return word_hash.bitwiseAND(n_cells - 1)
+
+
 def _frequency_levels(hashed: DataFrame, n_cells: int) -> Column:
     """One byte per cell: the logarithm of how many distinct lines hold the words that hash to it.
 
     Its size is fixed, so every task can order its tokens without a join. Words that share a cell
     seem commoner than they are. That may add candidates, but any fixed order finds every match.
     """
-    cells = hashed.selectExpr("explode(hashes) AS hash").selectExpr(f"pmod(hash, {n_cells}) AS cell")
+    cells = hashed.selectExpr("explode(hashes) AS hash").select(_cell(F.col("hash"), n_cells).alias("cell"))
     levels = cells.groupBy("cell").agg(F.expr("floor(log2(count(*))) AS level"))
     eight_cells = F.expr("sum(shiftleft(level, cell % 8 * 8))")
     table = bytearray(n_cells + 8)
     for index, packed in levels.groupBy(F.expr("cell div 8")).agg(eight_cells).collect():
         table[8 * index : 8 * index + 8] = packed.to_bytes(8, "little")
-    return F.lit(bytes(table))
+    # Cells are looked up as positions, of which 0 and 1 both name the first byte.
+    return F.lit(bytes([max(table[:2])]) + table[2:])
+
+
+def _with_bitmaps(hashed: DataFrame) -> DataFrame:
+    """Add each line's `size` and bitmaps. Borders sorted in among the hashes cut them into quarters."""
+    bordered = F.sort_array(F.concat("hashes", F.array(*map(F.lit, _QUARTER_BORDERS))))
+    cuts = ["0", *(f"int(array_position(bordered, {border}))" for border in _QUARTER_BORDERS), "size(bordered) + 1"]
+    quarters = (f"slice(bordered, {start} + 1, {end} - {start} - 1)" for start, end in pairwise(cuts))
+    bitmaps = {
+        name: F.expr(f"aggregate({quarter}, 0L, (bits, h) -> bits ^ shiftleft(1L, h))")
+        for name, quarter in zip(["bits_0", *_QUARTERS], quarters)
+    }
+    flipped = hashed.withColumns({"size": F.size("hashes"), "bordered": bordered}).withColumns(bitmaps)
+    of_long_lines = (f"if(size > {_SHORT_LINE}, {name}, 0L) AS {name}" for name in _QUARTERS)
+    return flipped.selectExpr(*hashed.columns, "size", f"{' ^ '.join(bitmaps)} AS bits", *of_long_lines)
 
 
 @frees_scratch
 def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
     """Per distinct line with a word: its first `place`, its `size`, its `prefix` of rarest tokens, and its bitmaps."""
-    hashed = materialize(_distinct(lines).selectExpr(*_LINE_KEY, "place", "transform(words, w -> hash(w)) AS hashes"))
+    hashed = _distinct(lines).selectExpr(*_LINE_KEY, "place", "transform(words, w -> hash(w)) AS hashes")
+    hashed = materialize(_with_bitmaps(hashed), _NO_DICTIONARY)
     levels = _frequency_levels(hashed, n_cells)
 
     def token(word_hash: Column) -> Column:
-        level = F.ascii(F.substr(levels, F.pmod(word_hash, F.lit(n_cells)) + 1, F.lit(1))).cast("long")
+        # Lambdas are interpreted, and there bit operations cost far less than checked arithmetic.
+        level = F.ascii(F.substr(levels, _cell(word_hash, n_cells), F.lit(1))).cast("long")
         # Spark sorts an array without boxing its elements only if they cannot be null.
-        return F.coalesce(F.shiftleft(level, 32) + word_hash, F.lit(0))
+        return F.coalesce(F.shiftleft(level, 32).bitwiseOR(F.shiftrightunsigned(word_hash, 1)), F.lit(0))
 
     min_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
     prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(f"int(size - {min_overlap} + 1)"))
-    flipped = "bits ^ shiftleft(1L, h)"
-    bitmaps = {"bits": f"aggregate(hashes, 0L, (bits, h) -> {flipped})"}
-    for number, name in enumerate(_QUARTERS, 1):
-        of_quarter = f"aggregate(hashes, 0L, (bits, h) -> if((h & 192) = {number * 64}, {flipped}, bits))"
-        bitmaps[name] = f"if(size > {_SHORT_LINE}, {of_quarter}, 0L)"
-    sized = hashed.withColumn("size", F.size("hashes")).where("size > 0")
-    sketched = sized.withColumns({"prefix": prefix} | {name: F.expr(sql) for name, sql in bitmaps.items()})
-    return materialize(sketched.drop("hashes"))
+    return materialize(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"), _NO_DICTIONARY)
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -123,9 +143,16 @@ def _prefix_entries(sketches: DataFrame, *carried: str) -> DataFrame:
     return sketches.select("line_id", "size", "bits", *_QUARTERS, *carried, entry)
 
 
+def _family_tokens(sketches: DataFrame) -> DataFrame:
+    """The tokens that many lines of about one size have in their prefix."""
+    classed = sketches.withColumn("size_class", F.expr("floor(3 * log2(size))"))
+    holders = _prefix_entries(classed, "size_class").where(_CROWDED).groupBy("token", "size_class").count()
+    return holders.where(F.col("count") >= _FAMILY_LINES).select("token")
+
+
 def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each crowded token in a line's prefix, the line with one earlier holder of it, if they may match."""
-    entries = _prefix_entries(sketches, "place").where(_CROWDED)
+    """For each family's token in a line's prefix, the line with one earlier holder of it, if they may match."""
+    entries = possibly_among(_prefix_entries(sketches, "place").where(_CROWDED), _family_tokens(sketches), "token")
     neighbourhood = F.expr(f"pmod(xxhash64(line_id, token), {_N_NEIGHBOURHOODS})")
     in_order = Window.partitionBy("token", neighbourhood).orderBy("place")
     entry = F.struct("line_id", "size", "position", "bits", *_QUARTERS)
@@ -133,41 +160,56 @@ def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return paired.where(_may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
-def _open_pairs(sketches: DataFrame, removed: DataFrame, threshold: Fraction, n_slices: int) -> DataFrame:
+def _marked(sketches: DataFrame, removed: DataFrame) -> DataFrame:
+    """The sketches with whether each line is `removed`. Most of the other lines pass without a shuffle."""
+    flagged = removed.withColumn("removed", F.lit(True))
+    suspects = materialize(possibly_among(sketches, removed, "line_id").join(flagged, _LINE_KEY, "left"))
+    others = surely_not_among(sketches, removed, "line_id")
+    return suspects.unionByName(others, allowMissingColumns=True).fillna({"removed": False})
+
+
+def _open_pairs(marked: DataFrame, threshold: Fraction, n_slices: int) -> DataFrame:
     """All pairs that pass the filters, except those of two `removed` lines.
 
-    The longer line probes with its whole prefix, and the shorter is indexed under a shorter one.
+    The longer line probes with its whole prefix, in the band of its size. The shorter is indexed under
+    a shorter prefix, in every band where the length and positional filters allow it a partner.
     Under a crowded token, removed lines probe a lane of their own that lists only the open lines.
     """
-    suspects = possibly_among(sketches, removed, "line_id")
-    marked = suspects.join(removed.withColumn("removed", F.lit(True)), _LINE_KEY, "left").unionByName(
-        surely_not_among(sketches, removed, "line_id"), allowMissingColumns=True
-    )
-    entries = _prefix_entries(marked.fillna({"removed": False}), "removed")
     top, bottom = threshold.numerator, threshold.denominator
-    probes = entries.withColumn("lane", F.expr(f"removed AND {_CROWDED}"))
-    index = entries.where(f"(size - position) * {bottom + top}L >= size * {2 * top}L").withColumn(
-        "lane", F.expr(f"explode(if(NOT removed AND {_CROWDED}, array(false, true), array(false)))")
+    entries = _prefix_entries(marked.withColumn("band", F.expr("floor(log2(size))")), "removed", "band")
+    probes = entries.withColumn("lane", F.expr(f"int(removed AND {_CROWDED})"))
+    longest_partner = f"(size - position) * {bottom + top}L div {top} - size"
+    index = (
+        entries.where(f"{longest_partner} >= size")
+        .withColumn("band", F.expr(f"explode(sequence(band, floor(log2({longest_partner}))))"))
+        .withColumn("lane", F.expr(f"explode(if(NOT removed AND {_CROWDED}, array(0, 1), array(0)))"))
     )
     meet = F.expr("""
-        a.token = b.token AND a.lane = b.lane AND NOT (a.removed AND b.removed)
+        a.bucket = b.bucket AND NOT (a.removed AND b.removed)
         AND (a.size > b.size OR a.size = b.size AND a.line_id > b.line_id)
     """)
 
     def join_slice(number: int) -> DataFrame:
-        own = f"pmod(token, {n_slices}) = {number}"
-        pairs = probes.where(own).alias("a").join(index.where(own).alias("b"), _may_match(threshold) & meet)
+        # A join on a single number is sorted by radix.
+        bucket = F.expr("(token * 64 + band) * 2 + lane")
+        a, b = (side.where(f"token % {n_slices} = {number}").withColumn("bucket", bucket) for side in (probes, index))
+        pairs = a.alias("a").join(b.alias("b"), _may_match(threshold) & meet)
         return materialize(pairs.selectExpr("a.line_id AS a", "b.line_id AS b"))
 
     return reduce(DataFrame.union, map(join_slice, range(n_slices)))
 
 
 @frees_scratch
-def _later_matches(pairs: DataFrame, lines: DataFrame, threshold: Fraction) -> DataFrame:
-    """The key of the later line of each pair of line ids (`a`, `b`) whose words reach the threshold."""
+def _later_matches(pairs: DataFrame, keyed: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The key of the later line of each pair of line ids (`a`, `b`) whose words reach the threshold.
+
+    Only the documents in which those lines first occur are split again.
+    """
     pairs = materialize(pairs.distinct())
     wanted = pairs.selectExpr("explode(array(a, b)) AS line_id")
-    sides = materialize(_distinct(possibly_among(lines, wanted, "line_id")))
+    firsts = materialize(possibly_among(sketches, wanted, "line_id").select("line_id", "place.text_hash"))
+    lines = _lines(possibly_among(keyed, firsts, "text_hash"))
+    sides = materialize(_distinct(possibly_among(lines, firsts, "line_id")), _NO_DICTIONARY)
     top, bottom = threshold.numerator, threshold.denominator
     similar = f"size(array_intersect(x.words, y.words)) * {bottom + top}L >= (size(x.words) + size(y.words)) * {top}L"
     later = (f"if(x.place > y.place, x.{name}, y.{name}) AS {name}" for name in _LINE_KEY)
@@ -200,8 +242,8 @@ def remove_similar_lines(
     Lines end at line feeds and are numbered from 0. Two match if the Jaccard index of their sets of
     lower-cased words is `threshold` or more, whether or not the earlier one stays itself. Documents
     are ordered by `doc_id`, null last, and ties by a hash of the text. Word frequencies are counted
-    over all distinct lines in `n_cells` counters. The join takes the tokens in `n_slices` turns, so
-    that only that share of its shuffle lies on disk at once.
+    over all distinct lines in `n_cells` counters, best a power of two. The join takes the tokens in
+    `n_slices` turns, so that only that share of its shuffle lies on disk at once.
 
     Lines without a word always stay, null and empty texts are unchanged, and long ones are compared
     whole. Rows of equal id and text are one document and all get its result. Other columns pass
@@ -209,8 +251,10 @@ def remove_similar_lines(
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    lines = _lines(docs)
-    sketches = _sketches(lines, threshold, n_cells)
-    removed = _later_matches(_neighbour_pairs(sketches, threshold), lines, threshold)
-    removed = removed.union(_later_matches(_open_pairs(sketches, removed, threshold, n_slices), lines, threshold))
-    return _rebuild(docs, sketches.join(removed, _LINE_KEY, "left_anti").select("place.*"))
+    keyed = docs.select("doc_id", "text").withColumns(_document_key())
+    sketches = _sketches(_lines(keyed), threshold, n_cells)
+    removed = _later_matches(_neighbour_pairs(sketches, threshold), keyed, sketches, threshold)
+    open_pairs = _open_pairs(_marked(sketches, removed), threshold, n_slices)
+    removed = removed.union(_later_matches(open_pairs, keyed, sketches, threshold))
+    kept = _marked(sketches.select(*_LINE_KEY, "place"), removed).where("NOT removed")
+    return _rebuild(docs, kept.select("place.*"))
