@@ -30,6 +30,7 @@ _LINE_KEY = ["line_id", "line_check"]
 
 # Tables of hashes have too many different values for a dictionary, so trying one only costs time.
 _NO_DICTIONARY = {"parquet.enable.dictionary": "false"}
+_UNCOMPRESSED = _NO_DICTIONARY | {"compression": "none"}
 
 # A token is 31 bits of its word's hash, and from bit 32 on the logarithm of the word's frequency.
 _LEVEL = "shiftright(token, 32)"
@@ -91,13 +92,15 @@ def _frequency_levels(hashed: DataFrame, n_cells: int) -> Column:
 def _with_bitmaps(hashed: DataFrame) -> DataFrame:
     """Add each line's `size` and bitmaps. Borders sorted in among the hashes cut them into quarters."""
     bordered = F.sort_array(F.concat("hashes", F.array(*map(F.lit, _QUARTER_BORDERS))))
-    cuts = ["0", *(f"int(array_position(bordered, {border}))" for border in _QUARTER_BORDERS), "size(bordered) + 1"]
-    quarters = (f"slice(bordered, {start} + 1, {end} - {start} - 1)" for start, end in pairwise(cuts))
+    cuts = {f"cut_{n}": F.array_position("bordered", border).cast("int") for n, border in enumerate(_QUARTER_BORDERS)}
+    ends = ["0", *cuts, "size(bordered) + 1"]
+    quarters = (f"slice(bordered, {start} + 1, {end} - {start} - 1)" for start, end in pairwise(ends))
     bitmaps = {
         name: F.expr(f"aggregate({quarter}, 0L, (bits, h) -> bits ^ shiftleft(1L, h))")
         for name, quarter in zip(["bits_0", *_QUARTERS], quarters)
     }
-    flipped = hashed.withColumns({"size": F.size("hashes"), "bordered": bordered}).withColumns(bitmaps)
+    sized = hashed.withColumns({"size": F.size("hashes"), "bordered": bordered})
+    flipped = sized.withColumns(cuts).withColumns(bitmaps)
     of_long_lines = (f"if(size > {_SHORT_LINE}, {name}, 0L) AS {name}" for name in _QUARTERS)
     return flipped.selectExpr(*hashed.columns, "size", f"{' ^ '.join(bitmaps)} AS bits", *of_long_lines)
 
@@ -106,7 +109,7 @@ def _with_bitmaps(hashed: DataFrame) -> DataFrame:
 def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
     """Per distinct line with a word: its first `place`, its `size`, its `prefix` of rarest tokens, and its bitmaps."""
     hashed = _distinct(lines).selectExpr(*_LINE_KEY, "place", "transform(words, w -> hash(w)) AS hashes")
-    hashed = materialize(_with_bitmaps(hashed), _NO_DICTIONARY)
+    hashed = materialize(_with_bitmaps(hashed), _UNCOMPRESSED)
     levels = _frequency_levels(hashed, n_cells)
 
     def token(word_hash: Column) -> Column:
@@ -117,7 +120,7 @@ def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
 
     min_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
     prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(f"int(size - {min_overlap} + 1)"))
-    return materialize(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"), _NO_DICTIONARY)
+    return materialize(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"), _UNCOMPRESSED)
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -221,14 +224,15 @@ def _rebuild(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
     key = _document_key()
     kept = materialize(kept_places.groupBy(*key).agg(F.collect_list("line_no").alias("kept")))
     numbers = F.sequence(F.lit(0), F.size("lines") - 1)
-    worded = F.filter(numbers, lambda n: F.col("lines")[n].rlike(WORD))
+    unlisted = F.array_except(numbers, F.coalesce("kept", F.array()))
     staying = F.transform(F.array_except(numbers, "removed_lines"), lambda n: F.col("lines")[n])
     rebuilt = (
         pack(docs, **key)
         .join(kept, list(key), "left")
         .withColumn("lines", F.split(or_empty("row.text"), "\n"))
-        .withColumn("removed_lines", F.array_except(worded, F.coalesce("kept", F.array())))
-        .withColumn("text", F.when(F.col("row.text").isNotNull(), F.array_join(staying, "\n")))
+        .withColumn("removed_lines", F.filter(unlisted, lambda n: F.col("lines")[n].rlike(WORD)))
+        .withColumn("text", F.when(F.size("removed_lines") > 0, F.array_join(staying, "\n")))
+        .withColumn("text", F.coalesce("text", "row.text"))
     )
     return unpack(rebuilt, "text", "removed_lines")
 
