@@ -38,7 +38,8 @@ def many_quotes(spark):
 def test_active_tickers(spark, data_dir):
     periods = defaultdict(list)
     for row in rows_with(data_dir, "cod_negociacao", "data_pregao"):
-        for period in ("all", f"{row['data_pregao']:%Y}", f"{row['data_pregao']:%Y-%m}"):
+        day = row["data_pregao"].isoformat()
+        for period in ("all", day[:4], day[:7]):
             periods[period].append(row["cod_negociacao"])
     expected = [(p, len(t), pytest.approx(len(set(t)), rel=0.03, abs=2)) for p, t in sorted(periods.items())]
     assert sorted(tuples_of(analytics.approx_active_tickers(spark, data_dir))) == expected
