@@ -15,6 +15,7 @@ from __future__ import annotations
 from fractions import Fraction
 from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,9 +49,14 @@ _QUARTER_BORDERS = [-(2**30), 0, 2**30]
 
 
 def _words() -> Column:
-    """A line's distinct, lower-cased words. Plain replacements are several times faster than a pattern."""
-    spaced = reduce(lambda text, space: F.replace(text, F.lit(space), F.lit(" ")), "\t\v\f\r", F.lower("line"))
-    return F.array_except(F.split(spaced, " "), F.array(F.lit("")))
+    """A line's distinct, lower-cased words.
+
+    Plain replacements are several times faster than a pattern, and finding that none is needed is faster still.
+    """
+    line, spaces = F.col("line"), [F.lit(space) for space in "\t\v\f\r"]
+    replaced = reduce(lambda text, space: F.replace(text, space, F.lit(" ")), spaces, line)
+    spaced = F.when(reduce(or_, map(line.contains, spaces)), replaced).otherwise(line)
+    return F.array_except(F.split(F.lower(spaced), " "), F.array(F.lit("")))
 
 
 def _document_key() -> dict[str, Column]:
@@ -74,35 +80,34 @@ def _cell(word_hash: Column, n_cells: int) -> Column:
 
 
 def _frequency_levels(hashed: DataFrame, n_cells: int) -> Column:
-    """One byte per cell: the logarithm of how many distinct lines hold the words that hash to it.
+    """An array of one byte per cell: the logarithm of how many distinct lines hold the words that hash to it.
 
-    Its size is fixed, so every task can order its tokens without a join. Words that share a cell
+    Its size is bounded, so every task can order its tokens without a join. Words that share a cell
     seem commoner than they are. That may add candidates, but any fixed order finds every match.
+    It is a subquery, because the text of a literal would be copied into every description of the plan.
     """
     cells = hashed.selectExpr("explode(hashes) AS hash").select(_cell(F.col("hash"), n_cells).alias("cell"))
-    levels = cells.groupBy("cell").agg(F.expr("floor(log2(count(*))) AS level"))
-    eight_cells = F.expr("sum(shiftleft(level, cell % 8 * 8))")
-    table = bytearray(n_cells + 8)
-    for index, packed in levels.groupBy(F.expr("cell div 8")).agg(eight_cells).collect():
-        table[8 * index : 8 * index + 8] = packed.to_bytes(8, "little")
-    # Cells are looked up as positions, of which 0 and 1 both name the first byte.
-    return F.lit(bytes([max(table[:2])]) + table[2:])
+    counted = cells.groupBy("cell").agg(F.expr("cell * 64L + floor(log2(count(*))) AS entry"))
+    in_order = counted.agg(F.sort_array(F.collect_list("entry")).alias("entries"))
+    # A level also fills the unused cells before its own, which no word looks up.
+    filled = "array_repeat(tinyint(entry % 64), int(entry div 64 - previous div 64))"
+    shifted = "slice(array_prepend(entries, -64L), 1, size(entries))"
+    return in_order.selectExpr(f"flatten(zip_with(entries, {shifted}, (entry, previous) -> {filled}))").scalar()
 
 
 def _with_bitmaps(hashed: DataFrame) -> DataFrame:
     """Add each line's `size` and bitmaps. Borders sorted in among the hashes cut them into quarters."""
     bordered = F.sort_array(F.concat("hashes", F.array(*map(F.lit, _QUARTER_BORDERS))))
     cuts = {f"cut_{n}": F.array_position("bordered", border).cast("int") for n, border in enumerate(_QUARTER_BORDERS)}
-    ends = ["0", *cuts, "size(bordered) + 1"]
-    quarters = (f"slice(bordered, {start} + 1, {end} - {start} - 1)" for start, end in pairwise(ends))
-    bitmaps = {
-        name: F.expr(f"aggregate({quarter}, 0L, (bits, h) -> bits ^ shiftleft(1L, h))")
-        for name, quarter in zip(["bits_0", *_QUARTERS], quarters)
-    }
-    sized = hashed.withColumns({"size": F.size("hashes"), "bordered": bordered})
-    flipped = sized.withColumns(cuts).withColumns(bitmaps)
+    names, ends = ["bits_0", *_QUARTERS], ["0", *cuts, "size(bordered) + 1"]
+    quarters = (F.expr(f"slice(bordered, {start} + 1, {end} - {start} - 1)") for start, end in pairwise(ends))
+    sized = hashed.withColumns({"size": F.size("hashes"), "bordered": bordered}).withColumns(cuts)
+    # As arguments of `aggregate` the slices would be interpreted, element by element. A generator compiles them.
+    sliced = sized.select("*", F.inline(F.array(F.struct(*quarters))).alias(*names))
+    bitmaps = {name: F.expr(f"aggregate({name}, 0L, (bits, h) -> bits ^ shiftleft(1L, h))") for name in names}
+    flipped = sliced.withColumns(bitmaps)
     of_long_lines = (f"if(size > {_SHORT_LINE}, {name}, 0L) AS {name}" for name in _QUARTERS)
-    return flipped.selectExpr(*hashed.columns, "size", f"{' ^ '.join(bitmaps)} AS bits", *of_long_lines)
+    return flipped.selectExpr(*hashed.columns, "size", f"{' ^ '.join(names)} AS bits", *of_long_lines)
 
 
 @frees_scratch
@@ -110,17 +115,18 @@ def _sketches(lines: DataFrame, threshold: Fraction, n_cells: int) -> DataFrame:
     """Per distinct line with a word: its first `place`, its `size`, its `prefix` of rarest tokens, and its bitmaps."""
     hashed = _distinct(lines).selectExpr(*_LINE_KEY, "place", "transform(words, w -> hash(w)) AS hashes")
     hashed = materialize(_with_bitmaps(hashed), _UNCOMPRESSED)
-    levels = _frequency_levels(hashed, n_cells)
+    # Used only once, `levels` is moved into the lambda by Spark and never copied into a row.
+    worded = hashed.where("size > 0").withColumn("levels", _frequency_levels(hashed, n_cells))
 
     def token(word_hash: Column) -> Column:
         # Lambdas are interpreted, and there bit operations cost far less than checked arithmetic.
-        level = F.ascii(F.substr(levels, _cell(word_hash, n_cells), F.lit(1))).cast("long")
+        level = F.get("levels", _cell(word_hash, n_cells)).cast("long")
         # Spark sorts an array without boxing its elements only if they cannot be null.
         return F.coalesce(F.shiftleft(level, 32).bitwiseOR(F.shiftrightunsigned(word_hash, 1)), F.lit(0))
 
     min_overlap = f"(size * {threshold.numerator}L + {threshold.denominator - 1}) div {threshold.denominator}"
     prefix = F.slice(F.sort_array(F.transform("hashes", token)), 1, F.expr(f"int(size - {min_overlap} + 1)"))
-    return materialize(hashed.where("size > 0").withColumn("prefix", prefix).drop("hashes"), _UNCOMPRESSED)
+    return materialize(worded.withColumn("prefix", prefix).drop("hashes", "levels"), _UNCOMPRESSED)
 
 
 def _may_match(threshold: Fraction) -> Column:
@@ -210,9 +216,9 @@ def _later_matches(pairs: DataFrame, keyed: DataFrame, sketches: DataFrame, thre
     """
     pairs = materialize(pairs.distinct())
     wanted = pairs.selectExpr("explode(array(a, b)) AS line_id")
-    firsts = materialize(possibly_among(sketches, wanted, "line_id").select("line_id", "place.text_hash"))
+    firsts = possibly_among(sketches, wanted, "line_id").select("place.text_hash")
     lines = _lines(possibly_among(keyed, firsts, "text_hash"))
-    sides = materialize(_distinct(possibly_among(lines, firsts, "line_id")), _NO_DICTIONARY)
+    sides = materialize(_distinct(possibly_among(lines, wanted, "line_id")), _NO_DICTIONARY)
     top, bottom = threshold.numerator, threshold.denominator
     similar = f"size(array_intersect(x.words, y.words)) * {bottom + top}L >= (size(x.words) + size(y.words)) * {top}L"
     later = (f"if(x.place > y.place, x.{name}, y.{name}) AS {name}" for name in _LINE_KEY)
@@ -220,6 +226,12 @@ def _later_matches(pairs: DataFrame, keyed: DataFrame, sketches: DataFrame, thre
     return materialize(compared.where(similar).selectExpr(*later).distinct())
 
 
+def _kept_places(sketches: DataFrame, removed: DataFrame) -> DataFrame:
+    """The first place of each line that is not removed."""
+    cleared = possibly_among(sketches, removed, "line_id").join(removed, _LINE_KEY, "left_anti")
+    return cleared.unionByName(surely_not_among(sketches, removed, "line_id")).select("place.*")
+
+
 def _rebuild(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
     key = _document_key()
     kept = materialize(kept_places.groupBy(*key).agg(F.collect_list("line_no").alias("kept")))
@@ -260,5 +272,4 @@ def remove_similar_lines(
     removed = _later_matches(_neighbour_pairs(sketches, threshold), keyed, sketches, threshold)
     open_pairs = _open_pairs(_marked(sketches, removed), threshold, n_slices)
     removed = removed.union(_later_matches(open_pairs, keyed, sketches, threshold))
-    kept = _marked(sketches.select(*_LINE_KEY, "place"), removed).where("NOT removed")
-    return _rebuild(docs, kept.select("place.*"))
+    return _rebuild(docs, _kept_places(sketches, removed))

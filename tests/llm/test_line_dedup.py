@@ -50,6 +50,33 @@ def test_a_large_family_of_variants_is_not_expanded_into_its_pairs(spark, monkey
     assert sum(n_pairs) < 30 * len(variants)
 
 
+def test_word_frequencies_are_neither_collected_nor_spelled_out_in_plans_nor_copied_into_rows(spark, monkeypatch):
+    def describe_and_write(rows, *options):
+        plans.append(plan_of(rows))
+        return write(rows, *options)
+
+    plans, write = [], line_dedup.materialize
+    docs = documents(spark, [(1, "a b c d e"), (2, "a b c d\nf g")])
+    with monkeypatch.context() as patched:
+        patched.setattr(line_dedup, "materialize", describe_and_write)
+        patched.setattr(type(docs), "collect", lambda _: pytest.fail("Rows were collected"))
+        cleaned = remove_similar_lines(docs)
+    assert max(map(len, plans)) < 100_000
+    assert not any("levels#" in plan for plan in plans)
+    assert by_id(cleaned.select("doc_id", "text").collect()) == [(1, "a b c d e"), (2, "f g")]
+
+
+def test_each_used_cell_holds_the_logarithm_of_its_count(spark):
+    hashed = spark.createDataFrame([([0] * 4 + [1] + [5] * 9 + [-1, 15],)], "hashes array<int>")
+    (levels,) = spark.range(1).select(line_dedup._frequency_levels(hashed, 16)).first()
+    assert [levels[cell] for cell in (0, 1, 5, 15)] == [2, 0, 3, 1]
+
+
+def test_each_kind_of_white_space_separates_words(spark):
+    text = "\n".join(f"One{space}two" for space in [" ", "\t", "\v", "\f", "\r", " \t\r ", "\N{NO-BREAK SPACE}"])
+    assert remove_similar_lines(documents(spark, [(1, text)])).first().removed_lines == [1, 2, 3, 4, 5]
+
+
 def test_nulls_repeats_ties_long_texts_and_clashing_columns(spark):
     long = "\n".join(f"line {n}" for n in range(20_000))
     rows = [(None, "a b c d\nnew"), (1, None), (2, ""), (3, "a b c d e\n\nx\nX"), (3, "a b c d e\n\nx\nX")]
