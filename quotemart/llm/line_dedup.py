@@ -5,16 +5,18 @@ ordered rarest first, and two similar lines must then share one of their first f
 filtered by length, by the position of the shared token and by a bitmap of their tokens, and the rest
 are verified on the lines' real words.
 
-Copies of a line enter the join once. Lines that share a prefix token with many others of their size
-are first compared with a few neighbours, and two lines that this removes are never paired. So of a
-large family of variants, only the few lines that are left meet all the others.
+Copies of a line enter the join once, and one earlier match is enough to remove a line. So lines that
+share a prefix token with many others of their size are first compared with a few neighbours, then
+with ever larger samples of that family, and stop looking once they have a match. The more matches a
+line has, the sooner it stops, so a family's matching pairs are never all listed. The lines still open
+after that meet all earlier lines, which keeps the result exact.
 """
 
 from __future__ import annotations
 
 from fractions import Fraction
 from functools import reduce
-from itertools import pairwise
+from itertools import count, pairwise, takewhile
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
@@ -41,6 +43,11 @@ _CROWDED = f"{_LEVEL} >= 7"
 _FAMILY_LINES = 64
 # Such a token's lines are dealt into neighbourhoods of about 32, or into 4,096 larger ones.
 _N_NEIGHBOURHOODS = f"shiftleft(1L, int(least({_LEVEL} - 5, 12)))"
+# Each sample of a family is so many times larger than the one before, and the first has about 4 lines or more.
+_SAMPLE_GROWTH = 32
+_SMALLEST_SAMPLE = 4
+# A number that never falls from one place to a later one, and is narrower to shuffle than the place.
+_ROUGH_PLACE = f"if(place.no_id, {2**63 - 1}L, place.doc_id)"
 # A line's words each flip one of 64 `bits`. That says little about longer lines than this, so those
 # have three more bitmaps, each of a quarter of the words.
 _SHORT_LINE = 32
@@ -153,15 +160,14 @@ def _prefix_entries(sketches: DataFrame, *carried: str) -> DataFrame:
 
 
 def _family_tokens(sketches: DataFrame) -> DataFrame:
-    """The tokens that many lines of about one size have in their prefix."""
+    """The tokens that many lines of about one size have in their prefix, with the `count` of those lines."""
     classed = sketches.withColumn("size_class", F.expr("floor(3 * log2(size))"))
     holders = _prefix_entries(classed, "size_class").where(_CROWDED).groupBy("token", "size_class").count()
-    return holders.where(F.col("count") >= _FAMILY_LINES).select("token")
+    return holders.where(F.col("count") >= _FAMILY_LINES)
 
 
-def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
-    """For each family's token in a line's prefix, the line with one earlier holder of it, if they may match."""
-    entries = possibly_among(_prefix_entries(sketches, "place").where(_CROWDED), _family_tokens(sketches), "token")
+def _neighbour_pairs(entries: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each prefix entry's line with one earlier holder of its token, if they may match."""
     neighbourhood = F.expr(f"pmod(xxhash64(line_id, token), {_N_NEIGHBOURHOODS})")
     in_order = Window.partitionBy("token", neighbourhood).orderBy("place")
     entry = F.struct("line_id", "size", "position", "bits", *_QUARTERS)
@@ -169,6 +175,20 @@ def _neighbour_pairs(sketches: DataFrame, threshold: Fraction) -> DataFrame:
     return paired.where(_may_match(threshold)).selectExpr("a.line_id AS a", "b.line_id AS b")
 
 
+def _sampled_pairs(entries: DataFrame, removed: DataFrame, step: int, threshold: Fraction) -> DataFrame:
+    """Each open line with one in `step` of the earlier holders of each of its tokens, if they may match."""
+    sample = entries.where(f"pmod(xxhash64(token, line_id), {step}) = 0")
+    meet = F.expr("a.token = b.token AND a.place > b.place")
+    pairs = _not_removed(entries, removed).alias("a").join(sample.alias("b"), _may_match(threshold) & meet)
+    return pairs.selectExpr("a.line_id AS a", "b.line_id AS b")
+
+
+def _not_removed(rows: DataFrame, removed: DataFrame) -> DataFrame:
+    """The rows of the lines that are not removed. Most of them pass without a shuffle."""
+    cleared = possibly_among(rows, removed, "line_id").join(removed, _LINE_KEY, "left_anti")
+    return cleared.unionByName(surely_not_among(rows, removed, "line_id"))
+
+
 def _marked(sketches: DataFrame, removed: DataFrame) -> DataFrame:
     """The sketches with whether each line is `removed`. Most of the other lines pass without a shuffle."""
     flagged = removed.withColumn("removed", F.lit(True))
@@ -178,14 +198,15 @@ def _marked(sketches: DataFrame, removed: DataFrame) -> DataFrame:
 
 
 def _open_pairs(marked: DataFrame, threshold: Fraction, n_slices: int) -> DataFrame:
-    """All pairs that pass the filters, except those of two `removed` lines.
+    """All pairs that pass the filters and whose later line is not `removed` yet, and a few more.
 
     The longer line probes with its whole prefix, in the band of its size. The shorter is indexed under
     a shorter prefix, in every band where the length and positional filters allow it a partner.
     Under a crowded token, removed lines probe a lane of their own that lists only the open lines.
     """
     top, bottom = threshold.numerator, threshold.denominator
-    entries = _prefix_entries(marked.withColumn("band", F.expr("floor(log2(size))")), "removed", "band")
+    entries = _prefix_entries(marked.withColumn("band", F.expr("floor(log2(size))")), "removed", "band", "place")
+    entries = entries.withColumn("place", F.expr(f"if({_CROWDED}, {_ROUGH_PLACE}, 0L)"))
     probes = entries.withColumn("lane", F.expr(f"int(removed AND {_CROWDED})"))
     longest_partner = f"(size - position) * {bottom + top}L div {top} - size"
     index = (
@@ -194,7 +215,7 @@ def _open_pairs(marked: DataFrame, threshold: Fraction, n_slices: int) -> DataFr
         .withColumn("lane", F.expr(f"explode(if(NOT removed AND {_CROWDED}, array(0, 1), array(0)))"))
     )
     meet = F.expr("""
-        a.bucket = b.bucket AND NOT (a.removed AND b.removed)
+        a.bucket = b.bucket AND (NOT a.removed AND a.place >= b.place OR NOT b.removed AND b.place >= a.place)
         AND (a.size > b.size OR a.size = b.size AND a.line_id > b.line_id)
     """)
 
@@ -226,10 +247,22 @@ def _later_matches(pairs: DataFrame, keyed: DataFrame, sketches: DataFrame, thre
     return materialize(compared.where(similar).selectExpr(*later).distinct())
 
 
-def _kept_places(sketches: DataFrame, removed: DataFrame) -> DataFrame:
-    """The first place of each line that is not removed."""
-    cleared = possibly_among(sketches, removed, "line_id").join(removed, _LINE_KEY, "left_anti")
-    return cleared.unionByName(surely_not_among(sketches, removed, "line_id")).select("place.*")
+@frees_scratch
+def _family_matches(keyed: DataFrame, sketches: DataFrame, threshold: Fraction) -> DataFrame:
+    """The keys of the lines that match an earlier neighbour, or an earlier line in a sample of their family."""
+    families = materialize(_family_tokens(sketches))
+    entries = possibly_among(_prefix_entries(sketches, "line_check", "place").where(_CROWDED), families, "token")
+    entries = materialize(entries)
+    removed = _later_matches(_neighbour_pairs(entries, threshold), keyed, sketches, threshold)
+
+    def large_enough(step: int) -> DataFrame:
+        return families.where(F.col("count") >= step * _SMALLEST_SAMPLE)
+
+    steps = takewhile(lambda step: not large_enough(step).isEmpty(), (_SAMPLE_GROWTH**n for n in count(1)))
+    for step in sorted(steps, reverse=True):
+        pairs = _sampled_pairs(possibly_among(entries, large_enough(step), "token"), removed, step, threshold)
+        removed = removed.union(_later_matches(pairs, keyed, sketches, threshold))
+    return removed
 
 
 def _rebuild(docs: DataFrame, kept_places: DataFrame) -> DataFrame:
@@ -269,7 +302,7 @@ def remove_similar_lines(
         raise ValueError("threshold must be above 0 and at most 1")
     keyed = docs.select("doc_id", "text").withColumns(_document_key())
     sketches = _sketches(_lines(keyed), threshold, n_cells)
-    removed = _later_matches(_neighbour_pairs(sketches, threshold), keyed, sketches, threshold)
+    removed = _family_matches(keyed, sketches, threshold)
     open_pairs = _open_pairs(_marked(sketches, removed), threshold, n_slices)
     removed = removed.union(_later_matches(open_pairs, keyed, sketches, threshold))
-    return _rebuild(docs, _kept_places(sketches, removed))
+    return _rebuild(docs, _not_removed(sketches, removed).select("place.*"))

@@ -23,6 +23,13 @@ def cleaned_by_brute_force(texts, threshold):
     return cleaned
 
 
+def loose_family(n_variants):
+    """Variants of a made-up line, many of them so far from it that they match few of the others, or none."""
+    random = Random(2)
+    original = prose(random, 60)
+    return [edited(random, original, random.randint(1, 10)) for _ in range(n_variants)]
+
+
 @pytest.mark.parametrize(("threshold", "n_cells"), [(Fraction(4, 5), 4096), (Fraction(3, 5), 7)])
 def test_removed_lines_equal_those_of_comparing_all_pairs(spark, as_if_large, threshold, n_cells):
     random = Random(n_cells)
@@ -50,6 +57,28 @@ def test_a_large_family_of_variants_is_not_expanded_into_its_pairs(spark, monkey
     assert sum(n_pairs) < 30 * len(variants)
 
 
+def test_the_pairs_of_a_loose_family_grow_in_proportion_to_it(spark, monkeypatch):
+    def count_and_verify(pairs, *others):
+        n_pairs[-1] += pairs.count()
+        return verify(pairs, *others)
+
+    n_pairs, verify = [], line_dedup._later_matches
+    monkeypatch.setattr(line_dedup, "_later_matches", count_and_verify)
+    for n_variants in (1_500, 6_000):
+        n_pairs.append(0)
+        remove_similar_lines(documents(spark, list(enumerate(loose_family(n_variants)))))
+    assert n_pairs[1] < 6 * n_pairs[0]
+
+
+def test_several_samples_of_a_family_in_few_documents_remove_what_comparing_all_pairs_does(spark, monkeypatch):
+    monkeypatch.setattr(line_dedup, "_SAMPLE_GROWTH", 8)
+    lines, ids = loose_family(900), [-7, 3, None]
+    texts = ["\n".join(lines[start::3]) for start in range(3)]
+    cleaned = remove_similar_lines(documents(spark, list(zip(ids, texts))))
+    found = by_id(cleaned.select("doc_id", "text", "removed_lines").collect())
+    assert found == [(ids[n], *result) for n, *result in cleaned_by_brute_force(texts, Fraction(4, 5))]
+
+
 def test_word_frequencies_are_neither_collected_nor_spelled_out_in_plans_nor_copied_into_rows(spark, monkeypatch):
     def describe_and_write(rows, *options):
         plans.append(plan_of(rows))
