@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,13 +26,18 @@ from quotemart.schema import (
 )
 from quotemart.session import run_together
 from quotemart.sources.merge import insert_new
-from quotemart.sources.warehouse import Warehouse, years_in
+from quotemart.sources.warehouse import NO_YEAR, Warehouse, years_in
 
 DEDUPLICATED_STAGE = STAGE.with_columns(n_copies="bigint")
 # `action` is what the last merge that brought the quote did with it.
 CURRENT_QUOTES = Table("current_quotes", {**QUOTE_COLUMNS, "action": "string"}, key=QUOTE_KEY, by_year_of=DATE)
 KEYLESS_STAGED = Table("keyless_staged_quotes", STAGE.columns, key=(ID,))
 KEYLESS_SENT = Table("keyless_batch_quotes", BATCH_COLUMNS, key=BATCH_ORDER)
+# `current_quotes` while it is being filled: the keyless rows are still in it, with their ids, filed under no year.
+_CURRENT_AND_KEYLESS = replace(
+    CURRENT_QUOTES.with_columns(**{ID: "bigint"}),
+    by_year_of=f"IF({TICKER} IS NULL OR {MARKET} IS NULL, NULL, {DATE})",
+)
 
 
 def first_copies(stage: DataFrame) -> DataFrame:
@@ -45,16 +52,21 @@ def deduplicate_stage(warehouse: Warehouse) -> None:
 
 
 def start_current_quotes(warehouse: Warehouse) -> None:
-    """Fill `current_quotes` with the last staged version of each quote, setting keyless rows aside."""
-    has_key = all_present(DATE, TICKER, MARKET)
+    """Fill `current_quotes` with the last staged version of each quote, setting keyless rows aside.
+
+    Stage is read once. The write that files the quotes by year also gathers the keyless rows in one
+    partition, which passes to their own table before the commit.
+    """
+    keyless = ~all_present(DATE, TICKER, MARKET)
     with warehouse.transaction() as transaction:
-        stage = transaction.read(STAGE)
-        latest = last_per_key(stage.where(has_key), QUOTE_KEY, [ID]).withColumn("action", F.lit("unchanged"))
-        run_together(
-            warehouse.spark,
-            lambda: transaction.replace(CURRENT_QUOTES, latest),
-            lambda: transaction.replace(KEYLESS_STAGED, stage.where(~has_key)),
+        # Each keyless row is a group of its own. Files are read in a fixed order, so a retry gives the same numbers.
+        stage = transaction.read(STAGE).withColumn("_keyless_no", F.when(keyless, F.monotonically_increasing_id()))
+        latest = last_per_key(stage, [*QUOTE_KEY, "_keyless_no"], [ID]).withColumns(
+            {ID: F.when(keyless, F.col(ID)), "action": F.lit("unchanged")}
         )
+        transaction.replace(_CURRENT_AND_KEYLESS, latest)
+        transaction.replace(KEYLESS_STAGED, transaction.read(_CURRENT_AND_KEYLESS, [NO_YEAR]))
+        transaction.clear(CURRENT_QUOTES, [NO_YEAR])
 
 
 def _overlay(stored: DataFrame, sent: DataFrame) -> DataFrame:

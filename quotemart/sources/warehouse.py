@@ -24,12 +24,12 @@ from quotemart.sources.files import Folder
 
 YEAR_COLUMN = "trade_year"
 # The partition of rows without a date. No date has this year.
-_NO_YEAR = -(2**31) + 1
+NO_YEAR = -(2**31) + 1
 
 
 def year_of(table: Table) -> Column:
     """The yearly partition of `table` that a row falls into."""
-    return F.expr(f"coalesce(year({table.by_year_of}), {_NO_YEAR})")
+    return F.expr(f"coalesce(year({table.by_year_of}), {NO_YEAR})")
 
 
 def years_in(rows: DataFrame, table: Table) -> list[int] | None:

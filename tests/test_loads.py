@@ -3,9 +3,11 @@
 from dataclasses import replace
 from unittest.mock import patch
 
+import pytest
+
 from quotemart.plans import batches, intake, nightly, versions
 from quotemart.plans.backfill import backfill, reload_year
-from quotemart.plans.staging import append_quotes
+from quotemart.plans.staging import append_quotes, import_stage
 from quotemart.schema import CALENDAR, FACT, STAGE
 from quotemart.sources import dataset
 from quotemart.sources.database import Database, embedded_database
@@ -178,3 +180,22 @@ def test_restatements_can_be_merged_again(spark, warehouse):
         expected = [kept | {"action": "unchanged"}, restated | {"action": action}]
         assert_same_rows(warehouse.read(versions.CURRENT_QUOTES), expected)
     assert warehouse.read(versions.KEYLESS_STAGED).count() == warehouse.read(versions.KEYLESS_SENT).count() == 1
+
+
+@pytest.mark.parametrize("with_keyed", [True, False])
+def test_every_keyless_staged_row_is_set_aside_whatever_its_id(spark, warehouse, with_keyed):
+    flawed = [quote(None), quote(None, price="11"), quote(on=None), quote(on="2019-05-02", tipo_mercado=None)]
+    keyless = [row | {"id_pregao": n} for row in (*flawed, dict.fromkeys(quote())) for n in (7, 7, 8, None)]
+    keyed = numbered([quote(), quote(price="12"), quote(prazo_dias_merc_termo="")]) if with_keyed else []
+    with warehouse.transaction() as transaction:
+        import_stage(transaction, frame(spark, keyless + keyed + keyed))
+    with stopped_at_commit():
+        versions.start_current_quotes(warehouse)
+    versions.start_current_quotes(warehouse)
+    warehouse.free_own_folders()
+    assert_same_rows(warehouse.read(versions.KEYLESS_STAGED), keyless)
+    assert_same_rows(warehouse.read(versions.CURRENT_QUOTES), [row | {"action": "unchanged"} for row in keyed[1:]])
+
+    stage(warehouse, quote())
+    versions.start_current_quotes(warehouse)
+    assert warehouse.read(versions.KEYLESS_STAGED).isEmpty()

@@ -127,3 +127,8 @@ def test_inflated_text_is_parsed_without_a_shuffle(spark, datasets):
 def test_a_refresh_scans_stage_for_the_offered_dates_the_fact_and_the_dimensions(spark, datasets, written_plans):
     loads.daily_refresh(spark, datasets["sample"])
     assert len(re.findall(r"Location: .*stage_quotes", "".join(written_plans))) == 3
+
+
+def test_an_upsert_scans_stage_once_for_current_and_keyless_quotes(spark, datasets, written_plans):
+    loads.restated_quotes_upsert(spark, datasets["sample"])
+    assert len(re.findall(r"Location: .*stage_quotes", "".join(written_plans))) == 1
