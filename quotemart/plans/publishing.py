@@ -15,6 +15,7 @@ from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quotemart.plans.staging import copy_stage_in
 from quotemart.schema import CALENDAR, STAGE, STAR, VOLUME, Table
 from quotemart.sources.files import Folder, escape_glob
 from quotemart.sources.warehouse import YEAR_COLUMN, Warehouse
@@ -64,7 +65,9 @@ def publish_names(warehouse: Warehouse) -> None:
     """Write the script, once. Tables that lie outside the warehouse are first copied in, stored by year."""
     with warehouse.transaction() as transaction:
         transaction.marks["published_names"] = len(PUBLISHED_TABLES)
-        for table in filter(transaction.is_attached, PUBLISHED_TABLES):
+        if transaction.is_attached(STAGE):
+            copy_stage_in(transaction)
+        for table in filter(transaction.is_attached, STAR):
             transaction.replace(table, transaction.read(table))
     folder = Folder(warehouse.spark, warehouse.root)
     if not folder.contains(SCRIPT):

@@ -7,7 +7,7 @@ exactly whether it only lacks new rows or must start again.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemart.operators.numbering import Numbered
@@ -58,6 +58,13 @@ def import_stage(transaction: Transaction, quotes: DataFrame) -> None:
     transaction.replace(STAGE, quotes)
 
 
+def copy_stage_in(transaction: Transaction) -> None:
+    """Store an adopted stage in the warehouse, by year. Noting its last id on the way saves a later scan."""
+    seen = Observation()
+    transaction.replace(STAGE, transaction.read(STAGE).observe(seen, F.max(ID).alias("last_id")))
+    transaction.marks.setdefault(_LAST_ID, seen.get["last_id"] or 0)
+
+
 def reset_stage(transaction: Transaction) -> None:
     """Replace stage with an empty table. Ids start again at 1."""
     _start_afresh(transaction)

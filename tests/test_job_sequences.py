@@ -14,12 +14,13 @@ from quotemart.plans.imports import OVERLONG_VALUES, take_over_stage
 from quotemart.plans.incremental import catch_up_star
 from quotemart.plans.nightly import refresh
 from quotemart.plans.reports import stored_reports
+from quotemart.plans.staging import adopt_stage, last_id
 from quotemart.plans.star import rebuild_star
 from quotemart.plans.versions import deduplicate_stage
 from quotemart.schema import COMPANIES, FACT, STAGE
 from quotemart.sources.warehouse import Warehouse
 from quotemart.streaming.archives import ingest_archives
-from tests.support.build import archive, day, frame, land, numbered, quote, stage
+from tests.support.build import archive, day, deliver, frame, land, numbered, quote, stage
 from tests.support.compare import tuples_of
 
 YEARS, CALENDAR = range(2023, 2024), Calendar(day("2024-01-31"))
@@ -152,3 +153,15 @@ def test_a_new_session_reads_just_the_published_tables_in_plain_sql(spark, tmp_p
     for file in tmp_path.glob("*/*/*/trade_year=2023/*.parquet"):
         file.write_bytes(b"deliberately unreadable")
     assert tuples_of(reader.sql("SELECT cod_negociacao FROM fato_pregao WHERE trade_year = 2022")) == [("A",)]
+
+
+@pytest.mark.parametrize(("ids", "last"), [([5, 41, None, 41, 7], 41), ([-3], -3), ([None], 0), ([], 0)])
+def test_publishing_an_adopted_stage_notes_its_last_id_while_copying_it(warehouse, tmp_path, ids, last):
+    deliver(tmp_path, STAGE, [quote(None, None, id_pregao=number) for number in ids])
+    with warehouse.transaction() as transaction:
+        adopt_stage(transaction, f"{tmp_path}/stage.parquet")
+    publishing.publish_names(warehouse)
+    assert warehouse.read(STAGE).count() == len(ids)
+    for file in tmp_path.glob("warehouse/stage/*/*/*.parquet"):
+        file.write_bytes(b"deliberately unreadable")  # Made up for the test, so that another scan would fail.
+    assert last_id(warehouse.begin()) == last
