@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemart.functions.predicates import all_present
+from quotemart.scratch import materialize
 
 
 def key_violations(rows: DataFrame, key: Sequence[str], nullable: Collection[str] = ()) -> DataFrame:
@@ -22,28 +23,45 @@ def key_violations(rows: DataFrame, key: Sequence[str], nullable: Collection[str
     return counts.select(*key, problem.alias("problem"), "n_rows").where("problem IS NOT NULL")
 
 
-def id_violations(rows: DataFrame, column: str) -> DataFrame:
+def _count_spans(rows: DataFrame, column: str, *groups: Column | str) -> DataFrame:
+    return rows.groupBy(F.shiftright(column, 6).alias("span"), *groups).agg(
+        F.count("*").alias("n_rows"),
+        F.expr(f"bit_count(bit_or(shiftleft(1L, int({column} & 63)))) AS n_ids"),
+        F.expr(f"concat(min({column}), '..', max({column})) AS value"),
+    )
+
+
+def count_keys(rows: DataFrame, serial_id: str, foreign_keys: Collection[str]) -> DataFrame:
+    """The counts that `id_violations` and `orphan_values` need, from one pass over `rows` for both."""
+    keys = [serial_id, *foreign_keys]
+    # Like grouping sets, which would however shuffle the totals of the ids with every foreign-key value.
+    one_key_each = rows.withColumn("_key_no", F.explode(F.lit(list(range(len(keys)))))).withColumns(
+        {key: F.when(F.col("_key_no") == number, F.col(key)) for number, key in enumerate(keys)}
+    )
+    return materialize(_count_spans(one_key_each, serial_id, F.expr("_key_no = 0 AS is_span"), *foreign_keys))
+
+
+def id_violations(rows: DataFrame, column: str, counted: bool = False) -> DataFrame:
     """Null or repeated values of a serial id: `value`, `problem` and `n_rows`.
 
     Neighbouring ids are stored together, so 64 of them are folded into the bits of one number before
     the shuffle. A repeat is therefore located to a short span, written as 'first..last'.
+    With `counted`, `rows` is a result of `count_keys`.
     """
-    spans = rows.groupBy(F.shiftright(column, 6)).agg(
-        F.count("*").alias("n_rows"),
-        F.expr(f"bit_count(bit_or(shiftleft(1L, int({column} & 63)))) AS n_ids"),
-        F.expr(f"concat(min({column}), '..', max({column})) AS value"),
-    )
+    spans = rows.where("is_span") if counted else _count_spans(rows, column)
     problem = "IF(n_ids IS NULL, 'null_key', 'repeated') AS problem"
     return spans.where("NOT n_ids <=> n_rows").selectExpr("value", problem, "n_rows")
 
 
-def orphan_values(rows: DataFrame, known: Mapping[str, DataFrame]) -> DataFrame:
+def orphan_values(rows: DataFrame, known: Mapping[str, DataFrame], counted: bool = False) -> DataFrame:
     """The non-null foreign-key values that their dimension lacks: `column_name`, `value`, `n_rows`.
 
     `known` maps each foreign-key column to its dimension, whose first column is the key. One pass
     counts the rows per value of every column, so a frequent value meets its dimension only once.
+    With `counted`, `rows` is a result of `count_keys`, which has made that pass.
     """
-    counts = rows.groupingSets([[column] for column in known], *known).agg(F.count("*").alias("n_rows"))
+    sets = [[column] for column in known]
+    counts = rows if counted else rows.groupingSets(sets, *known).agg(F.count("*").alias("n_rows"))
     used = counts.select(
         F.coalesce(*(F.when(F.isnotnull(column), column) for column in known)).alias("column_name"),
         F.coalesce(*(F.col(column).cast("string") for column in known)).alias("value"),

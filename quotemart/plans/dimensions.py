@@ -115,7 +115,10 @@ def known_fact_rows(stage: DataFrame, companies: DataFrame, classes: DataFrame)
 
 
 class KeyProfile:
-    """The values of every dimension's columns and of the trade date, counted in one pass over stage."""
+    """The values of every dimension's columns and of the trade date, counted in one pass over stage.
+
+    `counts` holds them all. A row's `table_name` is its dimension, and the other dimensions' columns are null.
+    """
 
     _COLUMNS = {
         COMPANIES: list(COMPANIES.columns),
@@ -131,11 +134,11 @@ class KeyProfile:
         counts = stage.groupingSets(sets, *chain(*sets)).agg(
             first_that_holds(grouped, "").alias("table_name"), F.count("*").alias("n_rows"), F.min(ID).alias("first_id")
         )
-        self._counts = materialize(counts)
+        self.counts = materialize(counts)
 
     def variants(self, dimension: Table) -> DataFrame:
         """What stage offers for one dimension, null keys included, with `n_rows` and `first_id`."""
-        own = self._counts.where(F.col("table_name") == dimension.name)
+        own = self.counts.where(F.col("table_name") == dimension.name)
         return own.select(*self._COLUMNS[dimension], "n_rows", "first_id")
 
     def dimensions(self, calendar: Calendar) -> dict[Table, DataFrame]:
@@ -145,5 +148,5 @@ class KeyProfile:
             **{table: _first_variant(variants, table) for table, variants in keyed.items()},
             CATEGORIES: category_dimension(self.variants(CATEGORIES)),
             MARKETS: market_dimension(self.variants(MARKETS)),
-            CALENDAR: calendar.days(self._counts.sparkSession),
+            CALENDAR: calendar.days(self.counts.sparkSession),
         }

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterator, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quotemart.functions.predicates import any_longer_than, first_that_holds
 from quotemart.layout import TEXT_FIELDS
-from quotemart.operators.constraints import id_violations, key_violations, orphan_values
+from quotemart.operators.constraints import count_keys, id_violations, key_violations, orphan_values
 from quotemart.operators.joins import star_join
 from quotemart.plans.batches import staged_then_waiting
 from quotemart.plans.dimensions import Calendar, KeyProfile, fact_rows, has_dimension_keys, known_fact_rows
@@ -80,16 +80,19 @@ def _labelled_keys(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(f"'{table.name}' AS table_name", f"'{key}' AS column_name", f"string(`{key}`) AS value")
 
 
-def _stage_findings(profile: KeyProfile, calendar: Calendar) -> Iterator[DataFrame]:
+def _stage_findings(profile: KeyProfile, calendar: Calendar) -> DataFrame:
     """The null dimension keys and stray dates of stage, with the rows behind them."""
-    for key in DIMENSION_KEYS:
-        dimension = FOREIGN_KEYS[key]
-        place = f"'{dimension.name}' AS table_name", f"'{key}' AS column_name", "'null_key' AS problem"
-        keyless = profile.variants(dimension).where(F.isnull(key))
-        yield keyless.selectExpr(*place, "string(NULL) AS value", "n_rows", "first_id")
-    place = f"'{FACT.name}' AS table_name", f"'{DATE}' AS column_name", "'outside_calendar' AS problem"
-    stray_days = profile.variants(CALENDAR).where(calendar.excludes())
-    yield stray_days.selectExpr(*place, f"string({DATE}) AS value", "n_rows", "first_id")
+    dimension, stray_day = F.col("table_name"), calendar.excludes()
+    null_key = F.coalesce(
+        *(F.when((dimension == FOREIGN_KEYS[key].name) & F.isnull(key), key) for key in DIMENSION_KEYS)
+    )
+    findings = profile.counts.where(stray_day | null_key.isNotNull()).groupBy(
+        F.when(stray_day, FACT.name).otherwise(dimension).alias("table_name"),
+        F.when(stray_day, DATE).otherwise(null_key).alias("column_name"),
+        F.when(stray_day, "outside_calendar").otherwise("null_key").alias("problem"),
+        F.col(DATE).cast("string").alias("value"),
+    )
+    return findings.agg(F.sum("n_rows").alias("n_rows"), F.min("first_id").alias("first_id"))
 
 
 def find_violations(tables: Mapping[Table, DataFrame], profile: KeyProfile, calendar: Calendar) -> DataFrame:
@@ -97,14 +100,14 @@ def find_violations(tables: Mapping[Table, DataFrame], profile: KeyProfile, cale
     keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table]) for table in FOREIGN_KEYS.values()))
     # Dates outside the calendar are reported from stage, not again as orphans.
     facts = tables[FACT].withColumn(DATE, F.when(~calendar.excludes(), F.col(DATE)))
-    orphans = orphan_values(facts, {column: tables[table] for column, table in FOREIGN_KEYS.items()})
+    counts = count_keys(facts, ID, FOREIGN_KEYS)
+    bad_ids = id_violations(counts, ID, counted=True)
+    orphans = orphan_values(counts, {column: tables[table] for column, table in FOREIGN_KEYS.items()}, counted=True)
     findings = [
         key_violations(keys, keys.columns),
-        id_violations(facts, ID).selectExpr("*", f"'{FACT.name}' AS table_name", f"'{ID}' AS column_name"),
+        bad_ids.selectExpr("*", f"'{FACT.name}' AS table_name", f"'{ID}' AS column_name"),
         orphans.selectExpr("*", f"'{FACT.name}' AS table_name", "'orphan' AS problem"),
-        reduce(DataFrame.union, _stage_findings(profile, calendar))
-        .groupBy("table_name", "column_name", "problem", "value")
-        .agg(F.sum("n_rows").alias("n_rows"), F.min("first_id").alias("first_id")),
+        _stage_findings(profile, calendar),
     ]
     return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), findings)
 

@@ -132,3 +132,9 @@ def test_a_refresh_scans_stage_for_the_offered_dates_the_fact_and_the_dimensions
 def test_an_upsert_scans_stage_once_for_current_and_keyless_quotes(spark, datasets, written_plans):
     loads.restated_quotes_upsert(spark, datasets["sample"])
     assert len(re.findall(r"Location: .*stage_quotes", "".join(written_plans))) == 1
+
+
+def test_the_key_checks_scan_the_fact_and_the_profile_of_stage_once(spark, datasets, written_plans):
+    star.star_rebuild(spark, datasets["sample"])
+    assert len(re.findall(r"ReadSchema: .*first_id:", written_plans[-1])) == 1
+    assert len(re.findall(r"Location: .*/fato_pregao/", "".join(written_plans))) == 1

@@ -47,6 +47,24 @@ def test_all_six_primary_and_five_foreign_keys_are_checked(spark):
     )
 
 
+def test_null_and_repeated_ids_are_told_apart_from_null_foreign_keys(spark):
+    staged = [quote(on=None, id_pregao=number) for number in (None, None, -1, -1, 0, 63, 64, 64, 70)]
+    staged += [quote("", "2017-12-29", id_pregao=200), dict.fromkeys(quote()) | {"id_pregao": 201}]
+    profile = KeyProfile(frame(spark, staged))
+    tables = profile.dimensions(CALENDAR) | {FACT: fact_rows(frame(spark, [*staged, quote("X", id_pregao=None)]))}
+    assert tuples_of(star.find_violations(tables, profile, CALENDAR), *star.STAR_VIOLATIONS.columns) == [
+        ("dim_cod_bdi", "cod_bdi", "null_key", None, 1, 201),
+        ("dim_empresas", "cod_negociacao", "null_key", None, 1, 201),
+        ("dim_papeis", "especificacao_papel", "null_key", None, 1, 201),
+        ("dim_tipo_mercado", "tipo_mercado", "null_key", None, 1, 201),
+        ("fato_pregao", "cod_negociacao", "orphan", "X", 1, None),
+        ("fato_pregao", "data_pregao", "outside_calendar", "2017-12-29", 1, 200),
+        ("fato_pregao", "id_pregao", "null_key", None, 3, None),
+        ("fato_pregao", "id_pregao", "repeated", "-1..-1", 2, None),
+        ("fato_pregao", "id_pregao", "repeated", "64..70", 3, None),
+    ]
+
+
 def test_quarantine_keeps_rows_whole_and_a_rerun_changes_nothing(spark, warehouse, landing):
     staged = stage(warehouse, quote(on="2017-01-02", nome_empresa="EARLY"), quote(), quote(None))
     sent = quote("LONG3", nome_empresa="N" * 300, batch_id=1, row_no=0)
