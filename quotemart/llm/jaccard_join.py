@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from quotemart.llm.columns import id_order, or_empty, pack, packed_row_hash, unpack
 from quotemart.llm.partenum import Similarity, signatures
-from quotemart.llm.sieve import possibly_among, surely_not_among
 from quotemart.llm.tasks import map_bytes, sorted_distinct
 from quotemart.operators.components import connected_components
 from quotemart.operators.joins import lookup
+from quotemart.operators.sieve import possibly_among, surely_not_among
 from quotemart.scratch import frees_scratch, materialize
 from quotemart.session import ship_with_tasks
 

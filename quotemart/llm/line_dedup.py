@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemart.llm.columns import WORD, or_empty, pack, unpack
-from quotemart.llm.sieve import possibly_among, surely_not_among
+from quotemart.operators.sieve import possibly_among, surely_not_among
 from quotemart.scratch import frees_scratch, materialize
 
 # Where a line stands: documents by id, null last, then by text; lines by position.

Shuffle only possible repeats whole in session_load_audit

Symptom: session_load_audit shuffled all 26 fields of every staged row to count distinct quotes, though few rows have a copy.
Evidence: On 0.06 GB of input, that one exchange wrote and read 209 MB for 2,006,982 rows.
Fix: The first pass also finds the key hashes that repeat. A bitmap of fixed size, moved from the corpus operators to the general ones, marks their rows; only those are shuffled and compared in all fields, so the counts stay exact.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 294 -> 204 s, shuffle 2.30 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.67 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 671 -> 235 MB; at 6 GB of input CPU 1344 -> 732 s, shuffle 13.63 -> 2.45 GB, spill 9.39 -> 0.00 GB, read 3.72 -> 3.99 GB, longest task 30 -> 12 s, peak JVM execution memory of a task 1174 -> 604 MB; with hot keys, at 1 GB of input CPU 279 -> 224 s, shuffle 2.30 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.66 GB, longest task 14 -> 6 s, peak JVM execution memory of a task 671 -> 235 MB.

@@ -1,7 +1,7 @@
-"""A bitmap of fixed size that keeps most of the corpus out of a join with a few of its rows.
+"""A bitmap of fixed size that keeps most of a table out of a shuffle that only a few of its rows need.
 
 The bitmap never rejects a wanted row. As it fills up it lets more of the others through, which
-costs shuffle bytes in the join that follows but never changes that join's result.
+costs shuffle bytes in the step that follows but never changes that step's result.
 """
 
 from __future__ import annotations
@@ -20,10 +20,15 @@ def _sift(rows: DataFrame, wanted: DataFrame, key: str, how: str) -> DataFrame:
 
 
 def possibly_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """The rows whose 64-bit hash `key` occurs in `wanted`, and a few more."""
+    """The rows whose hash `key` occurs in `wanted`, and a few more."""
     return _sift(rows, wanted, key, "left_semi")
 
 
 def surely_not_among(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows that `possibly_among` leaves out."""
     return _sift(rows, wanted, key, "left_anti")
+
+
+def mark_possibly_among(rows: DataFrame, wanted: DataFrame, key: str, name: str) -> DataFrame:
+    """All rows, with a column `name` that is true for those that `possibly_among` keeps."""
+    return _sift(rows, wanted, key, "left").withColumn(name, F.isnotnull("_bits")).drop("_word", "_bits")

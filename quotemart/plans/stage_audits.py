@@ -11,6 +11,7 @@ from quotemart.layout import QUOTE_FIELDS
 from quotemart.operators.constraints import key_violations, orphan_values
 from quotemart.operators.joins import broadcast_daily
 from quotemart.operators.picking import top_ranked
+from quotemart.operators.sieve import mark_possibly_among
 from quotemart.plans.dimensions import Calendar, category_dimension, dimension_variants, market_dimension
 from quotemart.schema import (
     ASK,
@@ -33,6 +34,7 @@ from quotemart.schema import (
     VOLUME,
     Table,
 )
+from quotemart.scratch import materialize
 
 # When a quote's prices contradict one another. A null price breaks no rule.
 PRICE_RULES = {
@@ -100,21 +102,36 @@ def dimension_conflicts(stage: DataFrame) -> DataFrame:
     return _conflicts(stage, COMPANIES).union(_conflicts(stage, CLASSES))
 
 
+def _repeats_and_first_ids(hashed: DataFrame) -> DataFrame:
+    """Per date, the `first_id` of each `key_hash` that occurs more than once, and under a null hash of the rest."""
+    keys = hashed.groupBy(DATE, "key_hash").agg(F.count("*").alias("n_rows"), F.min(ID).alias("first_id"))
+    repeated_hash = F.expr("IF(n_rows > 1, key_hash, NULL) AS key_hash")
+    return keys.groupBy(DATE, repeated_hash).agg(F.min("first_id").alias("first_id"))
+
+
 def session_loads(stage: DataFrame, expected: Calendar) -> DataFrame:
     """Per weekday of `expected` and per staged date: is it 'missing', 'repeated' or 'loaded'?
 
     `n_late` counts the rows that were loaded after some row of a later date.
+
+    Copies share their key, so a row whose key's hash occurs once is a distinct quote and is counted
+    where it is read. Only the rows that may repeat are shuffled, to be compared in all their fields.
     """
-    dated = stage.where(F.col(DATE).isNotNull())
+    dated = stage.where(F.col(DATE).isNotNull()).withColumn("key_hash", F.hash(*QUOTE_KEY))
+    firsts = materialize(_repeats_and_first_ids(dated))
     later_dates = Window.orderBy(F.desc(DATE)).rowsBetween(Window.unboundedPreceding, -1)
-    overtaken = dated.groupBy(DATE).agg(F.min(F.min(ID)).over(later_dates).alias("overtaken_at"))
+    overtaken = firsts.groupBy(DATE).agg(F.min(F.min("first_id")).over(later_dates).alias("overtaken_at"))
+    compared = (F.expr(f"IF(may_repeat, {field}, NULL) AS {field}") for field in QUOTE_FIELDS if field != DATE)
     quotes = (
-        dated.join(broadcast_daily(overtaken), DATE)
-        .groupBy(*QUOTE_FIELDS)
+        mark_possibly_among(dated, firsts.where("key_hash IS NOT NULL"), "key_hash", "may_repeat")
+        .join(broadcast_daily(overtaken), DATE)
+        .groupBy(DATE, "may_repeat", *compared)
         .agg(F.count("*").alias("n_rows"), F.expr(f"count_if({ID} > overtaken_at) AS n_late"))
     )
     sessions = quotes.groupBy(DATE).agg(
-        F.sum("n_rows").alias("n_rows"), F.count("*").alias("n_distinct"), F.sum("n_late").alias("n_late")
+        F.sum("n_rows").alias("n_rows"),
+        F.expr("sum(IF(may_repeat, 1, n_rows)) AS n_distinct"),
+        F.sum("n_late").alias("n_late"),
     )
     weekdays = expected.days(stage.sparkSession).where("weekday(date) < 5").selectExpr(f"date AS {DATE}")
     cases = {"missing": F.expr("n_rows = 0"), "repeated": F.expr("n_rows >= 2 * n_distinct")}
