@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection, Mapping, Sequence
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,14 +32,17 @@ def _count_spans(rows: DataFrame, column: str, *groups: Column | str) -> DataFra
     )
 
 
-def count_keys(rows: DataFrame, serial_id: str, foreign_keys: Collection[str]) -> DataFrame:
-    """The counts that `id_violations` and `orphan_values` need, from one pass over `rows` for both."""
-    keys = [serial_id, *foreign_keys]
+def count_keys(rows: DataFrame, serial_id: str, foreign_keys: Sequence[Sequence[str]]) -> DataFrame:
+    """The counts that `id_violations` and `orphan_values` need, from one pass over `rows` for both.
+
+    Every row is counted once per group of `foreign_keys`, so columns with few values should share a group.
+    """
+    groups = [[serial_id], *foreign_keys]
     # Like grouping sets, which would however shuffle the totals of the ids with every foreign-key value.
-    one_key_each = rows.withColumn("_key_no", F.explode(F.lit(list(range(len(keys)))))).withColumns(
-        {key: F.when(F.col("_key_no") == number, F.col(key)) for number, key in enumerate(keys)}
+    one_group_each = rows.withColumn("_group", F.explode(F.lit(list(range(len(groups)))))).withColumns(
+        {key: F.when(F.col("_group") == number, F.col(key)) for number, keys in enumerate(groups) for key in keys}
     )
-    return materialize(_count_spans(one_key_each, serial_id, F.expr("_key_no = 0 AS is_span"), *foreign_keys))
+    return materialize(_count_spans(one_group_each, serial_id, F.expr("_group = 0 AS is_span"), *chain(*foreign_keys)))
 
 
 def id_violations(rows: DataFrame, column: str, counted: bool = False) -> DataFrame:
@@ -58,17 +62,15 @@ def orphan_values(rows: DataFrame, known: Mapping[str, DataFrame], counted: bool
 
     `known` maps each foreign-key column to its dimension, whose first column is the key. One pass
     counts the rows per value of every column, so a frequent value meets its dimension only once.
-    With `counted`, `rows` is a result of `count_keys`, which has made that pass.
+    With `counted`, `rows` is a result of `count_keys`, and a value meets it once per count that it is part of.
     """
     sets = [[column] for column in known]
     counts = rows if counted else rows.groupingSets(sets, *known).agg(F.count("*").alias("n_rows"))
-    used = counts.select(
-        F.coalesce(*(F.when(F.isnotnull(column), column) for column in known)).alias("column_name"),
-        F.coalesce(*(F.col(column).cast("string") for column in known)).alias("value"),
-        "n_rows",
-    )
+    as_text = counts.withColumns({column: F.col(column).cast("string") for column in known})
+    used = as_text.unpivot("n_rows", list(known), "column_name", "value")
     keys = (
         dimension.selectExpr(f"'{column}' AS column_name", f"string(`{dimension.columns[0]}`) AS value")
         for column, dimension in known.items()
     )
-    return used.dropna().join(reduce(DataFrame.union, keys), ["column_name", "value"], "left_anti")
+    orphans = used.dropna().join(reduce(DataFrame.union, keys), ["column_name", "value"], "left_anti")
+    return orphans.groupBy("column_name", "value").agg(F.sum("n_rows").alias("n_rows"))

@@ -27,6 +27,7 @@ from quotemart.schema import (
     MAX_TEXT_LENGTH,
     STAGE,
     STAR,
+    TICKER,
     Table,
 )
 from quotemart.scratch import scratch_scope
@@ -38,6 +39,9 @@ log = logging.getLogger(__name__)
 # The name under which the star notes how much of stage it holds.
 STAR_READER = "star"
 
+# The fact's foreign keys. All but ticker and date are short lists of codes, with few combinations.
+_COUNTED_TOGETHER = ([TICKER], [DATE], [key for key in FOREIGN_KEYS if key not in (TICKER, DATE)])
+
 # What the latest attempt to publish found wrong. Empty if it succeeded.
 STAR_VIOLATIONS = Table(
     "star_violations",
@@ -100,7 +104,7 @@ def find_violations(tables: Mapping[Table, DataFrame], profile: KeyProfile, cale
     keys = reduce(DataFrame.union, (_labelled_keys(table, tables[table]) for table in FOREIGN_KEYS.values()))
     # Dates outside the calendar are reported from stage, not again as orphans.
     facts = tables[FACT].withColumn(DATE, F.when(~calendar.excludes(), F.col(DATE)))
-    counts = count_keys(facts, ID, FOREIGN_KEYS)
+    counts = count_keys(facts, ID, _COUNTED_TOGETHER)
     bad_ids = id_violations(counts, ID, counted=True)
     orphans = orphan_values(counts, {column: tables[table] for column, table in FOREIGN_KEYS.items()}, counted=True)
     findings = [

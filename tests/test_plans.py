@@ -138,3 +138,5 @@ def test_the_key_checks_scan_the_fact_and_the_profile_of_stage_once(spark, datas
     star.star_rebuild(spark, datasets["sample"])
     assert len(re.findall(r"ReadSchema: .*first_id:", written_plans[-1])) == 1
     assert len(re.findall(r"Location: .*/fato_pregao/", "".join(written_plans))) == 1
+    (counting,) = [plan for plan in written_plans if "/fato_pregao/" in plan]
+    assert "explode([0,1,2,3])" in counting, "a fact row is counted by id, ticker, date and its codes together"

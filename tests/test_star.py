@@ -65,6 +65,15 @@ def test_null_and_repeated_ids_are_told_apart_from_null_foreign_keys(spark):
     ]
 
 
+def test_an_orphan_code_is_one_finding_whatever_other_codes_it_comes_with(spark):
+    staged = [quote(), quote(cod_bdi=96, especificacao_papel="PN")]
+    profile = KeyProfile(frame(spark, numbered(staged)))
+    strangers = [row | {"tipo_mercado": 4} for row in (*staged, *staged, quote(cod_bdi=None))]
+    tables = profile.dimensions(CALENDAR) | {FACT: frame(spark, numbered(strangers), FACT)}
+    found = star.find_violations(tables, profile, CALENDAR)
+    assert tuples_of(found, "column_name", "problem", "value", "n_rows") == [("tipo_mercado", "orphan", "4", 5)]
+
+
 def test_quarantine_keeps_rows_whole_and_a_rerun_changes_nothing(spark, warehouse, landing):
     staged = stage(warehouse, quote(on="2017-01-02", nome_empresa="EARLY"), quote(), quote(None))
     sent = quote("LONG3", nome_empresa="N" * 300, batch_id=1, row_no=0)
